@@ -134,15 +134,18 @@ def _per_k(stacked: np.ndarray, ks: np.ndarray) -> list[np.ndarray]:
     return np.split(stacked, np.cumsum(ks)[:-1])
 
 
+def _labels(vectors: np.ndarray, ks: np.ndarray, centres: np.ndarray) -> list[np.ndarray]:
+    steady = snap(vectors)
+    return [nearest_centre(steady, own) for own in _per_k(snap(centres), ks)]
+
+
 def tally_block(vectors: np.ndarray, ks: np.ndarray, previous: np.ndarray | None, centres: np.ndarray) -> np.ndarray:
     """A block's share of one Lloyd step: per centre its summed vectors, size and newcomers."""
-    steady = snap(vectors)
-    tallies = []
-    for at, current in enumerate(_per_k(snap(centres), ks)):
-        labels = nearest_centre(steady, current)
-        before = -1 if previous is None else nearest_centre(steady, _per_k(snap(previous), ks)[at])
-        newcomers = np.bincount(labels[labels != before], minlength=len(current))
-        tallies.append(np.column_stack([*cluster_sums(vectors, labels, len(current)), newcomers]))
+    earlier = [-1] * len(ks) if previous is None else _labels(vectors, ks, previous)
+    tallies = [
+        np.column_stack([*cluster_sums(vectors, labels, k), np.bincount(labels[labels != before], minlength=k)])
+        for k, labels, before in zip(ks, _labels(vectors, ks, centres), earlier)
+    ]
     return np.vstack(tallies).ravel()
 
 
@@ -177,11 +180,27 @@ def advance(
     return previous, centres, settled
 
 
+def first_rows(vectors: np.ndarray, ks: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """For each of ``borders``, the position of the first vector nearest to it, or -1."""
+    firsts = np.full(len(borders), -1, dtype=np.int32)
+    for own, labels in zip(_per_k(firsts, ks), _labels(vectors, ks, borders)):
+        present, at = np.unique(labels, return_index=True)
+        own[present] = at
+    return firsts
+
+
 def label_block(
-    vectors: np.ndarray, ks: np.ndarray, borders: np.ndarray, centres: np.ndarray
+    vectors: np.ndarray, ks: np.ndarray, borders: np.ndarray, centres: np.ndarray, in_order: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Label by the nearest of ``borders`` and measure to ``centres``, shaped like ``best_fits``."""
-    steady = snap(vectors)
-    labels = [nearest_centre(steady, border).astype(np.int32) for border in _per_k(snap(borders), ks)]
-    distances = [np.linalg.norm(vectors - own[at], axis=1) for own, at in zip(_per_k(centres, ks), labels)]
-    return ks, centres, np.column_stack(labels), np.column_stack(distances)
+    """Label by the nearest of ``borders`` and measure to ``centres``, shaped like ``best_fits``.
+
+    ``in_order`` lists the centres in the order in which they are to be numbered.
+    """
+    rank = np.full(len(centres), len(centres))
+    rank[in_order] = np.arange(len(in_order))
+    fits = []
+    for own, ranks, labels in zip(_per_k(centres, ks), _per_k(rank, ks), _labels(vectors, ks, borders)):
+        order = ranks.argsort()
+        fits.append((own[order], order.argsort()[labels].astype(np.int32), np.linalg.norm(vectors - own[labels], axis=1)))
+    centres, labels, distances = zip(*fits)
+    return ks, np.vstack(centres), np.column_stack(labels), np.column_stack(distances)

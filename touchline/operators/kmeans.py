@@ -71,8 +71,7 @@ def kmeans(
         return only_fit(with_ks(blocks).withColumn("fit", fit))
 
     def on_split(_: DataFrame) -> DataFrame:
-        fitted = _fit_in_passes(points, with_ks(points.coreset()), most, as_model, starts=starts, seed=seed)
-        return _number_by_first_member(points, materialize(only_fit(fitted)), most)
+        return only_fit(_fit_in_passes(points, with_ks(points.coreset()), most, as_model, starts=starts, seed=seed))
 
     blocks = points.combine(on_whole, on_split)
     centres = blocks.where("block = 0").selectExpr("grp", "posexplode(centres) AS (cluster, centre)")
@@ -110,18 +109,18 @@ def _fit_in_passes(points: Points, coresets: DataFrame, centre_count: int, as_mo
         stepped = points.with_model(totals, moving, numbers).withColumn("step", step).select("grp", "ks", "step.*")
         state = materialize_step(state.where("settled").unionByName(stepped))
 
-    fit = call_kernel(kernel.label_block, _FIT, "vector", "ks", "centres" if as_model else "previous", "centres")
-    return points.with_model(points.split, state, numbers).withColumn("fit", fit)
+    return _label(points, state, "centres" if as_model else "previous", numbers)
 
 
-def _number_by_first_member(points: Points, blocks: DataFrame, most_clusters: int) -> DataFrame:
-    firsts = aggregate(unpack(blocks, "member", "cluster"), ["grp", "cluster"], "min(member) AS first")
-    orders = aggregate(firsts, ["grp"], "sort_array(collect_list(struct(first, cluster))).cluster AS in_order")
-    return points.with_model(blocks, orders, most_clusters).selectExpr(
-        "* EXCEPT (cluster, centres, in_order)",
-        "transform(cluster, label -> int(array_position(in_order, label)) - 1) AS cluster",
-        "transform(in_order, label -> centres[label]) AS centres",
-    )
+def _label(points: Points, models: DataFrame, borders: str, numbers: int) -> DataFrame:
+    """Label the blocks by the nearest of ``borders``, with clusters numbered by first member."""
+    blocks = points.with_model(points.split, models, numbers)
+    firsts = blocks.withColumn("firsts", call_kernel(kernel.first_rows, "array<int>", "vector", "ks", borders))
+    sightings = firsts.selectExpr("grp", "posexplode(transform(firsts, at -> get(member, at))) AS (centre, member)")
+    founders = aggregate(sightings.where("member IS NOT NULL"), ["grp", "centre"], "min(member) AS founder")
+    orders = aggregate(founders, ["grp"], "sort_array(collect_list(struct(founder, centre))).centre AS in_order")
+    fit = call_kernel(kernel.label_block, _FIT, "vector", "ks", borders, "centres", "in_order")
+    return points.with_model(blocks, materialize(orders), numbers).withColumn("fit", fit)
 
 
 def k_sweep(

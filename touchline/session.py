@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -29,10 +29,9 @@ SETTINGS = {
 }
 
 
-def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings. No result depends on them."""
-    chosen = {**SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("touchline").config(map=chosen).getOrCreate()
+def build_session() -> SparkSession:
+    """The running session, or a new one with the recommended settings. No result depends on them."""
+    return SparkSession.getActiveSession() or SparkSession.builder.appName("touchline").config(map=SETTINGS).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

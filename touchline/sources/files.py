@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
@@ -35,12 +36,17 @@ def exists(spark: SparkSession, location: str) -> bool:
 def export_csv(rows: DataFrame, path: str) -> None:
     """Write CSV files for spreadsheets: UTF-8 with a byte-order mark, a header, text verbatim."""
     first = rows.columns[0]
-    marked = rows.withColumnRenamed(first, "\N{ZERO WIDTH NO-BREAK SPACE}" + first)
+    marked = rows.withColumnRenamed(first, "\N{BOM}" + first)
     writer(marked).csv(
         path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
 
+def read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read what ``export_csv`` wrote. A bare empty cell is null and a quoted one is empty text."""
+    return spark.read.csv(path, schema, header=True, escape='"', multiLine=True, nullValue="\0")
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
