@@ -4,13 +4,13 @@ from math import nan
 
 import pytest
 
-from tests.builders import cohort_rows, frame, match, providers, stats_row, table
+from tests.builders import cohort_rows, combined, frame, match, providers, stats_row, table
 from tests.compare import assert_same_rows
 from touchline.functions.formulas import FEATURES
 from touchline.operators.features import assess_teams, excluded_teams, feature_table, standardize
 from touchline.operators.matches import season_totals
-from touchline.operators.merge import MERGED, join_sources
-from touchline.operators.stats import flatten_headers, merge_stat_tables, merge_stat_versions
+from touchline.operators.merge import MERGED, join_sources, settle_merged, settle_providers
+from touchline.operators.stats import flatten_headers, merge_stat_tables, settle_stat_tables
 
 KEY = "league string, season int, team string"
 
@@ -39,7 +39,7 @@ def test_formulas_and_cleaning(spark):
         merged_row("torn"),
         merged_row("torn", url_="/other"),
     ]
-    assessed = assess_teams(frame(spark, MERGED, rows))
+    assessed = assess_teams(settle_merged(frame(spark, MERGED, rows)))
     assert_same_rows(excluded_teams(assessed).select("team", "outcome"), [("no xg", "dropped"), ("torn", "set_aside")])
 
     teams = {row.team: row for row in feature_table(assessed).collect()}
@@ -65,7 +65,7 @@ def test_header_levels_are_joined_and_flat_tables_left_alone(spark):
     assert flatten_headers(flatten_headers(nested)).columns == flatten_headers(nested).columns
 
 
-@pytest.mark.parametrize("merge", [merge_stat_tables, merge_stat_versions])
+@pytest.mark.parametrize("merge", [merge_stat_tables, settle_stat_tables])
 def test_added_columns_pass_through_and_clash_whatever_their_case(spark, merge):
     stats = dict(providers(spark, cohort_rows("L", 2024, ["A"], 0)).stats)
     stats["passing"] = stats["passing"].selectExpr("*", "7 AS AGE", "struct(double('nan') AS `G+A.pk`) AS per90")
@@ -77,7 +77,21 @@ def test_repeats_multiply_in_the_merged_table_but_not_on_the_way_to_the_features
     rows["stats_defense"].append(stats_row("defense", "B", err=1000))
     stats = providers(spark, rows).stats
     assert_same_rows(merge_stat_tables(stats).groupBy("team").count(), [("A", 4**5), ("B", 4**4 * 5)])
-    assert_same_rows(merge_stat_versions(stats).groupBy("team").count(), [("A", 1), ("B", 2)])
+    assert_same_rows(settle_stat_tables(stats).select("team", "conflicting"), [("A", False), ("B", True)])
+
+
+def test_two_spellings_of_one_team_conflict_only_if_their_merged_rows_differ(spark):
+    blank = {"league": "L", "season": 2024}
+    rows = combined(
+        {
+            "match_stats": [match(1, "A", "B")],
+            "stats_standard": [blank | {"team": team, "age": age} for team, age in [("A", 0.0), ("a", -0.0), ("B", 1.0), ("b", 1.0)]],
+            "stats_passing": [blank | {"team": "a"}, blank | {"team": "B", "prgp": 5}, blank | {"team": "b", "players_used": 5}],
+            "team_aliases": [("L", "a", "A"), ("L", "b", "B")],
+        }
+    )
+    settled = settle_providers(providers(spark, rows), table(spark, "leagues", [("L",)]))
+    assert_same_rows(settled.select("team", "conflicting"), [("A", False), ("B", True)])
 
 
 def test_a_column_of_both_providers_is_kept_twice(spark):

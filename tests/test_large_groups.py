@@ -7,6 +7,7 @@ import pytest
 from tests.compare import assert_same_rows, run_sql
 from touchline.operators.groups import aggregate, attach, broadcast_if_small, running_totals, top_per_group
 from touchline.operators.leagues import league_profiles
+from touchline.operators.matches import season_to_date
 from touchline.operators.points import group_points
 from touchline.queries import inputs, leagues, matches, teams
 
@@ -35,13 +36,17 @@ def test_running_totals_carry_over_between_slices(skewed, many_slices):
 
 @pytest.mark.parametrize(
     "query",
-    [matches.season_to_date, teams.over_performance, leagues.competitive_balance, leagues.league_ranking],
+    [teams.over_performance, leagues.competitive_balance, leagues.league_ranking],
     ids=lambda query: query.__name__,
 )
 def test_rankings_hold_when_their_groups_span_slices(spark, odd_dir, many_slices, query):
     assert_same_rows(query(spark, odd_dir), run_sql(query.__name__, odd_dir))
 
 
+def test_totals_to_date_hold_for_teams_with_too_many_matches_for_one_window(spark, odd_dir, many_slices):
+    assert_same_rows(season_to_date(inputs.matches(spark, odd_dir), window_rows=20), run_sql("season_to_date", odd_dir))
+
+
 def test_medians_of_large_cohorts_are_exact(spark, odd_dir, many_slices):
     assert_same_rows(league_profiles(inputs.features(spark, odd_dir), task_rows=6), run_sql("league_profiles", odd_dir))
 

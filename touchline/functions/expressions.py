@@ -43,9 +43,9 @@ def correlation(covariance: str, deviation: str, other_deviation: str) -> str:
     return f"if(least({deviation}, {other_deviation}) > {NOISE}, greatest(-1, least(1, {ratio})), NULL)"
 
 
-def tie_value(number: str) -> str:
+def tie_value(number: str, decimals: int = TIE_DECIMALS) -> str:
     """The number as rankings compare it, so that rounding noise decides no place."""
-    return f"round({number}, {TIE_DECIMALS})"
+    return f"(rint(({number}) * 1e{decimals}) + 0)"
 
 
 def vector_of(columns: Iterable[str]) -> str:

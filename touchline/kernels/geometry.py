@@ -22,12 +22,18 @@ def snap(values: np.ndarray) -> np.ndarray:
 
 def squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Squared Euclidean distances from each of ``rows`` to each of ``others``; 0 for equal rows."""
-    lengths = np.einsum("ij,ij->i", rows, rows)[:, None]
-    squared = (-2 * rows) @ others.T
-    squared += lengths
-    squared += np.einsum("ij,ij->i", others, others)
-    squared[squared <= _CANCELLATION * lengths] = 0
-    return squared
+    return np.vstack([squared for _, squared in distance_chunks(rows, others)])
+
+
+def distance_chunks(rows: np.ndarray, others: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """``squared_distances`` for one slice of ``rows`` after another, each a single matrix product."""
+    lengths = np.einsum("ij,ij->i", rows, rows)
+    left = np.column_stack([-2 * rows, lengths, np.ones(len(rows))])
+    right = np.vstack([others.T, np.ones(len(others)), np.einsum("ij,ij->i", others, others)])
+    for part in chunks(len(rows), len(others)):
+        squared = left[part] @ right
+        squared[squared <= _CANCELLATION * lengths[part, None]] = 0
+        yield part, squared
 
 
 def chunks(count: int, width: int) -> Iterator[slice]:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from touchline.kernels.geometry import codes, row_codes, snap, squared_distances
+from touchline.kernels.geometry import codes, row_codes, snap
 
 MAX_STEPS = 300
 SEED_TRIALS = 4
@@ -15,8 +15,11 @@ LANDMARK_STEPS = 6
 
 def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Each point's nearest centre, the earlier on ties. ``centres`` may be a stack of sets."""
-    lengths = (centres * centres).sum(-1)[..., None, :]
-    return (lengths - 2 * points @ centres.swapaxes(-1, -2)).argmin(-1)
+    scores = (-2 * centres) @ points.T
+    scores += (centres * centres).sum(-1, keepdims=True)
+    # Two reductions along the centres are several times faster than argmin over so short an axis.
+    countdown = np.arange(centres.shape[-2], 0, -1, dtype=np.int16)[:, None]
+    return len(countdown) - ((scores == scores.min(-2, keepdims=True)) * countdown).max(-2).astype(np.int32)
 
 
 def cluster_sums(
@@ -71,9 +74,10 @@ def best_fits(
     seeds = steady[_seed_rows(steady, mass, max(ks), starts, seed)]
     fits = []
     for k in ks:
-        labels, centres = lloyd(steady, mass, seeds[:, :k])
-        gaps = steady - np.take_along_axis(centres, labels[..., None], axis=1)
-        best = np.einsum("sij,sij,i->s", gaps, gaps, mass).argmin()
+        labels, centres = lloyd(steady, mass, seeds[:, :k], ignored_moves=len(points) // 500)
+        # The scatter within the clusters is least where the scatter between them is greatest.
+        lengths = (centres * centres).sum(2)
+        best = (lengths[np.arange(starts)[:, None], labels] * mass).sum(1).argmax()
         (labels,), (centres,) = lloyd(points, mass, centres[[best]])
         numbered = codes(labels.tolist())
         in_order = centres[labels[np.unique(numbered, return_index=True)[1]]]
@@ -89,11 +93,12 @@ def _seed_rows(points: np.ndarray, weights: np.ndarray, k: int, starts: int, see
     chosen = np.empty((starts, k), dtype=int)
     gaps = np.full((starts, len(points)), np.inf)
     odds = np.tile(weights, (starts, 1))
+    lengths = (points * points).sum(1)
     for step in range(k):
         ladder = odds.cumsum(1)
         draws = random.random((starts, SEED_TRIALS if step else 1)) * ladder[:, -1:]
         trials = (ladder[:, None, :-1] <= draws[:, :, None]).sum(2)
-        to_trials = squared_distances(points[trials.ravel()], points).reshape(*trials.shape, -1)
+        to_trials = np.maximum(lengths[trials, None] - 2 * points[trials] @ points.T + lengths, 0)
         trial_gaps = np.minimum(gaps[:, None], to_trials)
         best = (trial_gaps * weights).sum(2).argmin(1)
         chosen[:, step], gaps = trials[each_start, best], trial_gaps[each_start, best]
@@ -102,20 +107,22 @@ def _seed_rows(points: np.ndarray, weights: np.ndarray, k: int, starts: int, see
 
 
 def lloyd(
-    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, max_steps: int = MAX_STEPS
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, max_steps: int = MAX_STEPS, ignored_moves: int = 0
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Improve a stack of centre sets until their labels repeat. Returns labels and means."""
+    """Improve a stack of centre sets until at most ``ignored_moves`` labels would change.
+
+    Returns the labels and their means. A cluster that runs empty takes the worst placed point.
+    """
     centres = centres.copy()
     starts, k = centres.shape[:2]
     labels = np.full((starts, len(points)), -1)
     moving = np.arange(starts)
     for _ in range(max_steps):
         fresh = nearest_centre(points, centres[moving])
-        occupied = np.zeros((len(moving), k), dtype=bool)
-        occupied[np.arange(len(moving))[:, None], fresh] = True
-        for row, cluster in zip(*np.nonzero(~occupied)):
+        members = np.bincount((fresh + k * np.arange(len(moving))[:, None]).ravel(), minlength=k * len(moving))
+        for row, cluster in zip(*np.nonzero(members.reshape(-1, k) == 0)):
             fresh[row, _worst_placed(points, centres[moving[row]], fresh[row])] = cluster
-        changed = (fresh != labels[moving]).any(1)
+        changed = (fresh != labels[moving]).sum(1) > ignored_moves
         moving, fresh = moving[changed], fresh[changed]
         if not len(moving):
             break

@@ -1,4 +1,4 @@
-"""Ridge ratings for one cohort's pairings."""
+"""Ridge ratings for one cohort's games."""
 
 from __future__ import annotations
 
@@ -8,21 +8,24 @@ from touchline.kernels.geometry import codes
 
 
 def solve(
-    teams: np.ndarray, opponents: np.ndarray, games: np.ndarray, margins: np.ndarray, *, precision: float
+    game_ids: np.ndarray, home_teams: np.ndarray, away_teams: np.ndarray, margins: np.ndarray, *, precision: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each team with its games and rating, by conjugate gradients over the pairings."""
-    team, opponent = np.split(codes([*teams, *opponents]), 2)
-    played = np.bincount(team, games)
-    residual = np.bincount(team, margins)
+    """Each team with its number of distinct games and its rating, by conjugate gradients."""
+    once = np.unique(game_ids, return_index=True)[1]
+    names = np.concatenate([home_teams[once], away_teams[once]])
+    team = codes(names)
+    opponent = np.roll(team, len(once))
+    games = np.bincount(team)
+    residual = np.bincount(team, np.concatenate([margins[once], -margins[once]]))
     goal = precision * np.abs(residual).max()
     rating, direction, last_energy = np.zeros_like(residual), np.zeros_like(residual), np.inf
     while np.abs(residual).max() > goal:
-        nudge = residual / (played + 1)
+        nudge = residual / (games + 1)
         energy = residual @ nudge
         direction = nudge + energy / last_energy * direction
-        effect = (played + 1) * direction - np.bincount(team, games * direction[opponent])
+        effect = (games + 1) * direction - np.bincount(team, direction[opponent])
         stride = energy / (direction @ effect)
         rating += stride * direction
         residual -= stride * effect
         last_energy = energy
-    return teams[np.unique(team, return_index=True)[1]], played.astype(np.int64), rating
+    return names[np.unique(team, return_index=True)[1]], games, rating

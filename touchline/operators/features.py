@@ -6,45 +6,38 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from touchline.functions.expressions import finite, listed, quoted, text_array, vector_of, z_score
+from touchline.functions.expressions import finite, quoted, text_array, vector_of, z_score
 from touchline.functions.formulas import CATALOGUE, ESSENTIAL_FEATURE, FEATURE_GROUPS, FEATURES, HELPERS
 from touchline.keys import COHORT, TEAM
 from touchline.operators.groups import aggregate, attach
-from touchline.operators.merge import merge_providers
-from touchline.operators.stats import merge_stat_versions
+from touchline.operators.merge import settle_providers
 from touchline.sources import schemas
 from touchline.sources.tables import Providers
 
 FEATURE_TABLE = schemas.columns(**schemas.TEAM_COLUMNS, **dict.fromkeys(FEATURES, schemas.NUMBER))
 
 
-def assess_teams(merged: DataFrame) -> DataFrame:
-    """One row per team of the merged table, with its features and its ``outcome``.
+def assess_teams(settled: DataFrame) -> DataFrame:
+    """Give each settled team its features, null where undefined, and its ``outcome``.
 
-    An undefined feature is null. The outcome is ``set_aside`` if the team has rows that differ,
-    since nothing tells which is right; ``dropped`` if its finishing is undefined; else ``kept``.
+    The outcome is ``set_aside`` if the team had rows that differ, since nothing tells which is
+    right; ``dropped`` if its finishing is undefined; else ``kept``.
     """
-    figures = f"struct({listed(name for name in merged.columns if name not in TEAM)})"
-    versions = aggregate(
-        merged.selectExpr(*TEAM, f"{figures} AS figures"), TEAM, "min(figures) AS lowest", "max(figures) AS highest"
-    )
-    formulas = ", ".join(f"{finite(feature.formula)} AS {feature.name}" for feature in CATALOGUE)
     outcome = f"""CASE
         WHEN conflicting THEN 'set_aside'
-        WHEN derived.{ESSENTIAL_FEATURE} IS NULL THEN 'dropped'
+        WHEN {ESSENTIAL_FEATURE} IS NULL THEN 'dropped'
         ELSE 'kept'
     END"""
     return (
-        versions.selectExpr(*TEAM, "lowest.*", "lowest != highest AS conflicting")
-        .selectExpr("*", *(f"{formula} AS {name}" for name, formula in HELPERS.items()))
-        .selectExpr("*", f"struct({formulas}) AS derived")
-        .selectExpr("* EXCEPT (conflicting, derived)", "derived.*", f"{outcome} AS outcome")
+        settled.selectExpr("*", *(f"{formula} AS {name}" for name, formula in HELPERS.items()))
+        .selectExpr("*", *(f"{finite(feature.formula)} AS {feature.name}" for feature in CATALOGUE))
+        .selectExpr("* EXCEPT (conflicting)", f"{outcome} AS outcome")
     )
 
 
 def assess_providers(providers: Providers, leagues: DataFrame) -> DataFrame:
     """``assess_teams`` straight from the providers' tables, for the supported leagues."""
-    return assess_teams(merge_providers(providers, leagues, merge_stat_versions))
+    return assess_teams(settle_providers(providers, leagues))
 
 
 def full_table(assessed: DataFrame) -> DataFrame:
@@ -66,9 +59,11 @@ def excluded_teams(assessed: DataFrame) -> DataFrame:
 def standardize(rows: DataFrame, by: Sequence[str] = COHORT, columns: Sequence[str] = FEATURES) -> DataFrame:
     """Replace ``columns`` by z-scores within each group, using the population deviation.
 
-    ``rows`` is read twice, so materialize it first if it is costly to compute.
+    The columns must hold no nulls. ``rows`` is read twice, so materialize it if it is costly.
     """
-    means, deviations = (", ".join(f"{of}({quoted(name)})" for name in columns) for of in ("avg", "stddev_pop"))
+    # Sharing one count keeps the aggregate narrow enough for whole-stage code generation.
+    means = ", ".join(f"sum({quoted(name)}) / count(*)" for name in columns)
+    deviations = ", ".join(f"stddev_pop({quoted(name)})" for name in columns)
     moments = aggregate(rows, by, f"array({means}) AS means", f"array({deviations}) AS deviations")
     scores = {name: z_score(quoted(name), f"means[{at}]", f"deviations[{at}]") for at, name in enumerate(columns)}
     return attach(rows, moments, by).selectExpr(

@@ -96,6 +96,23 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], **a
     )
 
 
+def distinct_running_totals(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], window_rows: int, **amounts: str
+) -> DataFrame:
+    """``running_totals`` for a big table of mostly short groups, in which repeated rows count once.
+
+    Groups of up to ``window_rows`` rows take a single shuffle and sort. Only longer ones are sliced.
+    """
+    short, long, _ = split_by_size(rows, by, window_rows)
+    parts = [] if long is None else [running_totals(long.drop("group_rows").distinct(), by, order, **amounts)]
+    if short is not None:
+        in_order = f"PARTITION BY {listed(by)} ORDER BY {listed(order)}"
+        firsts = short.selectExpr("*", f"row_number() OVER ({in_order}) = rank() OVER ({in_order}) AS is_first")
+        sums = (f"sum(coalesce({amount}, 0)) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS {name}" for name, amount in amounts.items())
+        parts.append(firsts.where("is_first").selectExpr("* EXCEPT (is_first)", *sums))
+    return stack(parts)
+
+
 def with_previous_season(
     rows: DataFrame, identity: Sequence[str], column: str, how: str = "inner"
 ) -> DataFrame:

@@ -7,6 +7,7 @@ values of k together, where MLlib would need a series of jobs for each group, k
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,8 +31,9 @@ SWEEP_STARTS = 10
 K_MIN, K_MAX = 4, 15
 SILHOUETTE_TOLERANCE = 0.005
 
-# A large group is done when a step would move at most this share of rows, and no centre further.
+# A large group is done when a step would move at most this share of its rows.
 MOVED_SHARE = 0.006
+# Centres that serve as a model must also lie this near to the mean of the rows they attract.
 MAX_SHIFT = 0.04
 
 _FIT = f"ks array<int>, centres {MATRIX}, labels array<array<int>>, distances {MATRIX}"
@@ -71,7 +73,9 @@ def kmeans(
         return only_fit(with_ks(blocks).withColumn("fit", fit))
 
     def on_split(_: DataFrame) -> DataFrame:
-        return only_fit(_fit_in_passes(points, with_ks(points.coreset()), most, as_model, starts=starts, seed=seed))
+        max_shift = MAX_SHIFT if as_model else math.inf
+        models = _fit_in_passes(points, with_ks(points.coreset()), most, max_shift, starts=starts, seed=seed)
+        return only_fit(_label(points, models, most, as_model))
 
     blocks = points.combine(on_whole, on_split)
     centres = blocks.where("block = 0").selectExpr("grp", "posexplode(centres) AS (cluster, centre)")
@@ -81,8 +85,8 @@ def kmeans(
     )
 
 
-def _fit_in_passes(points: Points, coresets: DataFrame, centre_count: int, as_model: bool, **search: int) -> DataFrame:
-    """The blocks of the large groups with their ``fit`` for each of the coreset's ``ks``."""
+def _fit_in_passes(points: Points, coresets: DataFrame, centre_count: int, max_shift: float, **search: int) -> DataFrame:
+    """Each large group's ``centres`` for its ``ks``: the means of the clusters ``previous`` draws."""
     numbers = 2 * centre_count * len(points.features)
     each_k = coresets.withColumn("k", F.explode("ks")).repartition(points.sizes.tasks)
     best = call_kernel(kernel.best_fits, _FIT, "vector", "array(k)", "weight", **search)
@@ -99,7 +103,7 @@ def _fit_in_passes(points: Points, coresets: DataFrame, centre_count: int, as_mo
         f"previous {MATRIX}, centres {MATRIX}, settled boolean",
         *("ks", "previous", "centres", "total"),
         moved_share=MOVED_SHARE,
-        max_shift=MAX_SHIFT,
+        max_shift=max_shift,
     )
     for _ in range(kernel.MAX_STEPS):
         moving = state.where("NOT settled")
@@ -108,12 +112,12 @@ def _fit_in_passes(points: Points, coresets: DataFrame, centre_count: int, as_mo
         totals = points.summed(points.with_model(points.split, moving, numbers), tally)
         stepped = points.with_model(totals, moving, numbers).withColumn("step", step).select("grp", "ks", "step.*")
         state = materialize_step(state.where("settled").unionByName(stepped))
+    return state
 
-    return _label(points, state, "centres" if as_model else "previous", numbers)
 
-
-def _label(points: Points, models: DataFrame, borders: str, numbers: int) -> DataFrame:
-    """Label the blocks by the nearest of ``borders``, with clusters numbered by first member."""
+def _label(points: Points, models: DataFrame, centre_count: int, as_model: bool) -> DataFrame:
+    """The blocks of the large groups with their ``fit``, clusters numbered by first member."""
+    borders, numbers = "centres" if as_model else "previous", 2 * centre_count * len(points.features)
     blocks = points.with_model(points.split, models, numbers)
     firsts = blocks.withColumn("firsts", call_kernel(kernel.first_rows, "array<int>", "vector", "ks", borders))
     sightings = firsts.selectExpr("grp", "posexplode(transform(firsts, at -> get(member, at))) AS (centre, member)")
@@ -148,7 +152,8 @@ def k_sweep(
 
     def on_split(_: DataFrame) -> DataFrame:
         coresets = points.coreset().withColumn("ks", F.expr(ks))
-        fitted = _fit_in_passes(points, coresets, sum(range(k_min, k_max + 1)), as_model, **search)
+        centre_count = sum(range(k_min, k_max + 1))
+        fitted = _label(points, _fit_in_passes(points, coresets, centre_count, math.inf, **search), centre_count, as_model)
         return _measure_fits(points, materialize(fitted.select("grp", "member", "vector", "fit.*")), with_assignment)
 
     columns = ["k", "inertia", "silhouette", own_centres, *(["assignment"] if with_assignment else [])]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from touchline.functions.expressions import finite
 from touchline.keys import COHORT, TEAM
-from touchline.operators.groups import aggregate, running_totals
+from touchline.operators.groups import PARTITION_ROWS, aggregate, distinct_running_totals
 from touchline.sources import schemas
 
 SIDES = ("home", "away")
@@ -30,26 +30,31 @@ def team_match_rows(matches: DataFrame) -> DataFrame:
 
     The result flags follow the points, not the goals, so a shoot-out counts as no result.
     """
-    views = ", ".join(_view(own, other) for own, other in (SIDES, SIDES[::-1]))
-    return matches.selectExpr("game_id", *COHORT, "kickoff", f"inline(array({views}))").selectExpr(
-        "*", "int(pts <=> 3) AS win", "int(pts <=> 1) AS draw", "int(pts <=> 0) AS loss"
+    sides = matches.selectExpr("*", "explode(array(true, false)) AS at_home").selectExpr(
+        "game_id",
+        *COHORT,
+        "kickoff",
+        "if(at_home, 'home', 'away') AS side",
+        f"{_own('team')} AS team",
+        f"{_own('points')} AS pts",
+        f"{_own('goals')} AS goals",
+        f"{_opposing('goals')} AS goals_against",
+        f"{finite(_own('xg'))} AS xg",
+        f"{finite(_opposing('xg'))} AS xga",
+        f"{finite(_own('ppda'))} AS ppda",
+        f"{finite(_opposing('ppda'))} AS ppda_allowed",
+        f"{_own('deep_completions')} AS deep_completions",
+        f"{_opposing('deep_completions')} AS deep_allowed",
     )
+    return sides.selectExpr("*", "int(pts <=> 3) AS win", "int(pts <=> 1) AS draw", "int(pts <=> 0) AS loss")
+
 
+def _own(figure: str) -> str:
+    return f"if(at_home, home_{figure}, away_{figure})"
 
-def _view(own: str, other: str) -> str:
-    return f"""struct(
-        '{own}' AS side,
-        {own}_team AS team,
-        {own}_points AS pts,
-        {own}_goals AS goals,
-        {other}_goals AS goals_against,
-        {finite(f"{own}_xg")} AS xg,
-        {finite(f"{other}_xg")} AS xga,
-        {finite(f"{own}_ppda")} AS ppda,
-        {finite(f"{other}_ppda")} AS ppda_allowed,
-        {own}_deep_completions AS deep_completions,
-        {other}_deep_completions AS deep_allowed
-    )"""
+
+def _opposing(figure: str) -> str:
+    return f"if(at_home, away_{figure}, home_{figure})"
 
 
 def appearances(matches: DataFrame) -> DataFrame:
@@ -100,16 +105,12 @@ def home_away_splits(matches: DataFrame) -> DataFrame:
     )
 
 
-def season_to_date(matches: DataFrame) -> DataFrame:
+def season_to_date(matches: DataFrame, window_rows: int = PARTITION_ROWS) -> DataFrame:
     """Each team's totals and finishing efficiency after every match, in order of kickoff."""
     measures = {f"{name}_to_date": name for name in ("pts", "goals", "xg", "xga")}
-    sides = (
-        team_match_rows(matches)
-        .where("team IS NOT NULL")
-        .selectExpr("game_id", "side", *TEAM, "kickoff", "side = 'away' AS is_away", *measures.values())
-        .distinct()
-    )
-    totals = running_totals(sides, TEAM, ["kickoff", "game_id", "is_away"], match_no="1", **measures)
+    sides = team_match_rows(matches).where("team IS NOT NULL")
+    sides = sides.selectExpr("game_id", "side", *TEAM, "kickoff", "side = 'away' AS is_away", *measures.values())
+    totals = distinct_running_totals(sides, TEAM, ["kickoff", "game_id", "is_away"], window_rows, match_no="1", **measures)
     return totals.selectExpr(
         "game_id",
         "side",

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-
 from pyspark.sql import DataFrame
 
 from touchline.keys import TEAM
 from touchline.operators.matches import SEASON_TOTALS, season_totals
 from touchline.operators.names import to_match_spelling, to_stats_spelling
-from touchline.operators.stats import clash_renames, merge_stat_tables, merge_stat_versions, merged_columns
+from touchline.operators.stats import clash_renames, merge_stat_tables, merged_columns, settle_stat_tables
+from touchline.operators.versions import one_row_per_team, with_version
 from touchline.sources import schemas
 from touchline.sources.tables import Providers
 
@@ -27,17 +26,27 @@ def join_sources(stats: DataFrame, totals: DataFrame) -> DataFrame:
     return left.join(right, TEAM)
 
 
-def merge_providers(
-    providers: Providers,
-    leagues: DataFrame,
-    merge_stats: Callable[[Mapping[str, DataFrame]], DataFrame] = merge_stat_tables,
-) -> DataFrame:
+def merge_providers(providers: Providers, leagues: DataFrame) -> DataFrame:
     """The merged table of the supported leagues, in the match provider's spelling."""
-    stats = merge_stats(providers.stats).join(leagues, "league", "left_semi")
+    stats = merge_stat_tables(providers.stats).join(leagues, "league", "left_semi")
     return join_sources(to_match_spelling(stats, providers.aliases), season_totals(providers.matches))
 
 
-def merge_in_stats_spelling(providers: Providers) -> DataFrame:
-    """The feature inputs of all leagues, in the statistics provider's spelling."""
-    totals = to_stats_spelling(season_totals(providers.matches), providers.aliases)
-    return join_sources(merge_stat_versions(providers.stats), totals)
+def settle_merged(merged: DataFrame) -> DataFrame:
+    """The merged table with one row per team, which is ``conflicting`` if its rows differ."""
+    return one_row_per_team(with_version(merged)).drop("version")
+
+
+def settle_providers(providers: Providers, leagues: DataFrame) -> DataFrame:
+    """``settle_merged`` of ``merge_providers``, without producing the repeated rows first."""
+    stats = settle_stat_tables(providers.stats).join(leagues, "league", "left_semi")
+    teams = one_row_per_team(to_match_spelling(stats, providers.aliases)).drop("version")
+    return join_sources(teams, season_totals(providers.matches))
+
+
+def settle_in_stats_spelling(providers: Providers) -> DataFrame:
+    """Like ``settle_providers``, for all leagues and in the statistics provider's spelling."""
+    totals = settle_merged(to_stats_spelling(season_totals(providers.matches), providers.aliases))
+    return join_sources(settle_stat_tables(providers.stats).drop("version"), totals).selectExpr(
+        "* EXCEPT (conflicting_stats, conflicting_matches)", "conflicting_stats OR conflicting_matches AS conflicting"
+    )

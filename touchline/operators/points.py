@@ -25,7 +25,9 @@ from touchline.keys import COHORT, TEAM
 from touchline.operators.groups import GroupSizes, aggregate, attach, broadcast_if_small, split_by_size, stack
 from touchline.session import materialize
 
-TASK_ROWS = 4096
+TASK_ROWS = 8192
+# Methods that compare rows pairwise shuffle less with larger blocks, and need no more memory.
+PAIRWISE_TASK_ROWS = 16_384
 # The most blocks whose summaries meet in one task. More blocks take further levels.
 FAN_IN = 32
 CORESET_ROWS = 4096

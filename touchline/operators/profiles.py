@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from touchline.functions.expressions import NOISE, tie_value
+from touchline.functions.expressions import NOISE, squared_length, tie_value
 from touchline.functions.formulas import FEATURES
 from touchline.keys import COHORT, TEAM
 from touchline.operators.features import by_feature
@@ -64,22 +64,16 @@ def group_summary(scores: DataFrame, label: str) -> DataFrame:
 def group_inertia(scores: DataFrame, label: str) -> DataFrame:
     """Per cohort, the scatter within the groups, the total scatter, and the share explained."""
     groups = aggregate(
-        by_feature(scores, [*COHORT, label]),
-        [*COHORT, "feature", label],
-        "count(*) AS teams",
-        "avg(value) AS mean",
-        "var_pop(value) AS variance",
+        scores,
+        [*COHORT, label],
+        "count(*) AS size",
+        f"count(*) * ({' + '.join(f'var_pop({name})' for name in FEATURES)}) AS scatter",
+        f"array({', '.join(f'sum({name})' for name in FEATURES)}) AS sums",
     )
-    features = aggregate(
-        groups,
-        [*COHORT, "feature"],
-        "sum(teams) AS teams",
-        "count(*) AS styles",
-        "sum(teams * variance) AS within_groups",
-        "greatest(sum(teams * mean * mean) - pow(sum(teams * mean), 2) / sum(teams), 0) AS between_groups",
-    )
-    scatter = ("sum(within_groups) AS inertia", "sum(within_groups) + sum(between_groups) AS total_scatter")
-    return aggregate(features, [*COHORT, "teams", "styles"], *scatter).selectExpr(
+    overall = " + ".join(f"pow(sum(sums[{at}]), 2)" for at in range(len(FEATURES)))
+    between_groups = f"greatest(sum({squared_length('sums')} / size) - ({overall}) / sum(size), 0)"
+    scatter = ("sum(scatter) AS inertia", f"sum(scatter) + {between_groups} AS total_scatter")
+    return aggregate(groups, COHORT, "sum(size) AS teams", "count(*) AS styles", *scatter).selectExpr(
         "*", f"if(total_scatter > {NOISE}, 1 - inertia / total_scatter, NULL) AS explained"
     )
 

@@ -20,41 +20,44 @@ from touchline.kernels.ratings import solve
 from touchline.keys import COHORT, TEAM
 from touchline.operators.groups import GroupSizes, aggregate, attach, broadcast_if_small, split_by_size, stack
 from touchline.operators.points import pack, unpack
-from touchline.session import materialize, materialize_step
+from touchline.session import materialize_step
 
-TASK_PAIRINGS = 250_000
+TASK_GAMES = 250_000
 # The residual, as a share of the largest summed margin, at which a cohort is solved. No rating
 # is then further from the exact one than the largest residual.
 PRECISION = 1e-12
 
 
-def opponent_adjusted_ratings(matches: DataFrame, task_pairings: int = TASK_PAIRINGS) -> DataFrame:
+def opponent_adjusted_ratings(matches: DataFrame, task_games: int = TASK_GAMES) -> DataFrame:
     """Each team's ``games`` and ``rating``, from games between two teams with xG on both sides."""
-    games = (
-        matches.where(f"home_team != away_team AND {is_finite('home_xg')} AND {is_finite('away_xg')}")
-        .selectExpr("game_id", *COHORT, "home_team", "away_team", "home_xg - away_xg AS margin")
-        .distinct()
+    games = matches.where(f"home_team != away_team AND {is_finite('home_xg')} AND {is_finite('away_xg')}").selectExpr(
+        *COHORT, "game_id", "home_team", "away_team", "home_xg - away_xg AS margin"
     )
-    both_ways = """inline(array(
-        struct(home_team AS team, away_team AS opponent, margin),
-        struct(away_team AS team, home_team AS opponent, -margin AS margin)
-    ))"""
-    pairings = aggregate(games.selectExpr(*COHORT, both_ways), [*TEAM, "opponent"], "count(*) AS games", "sum(margin) AS margin")
-    small, large, sizes = split_by_size(materialize(pairings), COHORT, task_pairings)
+    small, large, sizes = split_by_size(games, COHORT, task_games)
     work = ((_solve_in_tasks, small), (_solve_in_steps, large))
     return stack(method(rows, sizes) for method, rows in work if rows is not None)
 
 
-def _solve_in_tasks(pairings: DataFrame, sizes: GroupSizes) -> DataFrame:
+def _solve_in_tasks(games: DataFrame, sizes: GroupSizes) -> DataFrame:
     returns = "team array<string>, games array<bigint>, rating array<double>"
-    solved = call_kernel(solve, returns, "team", "opponent", "games", "margin", precision=PRECISION)
-    cohorts = pack(pairings.withColumn("block", F.lit(0)), COHORT, sizes.tasks).withColumn("solved", solved)
+    solved = call_kernel(solve, returns, "game_id", "home_team", "away_team", "margin", precision=PRECISION)
+    cohorts = pack(games.withColumn("block", F.lit(0)), COHORT, sizes.tasks).withColumn("solved", solved)
     return unpack(cohorts.select(*COHORT, "solved.*"), "team", "games", "rating", keep=COHORT)
 
 
-def _solve_in_steps(pairings: DataFrame, sizes: GroupSizes) -> DataFrame:
+def _pairings(games: DataFrame) -> DataFrame:
+    """Each team's number of games and summed margin against each of its opponents."""
+    both_ways = """inline(array(
+        struct(home_team AS team, away_team AS opponent, margin),
+        struct(away_team AS team, home_team AS opponent, -margin AS margin)
+    ))"""
+    sides = games.distinct().selectExpr(*COHORT, both_ways)
+    return aggregate(sides, [*TEAM, "opponent"], "count(*) AS games", "sum(margin) AS margin")
+
+
+def _solve_in_steps(games: DataFrame, sizes: GroupSizes) -> DataFrame:
     """The variant of Chronopoulos and Gear (1989), which needs one reduction per step."""
-    pairings = materialize_step(pairings)
+    pairings = materialize_step(_pairings(games))
     state = aggregate(pairings, TEAM, "sum(games) AS games", "sum(margin) AS margin").selectExpr(
         "*", "margin AS residual", *(f"0D AS {name}" for name in ("rating", "direction", "effect", "energy", "stride"))
     )

@@ -9,7 +9,7 @@ from touchline.functions.text import folded
 from touchline.functions.udfs import call_kernel
 from touchline.kernels.spelling import best_guesses, contenders
 from touchline.keys import COHORT, TEAM
-from touchline.operators.groups import aggregate, task_count, top_per_group
+from touchline.operators.groups import aggregate, broadcast_if_small, stack, task_count, top_per_group
 from touchline.operators.matches import appearances
 from touchline.operators.names import canonical_names
 from touchline.operators.points import pair_blocks, unpack
@@ -26,17 +26,16 @@ def alias_suggestions(standard: DataFrame, matches: DataFrame, aliases: DataFram
     guess are measured.
     """
     stats_teams = canonical_names(standard, aliases).selectExpr(*COHORT, "team AS stats_name", "canonical_name AS team")
-    match_teams = aggregate(appearances(matches), TEAM, "count(DISTINCT game_id) AS games")
-    unpaired = materialize(
-        stats_teams.join(match_teams, TEAM, "full")
-        .where("stats_name IS NULL OR games IS NULL")
-        .selectExpr(*COHORT, "coalesce(stats_name, team) AS member", "games")
-        .withColumn("folded", folded("member"))
-    )
-    seekers = unpaired.where("games IS NULL").drop("games")
-    tasks = task_count(unpaired, unpaired.count(), task_names)
+    match_teams = appearances(matches).selectExpr(*TEAM, "true AS in_matches").distinct()
+    unpaired = materialize(stats_teams.join(match_teams, TEAM, "full").where("stats_name IS NULL OR in_matches IS NULL"))
+    seekers = unpaired.where("in_matches IS NULL").selectExpr(*COHORT, "stats_name AS member")
+    name_count = unpaired.count()
+    their_games = appearances(matches).join(broadcast_if_small(unpaired.select(*TEAM), name_count), TEAM, "left_semi")
+    candidates = aggregate(their_games, TEAM, "count(DISTINCT game_id) AS games")
+    names = materialize(stack([seekers, candidates.withColumnRenamed("team", "member")]).withColumn("folded", folded("member")))
+    tasks = task_count(names, name_count, task_names)
     pairs = (
-        pair_blocks(seekers, unpaired.where("games IS NOT NULL"), COHORT, task_names, tasks)
+        pair_blocks(names.where("games IS NULL"), names.where("games IS NOT NULL"), COHORT, task_names, tasks)
         .withColumn("guess", call_kernel(best_guesses, "array<int>", "query_folded", "target_folded"))
         .withColumn("reached", F.expr(f"zip_with(query_folded, guess, (name, at) -> {_similarity('name', 'target_folded[at]')})"))
         .withColumn("shortlist", call_kernel(contenders, "array<array<int>>", "query_folded", "target_folded", "reached"))

@@ -9,9 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, DoubleType, FloatType, StructType
 
-from touchline.functions.expressions import finite, quoted
+from touchline.functions.expressions import finite, listed, quoted
 from touchline.keys import TEAM
-from touchline.operators.groups import aggregate, stack
+from touchline.operators.groups import stack
+from touchline.operators.versions import blank_version, one_row_per_team, with_version
 from touchline.sources.schemas import flat_name, leaves
 
 # The provider's flattened column names and the short names that the formulas use.
@@ -86,34 +87,27 @@ def flatten_headers(table: DataFrame) -> DataFrame:
 
 def merge_stat_tables(stats: Mapping[str, DataFrame]) -> DataFrame:
     """The standard table's teams with the columns of all five tables. Repeated keys multiply."""
-    layout = merged_columns({stat_type: table.schema for stat_type, table in stats.items()})
-    flat = (
-        stats[stat_type].where("team IS NOT NULL").selectExpr(*TEAM, *(column.sql() for column in figures))
-        for stat_type, figures in layout.items()
-    )
-    return reduce(lambda merged, table: merged.join(table, TEAM, "left"), flat)
+    return reduce(lambda merged, table: merged.join(table, TEAM, "left"), _flat_tables(stats).values())
 
 
-def merge_stat_versions(stats: Mapping[str, DataFrame]) -> DataFrame:
-    """``merge_stat_tables`` cut to one row for a team whose rows agree, and two if they do not.
+def settle_stat_tables(stats: Mapping[str, DataFrame]) -> DataFrame:
+    """``merge_stat_tables`` with one row per team, its ``version`` and whether it is ``conflicting``.
 
     That is all the features need. It takes one shuffle instead of five, and repeats are folded
     before that shuffle instead of multiplying after it.
     """
+    tables = {f"{stat_type}_version": table for stat_type, table in _flat_tables(stats).items()}
+    teams = one_row_per_team(stack(with_version(table, version) for version, table in tables.items()), list(tables))
+    # A missing row and a row of nulls merge to the same columns, so they get the same version.
+    versions = ", ".join(f"coalesce({version}, {blank_version(table)})" for version, table in tables.items())
+    return teams.where("standard_version IS NOT NULL").selectExpr(
+        f"* EXCEPT ({listed(tables)})", f"xxhash64({versions}) AS version"
+    )
+
+
+def _flat_tables(stats: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     layout = merged_columns({stat_type: table.schema for stat_type, table in stats.items()})
-    stacked = stack(
-        stats[stat_type].selectExpr(
-            *TEAM, f"struct({', '.join(column.sql() for column in figures)}) AS {stat_type}"
-        )
+    return {
+        stat_type: stats[stat_type].where("team IS NOT NULL").selectExpr(*TEAM, *(column.sql() for column in figures))
         for stat_type, figures in layout.items()
-    )
-    ends = ("min", "max")
-    extremes = aggregate(
-        stacked.where("team IS NOT NULL"),
-        TEAM,
-        *(f"{end}({stat_type}) AS {end}_{stat_type}" for end in ends for stat_type in layout),
-    )
-    lowest, highest = (f"struct({', '.join(f'{end}_{stat_type}.*' for stat_type in layout)})" for end in ends)
-    return extremes.where("min_standard IS NOT NULL").selectExpr(
-        *TEAM, f"inline(array_distinct(array({lowest}, {highest})))"
-    )
+    }

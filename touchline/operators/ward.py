@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.expressions import TIE_DECIMALS
 from touchline.functions.udfs import call_kernel
-from touchline.kernels.neighbours import ward_levels
+from touchline.kernels.ward import ward_levels
 from touchline.operators.groups import aggregate, attach, top_per_group
 from touchline.operators.neighbours import nearest_neighbours, with_weights
 from touchline.operators.points import Points, pack_points, unpack

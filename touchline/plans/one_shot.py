@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from touchline.keys import COHORT, EVERYTHING, Selection
 from touchline.operators.features import assess_teams, excluded_teams, feature_table, full_table, standardize
 from touchline.operators.groups import stack
-from touchline.operators.merge import merge_in_stats_spelling
+from touchline.operators.merge import settle_in_stats_spelling
 from touchline.operators.quality import distinct_match_counts
 from touchline.plans.stages import store_features
 from touchline.plans.store import StageResult, Store
@@ -28,7 +28,7 @@ class TeamFeatures(NamedTuple):
 
 def team_features(providers: Providers) -> TeamFeatures:
     """The features of all leagues under the statistics provider's team names, without a store."""
-    assessed = materialize(assess_teams(merge_in_stats_spelling(providers)))
+    assessed = materialize(assess_teams(settle_in_stats_spelling(providers)))
     unscaled = feature_table(assessed)
     return TeamFeatures(standardize(unscaled), unscaled, full_table(assessed))
 
@@ -41,7 +41,7 @@ def run_one_shot(store: Store, providers: Providers, selection: Selection = EVER
     providers = providers.restrict(selection.apply)
 
     def work(cohorts: DataFrame, run: int) -> StageResult:
-        assessed = materialize(assess_teams(merge_in_stats_spelling(providers)))
+        assessed = materialize(assess_teams(settle_in_stats_spelling(providers)))
         stored = store_features(store, assessed, cohorts)
         full = full_table(assessed)
         export_csv(full, store.report_path("features", "full_csv", run))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.keys import COHORT
 from touchline.operators import kmeans, profiles, trends
-from touchline.operators.points import Points, group_points
+from touchline.operators.points import PAIRWISE_TASK_ROWS, Points, group_points
 from touchline.operators.ward import ward_clusters
 from touchline.plans.profiling import Profiling
 from touchline.queries import inputs
@@ -56,4 +56,4 @@ def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hierarchical_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's group when Ward's hierarchy is cut at four, three and two groups."""
-    return ward_clusters(_cohorts(spark, data_dir))
+    return ward_clusters(group_points(inputs.scores(spark, data_dir), task_rows=PAIRWISE_TASK_ROWS))

@@ -9,7 +9,7 @@ from touchline.operators import leagues
 from touchline.operators.features import full_table
 from touchline.operators.kmeans import kmeans
 from touchline.operators.neighbours import nearest_neighbours
-from touchline.operators.points import group_points
+from touchline.operators.points import PAIRWISE_TASK_ROWS, group_points
 from touchline.queries import inputs
 from touchline.session import materialize
 
@@ -48,7 +48,7 @@ def _league_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three leagues nearest in style to each league in a season."""
-    points = group_points(_league_vectors(spark, data_dir), by=["season"], key=COHORT)
+    points = group_points(_league_vectors(spark, data_dir), by=["season"], key=COHORT, task_rows=PAIRWISE_TASK_ROWS)
     return nearest_neighbours(points, PEERS).selectExpr(
         "member.league", "grp.season", "place", "neighbour.league AS neighbour", "distance"
     )

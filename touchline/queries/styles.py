@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.keys import COHORT, TEAM
 from touchline.operators import kmeans, leagues, profiles, silhouette, styles, trends
 from touchline.operators.groups import aggregate, attach
-from touchline.operators.points import group_points
+from touchline.operators.points import PAIRWISE_TASK_ROWS, group_points
 from touchline.queries import inputs
 from touchline.session import materialize, scratch_folder
 from touchline.sources.files import writer
@@ -30,7 +30,7 @@ def style_inertia(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def style_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each team fits its tag, and the mean of that over its league and season."""
-    points = group_points(inputs.tagged_scores(spark, data_dir), carry=["style_tag"])
+    points = group_points(inputs.tagged_scores(spark, data_dir), carry=["style_tag"], task_rows=PAIRWISE_TASK_ROWS)
     teams = materialize(silhouette.member_silhouettes(points, "style_tag"))
     return attach(teams, aggregate(teams, COHORT, "avg(silhouette) AS cohort_silhouette"), COHORT)
 
