@@ -36,7 +36,9 @@ def table(spark: SparkSession, name: str, rows: Iterable) -> DataFrame:
 def match(game_id: int, home="A", away="B", goals=(1, 0), xg=(1.5, 0.5), ppda=(8.0, 12.0), **changes) -> dict:
     """A sound match row, with any column changed by keyword."""
     points = (1, 1) if goals[0] == goals[1] else (3, 0) if goals[0] > goals[1] else (0, 3)
-    figures = {"team": (home, away), "points": points, "goals": goals, "xg": xg, "ppda": ppda, "deep_completions": (6, 4)}
+    figures = {
+        "team": (home, away), "points": points, "goals": goals, "xg": xg, "ppda": ppda, "deep_completions": (6, 4)
+    }
     sides = {f"{side}_{name}": pair[at] for name, pair in figures.items() for at, side in enumerate(("home", "away"))}
     times = {"kickoff": KICKOFF, "fetched_at": KICKOFF + timedelta(hours=3)}
     return {"game_id": game_id, "league": "L", "season": 2024, **times, **sides, **changes}
@@ -62,7 +64,15 @@ def cohort_rows(league: str, season: int, teams: Sequence[str], first_game: int)
         return round(dice.uniform(low, high), 2), round(dice.uniform(low, high), 2)
 
     games = [
-        match(first_game + at, *sides, (dice.randint(0, 3), dice.randint(0, 2)), pair(0.2, 3), pair(5, 18), league=league, season=season)
+        match(
+            first_game + at,
+            *sides,
+            (dice.randint(0, 3), dice.randint(0, 2)),
+            pair(0.2, 3),
+            pair(5, 18),
+            league=league,
+            season=season,
+        )
         for at, sides in enumerate(itertools.permutations(teams, 2))
     ]
     stats = {f"stats_{kind}": [stats_row(kind, team, league, season) for team in teams] for kind in schemas.STATS}
@@ -76,12 +86,18 @@ def combined(*parts: Mapping[str, list]) -> dict[str, list]:
 
 def providers(spark: SparkSession, rows: Mapping[str, list]) -> Providers:
     stats = {kind: table(spark, f"stats_{kind}", rows[f"stats_{kind}"]) for kind in schemas.STATS}
-    return Providers(stats, table(spark, "match_stats", rows["match_stats"]), table(spark, "team_aliases", rows.get("team_aliases", [])))
+    return Providers(
+        stats,
+        table(spark, "match_stats", rows["match_stats"]),
+        table(spark, "team_aliases", rows.get("team_aliases", [])),
+    )
 
 
 def landed(file_id: int, stat_type: str, payload: str | None, hour=0, league="L", season=2025) -> dict:
     fetched_at = KICKOFF + timedelta(hours=hour)
-    return dict(file_id=file_id, league=league, season=season, stat_type=stat_type, fetched_at=fetched_at, payload=payload)
+    return dict(
+        file_id=file_id, league=league, season=season, stat_type=stat_type, fetched_at=fetched_at, payload=payload
+    )
 
 
 def blobs(rows: int, centres: int = 4, spread: float = 1.0, seed: int = 0) -> np.ndarray:

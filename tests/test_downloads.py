@@ -21,7 +21,11 @@ GAME = '"game_id":7,"kickoff":"2025-08-09T19:45:00Z"'
 
 
 def numbered_lines(file: dict) -> list[tuple[int, str]]:
-    return [(at, line) for at, line in enumerate(re.split("\r?\n", (file["payload"] or "").removeprefix("\N{BOM}")), 1) if line]
+    return [
+        (at, line)
+        for at, line in enumerate(re.split("\r?\n", (file["payload"] or "").removeprefix("\N{BOM}")), 1)
+        if line
+    ]
 
 
 def record(line: str) -> list[str]:
@@ -43,7 +47,9 @@ def csv_lines(files: list[dict]):
         headers = headers_of(file)
         for line_no, line in numbered_lines(file)[2:] if headers else []:
             if len(cells := record(line)) == len(headers) and cells[0]:
-                yield file, line_no, (file["league"], file["season"], file["stat_type"], cells[0]), [*zip(headers, cells)][1:]
+                yield file, line_no, (
+                    file["league"], file["season"], file["stat_type"], cells[0]
+                ), [*zip(headers, cells)][1:]
 
 
 def figures(cell: str) -> tuple:
@@ -52,14 +58,20 @@ def figures(cell: str) -> tuple:
 
 def json_line(line: str) -> tuple[str, dict]:
     try:
-        values = {name: value for name, value in json.loads(line).items() if name in match_files.FIELDS and value is not None}
+        values = {
+            name: value for name, value in json.loads(line).items() if name in match_files.FIELDS and value is not None
+        }
     except (ValueError, AttributeError):
         return "malformed", {}
     allowed = {schemas.COUNT: [int], schemas.NUMBER: [int, float]}
-    if "game_id" not in values or any(type(values[name]) not in allowed.get(match_files.FIELDS[name], [str]) for name in values):
+    if "game_id" not in values or any(
+        type(values[name]) not in allowed.get(match_files.FIELDS[name], [str]) for name in values
+    ):
         return "invalid", {}
     try:
-        return "ok", values | {"kickoff": datetime.strptime(values["kickoff"], "%Y-%m-%dT%H:%M:%SZ").replace(tzinfo=UTC)}
+        return "ok", values | {
+            "kickoff": datetime.strptime(values["kickoff"], "%Y-%m-%dT%H:%M:%SZ").replace(tzinfo=UTC)
+        }
     except (KeyError, ValueError):
         return "invalid", {}
 
@@ -77,7 +89,9 @@ def json_lines(files: list[dict]) -> list[dict]:
 @pytest.fixture(scope="module")
 def files(small_dir) -> list[dict]:
     """The landed files, oldest first."""
-    return pq.read_table(f"{small_dir}/landed_files.parquet").sort_by([("fetched_at", "ascending"), ("file_id", "ascending")]).to_pylist()
+    return pq.read_table(f"{small_dir}/landed_files.parquet").sort_by(
+        [("fetched_at", "ascending"), ("file_id", "ascending")]
+    ).to_pylist()
 
 
 def test_statistics_cells_agree_with_the_csv_module(spark, small_dir, files):
@@ -106,7 +120,11 @@ def test_required_headers_are_found_wherever_they_stand(spark, small_dir, files)
 
 def test_stream_keeps_each_teams_newest_line(spark, small_dir, files):
     newest = {key: (file["file_id"], dict(reversed(cells))) for file, _, key, cells in csv_lines(files)}
-    expected = [(*key, header, *figures(cell), file_id) for key, (file_id, cells) in newest.items() for header, cell in cells.items()]
+    expected = [
+        (*key, header, *figures(cell), file_id)
+        for key, (file_id, cells) in newest.items()
+        for header, cell in cells.items()
+    ]
     assert_same_rows(streams.stream_landed_files(spark, small_dir), expected)
 
 
@@ -121,23 +139,36 @@ def test_merged_table_from_files_equals_that_of_their_newest_lines(spark, small_
             holder[path[-1]] = {schemas.TEXT: text, schemas.NUMBER: amount, schemas.COUNT: whole}[kind]
         return row
 
-    newest = {key: {header.lower().replace(" ", "_"): cell for header, cell in reversed(cells)} for _, _, key, cells in csv_lines(files)}
+    newest = {
+        key: {header.lower().replace(" ", "_"): cell for header, cell in reversed(cells)}
+        for _, _, key, cells in csv_lines(files)
+    }
     stats = {
-        kind: table(spark, f"stats_{kind}", [typed(schema, cells, key) for key, cells in newest.items() if key[2] == kind])
+        kind: table(
+            spark, f"stats_{kind}", [typed(schema, cells, key) for key, cells in newest.items() if key[2] == kind]
+        )
         for kind, schema in schemas.STATS.items()
     }
-    games = table(spark, "match_stats", {line["game_id"]: line for line in json_lines(files) if line["status"] == "ok"}.values())
-    expected = merge_providers(Providers(stats, games, read_table(spark, small_dir, "team_aliases")), read_table(spark, small_dir, "leagues"))
+    games = table(
+        spark, "match_stats", {line["game_id"]: line for line in json_lines(files) if line["status"] == "ok"}.values()
+    )
+    expected = merge_providers(
+        Providers(stats, games, read_table(spark, small_dir, "team_aliases")), read_table(spark, small_dir, "leagues")
+    )
     assert expected.columns == MERGED.names
     assert_same_rows(stages.build_raw_from_files(spark, small_dir), expected)
 
 
 def test_broken_statistics_files_and_lines_are_quarantined(spark, tmp_path):
     long_name = 'a, "b" ' * 5000
-    lines = ["\N{BOM}team, Poss,Tackles", ", ,Att 3rd", "", '"A, ""B""",-1.50,', "short,1", '"open,1,2', '"x"y,1,2', ",1,2"]
+    lines = [
+        "\N{BOM}team, Poss,Tackles", ", ,Att 3rd", "", '"A, ""B""",-1.50,', "short,1", '"open,1,2', '"x"y,1,2', ",1,2"
+    ]
     lines += [' C ,1e3,"\N{ARABIC-INDIC DIGIT ONE}"', '"' + long_name.replace('"', '""') + '",49.,7']
     payloads = ["\r\n".join(lines), None, "", "<html>\n</html>", "team,a\nb", 'team,"a\n,']
-    cells = load_stats_files(table(spark, "landed_files", [landed(at, "defense", text) for at, text in enumerate(payloads)]), str(tmp_path))
+    cells = load_stats_files(
+        table(spark, "landed_files", [landed(at, "defense", text) for at, text in enumerate(payloads)]), str(tmp_path)
+    )
 
     expected = [
         (4, 'A, "B"', "Poss_", "-1.50", -1.5),
@@ -157,7 +188,9 @@ def test_broken_statistics_files_and_lines_are_quarantined(spark, tmp_path):
 def test_cells_become_typed_columns(spark):
     payload = "team,Int,INT,Challenges,Clr,Err,New\n,,,Tkl%,,,\nA,9007199254740993,5,45.5,3.0,2.5,1"
     lines = stats_files.accepted(stats_files.parse_lines(table(spark, "landed_files", [landed(1, "defense", payload)])))
-    columns = stats_files.stats_tables(lines)["defense"].select("interceptions", "challenges.tkl_pct", "clr", "err", "tackles.tkl")
+    columns = stats_files.stats_tables(lines)["defense"].select(
+        "interceptions", "challenges.tkl_pct", "clr", "err", "tackles.tkl"
+    )
     assert_same_rows(columns, [(9007199254740993, 45.5, 3, None, None)])
 
 
@@ -167,12 +200,25 @@ def test_match_lines_are_typed_strictly(spark, tmp_path):
     wrong = ['"home_goals":1.0', '"home_goals":1e2', '"home_goals":"1"', '"home_goals":9223372036854775808']
     wrong += ['"home_xg":"1.5"', '"home_xg":true', '"home_team":5', '"home_team":["A"]', '"away_ppda":{"a":1}']
     kickoffs = ['"2025-02-30T19:45:00Z"', '"2025-08-09 19:45:00"', '"2025-08-09T19:45:00+02:00"', "1754768700", "null"]
-    invalid = ["{}", f"{{{GAME.upper()}}}", *(f"{{{GAME},{pair}}}" for pair in wrong), *(f'{{"game_id":7,"kickoff":{k}}}' for k in kickoffs)]
-    ok = [f' {{{GAME},"home_team":"K\\u00f6ln \\"FC\\"","home_xg":2,"away_xg":1e-1,"away_goals":null,"HOME_GOALS":"x"}} ']
-    lines = load_match_files(table(spark, "landed_files", [landed(1, "match", "\n".join(malformed + invalid + ok))]), str(tmp_path))
+    invalid = [
+        "{}",
+        f"{{{GAME.upper()}}}",
+        *(f"{{{GAME},{pair}}}" for pair in wrong),
+        *(f'{{"game_id":7,"kickoff":{k}}}' for k in kickoffs),
+    ]
+    ok = [
+        f' {{{GAME},"home_team":"K\\u00f6ln \\"FC\\"","home_xg":2,"away_xg":1e-1,"away_goals":null,"HOME_GOALS":"x"}} '
+    ]
+    lines = load_match_files(
+        table(spark, "landed_files", [landed(1, "match", "\n".join(malformed + invalid + ok))]), str(tmp_path)
+    )
 
     statuses = ["malformed"] * len(malformed) + ["invalid"] * len(invalid) + ["ok"]
     assert [row.status for row in lines.orderBy("line_no").collect()] == statuses
-    stored = spark.read.parquet(f"{tmp_path}/matches").select("kickoff", "home_team", "home_xg", "away_xg", "home_goals")
+    stored = spark.read.parquet(f"{tmp_path}/matches").select(
+        "kickoff", "home_team", "home_xg", "away_xg", "home_goals"
+    )
     assert_same_rows(stored, [(datetime(2025, 8, 9, 19, 45, tzinfo=UTC), 'Köln "FC"', 2.0, 0.1, None)])
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine").select("text"), [(line,) for line in malformed + invalid])
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/quarantine").select("text"), [(line,) for line in malformed + invalid]
+    )

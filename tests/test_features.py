@@ -27,7 +27,9 @@ def test_season_totals_add_both_sides(spark):
 
 
 def test_a_shoot_out_is_no_result_and_missing_figures_are_skipped(spark):
-    totals = season_totals(table(spark, "match_stats", [match(1, "A", None, xg=(nan, 0.5), ppda=(None, 9.0), home_points=2)]))
+    totals = season_totals(
+        table(spark, "match_stats", [match(1, "A", None, xg=(nan, 0.5), ppda=(None, 9.0), home_points=2)])
+    )
     assert_same_rows(totals, [("L", 2024, "A", 0, 0, 0, 2, 1, 0, 0.0, 0.5, None, 9.0, 6, 4)])
 
 
@@ -53,7 +55,12 @@ def test_formulas_and_cleaning(spark):
 
 
 def test_scores_use_the_population_deviation_and_ignore_rounding_noise(spark):
-    rows = [("L", 2024, "A", 1.0, 0.3), ("L", 2024, "B", 2.0, 0.1 + 0.2), ("L", 2024, "C", 3.0, 0.3), ("L", 2023, "A", 9.0, 9.0)]
+    rows = [
+        ("L", 2024, "A", 1.0, 0.3),
+        ("L", 2024, "B", 2.0, 0.1 + 0.2),
+        ("L", 2024, "C", 3.0, 0.3),
+        ("L", 2023, "A", 9.0, 9.0),
+    ]
     scores = standardize(frame(spark, f"{KEY}, x double, `y (%)` double", rows), columns=["x", "y (%)"])
     expected = [(2024, "A", -(1.5**0.5), 0.0), (2024, "B", 0.0, 0.0), (2024, "C", 1.5**0.5, 0.0), (2023, "A", 0.0, 0.0)]
     assert_same_rows(scores.drop("league"), expected)
@@ -85,8 +92,12 @@ def test_two_spellings_of_one_team_conflict_only_if_their_merged_rows_differ(spa
     rows = combined(
         {
             "match_stats": [match(1, "A", "B")],
-            "stats_standard": [blank | {"team": team, "age": age} for team, age in [("A", 0.0), ("a", -0.0), ("B", 1.0), ("b", 1.0)]],
-            "stats_passing": [blank | {"team": "a"}, blank | {"team": "B", "prgp": 5}, blank | {"team": "b", "players_used": 5}],
+            "stats_standard": [
+                blank | {"team": team, "age": age} for team, age in [("A", 0.0), ("a", -0.0), ("B", 1.0), ("b", 1.0)]
+            ],
+            "stats_passing": [
+                blank | {"team": "a"}, blank | {"team": "B", "prgp": 5}, blank | {"team": "b", "players_used": 5}
+            ],
             "team_aliases": [("L", "a", "A"), ("L", "b", "B")],
         }
     )

@@ -6,8 +6,9 @@ from tests.builders import blobs, frame, in_team_order, score_rows, shuffled
 from tests.compare import assert_same_rows
 from touchline.functions.formulas import FEATURES
 from touchline.kernels.kmeans import best_fits
-from touchline.operators.kmeans import k_sweep, kmeans, select_k
+from touchline.operators.kmeans import kmeans
 from touchline.operators.points import group_points
+from touchline.operators.sweep import k_sweep, select_k
 
 COHORTS = {
     "large": blobs(600, centres=7, spread=1.5),
@@ -51,6 +52,15 @@ def test_order_rounding_noise_and_other_cohorts_change_no_cluster(spark, task_ro
     assert_same_rows(first, second)
 
 
+def test_a_far_larger_cohort_changes_no_coreset(spark):
+    cohorts = {"L": blobs(6000), "far larger": blobs(9000, seed=1)}
+    runs = [score_rows(cohorts), score_rows({"L": cohorts["L"]})]
+    coresets = (group_points(shuffled(spark, rows), task_rows=400).coreset() for rows in runs)
+    first, second = (coreset.where("grp.league = 'L'").first() for coreset in coresets)
+    assert first == second
+    assert sum(first.weight) == pytest.approx(6000, rel=0.05)
+
+
 def test_pooled_fit_over_many_blocks_isolates_a_remote_team(spark):
     vectors = blobs(9000, centres=3)
     vectors[4321] += 60
@@ -82,7 +92,9 @@ def test_sweep_measures_the_assignments_it_returns(spark, task_rows):
         np.testing.assert_allclose(np.vstack(fit.centres), brute_force.means(vectors, labels), atol=1e-9)
         assert fit.inertia == pytest.approx(brute_force.inertia(vectors, labels))
         assert fit.silhouette == pytest.approx(brute_force.silhouettes(vectors, labels).mean())
-    assert sweep.inertia.sum() <= 1.02 * sum(brute_force.best_inertia(COHORTS[fit.league], fit.k, 10) for fit in sweep.itertuples())
+    assert sweep.inertia.sum() <= 1.02 * sum(
+        brute_force.best_inertia(COHORTS[fit.league], fit.k, 10) for fit in sweep.itertuples()
+    )
 
 
 def test_sweep_as_model_measures_to_the_nearest_centre(spark):
@@ -95,7 +107,9 @@ def test_sweep_as_model_measures_to_the_nearest_centre(spark):
 
 
 def test_smallest_k_near_the_best_silhouette_is_chosen(spark):
-    rows = [("L", 2024, 4, 0.300, 90.0), ("L", 2024, 5, 0.316, 80.0), ("L", 2024, 6, 0.320, 10.0), ("M", 2024, 4, -0.1, 1.0)]
+    rows = [
+        ("L", 2024, 4, 0.300, 90.0), ("L", 2024, 5, 0.316, 80.0), ("L", 2024, 6, 0.320, 10.0), ("M", 2024, 4, -0.1, 1.0)
+    ]
     sweep = frame(spark, "league string, season int, k int, silhouette double, inertia double", rows)
     assert_same_rows(select_k(sweep), [("L", 2024, 3, 5, 0.316, 0.320, 80.0), ("M", 2024, 1, 4, -0.1, -0.1, 1.0)])
 

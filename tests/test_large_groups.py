@@ -20,7 +20,9 @@ def plan_of(rows) -> str:
 @pytest.fixture
 def skewed(spark):
     """30,000 rows, a third of them in one group."""
-    return spark.range(30_000, numPartitions=16).selectExpr("id", "if(id % 3 = 0, -1, id % 900) AS league", "double(id % 17) AS x")
+    return spark.range(30_000, numPartitions=16).selectExpr(
+        "id", "if(id % 3 = 0, -1, id % 900) AS league", "double(id % 17) AS x"
+    )
 
 
 @pytest.fixture
@@ -70,7 +72,9 @@ def test_top_rows_are_cut_before_the_shuffle(skewed):
 
 def test_blocks_are_bounded_and_lose_no_row(skewed):
     points = group_points(skewed, by=["league"], key=["id"], features=["x"], task_rows=200)
-    blocks = pd.concat(part.selectExpr("member.id", "spark_partition_id() AS task").toPandas() for part in (points.whole, points.split))
+    blocks = pd.concat(
+        part.selectExpr("member.id", "spark_partition_id() AS task").toPandas() for part in (points.whole, points.split)
+    )
     assert sorted(np.concatenate(blocks.id.tolist())) == list(range(30_000))
     assert blocks.id.map(len).max() <= 200
     assert blocks.id.map(len).groupby(blocks.task).sum().max() <= 1.5 * 30_000 / points.sizes.tasks

@@ -18,10 +18,14 @@ def least_squares(games: list[dict]) -> list[tuple]:
 
 @pytest.mark.parametrize("task_games", [1000, 4], ids=["in one task", "in steps"])
 def test_ratings_solve_the_ridge_regression(spark, task_games):
-    uneven = cohort_rows("uneven", 2024, list("ABCDEFGH"), 100)["match_stats"][::3] + [match(1, "X", "Y", league="uneven")]
+    uneven = cohort_rows("uneven", 2024, list("ABCDEFGH"), 100)["match_stats"][::3] + [
+        match(1, "X", "Y", league="uneven")
+    ]
     level = [match(200 + at, *sides, xg=(1.0, 1.0), league="level") for at, sides in enumerate(zip("ABCDE", "BCDEA"))]
     cohorts = [uneven, level, cohort_rows("full", 2024, list("ABCD"), 300)["match_stats"], [match(2)]]
     ignored = [match(2), match(3, "A", "A"), match(4, "A", None), match(5, xg=(nan, 1.0)), match(6, xg=(1.0, None))]
 
     matches = table(spark, "match_stats", [game for games in cohorts for game in games] + ignored)
-    assert_same_rows(opponent_adjusted_ratings(matches, task_games), [row for games in cohorts for row in least_squares(games)])
+    assert_same_rows(
+        opponent_adjusted_ratings(matches, task_games), [row for games in cohorts for row in least_squares(games)]
+    )

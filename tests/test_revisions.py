@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows
 from touchline.operators.features import assess_providers, feature_table, standardize
 from touchline.operators.matches import season_totals
 from touchline.plans.revisions import load_matches, match_table, screen_matches, upsert_matches
-from touchline.plans.stages import store_features
+from touchline.plans.stages import run_feature_stage_on_providers
 from touchline.plans.store import Store
 from touchline.sources import keyed_table, schemas
 from touchline.sources.keyed_table import KeyedTable
@@ -31,7 +31,9 @@ def stop(*_) -> None:
 
 
 def test_screening_keeps_sound_games_once_and_explains_the_rest(spark, tmp_path):
-    screen_matches(table(spark, "match_stats", [match(1), match(1), *[match(2, "A", "A", home_points=2)] * 2]), str(tmp_path))
+    screen_matches(
+        table(spark, "match_stats", [match(1), match(1), *[match(2, "A", "A", home_points=2)] * 2]), str(tmp_path)
+    )
     assert_same_rows(spark.read.parquet(f"{tmp_path}/clean"), [match(1)])
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine").select("game_id", "reasons")
     assert_same_rows(quarantine, [(2, ["same_team", "odd_points", "points_contradict_goals"])])
@@ -40,7 +42,13 @@ def test_screening_keeps_sound_games_once_and_explains_the_rest(spark, tmp_path)
 def test_portions_order_repeats_and_compaction_change_no_match(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_CHANGE_SETS", 3)
     newest = [version(1, 9, season=2023), version(2, 5, home=None), version(3, 5), version(4, 2)]
-    portions = [[newest[0], version(4, 1)], [version(1, 7), newest[1], version(3, 4, home="Stale")], [newest[3]] * 2, [], [newest[0]]]
+    portions = [
+        [newest[0], version(4, 1)],
+        [version(1, 7), newest[1], version(3, 4, home="Stale")],
+        [newest[3]] * 2,
+        [],
+        [newest[0]],
+    ]
     stored = match_table(spark, str(tmp_path))
     load_matches(stored, table(spark, "match_stats", [version(game, 5) for game in (1, 2, 3, 3)]))
     for portion in portions:
@@ -67,7 +75,10 @@ def test_totals_count_a_game_once_across_batches_stops_and_redeliveries(spark, t
 
     def deliver_and_run(rows):
         table(spark, "match_stats", rows).coalesce(1).write.mode("append").parquet(inbox)
-        catch_up(keep_season_totals(read_inbox(spark, inbox, schemas.MATCHES, files_per_batch=1), totals), f"{tmp_path}/checkpoint")
+        catch_up(
+            keep_season_totals(read_inbox(spark, inbox, schemas.MATCHES, files_per_batch=1), totals),
+            f"{tmp_path}/checkpoint",
+        )
 
     deliver_and_run(games[:5])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -82,7 +93,7 @@ def test_features_follow_a_moved_match_despite_a_stop(spark, tmp_path, monkeypat
     sources, leagues = providers(spark, rows), table(spark, "leagues", [("L",)])
     matches, store = match_table(spark, f"{tmp_path}/matches"), Store(spark, f"{tmp_path}/store")
     load_matches(matches, sources.matches)
-    store_features(store, assess_providers(sources, leagues))
+    run_feature_stage_on_providers(store, sources, leagues)
     untouched = set(Path(store.root).glob("*/*/season=2022/*"))
 
     *others, last = rows["match_stats"]
@@ -94,7 +105,9 @@ def test_features_follow_a_moved_match_despite_a_stop(spark, tmp_path, monkeypat
         catch_up(job, f"{tmp_path}/checkpoint")
     catch_up(job, f"{tmp_path}/checkpoint")
 
-    rebuilt = feature_table(assess_providers(replace(sources, matches=table(spark, "match_stats", [*others, moved])), leagues))
+    rebuilt = feature_table(
+        assess_providers(replace(sources, matches=table(spark, "match_stats", [*others, moved])), leagues)
+    )
     assert_same_rows(store.features.read(), rebuilt)
     assert_same_rows(store.features_scaled.read(), standardize(rebuilt))
     assert untouched and set(Path(store.root).glob("*/*/season=2022/*")) == untouched

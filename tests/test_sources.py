@@ -8,11 +8,13 @@ from tests.builders import frame
 from tests.compare import assert_same_rows
 from touchline.sources import schemas
 from touchline.sources.files import export_csv
-from touchline.sources.tables import read_table
+from touchline.sources.tables import read_downloads, read_table
 
 
 def test_missing_and_mistyped_columns_are_named(spark, tiny_dir, tmp_path):
-    changed = read_table(spark, tiny_dir, "stats_defense").drop("err").withColumn("blocks", F.col("blocks").withField("sh", F.lit("3")))
+    changed = read_table(spark, tiny_dir, "stats_defense").drop("err").withColumn(
+        "blocks", F.col("blocks").withField("sh", F.lit("3"))
+    )
     changed.write.parquet(f"{tmp_path}/stats_defense.parquet")
     with pytest.raises(schemas.SchemaError, match="stats_defense: blocks.sh is string, not bigint; err is missing"):
         read_table(spark, str(tmp_path), "stats_defense")
@@ -27,8 +29,24 @@ def test_only_dataframes_are_accepted():
 @pytest.mark.parametrize("name", ["match_stats", "stats_defense"])
 def test_other_formats_give_the_same_table(spark, odd_dir, tmp_path, name, file_format):
     original = read_table(spark, odd_dir, name)
-    original.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").save(f"{tmp_path}/{name}.{file_format}", file_format)
-    assert_same_rows(read_table(spark, str(tmp_path), name, file_format).selectExpr("to_json(struct(*)) AS row"), original.selectExpr("to_json(struct(*)) AS row"))
+    original.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").save(
+        f"{tmp_path}/{name}.{file_format}", file_format
+    )
+    assert_same_rows(
+        read_table(spark, str(tmp_path), name, file_format).selectExpr("to_json(struct(*)) AS row"),
+        original.selectExpr("to_json(struct(*)) AS row"),
+    )
+
+
+def test_a_folder_of_downloads_becomes_a_landed_files_table(spark, tmp_path):
+    folder = tmp_path / "league=La Liga" / "season=2025" / "stat_type=passing"
+    folder.mkdir(parents=True)
+    for encoding in ("utf-8", "latin-1"):
+        (folder / f"{encoding}.csv").write_text("Cádiz", encoding=encoding)
+
+    files = schemas.require_columns(read_downloads(spark, str(tmp_path)), schemas.TABLES["landed_files"], "downloads")
+    expected = [("La Liga", 2025, "passing", payload) for payload in ("Cádiz", None)]
+    assert_same_rows(files.drop("file_id", "fetched_at"), expected)
 
 
 def test_exported_csv_has_a_byte_order_mark_and_verbatim_text(spark, tmp_path):

@@ -12,10 +12,14 @@ from touchline.operators.trends import cluster_stability, cluster_transitions
 MEMBERS = "league string, season int, team string, cluster int"
 
 
-@pytest.mark.parametrize("task_rows, steps", [(5000, 300), (200, 300), (200, 3)], ids=["in one task", "in blocks", "cut short"])
+@pytest.mark.parametrize(
+    "task_rows, steps", [(5000, 300), (200, 300), (200, 3)], ids=["in one task", "in blocks", "cut short"]
+)
 def test_clusters_grown_from_tags_follow_lloyd_exactly(spark, task_rows, steps):
     vectors = blobs(1500, centres=5, spread=2.5)
-    rows = score_rows({"L": vectors}).assign(style_tag=np.resize(["wide", None, "deep", "high", None, "deep", "wide"], 1500))
+    rows = score_rows({"L": vectors}).assign(
+        style_tag=np.resize(["wide", None, "deep", "high", None, "deep", "wide"], 1500)
+    )
     tag_means = rows.groupby("style_tag")[FEATURES].mean()
     labels, centres = brute_force.lloyd(vectors, tag_means.to_numpy(), steps)
 
@@ -49,22 +53,43 @@ def test_a_stored_model_finds_its_features_by_name(spark):
 
 
 def members(spark, clusters_by_cohort: dict[tuple[str, int], str]):
-    rows = [(*cohort, f"T{at}", int(cluster)) for cohort, clusters in clusters_by_cohort.items() for at, cluster in enumerate(clusters)]
+    rows = [
+        (*cohort, f"T{at}", int(cluster))
+        for cohort, clusters in clusters_by_cohort.items()
+        for at, cluster in enumerate(clusters)
+    ]
     return frame(spark, MEMBERS, rows)
 
 
 def test_style_mix_lists_absent_styles_too(spark):
     mix = league_style_mix(members(spark, {("A", 2024): "001", ("B", 2024): "0"})).drop("season")
-    assert_same_rows(mix, [("A", 0, 3, 2, 2 / 3, 8 / 9), ("A", 1, 3, 1, 1 / 3, 4 / 3), ("B", 0, 1, 1, 1.0, 4 / 3), ("B", 1, 1, 0, 0.0, 0.0)])
+    assert_same_rows(
+        mix,
+        [
+            ("A", 0, 3, 2, 2 / 3, 8 / 9),
+            ("A", 1, 3, 1, 1 / 3, 4 / 3),
+            ("B", 0, 1, 1, 1.0, 4 / 3),
+            ("B", 1, 1, 0, 0.0, 0.0),
+        ],
+    )
 
 
 def test_transitions_do_not_bridge_a_missing_season(spark):
     moves = cluster_transitions(members(spark, {("A", 2020): "000", ("A", 2021): "0110", ("A", 2023): "111"}), k=2)
-    assert_same_rows(moves, [(2021, 0, 0, 3, 1, 1 / 3), (2021, 0, 1, 3, 2, 2 / 3), (2021, 1, 0, 3, 0, None), (2021, 1, 1, 3, 0, None)])
+    assert_same_rows(
+        moves,
+        [(2021, 0, 0, 3, 1, 1 / 3), (2021, 0, 1, 3, 2, 2 / 3), (2021, 1, 0, 3, 0, None), (2021, 1, 1, 3, 0, None)],
+    )
 
 
 def test_adjusted_rand_index(spark):
-    seasons = {"renumbered": ("0011", "33220"), "split": ("0011", "0012"), "crossed": ("0011", "0101"), "apart": ("01", "23"), "lone": ("0", "01")}
+    seasons = {
+        "renumbered": ("0011", "33220"),
+        "split": ("0011", "0012"),
+        "crossed": ("0011", "0101"),
+        "apart": ("01", "23"),
+        "lone": ("0", "01"),
+    }
     clusters = {(league, 2023 + at): labels for league, pair in seasons.items() for at, labels in enumerate(pair)}
     expected = [("renumbered", 4, 1.0), ("split", 4, 4 / 7), ("crossed", 4, -0.5), ("apart", 2, 1.0)]
     assert_same_rows(cluster_stability(members(spark, clusters)).drop("season"), expected)

@@ -20,27 +20,44 @@ def test_small_cohorts_keep_neighbours_together_and_report_their_divergence(spar
     ranks = []
     for league, vectors in cohorts.items():
         teams = maps[maps.league == league]
-        np.testing.assert_allclose(teams.kl_divergence, brute_force.tsne_divergence(vectors, teams[AXES].to_numpy(), 4), atol=1e-3)
+        np.testing.assert_allclose(
+            teams.kl_divergence, brute_force.tsne_divergence(vectors, teams[AXES].to_numpy(), 4), atol=1e-3
+        )
         ranks += list(brute_force.rank_of_nearest(vectors, teams[AXES].to_numpy()))
     assert np.mean(np.array(ranks) <= 3) >= 0.88
 
 
+def test_points_are_packed_anew_for_a_lower_limit(spark):
+    points = group_points(shuffled(spark, score_rows({"large": blobs(90), "small": blobs(10)})))
+    assert points.limited_to(90) is points
+    repacked = points.limited_to(60)
+    assert (repacked.whole.count(), repacked.split.count(), repacked.sizes.rows) == (1, 3, 100)
+
+
 def test_large_cohort_is_mapped_in_tiles(spark):
     vectors = blobs(2500, centres=8)
-    cohorts = {"large": vectors, "mostly copies": blobs(30)[[0] * 400 + [*range(30)]], "only copies": blobs(2)[[0, 1] * 200]}
+    cohorts = {
+        "large": vectors, "mostly copies": blobs(30)[[0] * 400 + [*range(30)]], "only copies": blobs(2)[[0, 1] * 200]
+    }
     maps = in_team_order(tsne_maps(group_points(shuffled(spark, score_rows(cohorts)), task_rows=300)))
 
     assert maps.league.value_counts().to_dict() == {"large": 2500, "mostly copies": 430}
     assert np.isfinite(maps[[*AXES, "kl_divergence"]]).all(axis=None)
     large = maps[maps.league == "large"]
     assert (brute_force.rank_of_nearest(vectors, large[AXES].to_numpy()) <= 25).mean() >= 0.6
-    np.testing.assert_allclose(large.kl_divergence, brute_force.tsne_divergence(vectors, large[AXES].to_numpy(), 4), rtol=0.1)
+    np.testing.assert_allclose(
+        large.kl_divergence, brute_force.tsne_divergence(vectors, large[AXES].to_numpy(), 4), rtol=0.1
+    )
 
 
 @pytest.mark.parametrize("size, task_rows", [(18, 100), (700, 200)], ids=["in one task", "in tiles"])
 def test_order_rounding_noise_and_other_cohorts_change_no_map(spark, size, task_rows):
     vectors = blobs(size)
-    among_others = shuffled(spark, score_rows({"L": vectors, **{f"M{at}": blobs(size, seed=at + 1) for at in range(2)}}))
+    among_others = shuffled(
+        spark, score_rows({"L": vectors, **{f"M{at}": blobs(size, seed=at + 1) for at in range(2)}})
+    )
     alone = shuffled(spark, score_rows({"L": vectors * (1 + 2e-16)}), seed=1)
-    first, second = (tsne_maps(group_points(rows, task_rows=task_rows)).where("league = 'L'") for rows in (among_others, alone))
+    first, second = (
+        tsne_maps(group_points(rows, task_rows=task_rows)).where("league = 'L'") for rows in (among_others, alone)
+    )
     assert_same_rows(first, second)

@@ -8,12 +8,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from touchline.keys import Selection
+from touchline.operators.selection import Selection
 from touchline.plans.downloads import run_raw_stage_on_files
 from touchline.plans.one_shot import run_one_shot
+from touchline.plans.progress import FAILED
 from touchline.plans.revisions import refresh_changed_cohorts
 from touchline.plans.stages import STAGES, run_feature_stage, run_profile_stage, run_raw_stage, run_stages
-from touchline.plans.store import FAILED, Store
+from touchline.plans.store import Store
 from touchline.queries.catalogue import all_queries
 from touchline.session import build_session
 from touchline.sources.files import writer

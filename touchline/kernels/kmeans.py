@@ -135,79 +135,3 @@ def _worst_placed(points: np.ndarray, centres: np.ndarray, labels: np.ndarray) -
     """The point farthest from its centre that can leave without emptying its cluster."""
     gaps = np.linalg.norm(points - centres[labels], axis=1)
     return int(np.where(np.bincount(labels)[labels] > 1, gaps, -1).argmax())
-
-
-def _per_k(stacked: np.ndarray, ks: np.ndarray) -> list[np.ndarray]:
-    return np.split(stacked, np.cumsum(ks)[:-1])
-
-
-def _labels(vectors: np.ndarray, ks: np.ndarray, centres: np.ndarray) -> list[np.ndarray]:
-    steady = snap(vectors)
-    return [nearest_centre(steady, own) for own in _per_k(snap(centres), ks)]
-
-
-def tally_block(vectors: np.ndarray, ks: np.ndarray, previous: np.ndarray | None, centres: np.ndarray) -> np.ndarray:
-    """A block's share of one Lloyd step: per centre its summed vectors, size and newcomers."""
-    earlier = [-1] * len(ks) if previous is None else _labels(vectors, ks, previous)
-    tallies = [
-        np.column_stack([*cluster_sums(vectors, labels, k), np.bincount(labels[labels != before], minlength=k)])
-        for k, labels, before in zip(ks, _labels(vectors, ks, centres), earlier)
-    ]
-    return np.vstack(tallies).ravel()
-
-
-def advance(
-    ks: np.ndarray,
-    previous: np.ndarray | None,
-    centres: np.ndarray,
-    tally: np.ndarray,
-    *,
-    moved_share: float,
-    max_shift: float,
-) -> tuple[np.ndarray, np.ndarray, bool]:
-    """Finish a Lloyd step from all blocks' tallies. Returns ``previous``, ``centres`` and settled.
-
-    ``centres`` are always the means of the clusters that ``previous`` draws. A fit stays as it
-    is once the step would hardly change it, or would empty a cluster.
-    """
-    first_step = previous is None
-    previous, centres = (centres if first_step else previous).copy(), centres.copy()
-    settled = True
-    fits = zip(*(_per_k(stacked, ks) for stacked in (previous, centres, tally.reshape(len(centres), -1))))
-    for before, current, counts in fits:
-        sums, sizes, newcomers = counts[:, :-2], counts[:, -2], counts[:, -1]
-        if not sizes.all():
-            continue
-        means = sums / sizes[:, None]
-        shift = np.linalg.norm(means - current, axis=1).max()
-        if newcomers.sum() > moved_share * sizes.sum() or shift > max_shift:
-            before[:] = current
-            current[:] = means
-            settled = False
-    return previous, centres, settled
-
-
-def first_rows(vectors: np.ndarray, ks: np.ndarray, borders: np.ndarray) -> np.ndarray:
-    """For each of ``borders``, the position of the first vector nearest to it, or -1."""
-    firsts = np.full(len(borders), -1, dtype=np.int32)
-    for own, labels in zip(_per_k(firsts, ks), _labels(vectors, ks, borders)):
-        present, at = np.unique(labels, return_index=True)
-        own[present] = at
-    return firsts
-
-
-def label_block(
-    vectors: np.ndarray, ks: np.ndarray, borders: np.ndarray, centres: np.ndarray, in_order: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Label by the nearest of ``borders`` and measure to ``centres``, shaped like ``best_fits``.
-
-    ``in_order`` lists the centres in the order in which they are to be numbered.
-    """
-    rank = np.full(len(centres), len(centres))
-    rank[in_order] = np.arange(len(in_order))
-    fits = []
-    for own, ranks, labels in zip(_per_k(centres, ks), _per_k(rank, ks), _labels(vectors, ks, borders)):
-        order = ranks.argsort()
-        fits.append((own[order], order.argsort()[labels].astype(np.int32), np.linalg.norm(vectors - own[labels], axis=1)))
-    centres, labels, distances = zip(*fits)
-    return ks, np.vstack(centres), np.column_stack(labels), np.column_stack(distances)

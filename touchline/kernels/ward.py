@@ -37,10 +37,14 @@ def ward_levels(vectors: np.ndarray, weights: np.ndarray, *, levels: list[int],
     return np.column_stack([cuts[level] for level in levels]).astype(np.int32)
 
 
-def _nearest_later(at: int, centres: np.ndarray, lengths: np.ndarray, weights: np.ndarray, decimals: int) -> tuple[int, float]:
+def _nearest_later(
+    at: int, centres: np.ndarray, lengths: np.ndarray, weights: np.ndarray, decimals: int
+) -> tuple[int, float]:
     """The nearest cluster after ``at`` and its distance. An absorbed one has infinite length."""
     later = slice(at + 1, None)
-    rough = (lengths[later] - centres[later] @ (2 * centres[at]) + lengths[at]) * ward_factor(weights[at], weights[later])
+    rough = (
+        lengths[later] - centres[later] @ (2 * centres[at]) + lengths[at]
+    ) * ward_factor(weights[at], weights[later])
     reach = np.sqrt(max(rough.min(initial=np.inf), 0)) + SLACK * np.sqrt(weights[at] * (1 + lengths[at]))
     close = at + 1 + np.flatnonzero(rough < reach * reach)
     if not len(close):

@@ -1,13 +1,4 @@
-"""The keys that all tables share, and the choice of leagues and seasons for a job."""
-
-from __future__ import annotations
-
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
-
-from touchline.functions.expressions import one_of, text
+"""The keys that all tables share."""
 
 # A cohort is one league in one season. Teams are compared within their cohort.
 COHORT = ["league", "season"]
@@ -15,36 +6,3 @@ TEAM = [*COHORT, "team"]
 
 DEFAULT_SEASONS = (2020, 2021, 2022, 2023, 2024)
 DEFAULT_SEASON = 2024
-
-MAX_FILTER_COHORTS = 512
-
-
-@dataclass(frozen=True)
-class Selection:
-    """The leagues, seasons and table of cohorts that a job is limited to; ``None`` is no limit."""
-
-    leagues: Sequence[str] | None = None
-    seasons: Sequence[int] | None = None
-    cohorts: DataFrame | None = None
-
-    @classmethod
-    def of(cls, cohorts: DataFrame) -> Selection:
-        """Select a table of distinct cohorts. A short one also becomes filters that skip files."""
-        cohorts = cohorts.select(*COHORT)
-        first = cohorts.take(MAX_FILTER_COHORTS + 1)
-        if len(first) > MAX_FILTER_COHORTS:
-            return cls(cohorts=cohorts)
-        return cls(sorted({row.league for row in first}), sorted({row.season for row in first}), cohorts)
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Keep the selected rows."""
-        if self.leagues is not None:
-            rows = rows.where(one_of("league", map(text, self.leagues)))
-        if self.seasons is not None:
-            rows = rows.where(one_of("season", (str(int(season)) for season in self.seasons)))
-        if self.cohorts is not None:
-            rows = rows.join(self.cohorts, COHORT, "left_semi").to(rows.schema)
-        return rows
-
-
-EVERYTHING = Selection()

@@ -108,7 +108,10 @@ def distinct_running_totals(
     if short is not None:
         in_order = f"PARTITION BY {listed(by)} ORDER BY {listed(order)}"
         firsts = short.selectExpr("*", f"row_number() OVER ({in_order}) = rank() OVER ({in_order}) AS is_first")
-        sums = (f"sum(coalesce({amount}, 0)) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS {name}" for name, amount in amounts.items())
+        sums = (
+            f"sum(coalesce({amount}, 0)) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS {name}"
+            for name, amount in amounts.items()
+        )
         parts.append(firsts.where("is_first").selectExpr("* EXCEPT (is_first)", *sums))
     return stack(parts)
 
@@ -158,6 +161,6 @@ def split_by_size(
         return rows, None, sizes
     if groups == 1:
         return None, rows.selectExpr("*", f"{total}L AS group_rows"), sizes
-    large = broadcast_if_small(counts.where(f"group_rows > {limit}"), large_groups)
+    large = broadcast_if_small(materialize(counts.where(f"group_rows > {limit}")), large_groups)
     small = attach(rows, large, by, "left_anti") if large_groups < groups else None
     return small, attach(rows, large, by), sizes

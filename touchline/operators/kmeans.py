@@ -1,202 +1,70 @@
-"""k-means for every group of a table at once, and the choice of k.
-
-A small group is fitted in one task. A large group picks the best start on a coreset and then
-takes Lloyd steps over all its rows. Each step is one pass that serves all large groups and
-values of k together, where MLlib would need a series of jobs for each group, k and start.
-"""
+"""k-means for every group of a table at once."""
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from touchline.functions.expressions import listed, quoted
 from touchline.functions.udfs import call_kernel
-from touchline.kernels import kmeans as kernel
-from touchline.kernels.silhouette import silhouettes
-from touchline.keys import COHORT
+from touchline.kernels.kmeans import best_fits
 from touchline.operators.groups import aggregate
-from touchline.operators.points import MATRIX, Points, unpack
-from touchline.operators.silhouette import estimate_means
-from touchline.session import materialize, materialize_step
+from touchline.operators.lloyd import FIT, LloydPasses
+from touchline.operators.points import SEED, Points, unpack
 
-SEED = 42
 STYLES = 4
-FIT_STARTS = 20
-SWEEP_STARTS = 10
-K_MIN, K_MAX = 4, 15
-SILHOUETTE_TOLERANCE = 0.005
-
-# A large group is done when a step would move at most this share of its rows.
-MOVED_SHARE = 0.006
-# Centres that serve as a model must also lie this near to the mean of the rows they attract.
+STARTS = 20
+# Centres that serve as a model lie at least this near to the mean of the rows they attract.
 MAX_SHIFT = 0.04
 
-_FIT = f"ks array<int>, centres {MATRIX}, labels array<array<int>>, distances {MATRIX}"
-
 
 @dataclass(frozen=True)
 class Clustering:
-    """Each row's ``cluster`` and ``distance`` to its centre, and each cluster's centre."""
+    """The result of ``kmeans``, still packed in blocks."""
+
+    points: Points
+    blocks: DataFrame
 
-    members: DataFrame
-    centres: DataFrame
+    @property
+    def members(self) -> DataFrame:
+        """Each row's ``cluster`` and its ``distance`` to that cluster's centre."""
+        rows = unpack(self.blocks, "member", "cluster", "distance")
+        return self.points.named(rows, "member.*", "cluster", "distance")
+
+    @property
+    def centres(self) -> DataFrame:
+        """Each ``cluster`` with one column per feature."""
+        groups = aggregate(self.blocks, ["grp"], "any_value(centres) AS centres")
+        rows = groups.selectExpr("grp", "posexplode(centres) AS (cluster, centre)")
+        features = (f"centre[{at}] AS {quoted(name)}" for at, name in enumerate(self.points.features))
+        return self.points.named(rows, "cluster", *features)
 
 
 def kmeans(
-    points: Points, k: int | DataFrame = STYLES, starts: int = FIT_STARTS, seed: int = SEED, as_model: bool = False
+    points: Points, k: int | DataFrame = STYLES, starts: int = STARTS, seed: int = SEED, as_model: bool = False
 ) -> Clustering:
-    """Cluster each group that has at least k distinct vectors.
+    """Cluster each group that has at least k distinct vectors, keeping the best of ``starts`` fits.
 
     ``k`` is a number, or a table with each group's ``k``. Clusters are numbered by their first
-    member. Centres are the means of their clusters. With ``as_model``, the few rows of a large
+    member, and centres are the means of their clusters. With ``as_model``, the few rows of a large
     group that are nearer to another centre move there, as they would under the stored centres.
     """
-    most = k if isinstance(k, int) else k.selectExpr("coalesce(max(k), 0)").first()[0]
 
     def with_ks(rows: DataFrame) -> DataFrame:
         if isinstance(k, int):
-            return rows.withColumn("ks", F.expr(f"array({k})"))
+            return rows.selectExpr("*", f"array({k}) AS ks")
         return rows.join(k.selectExpr(f"struct({listed(points.by)}) AS grp", "array(k) AS ks"), "grp")
 
-    def only_fit(fitted: DataFrame) -> DataFrame:
-        return fitted.where("fit IS NOT NULL").selectExpr(
-            "grp", "block", "member", "flatten(fit.labels) AS cluster", "flatten(fit.distances) AS distance", "fit.centres"
-        )
-
     def on_whole(blocks: DataFrame) -> DataFrame:
-        fit = call_kernel(kernel.best_fits, _FIT, "vector", "ks", starts=starts, seed=seed)
-        return only_fit(with_ks(blocks).withColumn("fit", fit))
+        return with_ks(blocks).withColumn("fit", call_kernel(best_fits, FIT, "vector", "ks", starts=starts, seed=seed))
 
     def on_split(_: DataFrame) -> DataFrame:
-        max_shift = MAX_SHIFT if as_model else math.inf
-        models = _fit_in_passes(points, with_ks(points.coreset()), most, max_shift, starts=starts, seed=seed)
-        return only_fit(_label(points, models, most, as_model))
-
-    blocks = points.combine(on_whole, on_split)
-    centres = blocks.where("block = 0").selectExpr("grp", "posexplode(centres) AS (cluster, centre)")
-    return Clustering(
-        points.named(unpack(blocks, "member", "cluster", "distance"), "member.*", "cluster", "distance"),
-        points.named(centres, "cluster", *(f"centre[{at}] AS {quoted(name)}" for at, name in enumerate(points.features))),
-    )
-
-
-def _fit_in_passes(points: Points, coresets: DataFrame, centre_count: int, max_shift: float, **search: int) -> DataFrame:
-    """Each large group's ``centres`` for its ``ks``: the means of the clusters ``previous`` draws."""
-    numbers = 2 * centre_count * len(points.features)
-    each_k = coresets.withColumn("k", F.explode("ks")).repartition(points.sizes.tasks)
-    best = call_kernel(kernel.best_fits, _FIT, "vector", "array(k)", "weight", **search)
-    started = each_k.select("grp", "k", best["centres"].alias("centres")).where("centres IS NOT NULL")
-    state = materialize_step(
-        aggregate(started, ["grp"], "sort_array(collect_list(struct(k, centres))) AS fits").selectExpr(
-            "grp", "fits.k AS ks", f"CAST(NULL AS {MATRIX}) AS previous", "flatten(fits.centres) AS centres", "false AS settled"
-        )
-    )
-
-    tally = call_kernel(kernel.tally_block, "array<double>", "vector", "ks", "previous", "centres")
-    step = call_kernel(
-        kernel.advance,
-        f"previous {MATRIX}, centres {MATRIX}, settled boolean",
-        *("ks", "previous", "centres", "total"),
-        moved_share=MOVED_SHARE,
-        max_shift=max_shift,
-    )
-    for _ in range(kernel.MAX_STEPS):
-        moving = state.where("NOT settled")
-        if moving.isEmpty():
-            break
-        totals = points.summed(points.with_model(points.split, moving, numbers), tally)
-        stepped = points.with_model(totals, moving, numbers).withColumn("step", step).select("grp", "ks", "step.*")
-        state = materialize_step(state.where("settled").unionByName(stepped))
-    return state
-
-
-def _label(points: Points, models: DataFrame, centre_count: int, as_model: bool) -> DataFrame:
-    """The blocks of the large groups with their ``fit``, clusters numbered by first member."""
-    borders, numbers = "centres" if as_model else "previous", 2 * centre_count * len(points.features)
-    blocks = points.with_model(points.split, models, numbers)
-    firsts = blocks.withColumn("firsts", call_kernel(kernel.first_rows, "array<int>", "vector", "ks", borders))
-    sightings = firsts.selectExpr("grp", "posexplode(transform(firsts, at -> get(member, at))) AS (centre, member)")
-    founders = aggregate(sightings.where("member IS NOT NULL"), ["grp", "centre"], "min(member) AS founder")
-    orders = aggregate(founders, ["grp"], "sort_array(collect_list(struct(founder, centre))).centre AS in_order")
-    fit = call_kernel(kernel.label_block, _FIT, "vector", "ks", borders, "centres", "in_order")
-    return points.with_model(blocks, materialize(orders), numbers).withColumn("fit", fit)
-
-
-def k_sweep(
-    points: Points,
-    k_min: int = K_MIN,
-    k_max: int = K_MAX,
-    starts: int = SWEEP_STARTS,
-    seed: int = SEED,
-    as_model: bool = False,
-    with_assignment: bool = False,
-) -> DataFrame:
-    """The ``inertia``, mean ``silhouette`` and ``centres`` of each group for each k.
-
-    The silhouette needs more distinct vectors than clusters, so higher values of k give no row.
-    ``with_assignment`` adds all members' clusters as one array, which grows with the group.
-    """
-    ks = f"sequence({k_min}, {k_max}, 1)"
-    search = {"starts": starts, "seed": seed, "spare": 1}
-    own_centres = f"slice(centres, int((k - {k_min}) * (k + {k_min} - 1) / 2) + 1, k) AS centres"
-
-    def on_whole(blocks: DataFrame) -> DataFrame:
-        returns = f"k array<int>, inertia array<double>, silhouette array<double>, assignment array<array<int>>, centres {MATRIX}"
-        swept = blocks.withColumn("sweep", call_kernel(_sweep_block, returns, "vector", ks, **search))
-        return unpack(swept.select("grp", "sweep.*"), "k", "inertia", "silhouette", "assignment", keep=["grp", "centres"])
+        passes = LloydPasses(points, k if isinstance(k, int) else k.selectExpr("coalesce(max(k), 0)").first()[0])
+        models = passes.fit(with_ks(points.coreset()), MAX_SHIFT if as_model else math.inf, starts=starts, seed=seed)
+        return passes.label(models, as_model)
 
-    def on_split(_: DataFrame) -> DataFrame:
-        coresets = points.coreset().withColumn("ks", F.expr(ks))
-        centre_count = sum(range(k_min, k_max + 1))
-        fitted = _label(points, _fit_in_passes(points, coresets, centre_count, math.inf, **search), centre_count, as_model)
-        return _measure_fits(points, materialize(fitted.select("grp", "member", "vector", "fit.*")), with_assignment)
-
-    columns = ["k", "inertia", "silhouette", own_centres, *(["assignment"] if with_assignment else [])]
-    return points.named(points.combine(on_whole, on_split), *columns)
-
-
-def _sweep_block(vectors: np.ndarray, ks: np.ndarray, **search: int) -> tuple | None:
-    fits = kernel.best_fits(vectors, ks, **search)
-    if fits is None:
-        return None
-    ks, centres, labels, distances = fits
-    return ks, np.square(distances).sum(0), silhouettes(vectors, labels).mean(0), labels.T, centres
-
-
-def _measure_fits(points: Points, blocks: DataFrame, with_assignment: bool) -> DataFrame:
-    fit = ["grp", "labelling"]
-    rows = unpack(blocks, "member", "vector", "labels", "distances")
-    models = aggregate(blocks, ["grp"], "any_value(ks) AS ks", "any_value(centres) AS centres")
-    distances = rows.selectExpr("grp", "posexplode(distances) AS (labelling, distance)")
-    measured = (
-        models.selectExpr("grp", "centres", "posexplode(ks) AS (labelling, k)")
-        .join(aggregate(distances, fit, "sum(distance * distance) AS inertia"), fit)
-        .join(estimate_means(points, rows.selectExpr("grp", "member", "vector", "0 AS stratum", "labels")), fit)
-    )
-    if not with_assignment:
-        return measured
-    labels = rows.selectExpr("grp", "member", "posexplode(labels) AS (labelling, label)")
-    return measured.join(aggregate(labels, fit, "sort_array(collect_list(struct(member, label))).label AS assignment"), fit)
-
-
-def select_k(sweep: DataFrame, by: list[str] = COHORT, tolerance: float = SILHOUETTE_TOLERANCE) -> DataFrame:
-    """For each group, the smallest k whose silhouette is within ``tolerance`` of the best."""
-    return mark_chosen(sweep.select(*by, "k", "silhouette", "inertia"), by, tolerance).where("chosen").select(
-        *by, "tried", "k", "silhouette", "best_silhouette", "inertia"
-    )
-
-
-def mark_chosen(sweep: DataFrame, by: list[str] = COHORT, tolerance: float = SILHOUETTE_TOLERANCE) -> DataFrame:
-    """The sweep with its group's ``tried`` and ``best_silhouette``, and ``chosen`` on one row."""
-    fits = f"collect_list(struct({listed(name for name in sweep.columns if name not in by)})) AS fits"
-    good_ks = f"filter(fits, fit -> best_silhouette - fit.silhouette <= {tolerance}D).k"
-    return (
-        aggregate(sweep, by, fits, "int(count(*)) AS tried", "max(silhouette) AS best_silhouette")
-        .selectExpr(*by, "tried", "best_silhouette", f"array_min({good_ks}) AS choice", "inline(fits)")
-        .selectExpr("* EXCEPT (choice)", "k = choice AS chosen")
-    )
+    fitted = points.combine(on_whole, on_split).where("fit IS NOT NULL")
+    only_fit = ("flatten(fit.labels) AS cluster", "flatten(fit.distances) AS distance", "fit.centres")
+    return Clustering(points, fitted.selectExpr("grp", "member", *only_fit))

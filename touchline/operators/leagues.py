@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from touchline.functions.expressions import text_array, tie_value
 from touchline.functions.formulas import FEATURES
 from touchline.keys import COHORT
 from touchline.operators.features import by_feature, standardize
-from touchline.operators.groups import aggregate, running_totals, split_by_size, stack, with_previous_season
+from touchline.operators.groups import (
+    aggregate,
+    broadcast_if_small,
+    running_totals,
+    split_by_size,
+    stack,
+    with_previous_season,
+)
 from touchline.operators.points import TASK_ROWS
 
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
@@ -29,8 +35,12 @@ def league_vectors(cross_scores: DataFrame) -> DataFrame:
 
 def league_ranking(cross_scores: DataFrame) -> DataFrame:
     """The leagues of each season by their teams' mean score, and its change since last season."""
-    level = aggregate(cross_scores, COHORT, "count(*) AS teams", f"avg({' + '.join(FEATURES)}) / {len(FEATURES)} AS avg_score")
-    ranked = running_totals(level.selectExpr("*", f"{tie_value('-avg_score')} AS behind"), ["season"], ["behind", "league"], place="1")
+    level = aggregate(
+        cross_scores, COHORT, "count(*) AS teams", f"avg({' + '.join(FEATURES)}) / {len(FEATURES)} AS avg_score"
+    )
+    ranked = running_totals(
+        level.selectExpr("*", f"{tie_value('-avg_score')} AS behind"), ["season"], ["behind", "league"], place="1"
+    )
     return with_previous_season(ranked, ["league"], "avg_score", "left").selectExpr(
         *COHORT, "teams", "avg_score", "int(place) AS place", "avg_score - previous_avg_score AS score_change"
     )
@@ -89,25 +99,26 @@ def feature_quantiles(features: DataFrame) -> DataFrame:
     sketches = ", ".join(f"percentile_approx({name}, {shares}, {QUANTILE_ACCURACY})" for name in FEATURES)
     return (
         aggregate(features, ["season"], "count(*) AS teams", f"array({sketches}) AS quantiles")
-        .selectExpr("season", "teams", f"explode(map_from_arrays({text_array(FEATURES)}, quantiles)) AS (feature, cuts)")
+        .selectExpr(
+            "season", "teams", f"explode(map_from_arrays({text_array(FEATURES)}, quantiles)) AS (feature, cuts)"
+        )
         .selectExpr("*", f"explode(map_from_arrays(array{PERCENTILES}, cuts)) AS (pct, quantile_value)")
         .select("season", "feature", "pct", "teams", "quantile_value")
     )
 
 
 def league_style_mix(members: DataFrame) -> DataFrame:
-    """Each cohort's share of teams in every shared cluster, and its lift over the overall share.
-
-    ``members`` comes from one pooled model, so the broadcast side has one row per cluster.
-    """
+    """Each cohort's share of teams in every shared cluster, and its lift over the overall share."""
     counts = aggregate(members, [*COHORT, "cluster"], "count(*) AS teams")
     overall = aggregate(counts, ["cluster"], "sum(teams) AS cluster_teams")
     k, all_teams = overall.selectExpr("count(*)", "coalesce(sum(cluster_teams), 0)").first()
-    cohorts = aggregate(counts, COHORT, "sum(teams) AS cohort_teams", "map_from_entries(collect_list(struct(cluster, teams))) AS seen")
+    cohorts = aggregate(
+        counts, COHORT, "sum(teams) AS cohort_teams", "map_from_entries(collect_list(struct(cluster, teams))) AS seen"
+    )
     return (
         cohorts.selectExpr("*", f"explode(sequence(0, {k - 1})) AS cluster")
         .selectExpr(*COHORT, "cluster", "cohort_teams", "coalesce(seen[cluster], 0) AS teams")
-        .join(F.broadcast(overall), "cluster")
+        .join(broadcast_if_small(overall, k), "cluster")
         .selectExpr(
             *COHORT,
             "cluster",

@@ -11,6 +11,7 @@ from touchline.sources import schemas
 
 SIDES = ("home", "away")
 LATE_AFTER_HOURS = 48
+SUMMED_COUNTS = ("pts", "goals", "goals_against", "deep_completions", "deep_allowed")
 
 SEASON_TOTALS = schemas.columns(
     **schemas.TEAM_COLUMNS,
@@ -110,7 +111,9 @@ def season_to_date(matches: DataFrame, window_rows: int = PARTITION_ROWS) -> Dat
     measures = {f"{name}_to_date": name for name in ("pts", "goals", "xg", "xga")}
     sides = team_match_rows(matches).where("team IS NOT NULL")
     sides = sides.selectExpr("game_id", "side", *TEAM, "kickoff", "side = 'away' AS is_away", *measures.values())
-    totals = distinct_running_totals(sides, TEAM, ["kickoff", "game_id", "is_away"], window_rows, match_no="1", **measures)
+    totals = distinct_running_totals(
+        sides, TEAM, ["kickoff", "game_id", "is_away"], window_rows, match_no="1", **measures
+    )
     return totals.selectExpr(
         "game_id",
         "side",

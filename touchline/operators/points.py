@@ -33,6 +33,7 @@ FAN_IN = 32
 CORESET_ROWS = 4096
 DISTANCES_PER_TASK = 2**31
 
+SEED = 42
 MATRIX = "array<array<double>>"
 
 
@@ -53,6 +54,13 @@ class Points:
         work = ((on_whole, self.whole), (on_split, self.split))
         return stack(method(blocks) for method, blocks in work if blocks is not None)
 
+    def limited_to(self, task_rows: int) -> Points:
+        """The same points, packed anew if a task would get more than ``task_rows`` rows of a group."""
+        if min(self.sizes.limit, self.sizes.largest) <= task_rows:
+            return self
+        blocks = stack(part for part in (self.whole, self.split) if part is not None)
+        return pack_points(unpack(blocks, "member", "vector"), self.by, self.features, task_rows)
+
     def named(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Select ``columns`` after the original columns of the group key."""
         return rows.selectExpr(*(f"grp.{quoted(name)}" for name in self.by), *columns)
@@ -83,7 +91,8 @@ class Points:
 
     def coreset(self) -> DataFrame:
         """A few thousand weighted vectors per large group, from which a model can start."""
-        share = f"{CORESET_ROWS} / least(blocks, {FAN_IN})"
+        # A group that needs fewer levels than the largest is left as it is once it is down to one block.
+        share = f"if(blocks = 1, size(vector), {CORESET_ROWS} / least(blocks, {FAN_IN}))"
         kept = call_kernel(kmeans.thin, f"vector {MATRIX}, weight array<double>", "vector", "weight", share, "block")
         sample = self.split.selectExpr("grp", "blocks", "block", "vector", "CAST(NULL AS array<double>) AS weight")
         for _ in range(self._levels()):

@@ -13,9 +13,10 @@ from touchline.functions.formulas import FEATURES
 from touchline.keys import COHORT, DEFAULT_SEASONS, TEAM
 from touchline.operators.features import assess_providers
 from touchline.operators.groups import aggregate, stack
-from touchline.operators.kmeans import K_MIN
 from touchline.operators.matches import SIDES
 from touchline.operators.names import to_match_spelling
+from touchline.operators.selection import Selection
+from touchline.operators.sweep import K_MIN
 from touchline.session import materialize
 from touchline.sources import schemas
 from touchline.sources.tables import Providers
@@ -73,7 +74,10 @@ def validate_stats(stats: Mapping[str, DataFrame]) -> DataFrame:
     """Per statistics table and cohort, the repeated, conflicting, missing and impossible rows."""
     teams = stack(_stats_team_checks(stat_type, table) for stat_type, table in stats.items())
     per_team = aggregate(teams, TEAM, "map_from_entries(collect_list(struct(stat_type, checks))) AS tables").selectExpr(
-        *TEAM, "tables", "map_contains_key(tables, 'standard') AS in_standard", f"explode({text_array(stats)}) AS stat_type"
+        *TEAM,
+        "tables",
+        "map_contains_key(tables, 'standard') AS in_standard",
+        f"explode({text_array(stats)}) AS stat_type",
     )
     return aggregate(
         per_team.selectExpr("*", "team IS NOT NULL AS named", "tables[stat_type] AS here"),
@@ -98,7 +102,9 @@ def _stats_team_checks(stat_type: str, table: DataFrame) -> DataFrame:
         if path[-1] in PERCENT_COLUMNS:
             breaches.append(f"{finite(figures[-1])} > 100")
     rows = table.selectExpr(*TEAM, f"struct({', '.join(figures)}) AS figures", f"{' OR '.join(breaches)} AS impossible")
-    checks = "struct(count(*) AS row_count, min(figures) != max(figures) AS conflicting, count_if(impossible) AS impossible_rows)"
+    checks = """struct(
+        count(*) AS row_count, min(figures) != max(figures) AS conflicting, count_if(impossible) AS impossible_rows
+    )"""
     return aggregate(rows, TEAM, f"'{stat_type}' AS stat_type", f"{checks} AS checks")
 
 
@@ -106,7 +112,11 @@ def unsupported_leagues(sources: Mapping[str, DataFrame], leagues: DataFrame, st
     """The leagues in each source table that are not on the list. ``strict`` refuses any."""
     rows = stack(table.selectExpr(f"'{name}' AS source_table", *COHORT) for name, table in sources.items())
     counted = aggregate(
-        rows, ["source_table", "league"], "count(*) AS row_count", "min(season) AS first_season", "max(season) AS last_season"
+        rows,
+        ["source_table", "league"],
+        "count(*) AS row_count",
+        "min(season) AS first_season",
+        "max(season) AS last_season",
     )
     offenders = counted.join(leagues, "league", "left_anti").select(counted.columns)
     if strict and (first := offenders.orderBy("league", "source_table").first()):
@@ -114,12 +124,6 @@ def unsupported_leagues(sources: Mapping[str, DataFrame], leagues: DataFrame, st
     return offenders
 
 
-def requested_cohorts(leagues: DataFrame, seasons: Sequence[int]) -> DataFrame:
-    """Every league in every one of ``seasons``."""
-    years = ", ".join(str(int(season)) for season in seasons)
-    return leagues.selectExpr("league", f"explode(CAST(array({years}) AS array<int>)) AS season")
-
-
 def source_coverage(providers: Providers, leagues: DataFrame, requested: DataFrame) -> DataFrame:
     """Each requested or delivered cohort with its source rows, and the ``obstacle`` to merging it."""
     sightings = stack(
@@ -163,14 +167,18 @@ def cohort_status(providers: Providers, leagues: DataFrame, seasons: Sequence[in
         WHEN vectors <= {K_MIN} THEN 'too_small_to_cluster'
         ELSE 'ok'
     END"""
-    coverage = source_coverage(providers, leagues, requested_cohorts(leagues, seasons))
-    return coverage.join(progress, COHORT, "left").fillna(0).selectExpr("* EXCEPT (obstacle, vectors)", f"{status} AS status")
+    coverage = source_coverage(providers, leagues, Selection(seasons=seasons).requested(leagues))
+    return coverage.join(progress, COHORT, "left").fillna(0).selectExpr(
+        "* EXCEPT (obstacle, vectors)", f"{status} AS status"
+    )
 
 
 def _merged_row_counts(providers: Providers) -> DataFrame:
     """How many rows the merge gives each team, multiplied out instead of produced."""
     rows = stack(table.selectExpr(*TEAM, f"1 AS {stat_type}") for stat_type, table in providers.stats.items())
-    combinations = " * ".join(f"greatest(count({stat_type}), {int(stat_type != 'standard')})" for stat_type in providers.stats)
+    combinations = " * ".join(
+        f"greatest(count({stat_type}), {int(stat_type != 'standard')})" for stat_type in providers.stats
+    )
     teams = aggregate(rows, TEAM, f"{combinations} AS merged_rows")
     return aggregate(to_match_spelling(teams, providers.aliases), TEAM, "sum(merged_rows) AS merged_rows")
 
@@ -184,7 +192,9 @@ def provider_agreement(assessed: DataFrame) -> DataFrame:
         ELSE 'matches_extra'
     END"""
     gaps = ("try_subtract(played, playing_time_mp) AS match_gap", "try_subtract(goals, performance_gls) AS goal_gap")
-    return assessed.where("outcome != 'set_aside'").selectExpr(*TEAM, "played", *gaps).selectExpr("*", f"{verdict} AS verdict")
+    return assessed.where("outcome != 'set_aside'").selectExpr(*TEAM, "played", *gaps).selectExpr(
+        "*", f"{verdict} AS verdict"
+    )
 
 
 def undefined_feature_audit(assessed: DataFrame) -> DataFrame:
@@ -209,9 +219,15 @@ def coverage_counts(matches: DataFrame) -> DataFrame:
 
     One scan sketches each cohort; the coarser grains are unions of those sketches.
     """
-    home, away = (f"hll_sketch_agg(if({side}_team IS NULL, NULL, xxhash64(league, {side}_team)), {SKETCH_BITS})" for side in SIDES)
+    home, away = (
+        f"hll_sketch_agg(if({side}_team IS NULL, NULL, xxhash64(league, {side}_team)), {SKETCH_BITS})" for side in SIDES
+    )
     cohorts = aggregate(
-        matches, COHORT, "count(*) AS row_count", f"hll_sketch_agg(game_id, {SKETCH_BITS}) AS games", f"hll_union({home}, {away}) AS teams"
+        matches,
+        COHORT,
+        "count(*) AS row_count",
+        f"hll_sketch_agg(game_id, {SKETCH_BITS}) AS games",
+        f"hll_union({home}, {away}) AS teams",
     )
     grains = "stack(3, 'league', league, 'season', string(season), 'all', 'all') AS (grain, label)"
     estimates = (f"hll_sketch_estimate(hll_union_agg({name})) AS {name}" for name in ("games", "teams"))

@@ -48,9 +48,16 @@ def over_performance(teams: DataFrame) -> DataFrame:
         "xg_rank": f"struct(CAST(NULL AS bigint) AS by_points, {tie_value('xga - xg')} AS by_xg)",
     }
     standing = [*COHORT, "standing"]
-    levels = aggregate(teams.selectExpr(*COHORT, f"explode(array({', '.join(keys.values())})) AS standing"), standing, "count(*) AS tied")
+    levels = aggregate(
+        teams.selectExpr(*COHORT, f"explode(array({', '.join(keys.values())})) AS standing"),
+        standing,
+        "count(*) AS tied",
+    )
     ranks = running_totals(
-        levels.selectExpr("*", "standing.by_xg IS NULL AS of_points"), [*COHORT, "of_points"], ["standing"], reached="tied"
+        levels.selectExpr("*", "standing.by_xg IS NULL AS of_points"),
+        [*COHORT, "of_points"],
+        ["standing"],
+        reached="tied",
     )
     for name, key in keys.items():
         rank = ranks.selectExpr(*standing, f"int(reached - tied + 1) AS {name}")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from touchline.functions.text import folded
 from touchline.functions.udfs import call_kernel
@@ -17,8 +16,12 @@ from touchline.session import materialize
 
 TASK_NAMES = 2048
 
+_SIMILARITY = "1 - levenshtein(name, target_folded[at]) / greatest(length(name), length(target_folded[at]), 1)"
 
-def alias_suggestions(standard: DataFrame, matches: DataFrame, aliases: DataFrame, task_names: int = TASK_NAMES) -> DataFrame:
+
+def alias_suggestions(
+    standard: DataFrame, matches: DataFrame, aliases: DataFrame, task_names: int = TASK_NAMES
+) -> DataFrame:
     """For each unpaired statistics team, the unpaired match team whose name is most alike.
 
     Names are compared by edit distance, without accents and case. Ties go to the team with more
@@ -27,29 +30,33 @@ def alias_suggestions(standard: DataFrame, matches: DataFrame, aliases: DataFram
     """
     stats_teams = canonical_names(standard, aliases).selectExpr(*COHORT, "team AS stats_name", "canonical_name AS team")
     match_teams = appearances(matches).selectExpr(*TEAM, "true AS in_matches").distinct()
-    unpaired = materialize(stats_teams.join(match_teams, TEAM, "full").where("stats_name IS NULL OR in_matches IS NULL"))
-    seekers = unpaired.where("in_matches IS NULL").selectExpr(*COHORT, "stats_name AS member")
+    all_teams = stats_teams.join(match_teams, TEAM, "full")
+    unpaired = materialize(all_teams.where("stats_name IS NULL OR in_matches IS NULL"))
     name_count = unpaired.count()
-    their_games = appearances(matches).join(broadcast_if_small(unpaired.select(*TEAM), name_count), TEAM, "left_semi")
-    candidates = aggregate(their_games, TEAM, "count(DISTINCT game_id) AS games")
-    names = materialize(stack([seekers, candidates.withColumnRenamed("team", "member")]).withColumn("folded", folded("member")))
+
+    seekers = unpaired.where("in_matches IS NULL").selectExpr(*COHORT, "stats_name AS member")
+    games = appearances(matches).join(broadcast_if_small(unpaired.select(*TEAM), name_count), TEAM, "left_semi")
+    candidates = aggregate(games, TEAM, "count(DISTINCT game_id) AS games").withColumnRenamed("team", "member")
+    names = materialize(stack([seekers, candidates]).withColumn("folded", folded("member")))
+
     tasks = task_count(names, name_count, task_names)
-    pairs = (
-        pair_blocks(names.where("games IS NULL"), names.where("games IS NOT NULL"), COHORT, task_names, tasks)
-        .withColumn("guess", call_kernel(best_guesses, "array<int>", "query_folded", "target_folded"))
-        .withColumn("reached", F.expr(f"zip_with(query_folded, guess, (name, at) -> {_similarity('name', 'target_folded[at]')})"))
-        .withColumn("shortlist", call_kernel(contenders, "array<array<int>>", "query_folded", "target_folded", "reached"))
-    )
-    scored = f"""struct(
-        -({_similarity("name", "target_folded[at]")}) AS unlikeness, -target_games[at] AS rarity, target_member[at] AS name
-    )"""
-    best = f"zip_with(query_folded, shortlist, (name, places) -> array_min(transform(places, at -> {scored})))"
-    offers = unpack(pairs.selectExpr(*COHORT, "query_member AS member", f"{best} AS best"), "member", "best", keep=COHORT)
+    pairs = pair_blocks(names.where("games IS NULL"), names.where("games IS NOT NULL"), COHORT, task_names, tasks)
     seeker = [*COHORT, "member"]
-    return seekers.join(top_per_group(offers, seeker, "best", 1), seeker, "left").selectExpr(
-        *COHORT, "member AS team", "best.name AS suggestion", "0 - best.unlikeness AS similarity"
+    return seekers.join(top_per_group(_best_offers(pairs), seeker, "offer", 1), seeker, "left").selectExpr(
+        *COHORT, "member AS team", "offer.name AS suggestion", "0 - offer.unlikeness AS similarity"
     )
 
 
-def _similarity(name: str, other: str) -> str:
-    return f"1 - levenshtein({name}, {other}) / greatest(length({name}), length({other}), 1)"
+def _best_offers(pairs: DataFrame) -> DataFrame:
+    """Each seeker's best candidate in each block, as an ``offer`` that sorts the best first."""
+    guess = call_kernel(best_guesses, "array<int>", "query_folded", "target_folded")
+    reached = f"zip_with(query_folded, guess, (name, at) -> {_SIMILARITY})"
+    shortlist = call_kernel(contenders, "array<array<int>>", "query_folded", "target_folded", reached)
+    offer = f"struct(-({_SIMILARITY}) AS unlikeness, -target_games[at] AS rarity, target_member[at] AS name)"
+    best = f"zip_with(query_folded, shortlist, (name, places) -> array_min(transform(places, at -> {offer})))"
+    offers = (
+        pairs.withColumn("guess", guess)
+        .withColumn("shortlist", shortlist)
+        .selectExpr(*COHORT, "query_member AS member", f"{best} AS offer")
+    )
+    return unpack(offers, "member", "offer", keep=COHORT)

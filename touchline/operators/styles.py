@@ -79,7 +79,9 @@ def predict_styles(training: DataFrame, teams: DataFrame, task_rows: int = TASK_
     styles = _tag_means(tagged)
     if not styles:
         return teams.limit(0).withColumn("predicted_style", F.lit(None).cast("string"))
-    count, overall, spread = pca.covariance(np.array(group_points(tagged, by=[], task_rows=task_rows).moments().first().total))
+    count, overall, spread = pca.covariance(
+        np.array(group_points(tagged, by=[], task_rows=task_rows).moments().first().total)
+    )
     means, priors = np.array([row.mean for row in styles]), np.array([row.teams for row in styles]) / count
     within = spread - (means - overall).T * priors @ (means - overall)
     sphere = np.eye(len(within)) * max(within.diagonal().mean(), NOISE)
@@ -106,7 +108,12 @@ def _literal(values: list, element_type: str) -> Column:
 
 
 def _with_nearest(
-    rows: DataFrame, features: Sequence[str], centres: np.ndarray, names: Column, label: str, borders: np.ndarray | None = None
+    rows: DataFrame,
+    features: Sequence[str],
+    centres: np.ndarray,
+    names: Column,
+    label: str,
+    borders: np.ndarray | None = None,
 ) -> DataFrame:
     model = {"centres": centres, "borders": centres if borders is None else borders}
     nearest = call_matrix_kernel(kernel.label, "at int, distance double", vector_of(features), **model)

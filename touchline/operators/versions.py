@@ -35,4 +35,6 @@ def one_row_per_team(rows: DataFrame, versions: Sequence[str] = ("version",)) ->
     if "conflicting" in rows.columns:
         clashes.append("max(conflicting)")
     figures = (quoted(column) for column in rows.columns if column not in (*TEAM, "conflicting"))
-    return aggregate(rows, TEAM, *(f"max({column}) AS {column}" for column in figures), f"{' OR '.join(clashes)} AS conflicting")
+    return aggregate(
+        rows, TEAM, *(f"max({column}) AS {column}" for column in figures), f"{' OR '.join(clashes)} AS conflicting"
+    )

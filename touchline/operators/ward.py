@@ -35,7 +35,9 @@ def ward_clusters(points: Points, levels: Sequence[int] = LEVELS) -> DataFrame:
         raise ValueError(f"A task must hold at least {2 * max(levels)} rows to cut at {max(levels)} clusters")
 
     def on_whole(blocks: DataFrame) -> DataFrame:
-        cuts = call_kernel(ward_levels, "array<array<int>>", "vector", "weight", levels=list(levels), decimals=TIE_DECIMALS)
+        cuts = call_kernel(
+            ward_levels, "array<array<int>>", "vector", "weight", levels=list(levels), decimals=TIE_DECIMALS
+        )
         return unpack(with_weights(blocks).withColumn("cuts", cuts).where("cuts IS NOT NULL"), "member", "cuts")
 
     def on_split(_: DataFrame) -> DataFrame:

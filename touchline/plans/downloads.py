@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
-from touchline.keys import EVERYTHING, Selection
+from touchline.keys import COHORT
 from touchline.operators.groups import newest
+from touchline.operators.selection import EVERYTHING, Selection
 from touchline.plans.stages import run_raw_stage
 from touchline.plans.store import Store
-from touchline.session import in_parallel, materialize
+from touchline.session import in_parallel, materialize, write_tables
 from touchline.sources import match_files, stats_files
 from touchline.sources.files import writer
 from touchline.sources.tables import Providers
@@ -24,8 +27,8 @@ def load_stats_files(landed: DataFrame, folder: str) -> DataFrame:
 def load_match_files(landed: DataFrame, folder: str) -> DataFrame:
     """Split the match files into ``<folder>/matches`` and ``<folder>/quarantine``; report each line."""
     lines = materialize(match_files.parse_lines(landed))
-    tables = {"matches": match_files.accepted(lines), "quarantine": match_files.rejected(lines)}
-    in_parallel(landed.sparkSession, lambda name: writer(tables[name]).parquet(f"{folder}/{name}"), tables)
+    tables = {f"{folder}/matches": match_files.accepted(lines), f"{folder}/quarantine": match_files.rejected(lines)}
+    write_tables(landed.sparkSession, tables)
     return match_files.line_report(lines)
 
 
@@ -36,12 +39,11 @@ def run_raw_stage_on_files(
 
     All match files are parsed whatever the selection, since a newer line can move a game.
     """
-    stat_lines, match_lines = in_parallel(
-        store.spark, materialize, [stats_files.parse_lines(selection.apply(landed)), match_files.parse_lines(landed)]
-    )
+    parsed = [stats_files.parse_lines(selection.apply(landed)), match_files.parse_lines(landed)]
+    stat_lines, match_lines = in_parallel(store.spark, materialize, parsed)
     team_lines = materialize(newest(stats_files.accepted(stat_lines), stats_files.LINE_KEY, stats_files.LINE_VERSION))
     games = newest(match_files.accepted(match_lines), ["game_id"], stats_files.LINE_VERSION)
     quarantine = stats_files.rejected(stat_lines).unionByName(selection.apply(match_files.rejected(match_lines)))
     providers = Providers(stats_files.stats_tables(team_lines), games, aliases)
-    delivered = Selection(selection.leagues, selection.seasons, selection.apply(landed).select("league", "season").distinct())
+    delivered = replace(selection, cohorts=selection.apply(landed).select(*COHORT).distinct())
     return run_raw_stage(store, providers, leagues, delivered, reports={"quarantine": quarantine})

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from touchline.keys import COHORT, EVERYTHING, Selection
-from touchline.operators.features import assess_teams, excluded_teams, feature_table, full_table, standardize
+from touchline.keys import COHORT
+from touchline.operators.features import assess_teams, feature_table, full_table, standardize
 from touchline.operators.groups import stack
 from touchline.operators.merge import settle_in_stats_spelling
 from touchline.operators.quality import distinct_match_counts
+from touchline.operators.selection import EVERYTHING, Selection
 from touchline.plans.stages import store_features
 from touchline.plans.store import StageResult, Store
 from touchline.session import materialize
@@ -42,11 +44,10 @@ def run_one_shot(store: Store, providers: Providers, selection: Selection = EVER
 
     def work(cohorts: DataFrame, run: int) -> StageResult:
         assessed = materialize(assess_teams(settle_in_stats_spelling(providers)))
-        stored = store_features(store, assessed, cohorts)
+        result = store_features(store, assessed, cohorts)
         full = full_table(assessed)
         export_csv(full, store.report_path("features", "full_csv", run))
-        reports = {"excluded_teams": excluded_teams(assessed), "match_counts": distinct_match_counts(full)}
-        return StageResult(cohorts, stored, "no_valid_teams", reports)
+        return replace(result, reports={**result.reports, "match_counts": distinct_match_counts(full)})
 
-    delivered = stack(table.select(*COHORT) for table in (providers.stats["standard"], providers.matches)).distinct()
-    return store.run_stage("features", delivered.selectExpr("*", "0L AS input_run", "string(NULL) AS obstacle"), work, resume=False)
+    delivered = stack(table.select(*COHORT) for table in (providers.stats["standard"], providers.matches))
+    return store.run_stage("features", delivered.distinct(), work)

@@ -10,10 +10,11 @@ from pyspark.sql.types import IntegerType
 from touchline.keys import COHORT, TEAM
 from touchline.operators import profiles
 from touchline.operators.groups import attach
-from touchline.operators.kmeans import k_sweep, kmeans, select_k
+from touchline.operators.kmeans import kmeans
 from touchline.operators.pca import PrincipalComponents, top_loadings
 from touchline.operators.points import group_points
-from touchline.operators.tsne import EXACT_ROWS, tsne_maps
+from touchline.operators.sweep import k_sweep, select_k
+from touchline.operators.tsne import tsne_maps
 from touchline.session import in_parallel, materialize
 from touchline.sources import schemas
 
@@ -31,9 +32,9 @@ class Profiling:
     Each model is fitted once, when it is first needed, and sees nothing but the scores.
     """
 
-    def __init__(self, scores: DataFrame, task_rows: int = EXACT_ROWS) -> None:
+    def __init__(self, scores: DataFrame) -> None:
         self.scores = scores
-        self.points = group_points(scores, task_rows=task_rows)
+        self.points = group_points(scores)
         self.components = PrincipalComponents(self.points)
 
     @cached_property
@@ -54,12 +55,13 @@ class Profiling:
 
     def teams(self) -> DataFrame:
         """The profile table."""
-        clusters, maps = in_parallel(self.scores.sparkSession, lambda model: model(), [lambda: self.clusters, lambda: self.maps])
+        models = [lambda: self.clusters, lambda: self.maps]
+        clusters, maps = in_parallel(self.scores.sparkSession, lambda fit: fit(), models)
         return clusters.join(self.components.scores(), TEAM).join(maps, TEAM).select(PROFILE.names)
 
     def cluster_summary(self) -> DataFrame:
         """The clusters with their sizes, ranked by their strong and weak features."""
-        return profiles.group_summary(self._clustered_scores(), "cluster")
+        return profiles.group_summary(self.clustered_scores(), "cluster")
 
     def reports(self) -> dict[str, DataFrame]:
         """What an analyst needs to judge the models, by report name."""
@@ -67,12 +69,13 @@ class Profiling:
             "k_sweep": self.sweep,
             "cluster_sizes": profiles.group_sizes(self.clusters, "cluster"),
             "cluster_members": self.clusters.select(*COHORT, "cluster", "team", "distance"),
-            "cluster_centres": profiles.group_means(self._clustered_scores(), "cluster"),
+            "cluster_centres": profiles.group_means(self.clustered_scores(), "cluster"),
             "cluster_summary": self.cluster_summary(),
             "pca_variance": self.components.variance(),
             "top_loadings": top_loadings(self.components.loadings()),
             "map_divergence": self.maps.select(*COHORT, "kl_divergence").distinct(),
         }
 
-    def _clustered_scores(self) -> DataFrame:
+    def clustered_scores(self) -> DataFrame:
+        """The scores with each team's ``cluster``."""
         return self.scores.join(self.clusters, TEAM)

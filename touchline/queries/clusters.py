@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.keys import COHORT
-from touchline.operators import kmeans, profiles, trends
+from touchline.operators import kmeans, profiles, sweep, trends
 from touchline.operators.points import PAIRWISE_TASK_ROWS, Points, group_points
 from touchline.operators.ward import ward_clusters
 from touchline.plans.profiling import Profiling
@@ -27,6 +27,11 @@ def cluster_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     return kmeans.kmeans(_cohorts(spark, data_dir)).centres
 
 
+def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of teams in each of the four styles, largest first."""
+    return profiles.group_sizes(kmeans_teams(spark, data_dir), "cluster")
+
+
 def cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and teams of each of the four styles, largest first."""
     return profiles.group_members(kmeans_teams(spark, data_dir), "cluster")
@@ -39,12 +44,17 @@ def cluster_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inertia, silhouette and assignment for 4 to 15 clusters in each league and season."""
-    return kmeans.k_sweep(_cohorts(spark, data_dir), with_assignment=True).drop("centres")
+    return sweep.k_sweep(_cohorts(spark, data_dir), with_assignment=True).drop("centres")
 
 
 def select_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest clusters that separate each league and season almost as well as any number."""
-    return kmeans.select_k(kmeans.k_sweep(_cohorts(spark, data_dir)))
+    return sweep.select_k(sweep.k_sweep(_cohorts(spark, data_dir)))
+
+
+def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features make each cluster of the profile stage strong or weak, and by how much."""
+    return profiles.group_profiles(Profiling(inputs.scores(spark, data_dir)).clustered_scores(), "cluster")
 
 
 def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:

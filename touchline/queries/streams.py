@@ -6,9 +6,8 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators.features import assess_providers
 from touchline.plans.revisions import load_matches, match_table
-from touchline.plans.stages import store_features
+from touchline.plans.stages import run_feature_stage_on_providers
 from touchline.plans.store import Store
 from touchline.queries import inputs
 from touchline.session import scratch_folder
@@ -59,7 +58,7 @@ def stream_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     table, store = match_table(spark, f"{folder}/matches"), Store(spark, f"{folder}/store")
     providers, leagues = inputs.sources(spark, data_dir)
     load_matches(table, providers.matches)
-    store_features(store, assess_providers(replace(providers, matches=table.read()), leagues))
+    run_feature_stage_on_providers(store, replace(providers, matches=table.read()), leagues)
     history = read_table(spark, data_dir, "match_updates")
     replay(history, folder, lambda updates: keep_features(updates, table, store, providers, leagues))
     return store.features.read()

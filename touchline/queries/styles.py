@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.keys import COHORT, TEAM
-from touchline.operators import kmeans, leagues, profiles, silhouette, styles, trends
+from touchline.operators import kmeans, leagues, profiles, silhouette, styles, sweep, trends
 from touchline.operators.groups import aggregate, attach
 from touchline.operators.points import PAIRWISE_TASK_ROWS, group_points
 from touchline.queries import inputs
@@ -53,8 +53,8 @@ def pooled_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pooled_select_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Models of 4 to 15 shared styles, with the number to prefer marked as chosen."""
-    sweep = kmeans.k_sweep(group_points(inputs.scores(spark, data_dir), by=[]), as_model=True)
-    return kmeans.mark_chosen(sweep, by=[]).select("k", "inertia", "silhouette", "chosen", "centres")
+    fits = sweep.k_sweep(group_points(inputs.scores(spark, data_dir), by=[]), as_model=True)
+    return sweep.mark_chosen(fits, by=[]).select("k", "inertia", "silhouette", "chosen", "centres")
 
 
 def assign_new_season(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,9 @@ def assign_new_season(spark: SparkSession, data_dir: str) -> DataFrame:
     teams = scores.withColumn("trained", ~styles.newest_season(scores))
     model_path = scratch_folder(spark, "style-model")
     writer(kmeans.kmeans(group_points(teams.where("trained"), by=[]), as_model=True).centres).parquet(model_path)
-    return styles.assign_to_centres(teams, spark.read.parquet(model_path)).select(*TEAM, "trained", "cluster", "distance")
+    return styles.assign_to_centres(teams, spark.read.parquet(model_path)).select(
+        *TEAM, "trained", "cluster", "distance"
+    )
 
 
 def league_style_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,4 +87,6 @@ def predict_style(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tag for every team of the newest season, learned from the tags of earlier seasons."""
     teams = materialize(inputs.tagged_scores(spark, data_dir, "left"))
     newest = styles.newest_season(teams)
-    return styles.predict_styles(teams.where(~newest), teams.where(newest)).select(*TEAM, "style_tag", "predicted_style")
+    return styles.predict_styles(teams.where(~newest), teams.where(newest)).select(
+        *TEAM, "style_tag", "predicted_style"
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -33,7 +33,8 @@ SETTINGS = {
 
 def build_session() -> SparkSession:
     """The running session, or a new one with the recommended settings. No result depends on them."""
-    return SparkSession.getActiveSession() or SparkSession.builder.appName("touchline").config(map=SETTINGS).getOrCreate()
+    builder = SparkSession.builder.appName("touchline").config(map=SETTINGS)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -79,3 +80,8 @@ def in_parallel(
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
+
+
+def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
+    """Write each table as Parquet to its own new path, side by side."""
+    in_parallel(spark, lambda path: writer(tables[path]).parquet(path), tables)

@@ -38,7 +38,10 @@ def parse_lines(landed: DataFrame) -> DataFrame:
     typed = ", ".join(f"{_typed(f'json.{name}', kind)} AS {name}" for name, kind in FIELDS.items())
     faults = [
         "WHEN json IS NULL THEN 'not_one_json_object'",
-        *(f"WHEN typed.{name} IS NULL AND schema_of_variant(json.{name}) != 'VOID' THEN 'wrong_{name}'" for name in FIELDS),
+        *(
+            f"WHEN typed.{name} IS NULL AND schema_of_variant(json.{name}) != 'VOID' THEN 'wrong_{name}'"
+            for name in FIELDS
+        ),
         *(f"WHEN typed.{name} IS NULL THEN 'no_{name}'" for name in REQUIRED_FIELDS),
     ]
     return (

@@ -52,7 +52,9 @@ def parse_headers(landed: DataFrame) -> DataFrame:
         landed.where("stat_type != 'match'")
         .selectExpr(*_FILE, f"{lines_of('payload')} AS lines")
         .selectExpr("*", f"{csv_cells('get(lines, 0)')} AS above", f"{csv_cells('get(lines, 1)')} AS below")
-        .selectExpr(*_FILE, "lines", "zip_with(above, below, (a, b) -> trim(a || '_' || b)) AS headers", f"{reason} AS reason")
+        .selectExpr(
+            *_FILE, "lines", "zip_with(above, below, (a, b) -> trim(a || '_' || b)) AS headers", f"{reason} AS reason"
+        )
     )
 
 
@@ -61,12 +63,11 @@ def parse_lines(landed: DataFrame) -> DataFrame:
 
     A rejected file gives one row with line number 0 and the file's whole text.
     """
-    numbered = """if(
-        reason IS NULL,
-        filter(transform(lines, (text, at) -> struct(at + 1 AS line_no, text)), line -> line.line_no > 2 AND line.text != ''),
-        array(struct(0 AS line_no, array_join(lines, '\\n') AS text))
-    )"""
-    split = f"transform({numbered}, line -> struct(line.line_no, line.text, {csv_cells('line.text')} AS cells))"
+    numbered = "transform(lines, (text, at) -> struct(at + 1 AS line_no, text))"
+    data = f"filter({numbered}, line -> line.line_no > 2 AND line.text != '')"
+    whole_file = r"array(struct(0 AS line_no, array_join(lines, '\n') AS text))"
+    with_cells = f"struct(line.line_no, line.text, {csv_cells('line.text')} AS cells)"
+    split = f"transform(if(reason IS NULL, {data}, {whole_file}), line -> {with_cells})"
     reason = """CASE
         WHEN reason IS NOT NULL THEN reason
         WHEN cells IS NULL THEN 'broken_quoting'
@@ -109,7 +110,9 @@ def named_cells(lines: DataFrame, first_only: bool = False) -> DataFrame:
 def stats_tables(lines: DataFrame) -> dict[str, DataFrame]:
     """Accepted lines as the five statistics tables. Absent columns and non-numbers are null."""
     plain = "replace(replace(lower(header), ' ', '_'), '%', '_pct')"
-    named = lines.selectExpr("*", f"transform(headers, header -> if({plain} = 'int_', 'interceptions_', {plain})) AS names")
+    named = lines.selectExpr(
+        "*", f"transform(headers, header -> if({plain} = 'int_', 'interceptions_', {plain})) AS names"
+    )
     return {
         stat_type: named.where(f"stat_type = '{stat_type}'").selectExpr(
             *TEAM, *(_column((field.name,), field.dataType) for field in schema if field.name not in TEAM)
@@ -136,5 +139,12 @@ def header_check(landed: DataFrame) -> DataFrame:
         parse_headers(landed)
         .selectExpr("*", f"explode(map({required})[stat_type]) AS header")
         .selectExpr("*", "int(array_position(headers, header)) AS at")
-        .selectExpr("file_id", *COHORT, "stat_type", "header", f"{status} AS status", "if(reason IS NULL, nullif(at, 0), NULL) AS column_no")
+        .selectExpr(
+            "file_id",
+            *COHORT,
+            "stat_type",
+            "header",
+            f"{status} AS status",
+            "if(reason IS NULL, nullif(at, 0), NULL) AS column_no",
+        )
     )

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.session import in_parallel
 from touchline.sources import schemas
 
+STATS_TABLES = [f"stats_{stat_type}" for stat_type in schemas.STATS]
+
 
 @dataclass(frozen=True)
 class Providers:
@@ -52,12 +54,26 @@ def read_tables(
 
 def read_stats(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The five statistics tables by statistics type."""
-    names = (f"stats_{stat_type}" for stat_type in schemas.STATS)
-    return dict(zip(schemas.STATS, read_tables(spark, folder, *names)))
+    return dict(zip(schemas.STATS, read_tables(spark, folder, *STATS_TABLES)))
 
 
 def read_providers(spark: SparkSession, folder: str, file_format: str = "parquet") -> Providers:
     """Everything that the merged table is built from."""
-    names = ["match_stats", "team_aliases", *(f"stats_{stat_type}" for stat_type in schemas.STATS)]
+    names = ["match_stats", "team_aliases", *STATS_TABLES]
     matches, aliases, *stats = read_tables(spark, folder, *names, file_format=file_format)
     return Providers(dict(zip(schemas.STATS, stats)), matches, aliases)
+
+
+def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The files below ``<folder>/league=*/season=*/stat_type=*/`` as a ``landed_files`` table.
+
+    A file that is not UTF-8 gets no payload, so the parsers reject it.
+    """
+    return spark.read.load(folder, "binaryFile").selectExpr(
+        "xxhash64(path, modificationTime) AS file_id",
+        "string(league) AS league",
+        "int(season) AS season",
+        "stat_type",
+        "modificationTime AS fetched_at",
+        "try_validate_utf8(string(content)) AS payload",
+    )

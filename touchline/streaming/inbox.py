@@ -30,7 +30,9 @@ def catch_up(job: DataStreamWriter, checkpoint: str) -> None:
     job.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
 
 
-def replay(history: DataFrame, folder: str, job: Callable[[DataFrame], DataStreamWriter], deliveries: int = DELIVERIES) -> None:
+def replay(
+    history: DataFrame, folder: str, job: Callable[[DataFrame], DataStreamWriter], deliveries: int = DELIVERIES
+) -> None:
     """Backfill a streaming job with a table, delivered in portions in order of ``fetched_at``.
 
     The job stops after each portion and resumes from its checkpoint for the next. A stream keeps
@@ -38,7 +40,9 @@ def replay(history: DataFrame, folder: str, job: Callable[[DataFrame], DataStrea
     """
     spark, inbox = history.sparkSession, f"{folder}/inbox"
     shares = ", ".join(f"{portion / deliveries}D" for portion in range(1, deliveries + 1))
-    row_count, ends = history.selectExpr("count(*)", f"percentile_approx(unix_micros(fetched_at), array({shares}), 100)").first()
+    row_count, ends = history.selectExpr(
+        "count(*)", f"percentile_approx(unix_micros(fetched_at), array({shares}), 100)"
+    ).first()
     portion_of = " + ".join(["0", *(f"int(unix_micros(fetched_at) > {end})" for end in (ends or [])[:-1])])
 
     configured = spark.conf.get(_PARTITIONS)

@@ -7,10 +7,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from touchline.keys import Selection
-from touchline.operators.features import assess_providers
+from touchline.operators.selection import Selection
 from touchline.plans.revisions import upsert_matches, winning_revisions
-from touchline.plans.stages import store_features
+from touchline.plans.stages import run_feature_stage_on_providers
 from touchline.plans.store import Store
 from touchline.session import materialize
 from touchline.sources import schemas
@@ -35,7 +34,9 @@ def keep_features(
     )
 
 
-def refresh_features(batch: DataFrame, matches: KeyedTable, store: Store, providers: Providers, leagues: DataFrame) -> None:
+def refresh_features(
+    batch: DataFrame, matches: KeyedTable, store: Store, providers: Providers, leagues: DataFrame
+) -> None:
     """One batch of ``keep_features``.
 
     The matches are stored last. After a stop at any earlier point, the repeated batch still finds
@@ -48,6 +49,5 @@ def refresh_features(batch: DataFrame, matches: KeyedTable, store: Store, provid
     places = "inline(array(struct(league, season), struct(replaces.league, replaces.season)))"
     touched = Selection.of(materialize(changes.selectExpr(places).where("league IS NOT NULL").distinct()))
     current = matches.read().join(changes, "game_id", "left_anti").unionByName(changes.drop("replaces"))
-    assessed = assess_providers(replace(providers, matches=current).restrict(touched.apply), leagues)
-    store_features(store, assessed, touched.cohorts)
+    run_feature_stage_on_providers(store, replace(providers, matches=current), leagues, touched)
     matches.put(changes)
