@@ -39,13 +39,17 @@ MATRIX = "array<array<double>>"
 
 @dataclass(frozen=True)
 class Points:
-    """Vectors in blocks: ``whole`` has one per small group, ``split`` several per large group."""
+    """Vectors in blocks: ``whole`` has one per small group, ``split`` several per large group.
+
+    ``task_rows`` also bounds the blocks that a method cuts for itself.
+    """
 
     by: list[str]
     features: list[str]
     whole: DataFrame | None
     split: DataFrame | None
     sizes: GroupSizes
+    task_rows: int
 
     def combine(
         self, on_whole: Callable[[DataFrame], DataFrame], on_split: Callable[[DataFrame], DataFrame]
@@ -104,7 +108,7 @@ class Points:
     def pair_blocks(self, queries: DataFrame, targets: DataFrame, by: Sequence[str], partners: int) -> DataFrame:
         """``pair_blocks`` with enough tasks for each row to meet ``partners`` others."""
         tasks = max(self.sizes.tasks, math.ceil(self.sizes.rows * partners / DISTANCES_PER_TASK))
-        return pair_blocks(queries, targets, by, self.sizes.limit, tasks)
+        return pair_blocks(queries, targets, by, self.task_rows, tasks)
 
     def _levels(self) -> int:
         levels, blocks = 1, math.ceil(2 * self.sizes.largest / self.sizes.limit)
@@ -143,7 +147,7 @@ def pack_points(rows: DataFrame, by: Sequence[str], features: Sequence[str], tas
     if split is not None:
         blocks = split.withColumn("blocks", F.expr(block_count("group_rows", task_rows)))
         split = materialize(pack(cut(blocks, "blocks"), ["grp", "group_rows", "blocks"], sizes.tasks))
-    return Points(list(by), list(features), whole, split, sizes)
+    return Points(list(by), list(features), whole, split, sizes, task_rows)
 
 
 def block_count(rows: str, task_rows: int) -> str:

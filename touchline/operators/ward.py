@@ -31,7 +31,7 @@ def ward_clusters(points: Points, levels: Sequence[int] = LEVELS) -> DataFrame:
 
     Groups with fewer rows than the highest level give no rows.
     """
-    if points.sizes.limit < 2 * max(levels):
+    if points.task_rows < 2 * max(levels):
         raise ValueError(f"A task must hold at least {2 * max(levels)} rows to cut at {max(levels)} clusters")
 
     def on_whole(blocks: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def _merge_until_small(points: Points, last_merges: int) -> tuple[DataFrame, Dat
         clusters = materialize_step(
             aggregate(_rename(clusters, merges), _CLUSTER, f"array({centre}) AS vector", "sum(weight) AS weight")
         )
-        packed = pack_points(clusters, points.by, points.features, points.sizes.limit)
+        packed = pack_points(clusters, points.by, points.features, points.task_rows)
         if packed.split is None:
             return packed.whole, owners
         links = nearest_neighbours(replace(packed, whole=None), 1, decimals=TIE_DECIMALS)
