@@ -9,7 +9,9 @@ from touchline.operators.groups import aggregate, attach, broadcast_if_small, ru
 from touchline.operators.leagues import league_profiles
 from touchline.operators.matches import season_to_date
 from touchline.operators.points import group_points
+from touchline.operators.stats import merge_stat_tables
 from touchline.queries import inputs, leagues, matches, teams
+from touchline.sources.tables import read_stats
 
 
 def plan_of(rows) -> str:
@@ -49,6 +51,10 @@ def test_totals_to_date_hold_for_teams_with_too_many_matches_for_one_window(spar
     assert_same_rows(season_to_date(inputs.matches(spark, odd_dir), window_rows=20), run_sql("season_to_date", odd_dir))
 
 
+def test_statistics_merge_alike_when_a_team_is_repeated_too_often_for_one_task(spark, odd_dir):
+    assert_same_rows(merge_stat_tables(read_stats(spark, odd_dir), key_rows=5), run_sql("merge_stat_tables", odd_dir))
+
+
 def test_medians_of_large_cohorts_are_exact(spark, odd_dir, many_slices):
     assert_same_rows(league_profiles(inputs.features(spark, odd_dir), task_rows=6), run_sql("league_profiles", odd_dir))
 

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.expressions import listed, quoted
+from touchline.functions.expressions import listed, quoted, text
 from touchline.session import materialize
 
 BROADCAST_BYTES = 32 * 2**20
@@ -31,11 +31,11 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
     """Give each row its group's row of ``summary``, without a window over the group.
 
-    The join is on one struct of the ``by`` columns. A join on the columns themselves would
-    share the partitioning of the aggregate behind ``summary``, and adaptive execution cannot
+    The join key is a struct of the ``by`` columns and a tag. A join on the columns themselves would
+    share its partitioning with the aggregates and joins around it, and adaptive execution cannot
     split a skewed partition of such a join.
     """
-    key = f"struct({listed(by)})"
+    key = f"struct({listed(by)}, {text(summary.columns[-1])} AS join_tag)"
     keyed = summary.withColumn("summary_key", F.expr(key)).drop(*by)
     return rows.join(keyed, F.expr(f"{key} = summary_key"), how).drop("summary_key")
 
@@ -96,6 +96,17 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], **a
     )
 
 
+def with_rank(rows: DataFrame, by: Sequence[str], **values: str) -> DataFrame:
+    """For each value, add 1 plus the number of the group's rows with a smaller one."""
+    level, ranked = [*by, "level"], rows
+    for name, value in values.items():
+        levels = aggregate(rows.selectExpr(*by, f"{value} AS level"), level, "count(*) AS tied")
+        reached = running_totals(levels, by, ["level"], reached="tied")
+        ranks = reached.selectExpr(*level, f"int(reached - tied + 1) AS {name}")
+        ranked = attach(ranked.selectExpr("*", f"{value} AS level"), ranks, level).drop("level")
+    return ranked
+
+
 def distinct_running_totals(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], window_rows: int, **amounts: str
 ) -> DataFrame:

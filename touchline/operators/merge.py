@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from touchline.functions.expressions import listed
 from touchline.keys import TEAM
+from touchline.operators.groups import attach
 from touchline.operators.matches import SEASON_TOTALS, season_totals
 from touchline.operators.names import to_match_spelling, to_stats_spelling
 from touchline.operators.stats import clash_renames, merge_stat_tables, merged_columns, settle_stat_tables
@@ -19,17 +21,21 @@ MERGED = schemas.columns(
 )
 
 
-def join_sources(stats: DataFrame, totals: DataFrame) -> DataFrame:
-    """Teams that both tables know. A column of both gains ``_stats`` and ``_matches``."""
+def join_sources(stats: DataFrame, totals: DataFrame, repeats: bool = False) -> DataFrame:
+    """Teams that both tables know. A column of both gains ``_stats`` and ``_matches``.
+
+    Set ``repeats`` if ``stats`` may hold a team very many times.
+    """
     left = stats.withColumnsRenamed(clash_renames(stats.columns, totals.columns, "_stats"))
     right = totals.withColumnsRenamed(clash_renames(totals.columns, stats.columns, "_matches"))
-    return left.join(right, TEAM)
+    return attach(left, right, TEAM) if repeats else left.join(right, TEAM)
 
 
 def merge_providers(providers: Providers, leagues: DataFrame) -> DataFrame:
     """The merged table of the supported leagues, in the match provider's spelling."""
     stats = merge_stat_tables(providers.stats).join(leagues, "league", "left_semi")
-    return join_sources(to_match_spelling(stats, providers.aliases), season_totals(providers.matches))
+    renamed = to_match_spelling(stats, providers.aliases).selectExpr(*TEAM, f"* EXCEPT ({listed(TEAM)})")
+    return join_sources(renamed, season_totals(providers.matches), repeats=True)
 
 
 def settle_merged(merged: DataFrame) -> DataFrame:

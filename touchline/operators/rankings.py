@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from touchline.functions.expressions import tie_value, z_score
 from touchline.keys import COHORT, TEAM
 from touchline.operators.features import by_feature
-from touchline.operators.groups import aggregate, attach, running_totals, top_per_group
+from touchline.operators.groups import aggregate, top_per_group, with_rank
 
 PODIUM = 3
 PREVIEW_ROWS = 20
@@ -40,32 +40,15 @@ def finishing_leaders(totals: DataFrame, count: int = PODIUM) -> DataFrame:
 def over_performance(teams: DataFrame) -> DataFrame:
     """Each team's rank by points beside its rank by expected goals. Equal teams share a rank.
 
-    ``teams`` needs ``pts``, ``goals``, ``goals_against``, ``xg`` and ``xga``, and is read twice.
+    ``teams`` needs ``pts``, ``goals``, ``goals_against``, ``xg`` and ``xga``, and is read repeatedly.
     """
-    # Ascending order of these keys puts the best team first. ~ reverses integers without overflow.
-    keys = {
-        "points_rank": "struct(~pts AS by_points, CAST(NULL AS double) AS by_xg)",
-        "xg_rank": f"struct(CAST(NULL AS bigint) AS by_points, {tie_value('xga - xg')} AS by_xg)",
-    }
-    standing = [*COHORT, "standing"]
-    levels = aggregate(
-        teams.selectExpr(*COHORT, f"explode(array({', '.join(keys.values())})) AS standing"),
-        standing,
-        "count(*) AS tied",
-    )
-    ranks = running_totals(
-        levels.selectExpr("*", "standing.by_xg IS NULL AS of_points"),
-        [*COHORT, "of_points"],
-        ["standing"],
-        reached="tied",
-    )
-    for name, key in keys.items():
-        rank = ranks.selectExpr(*standing, f"int(reached - tied + 1) AS {name}")
-        teams = attach(teams.selectExpr("*", f"{key} AS standing"), rank, standing).drop("standing")
-    return teams.selectExpr(
+    # ~ reverses the order of integers without overflowing.
+    ranked = with_rank(teams, COHORT, points_rank="~pts", xg_rank=tie_value("xga - xg"))
+    return ranked.selectExpr(
         *TEAM,
         "goals - xg AS goals_over_xg",
         "xga - goals_against AS goals_prevented",
-        *keys,
+        "points_rank",
+        "xg_rank",
         "xg_rank - points_rank AS rank_gain",
     )

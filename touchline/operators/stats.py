@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,8 +10,9 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, StructType
 
 from touchline.functions.expressions import finite, listed, quoted
 from touchline.keys import TEAM
-from touchline.operators.groups import stack
+from touchline.operators.groups import aggregate, attach, stack
 from touchline.operators.versions import blank_version, one_row_per_team, with_version
+from touchline.session import materialize
 from touchline.sources.schemas import flat_name, leaves
 
 # The provider's flattened column names and the short names that the formulas use.
@@ -36,6 +36,8 @@ CLASH_SUFFIXES = {
     "defense": "_defense",
 }
 
+KEY_ROWS = 100
+
 
 class FlatColumn(NamedTuple):
     """A column of the merged table and its path in the provider's table."""
@@ -85,9 +87,24 @@ def flatten_headers(table: DataFrame) -> DataFrame:
     return table.selectExpr(*TEAM, *(column.sql() for column in flat_columns(table.schema)))
 
 
-def merge_stat_tables(stats: Mapping[str, DataFrame]) -> DataFrame:
-    """The standard table's teams with the columns of all five tables. Repeated keys multiply."""
-    return reduce(lambda merged, table: merged.join(table, TEAM, "left"), _flat_tables(stats).values())
+def merge_stat_tables(stats: Mapping[str, DataFrame], key_rows: int = KEY_ROWS) -> DataFrame:
+    """The standard table's teams with the columns of all five tables. Repeated keys multiply.
+
+    The joins share one shuffle per table, which keeps each team in one task. If a team has more
+    than ``key_rows`` rows, they run one at a time instead, so that its partition can be split.
+    """
+    merged, *others = tables = list(_flat_tables(stats).values())
+    sizes = aggregate(stack(table.select(*TEAM) for table in tables), TEAM, "count(*) AS size")
+    skewed = not sizes.where(f"size > {key_rows}").isEmpty()
+    for table in others:
+        merged = _splittable_left_join(merged, table) if skewed else merged.join(table, TEAM, "left")
+    return merged
+
+
+def _splittable_left_join(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Spark splits only the left side of a left join, but both sides of an inner join."""
+    unmatched = attach(left, right.select(*TEAM).distinct(), TEAM, "left_anti")
+    return materialize(stack([attach(left, right, TEAM), unmatched]))
 
 
 def settle_stat_tables(stats: Mapping[str, DataFrame]) -> DataFrame:

@@ -7,6 +7,10 @@ Each batch upserts only the rows that it changed, so a batch that runs twice doe
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType
@@ -37,7 +41,7 @@ def season_totals_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def keep_season_totals(matches: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Keep every team's season totals current."""
-    return _upsert_changes(season_totals(matches.dropDuplicates(["game_id"])), table)
+    return _upsert_changes(season_totals(_first_deliveries(matches)), table)
 
 
 def weekly_totals_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -47,7 +51,7 @@ def weekly_totals_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def keep_weekly_totals(matches: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Keep each league's weekly games, goals, xG and late deliveries current."""
-    return _upsert_changes(weekly_league_totals(matches.dropDuplicates(["game_id"])), table)
+    return _upsert_changes(weekly_league_totals(_first_deliveries(matches)), table)
 
 
 def unknown_names_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -60,7 +64,25 @@ def keep_unknown_names(
 ) -> DataStreamWriter:
     """List the arriving teams that the merge would lose. Only their games are remembered."""
     known = canonical_names(standard, aliases).selectExpr(*COHORT, "canonical_name AS team")
-    return _upsert_changes(unknown_names(matches, known, leagues), table)
+    return _upsert_changes(unknown_names(_thin_copies(matches), known, leagues), table)
+
+
+def _first_deliveries(matches: DataFrame) -> DataFrame:
+    return _thin_copies(matches).dropDuplicates(["game_id"])
+
+
+def _thin_copies(matches: DataFrame) -> DataFrame:
+    """Drop the copies that lie near each other in the input.
+
+    Deduplication in a stream has no step before its shuffle, so a storm of redeliveries would
+    otherwise land on one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["game_id"], return_index=True)[1])
+
+    return matches.mapInArrow(thin, matches.schema)
 
 
 def _upsert_changes(totals: DataFrame, table: KeyedTable) -> DataStreamWriter:
