@@ -6,6 +6,10 @@ import itertools
 
 import numpy as np
 
+from touchline.functions.text import fold_name
+
+PCA_MODELS = {"general": (slice(0, 23), 2), "offense": (slice(0, 12), 1), "defense": (slice(13, 23), 1)}
+
 
 def distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.array([np.linalg.norm(rows - other, axis=1) for other in others]).T
@@ -19,6 +23,14 @@ def inertia(vectors: np.ndarray, labels: np.ndarray) -> float:
     return sum(vectors[labels == label].var(0).sum() * (labels == label).sum() for label in np.unique(labels))
 
 
+def check_partition(vectors: np.ndarray, labels: np.ndarray, k: int) -> None:
+    """Clusters are numbered by first appearance, are settled, and keep equal vectors together."""
+    assert list(dict.fromkeys(labels)) == list(range(k))
+    to_means = distances(vectors, means(vectors, labels))
+    assert (to_means.argmin(1) == labels).mean() >= 0.99
+    assert len({(vector.tobytes(), label) for vector, label in zip(vectors, labels)}) == len(np.unique(vectors, axis=0))
+
+
 def best_inertia(vectors: np.ndarray, k: int, starts: int) -> float:
     """The lowest inertia among k-means++ starts."""
     dice = np.random.default_rng(7)
@@ -77,7 +89,7 @@ def ward(vectors: np.ndarray, levels: tuple[int, ...]) -> np.ndarray:
     return np.column_stack([cuts[level] for level in levels])
 
 
-def tsne_divergence(vectors: np.ndarray, layout: np.ndarray, perplexity: float) -> float:
+def tsne_affinities(vectors: np.ndarray, perplexity: float) -> np.ndarray:
     count = len(vectors)
     given = np.zeros((count, count))
     for at, row in enumerate(distances(vectors, vectors) ** 2):
@@ -89,12 +101,31 @@ def tsne_divergence(vectors: np.ndarray, layout: np.ndarray, perplexity: float)
             odds /= odds.sum()
             low, high = (precision, high) if np.exp(-odds @ np.log(odds)) > perplexity else (low, precision)
         given[at] = np.insert(odds, at, 0)
-    pairs = ~np.eye(count, dtype=bool)
-    target = ((given + given.T) / (2 * count))[pairs]
+    return (given + given.T) / (2 * count)
+
+
+def tsne_divergence(vectors: np.ndarray, layout: np.ndarray, perplexity: float) -> float:
+    pairs = ~np.eye(len(vectors), dtype=bool)
+    target = tsne_affinities(vectors, perplexity)[pairs]
     closeness = 1 / (1 + distances(layout, layout)[pairs] ** 2)
     return float(target @ np.log(target * closeness.sum() / closeness))
 
 
+def tsne(vectors: np.ndarray, perplexity: float, seed: int) -> np.ndarray:
+    """The textbook descent: a random start, rate 200, and 250 exaggerated steps out of 1,000."""
+    target = tsne_affinities(vectors, perplexity)
+    layout = np.random.default_rng(seed).normal(scale=1e-4, size=(len(vectors), 2))
+    move, gain = np.zeros_like(layout), np.ones_like(layout)
+    for exaggeration, momentum in [(12, 0.5)] * 250 + [(1, 0.8)] * 750:
+        spans = layout[:, None] - layout
+        closeness = 1 / (1 + spans[..., 0] ** 2 + spans[..., 1] ** 2) - np.eye(len(layout))
+        slope = 4 * np.einsum("ij,ijk->ik", (exaggeration * target - closeness / closeness.sum()) * closeness, spans)
+        gain = np.where(slope * move < 0, gain + 0.2, gain * 0.8).clip(0.01)
+        move = momentum * move - 200 * gain * slope
+        layout = layout + move
+    return layout
+
+
 def rank_of_nearest(vectors: np.ndarray, layout: np.ndarray) -> np.ndarray:
     """For each vector, which of its neighbours on the map its nearest vector is, from 1."""
     apart, on_map = (distances(points, points) + np.diag(np.full(len(points), np.inf)) for points in (vectors, layout))
@@ -108,3 +139,20 @@ def edit_distance(left: str, right: str) -> int:
         for column, other in enumerate(right):
             row.append(min(above[column + 1] + 1, row[column] + 1, above[column] + (letter != other)))
     return row[-1]
+
+
+def similarity(left: str, right: str) -> float:
+    return 1 - edit_distance(left, right) / max(len(left), len(right), 1)
+
+
+def likeliest_name(team: str, games: dict[str, int]) -> tuple[str | None, float | None]:
+    offers = [(-similarity(fold_name(team), fold_name(name)), -count, name) for name, count in games.items()]
+    return (min(offers)[2], -min(offers)[0]) if offers else (None, None)
+
+
+def ratings(games: list[dict]) -> list[tuple]:
+    teams = sorted({game[side] for game in games for side in ("home_team", "away_team")})
+    design = np.array([[(game["home_team"] == team) - (game["away_team"] == team) for team in teams] for game in games])
+    margins = np.array([game["home_xg"] - game["away_xg"] for game in games])
+    ratings = np.linalg.solve(design.T @ design + np.eye(len(teams)), design.T @ margins)
+    return [(games[0]["league"], games[0]["season"], *row) for row in zip(teams, abs(design).sum(0), ratings)]

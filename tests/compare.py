@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from touchline.queries.plain_sql import statement
 from touchline.sources.schemas import TABLES
 
+Rows = DataFrame | pa.Table | pd.DataFrame
+
 
 def run_sql(name: str, data_dir: str) -> pa.Table:
     """The result of a plain SQL statement over the input tables in ``data_dir``."""
@@ -23,9 +25,9 @@ def run_sql(name: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement(name)))
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | pd.DataFrame | list, atol=1e-9):
+def assert_same_rows(actual: Rows, expected: Rows | list) -> None:
     """Both hold the same rows equally often. A list gives the rows as tuples or dictionaries."""
-    actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    actual = _as_arrow(actual)
     schema = pa.schema([field.with_nullable(True) for field in actual.schema])
     expected = _as_arrow(expected, schema)
     assert actual.column_names == expected.column_names
@@ -36,14 +38,14 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         got, wanted = actual[field.name], expected[field.name]
         if pa.types.is_floating(field.type):
             assert got.is_null().equals(wanted.is_null()), field.name
-            np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=atol, err_msg=field.name)
+            np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=field.name)
         elif not got.equals(wanted):
             pairs = zip(actual.to_pylist(), expected.to_pylist())
             differing = [pair for pair in pairs if pair[0][field.name] != pair[1][field.name]]
             assert not differing[:2], f"{len(differing)} rows differ in {field.name}"
 
 
-def _as_arrow(rows, schema: pa.Schema) -> pa.Table:
+def _as_arrow(rows: Rows | list, schema: pa.Schema | None = None) -> pa.Table:
     if isinstance(rows, DataFrame):
         return rows.toArrow()
     if isinstance(rows, pd.DataFrame):

@@ -22,13 +22,6 @@ IN_ONE_TASK, IN_BLOCKS = 1000, 100
 both_ways = pytest.mark.parametrize("task_rows", [IN_ONE_TASK, IN_BLOCKS], ids=["in one task", "in blocks"])
 
 
-def check_partition(vectors, labels, k):
-    assert list(dict.fromkeys(labels)) == list(range(k))
-    to_means = brute_force.distances(vectors, brute_force.means(vectors, labels))
-    assert (to_means.argmin(1) == labels).mean() >= 0.99
-    assert len({(vector.tobytes(), label) for vector, label in zip(vectors, labels)}) == len(np.unique(vectors, axis=0))
-
-
 @both_ways
 def test_clusters_are_compact_and_measured_from_their_means(spark, task_rows):
     clustering = kmeans(group_points(shuffled(spark, score_rows(COHORTS)), task_rows=task_rows))
@@ -37,7 +30,7 @@ def test_clusters_are_compact_and_measured_from_their_means(spark, task_rows):
     assert set(members.league) == {"large", "mostly copies", "ordinary", "four distinct"}
     for league, teams in members.groupby("league"):
         vectors, labels = COHORTS[league], teams.cluster.to_numpy()
-        check_partition(vectors, labels, 4)
+        brute_force.check_partition(vectors, labels, 4)
         means = brute_force.means(vectors, labels)
         np.testing.assert_allclose(centres[centres.league == league][FEATURES], means, atol=1e-9)
         np.testing.assert_allclose(teams.distance, np.linalg.norm(vectors - means[labels], axis=1), atol=1e-9)
@@ -67,7 +60,7 @@ def test_pooled_fit_over_many_blocks_isolates_a_remote_team(spark):
     rows = shuffled(spark, score_rows({"A": vectors[:5000], "B": vectors[5000:]}))
     labels = in_team_order(kmeans(group_points(rows, by=[], task_rows=200)).members).cluster.to_numpy()
 
-    check_partition(vectors, labels, 4)
+    brute_force.check_partition(vectors, labels, 4)
     assert np.flatnonzero(labels == 3).tolist() == [4321]
     assert (labels == np.arange(9000) % 3).mean() > 0.99
 
@@ -88,7 +81,7 @@ def test_sweep_measures_the_assignments_it_returns(spark, task_rows):
     assert sweep.groupby("league").k.apply(list).to_dict() == {"large": ks, "ordinary": ks, "mostly copies": [4]}
     for fit in sweep.itertuples():
         vectors, labels = COHORTS[fit.league], np.array(fit.assignment)
-        check_partition(vectors, labels, fit.k)
+        brute_force.check_partition(vectors, labels, fit.k)
         np.testing.assert_allclose(np.vstack(fit.centres), brute_force.means(vectors, labels), atol=1e-9)
         assert fit.inertia == pytest.approx(brute_force.inertia(vectors, labels))
         assert fit.silhouette == pytest.approx(brute_force.silhouettes(vectors, labels).mean())

@@ -1,21 +1,13 @@
 from math import nan
 
-import numpy as np
 import pytest
 
+from tests import brute_force
 from tests.builders import cohort_rows, match, table
 from tests.compare import assert_same_rows
 from touchline.operators.ratings import opponent_adjusted_ratings
 
 
-def least_squares(games: list[dict]) -> list[tuple]:
-    teams = sorted({game[side] for game in games for side in ("home_team", "away_team")})
-    design = np.array([[(game["home_team"] == team) - (game["away_team"] == team) for team in teams] for game in games])
-    margins = np.array([game["home_xg"] - game["away_xg"] for game in games])
-    ratings = np.linalg.solve(design.T @ design + np.eye(len(teams)), design.T @ margins)
-    return [(games[0]["league"], 2024, *row) for row in zip(teams, abs(design).sum(0), ratings)]
-
-
 @pytest.mark.parametrize("task_games", [1000, 4], ids=["in one task", "in steps"])
 def test_ratings_solve_the_ridge_regression(spark, task_games):
     uneven = cohort_rows("uneven", 2024, list("ABCDEFGH"), 100)["match_stats"][::3] + [
@@ -27,5 +19,5 @@ def test_ratings_solve_the_ridge_regression(spark, task_games):
 
     matches = table(spark, "match_stats", [game for games in cohorts for game in games] + ignored)
     assert_same_rows(
-        opponent_adjusted_ratings(matches, task_games), [row for games in cohorts for row in least_squares(games)]
+        opponent_adjusted_ratings(matches, task_games), [row for games in cohorts for row in brute_force.ratings(games)]
     )

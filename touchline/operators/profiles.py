@@ -21,13 +21,13 @@ CHARTS = {
 def group_sizes(teams: DataFrame, label: str, *aggregates: str) -> DataFrame:
     """The number of teams under each label, with the largest group in first ``place``."""
     groups = aggregate(teams, [*COHORT, label], "count(*) AS teams", *aggregates)
-    return with_place(groups, COHORT, f"teams DESC, {label}")
+    placed = with_place(groups, COHORT, f"teams DESC, {label}")
+    return placed.selectExpr(*COHORT, label, "place", f"* EXCEPT (league, season, {label}, place)")
 
 
 def group_members(teams: DataFrame, label: str) -> DataFrame:
     """``group_sizes`` with the sorted team names as one array, for display. It grows with the group."""
-    groups = group_sizes(teams, label, "sort_array(collect_list(team)) AS members")
-    return groups.select(*COHORT, label, "place", "teams", "members")
+    return group_sizes(teams, label, "sort_array(collect_list(team)) AS members")
 
 
 def group_means(scores: DataFrame, label: str) -> DataFrame:
