@@ -22,3 +22,8 @@ def test_a_query_can_be_listed_and_stored(spark, tiny_dir, tmp_path, capsys):
     assert "finishing_leaders" in capsys.readouterr().out
     assert main(["query", "finishing_leaders", "--data", tiny_dir, "--output", f"{tmp_path}/leaders"]) == 0
     assert_same_rows(spark.read.parquet(f"{tmp_path}/leaders"), run_sql("finishing_leaders", tiny_dir))
+
+
+def test_a_mistyped_store_is_refused(spark, tmp_path, capsys):
+    assert main(["features", "--store", f"{tmp_path}/absent"]) == 2
+    assert f"There is no table at {tmp_path}/absent/raw" in capsys.readouterr().err

@@ -5,9 +5,10 @@ import pandas as pd
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
-from touchline.operators.groups import aggregate, attach, broadcast_if_small, running_totals, top_per_group
+from touchline.operators.groups import aggregate, attach, broadcast_if_small, top_per_group
 from touchline.operators.leagues import league_profiles
 from touchline.operators.matches import season_to_date
+from touchline.operators.ordered import running_totals
 from touchline.operators.points import group_points
 from touchline.operators.stats import merge_stat_tables
 from touchline.queries import inputs, leagues, matches, teams

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import argparse
 import logging
+import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from touchline.operators.quality import UnsupportedLeagueError
 from touchline.operators.selection import Selection
 from touchline.plans.downloads import run_raw_stage_on_files
 from touchline.plans.one_shot import run_one_shot
@@ -17,7 +19,8 @@ from touchline.plans.stages import STAGES, run_feature_stage, run_profile_stage,
 from touchline.plans.store import Store
 from touchline.queries.catalogue import all_queries
 from touchline.session import build_session
-from touchline.sources.files import writer
+from touchline.sources.files import require_path, writer
+from touchline.sources.schemas import SchemaError
 from touchline.sources.tables import Providers, read_providers, read_table
 
 Options = argparse.Namespace
@@ -61,7 +64,7 @@ def refresh(options: Options) -> None:
 
 def query(options: Options) -> None:
     """Run one query, and store its result or show the first rows."""
-    result = all_queries()[options.name](build_session(), options.data)
+    result = all_queries()[options.name](*_data(options))
     if options.output:
         writer(result).parquet(options.output)
     else:
@@ -75,11 +78,15 @@ def list_queries(_: Options) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if a stage could not process some league season."""
+    """Run a command. The exit status is 1 if a league season failed, and 2 if the input was refused."""
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("touchline").setLevel(logging.INFO)
     options = _parser().parse_args(arguments)
-    outcomes = options.command(options)
+    try:
+        outcomes = options.command(options)
+    except (FileNotFoundError, SchemaError, UnsupportedLeagueError) as refusal:
+        print(f"touchline: {refusal}", file=sys.stderr)
+        return 2
     return int(outcomes is not None and not outcomes.where(f"status IN {FAILED}").isEmpty())
 
 
@@ -129,12 +136,17 @@ def _selection(options: Options) -> Selection:
     return Selection(options.leagues, options.seasons)
 
 
+def _data(options: Options) -> tuple[SparkSession, str]:
+    spark = build_session()
+    return spark, require_path(spark, options.data)
+
+
 def _table(options: Options, name: str) -> DataFrame:
-    return read_table(build_session(), options.data, name, options.format)
+    return read_table(*_data(options), name, options.format)
 
 
 def _providers(options: Options) -> Providers:
-    return read_providers(build_session(), options.data, options.format)
+    return read_providers(*_data(options), options.format)
 
 
 def _sources(options: Options) -> tuple[Providers, DataFrame]:

@@ -65,68 +65,6 @@ def newest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataF
     return top_per_group(rows, key, order, 1).drop("place")
 
 
-def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], **amounts: str) -> DataFrame:
-    """Add a running sum of each amount within the group, up to and including the row.
-
-    ``order`` names ascending columns that are unique within a group; nulls add nothing. The
-    table is cut into even slices of that order. Each slice is summed on its own and then raised
-    by what its group gathered in earlier slices.
-    """
-    sliced = materialize(rows.repartitionByRange(*by, *order).withColumn("slice", F.spark_partition_id()))
-    sums = {name: f"sum(coalesce({amount}, 0))" for name, amount in amounts.items()}
-
-    slices = f"PARTITION BY {listed(by)} ORDER BY slice"
-    earlier = f"{slices} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    carried = (
-        aggregate(sliced, [*by, "slice"], *(f"{total} AS {name}" for name, total in sums.items()))
-        .selectExpr(
-            *by,
-            "slice",
-            f"row_number() OVER ({slices}) > 1 AS continues",
-            *(f"sum({name}) OVER ({earlier}) AS carried_{name}" for name in sums),
-        )
-        .where("continues")
-    )
-
-    so_far = f"PARTITION BY {listed(by)}, slice ORDER BY {listed(order)} ROWS UNBOUNDED PRECEDING"
-    # Only a slice's first group can continue an earlier slice: at most one row per partition.
-    return sliced.join(F.broadcast(carried), [*by, "slice"], "left").selectExpr(
-        *map(quoted, rows.columns),
-        *(f"coalesce(carried_{name}, 0) + {total} OVER ({so_far}) AS {name}" for name, total in sums.items()),
-    )
-
-
-def with_rank(rows: DataFrame, by: Sequence[str], **values: str) -> DataFrame:
-    """For each value, add 1 plus the number of the group's rows with a smaller one."""
-    level, ranked = [*by, "level"], rows
-    for name, value in values.items():
-        levels = aggregate(rows.selectExpr(*by, f"{value} AS level"), level, "count(*) AS tied")
-        reached = running_totals(levels, by, ["level"], reached="tied")
-        ranks = reached.selectExpr(*level, f"int(reached - tied + 1) AS {name}")
-        ranked = attach(ranked.selectExpr("*", f"{value} AS level"), ranks, level).drop("level")
-    return ranked
-
-
-def distinct_running_totals(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], window_rows: int, **amounts: str
-) -> DataFrame:
-    """``running_totals`` for a big table of mostly short groups, in which repeated rows count once.
-
-    Groups of up to ``window_rows`` rows take a single shuffle and sort. Only longer ones are sliced.
-    """
-    short, long, _ = split_by_size(rows, by, window_rows)
-    parts = [] if long is None else [running_totals(long.drop("group_rows").distinct(), by, order, **amounts)]
-    if short is not None:
-        in_order = f"PARTITION BY {listed(by)} ORDER BY {listed(order)}"
-        firsts = short.selectExpr("*", f"row_number() OVER ({in_order}) = rank() OVER ({in_order}) AS is_first")
-        sums = (
-            f"sum(coalesce({amount}, 0)) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS {name}"
-            for name, amount in amounts.items()
-        )
-        parts.append(firsts.where("is_first").selectExpr("* EXCEPT (is_first)", *sums))
-    return stack(parts)
-
-
 def with_previous_season(
     rows: DataFrame, identity: Sequence[str], column: str, how: str = "inner"
 ) -> DataFrame:

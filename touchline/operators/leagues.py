@@ -8,14 +8,8 @@ from touchline.functions.expressions import text_array, tie_value
 from touchline.functions.formulas import FEATURES
 from touchline.keys import COHORT
 from touchline.operators.features import by_feature, standardize
-from touchline.operators.groups import (
-    aggregate,
-    broadcast_if_small,
-    running_totals,
-    split_by_size,
-    stack,
-    with_previous_season,
-)
+from touchline.operators.groups import aggregate, broadcast_if_small, split_by_size, stack, with_previous_season
+from touchline.operators.ordered import running_totals
 from touchline.operators.points import TASK_ROWS
 
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
@@ -35,12 +29,10 @@ def league_vectors(cross_scores: DataFrame) -> DataFrame:
 
 def league_ranking(cross_scores: DataFrame) -> DataFrame:
     """The leagues of each season by their teams' mean score, and its change since last season."""
-    level = aggregate(
-        cross_scores, COHORT, "count(*) AS teams", f"avg({' + '.join(FEATURES)}) / {len(FEATURES)} AS avg_score"
-    )
-    ranked = running_totals(
-        level.selectExpr("*", f"{tie_value('-avg_score')} AS behind"), ["season"], ["behind", "league"], place="1"
-    )
+    mean = f"avg({' + '.join(FEATURES)}) / {len(FEATURES)} AS avg_score"
+    levels = aggregate(cross_scores, COHORT, "count(*) AS teams", mean)
+    best_first = levels.selectExpr("*", f"{tie_value('-avg_score')} AS behind")
+    ranked = running_totals(best_first, ["season"], ["behind", "league"], place="1")
     return with_previous_season(ranked, ["league"], "avg_score", "left").selectExpr(
         *COHORT, "teams", "avg_score", "int(place) AS place", "avg_score - previous_avg_score AS score_change"
     )
@@ -99,9 +91,7 @@ def feature_quantiles(features: DataFrame) -> DataFrame:
     sketches = ", ".join(f"percentile_approx({name}, {shares}, {QUANTILE_ACCURACY})" for name in FEATURES)
     return (
         aggregate(features, ["season"], "count(*) AS teams", f"array({sketches}) AS quantiles")
-        .selectExpr(
-            "season", "teams", f"explode(map_from_arrays({text_array(FEATURES)}, quantiles)) AS (feature, cuts)"
-        )
+        .selectExpr("*", f"explode(map_from_arrays({text_array(FEATURES)}, quantiles)) AS (feature, cuts)")
         .selectExpr("*", f"explode(map_from_arrays(array{PERCENTILES}, cuts)) AS (pct, quantile_value)")
         .select("season", "feature", "pct", "teams", "quantile_value")
     )

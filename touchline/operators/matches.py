@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from touchline.functions.expressions import finite
 from touchline.keys import COHORT, TEAM
-from touchline.operators.groups import PARTITION_ROWS, aggregate, distinct_running_totals
+from touchline.operators.groups import PARTITION_ROWS, aggregate
+from touchline.operators.ordered import distinct_running_totals
 from touchline.sources import schemas
 
 SIDES = ("home", "away")

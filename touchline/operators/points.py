@@ -14,6 +14,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,25 +75,26 @@ class Points:
         return attach(blocks, broadcast_if_small(models, self.sizes.large_groups, 16 * numbers), ["grp"])
 
     def summed(self, blocks: DataFrame, partial: Column) -> DataFrame:
-        """Add up an array over the blocks of each large group, as ``total``."""
-        add = "(so_far, part) -> zip_with(so_far, part, (l, r) -> l + r)"
-        sums = blocks.select("grp", "blocks", "block", partial.alias("total"))
-        for _ in range(self._levels()):
-            sums = _gather(sums, "total").withColumn(
-                "total", F.expr(f"reduce(slice(total, 2, {FAN_IN}), total[0], {add})")
-            )
-        return sums.select("grp", "total")
+        """Add up an array over the blocks of each large group, in a fixed order, as ``total``."""
+        return _add_up(blocks, partial, self._levels()).select("grp", "total")
+
+    def pooled_sum(self, partial: Column) -> np.ndarray:
+        """``summed`` for pooled points, brought out of Spark. At most ``FAN_IN`` arrays are fetched."""
+        if self.by:
+            raise ValueError("Only pooled points have a single sum")
+        if self.split is None:
+            sums = self.whole.select("block", partial.alias("total"))
+        else:
+            sums = _add_up(self.split, partial, self._levels() - 1).select("block", "total")
+        return np.sum([total for _, total in sorted(sums.collect())], axis=0)
 
-    def totals(self, partial: Column) -> DataFrame:
-        """``summed`` for the groups of all sizes."""
+    def moments(self) -> DataFrame:
+        """Each group's count, sums and summed products, as ``total``."""
+        partial = call_kernel(pca.moments, "array<double>", "vector")
         return self.combine(
             lambda blocks: blocks.select("grp", partial.alias("total")), lambda blocks: self.summed(blocks, partial)
         )
 
-    def moments(self) -> DataFrame:
-        """Each group's count, sums and summed products, as ``total``."""
-        return self.totals(call_kernel(pca.moments, "array<double>", "vector"))
-
     def coreset(self) -> DataFrame:
         """A few thousand weighted vectors per large group, from which a model can start."""
         # A group that needs fewer levels than the largest is left as it is once it is down to one block.
@@ -199,6 +201,14 @@ def pair_blocks(queries: DataFrame, targets: DataFrame, by: Sequence[str], task_
     return copies("query", "target").join(copies("target", "query").hint("merge"), pair)
 
 
+def _add_up(blocks: DataFrame, partial: Column, levels: int) -> DataFrame:
+    added = f"reduce(slice(total, 2, {FAN_IN}), total[0], (so_far, part) -> zip_with(so_far, part, (l, r) -> l + r))"
+    sums = blocks.select("grp", "blocks", "block", partial.alias("total"))
+    for _ in range(levels):
+        sums = _gather(sums, "total").withColumn("total", F.expr(added))
+    return sums
+
+
 def _gather(blocks: DataFrame, column: str) -> DataFrame:
     """Collect ``column`` from every ``FAN_IN`` blocks into an array, in block order."""
     parents = blocks.selectExpr(

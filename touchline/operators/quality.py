@@ -56,16 +56,16 @@ def _match_rules() -> dict[str, str]:
 
 
 def validate_matches(matches: DataFrame) -> MatchVerdict:
-    """Judge every game by the basic rules. Being repeated is reported but is no flaw."""
+    """Check every game against the basic rules. Being repeated is reported but is no flaw."""
     schemas.require_columns(matches, schemas.MATCHES, "matches")
     columns = schemas.MATCHES.names
     found = ", ".join(f"if({rule}, '{problem}', NULL)" for problem, rule in _match_rules().items())
     counted = aggregate(matches, columns, "count(*) AS copies")
     games = materialize(counted.selectExpr("*", f"array_compact(array({found})) AS problems"))
-    judged = games.selectExpr(*columns, "array_remove(problems, 'repeated') AS reasons")
+    checked = games.selectExpr(*columns, "array_remove(problems, 'repeated') AS reasons")
     return MatchVerdict(
-        clean=judged.where("size(reasons) = 0").drop("reasons"),
-        quarantined=judged.where("size(reasons) > 0"),
+        clean=checked.where("size(reasons) = 0").drop("reasons"),
+        quarantined=checked.where("size(reasons) > 0"),
         problems=games.selectExpr("game_id", "explode(problems) AS problem", *COHORT, "copies"),
     )
 
@@ -168,9 +168,8 @@ def cohort_status(providers: Providers, leagues: DataFrame, seasons: Sequence[in
         ELSE 'ok'
     END"""
     coverage = source_coverage(providers, leagues, Selection(seasons=seasons).requested(leagues))
-    return coverage.join(progress, COHORT, "left").fillna(0).selectExpr(
-        "* EXCEPT (obstacle, vectors)", f"{status} AS status"
-    )
+    counts = coverage.join(progress, COHORT, "left").fillna(0)
+    return counts.selectExpr("* EXCEPT (obstacle, vectors)", f"{status} AS status")
 
 
 def _merged_row_counts(providers: Providers) -> DataFrame:
@@ -192,9 +191,8 @@ def provider_agreement(assessed: DataFrame) -> DataFrame:
         ELSE 'matches_extra'
     END"""
     gaps = ("try_subtract(played, playing_time_mp) AS match_gap", "try_subtract(goals, performance_gls) AS goal_gap")
-    return assessed.where("outcome != 'set_aside'").selectExpr(*TEAM, "played", *gaps).selectExpr(
-        "*", f"{verdict} AS verdict"
-    )
+    teams = assessed.where("outcome != 'set_aside'").selectExpr(*TEAM, "played", *gaps)
+    return teams.selectExpr("*", f"{verdict} AS verdict")
 
 
 def undefined_feature_audit(assessed: DataFrame) -> DataFrame:

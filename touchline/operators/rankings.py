@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from touchline.functions.expressions import tie_value, z_score
 from touchline.keys import COHORT, TEAM
 from touchline.operators.features import by_feature
-from touchline.operators.groups import aggregate, top_per_group, with_rank
+from touchline.operators.groups import aggregate, top_per_group
+from touchline.operators.ordered import with_rank
 
 PODIUM = 3
 PREVIEW_ROWS = 20

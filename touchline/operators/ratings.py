@@ -26,6 +26,7 @@ TASK_GAMES = 250_000
 # The residual, as a share of the largest summed margin, at which a cohort is solved. No rating
 # is then further from the exact one than the largest residual.
 PRECISION = 1e-12
+MAX_STEPS = 10_000
 
 
 def opponent_adjusted_ratings(matches: DataFrame, task_games: int = TASK_GAMES) -> DataFrame:
@@ -61,7 +62,7 @@ def _solve_in_steps(games: DataFrame, sizes: GroupSizes) -> DataFrame:
     state = aggregate(pairings, TEAM, "sum(games) AS games", "sum(margin) AS margin").selectExpr(
         "*", "margin AS residual", *(f"0D AS {name}" for name in ("rating", "direction", "effect", "energy", "stride"))
     )
-    while True:
+    for _ in range(MAX_STEPS):
         nudges = state.selectExpr(*COHORT, "team AS opponent", "residual / (games + 1) AS nudge")
         drag = aggregate(attach(pairings, nudges, [*COHORT, "opponent"]), TEAM, "sum(games * nudge) AS drag")
         teams = state.join(drag, TEAM).selectExpr("*", "residual / (games + 1) AS nudge", "residual - drag AS response")
@@ -92,3 +93,4 @@ def _solve_in_steps(games: DataFrame, sizes: GroupSizes) -> DataFrame:
         )
         if state.where("NOT solved").isEmpty():
             return state.select(*TEAM, "games", "rating")
+    raise ArithmeticError(f"The ratings did not settle within {MAX_STEPS} steps")

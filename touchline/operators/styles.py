@@ -60,8 +60,8 @@ def kmeans_from_tags(teams: DataFrame, max_steps: int = MAX_STEPS, task_rows: in
     if means:
         points = group_points(teams, by=[], task_rows=task_rows)
         for _ in range(max_steps):
-            sums = points.totals(call_kernel(kernel.tally, "array<double>", "vector", centres=centres)).first().total
-            borders, centres = centres, kernel.move(centres, np.array(sums))
+            sums = points.pooled_sum(call_kernel(kernel.tally, "array<double>", "vector", centres=centres))
+            borders, centres = centres, kernel.move(centres, sums)
             if np.array_equal(borders, centres):
                 break
     names = _literal([row.style_tag for row in means], "string")
@@ -79,9 +79,8 @@ def predict_styles(training: DataFrame, teams: DataFrame, task_rows: int = TASK_
     styles = _tag_means(tagged)
     if not styles:
         return teams.limit(0).withColumn("predicted_style", F.lit(None).cast("string"))
-    count, overall, spread = pca.covariance(
-        np.array(group_points(tagged, by=[], task_rows=task_rows).moments().first().total)
-    )
+    points = group_points(tagged, by=[], task_rows=task_rows)
+    count, overall, spread = pca.covariance(points.pooled_sum(call_kernel(pca.moments, "array<double>", "vector")))
     means, priors = np.array([row.mean for row in styles]), np.array([row.teams for row in styles]) / count
     within = spread - (means - overall).T * priors @ (means - overall)
     sphere = np.eye(len(within)) * max(within.diagonal().mean(), NOISE)

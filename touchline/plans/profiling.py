@@ -64,7 +64,7 @@ class Profiling:
         return profiles.group_summary(self.clustered_scores(), "cluster")
 
     def reports(self) -> dict[str, DataFrame]:
-        """What an analyst needs to judge the models, by report name."""
+        """What an analyst needs to assess the models, by report name."""
         return {
             "k_sweep": self.sweep,
             "cluster_sizes": profiles.group_sizes(self.clusters, "cluster"),

@@ -5,5 +5,5 @@ WITH means AS (
     GROUP BY league, team
 ),
 gaps AS (SELECT *, score - avg(score) OVER (PARTITION BY league, team, feature) AS gap FROM {feature_scores}),
-spreads AS (SELECT league, team, sqrt(sum(gap * gap) / count(DISTINCT season)) AS spread FROM gaps GROUP BY league, team)
+spreads AS (SELECT league, team, sqrt(sum(gap * gap) / count(DISTINCT season)) AS spread FROM gaps GROUP BY ALL)
 SELECT * FROM means JOIN spreads USING (league, team)

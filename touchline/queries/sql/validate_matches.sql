@@ -5,7 +5,7 @@ WITH games AS (
     FROM match_stats
     GROUP BY ALL
 ),
-judged AS (
+checked AS (
     SELECT game_id, league, season, copies,
            copies > 1 AS repeated,
            home_team IS NULL OR away_team IS NULL OR '' IN (home_team, away_team) AS missing_team,
@@ -18,5 +18,5 @@ judged AS (
     FROM games
 )
 SELECT game_id, problem, league, season, copies
-FROM (UNPIVOT judged ON COLUMNS(* EXCLUDE (game_id, league, season, copies)) INTO NAME problem VALUE applies)
+FROM (UNPIVOT checked ON COLUMNS(* EXCLUDE (game_id, league, season, copies)) INTO NAME problem VALUE applies)
 WHERE applies

@@ -19,12 +19,15 @@ def writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.options(**_WRITE_OPTIONS)
 
 
-def list_folder(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    system, path = _locate(spark, folder)
-    if not system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(path))
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names in a folder that fit a glob pattern; none if the folder does not exist."""
+    system, path = _locate(spark, f"{folder}/{pattern}")
+    return sorted(status.getPath().getName() for status in system.globStatus(path) or ())
+
+
+def next_number(spark: SparkSession, folder: str) -> int:
+    """One more than the highest number among the names ``<number>-<anything>`` in a folder."""
+    return 1 + max((int(name.split("-")[0]) for name in matching_names(spark, folder, "[0-9]*-*")), default=0)
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -33,6 +36,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def require_path(spark: SparkSession, location: str) -> str:
+    """Return ``location`` if there is something."""
+    if not exists(spark, location):
+        raise FileNotFoundError(f"There is no table at {location}")
+    return location
+
+
 def export_csv(rows: DataFrame, path: str) -> None:
     """Write CSV files for spreadsheets: UTF-8 with a byte-order mark, a header, text verbatim."""
     first = rows.columns[0]

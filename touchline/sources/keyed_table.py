@@ -12,7 +12,7 @@ from touchline.functions.expressions import listed, quoted
 from touchline.operators.groups import newest
 from touchline.session import materialize
 from touchline.sources import schemas
-from touchline.sources.files import exists, list_folder, writer
+from touchline.sources.files import exists, matching_names, next_number, writer
 
 MAX_CHANGE_SETS = 32
 
@@ -67,17 +67,14 @@ class KeyedTable:
         )
 
     def _write(self, rows: DataFrame, kind: str) -> None:
-        number = 1 + max((int(name.split("-")[0]) for name in self._folders()), default=0)
+        number = next_number(self.spark, self.path)
         checked = schemas.require_columns(rows, self.schema, self.path).select(self.schema.names)
         writer(checked).parquet(f"{self.path}/{number:010d}-{kind}")
 
-    def _folders(self) -> list[str]:
-        return [name for name in list_folder(self.spark, self.path) if name.endswith(("-snapshot", "-changes"))]
-
     def _live_folders(self) -> list[str]:
         """The newest complete snapshot and the complete changes after it, oldest first."""
         live: list[str] = []
-        for name in reversed(self._folders()):
+        for name in reversed(matching_names(self.spark, self.path, "[0-9]*-{snapshot,changes}")):
             if exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
                 live.insert(0, f"{self.path}/{name}")
                 if name.endswith("-snapshot"):
