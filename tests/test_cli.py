@@ -1,8 +1,10 @@
+import shutil
 from pathlib import Path
 
 from tests.compare import assert_same_rows, run_sql
 from touchline.cli import main
 from touchline.plans.store import Store
+from touchline.streaming.totals import weekly_totals_table
 
 
 def test_stages_run_one_by_one_and_signal_a_failure(spark, tiny_dir, tmp_path):
@@ -24,6 +26,16 @@ def test_a_query_can_be_listed_and_stored(spark, tiny_dir, tmp_path, capsys):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/leaders"), run_sql("finishing_leaders", tiny_dir))
 
 
+def test_an_inbox_is_worked_off(spark, tiny_dir, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    shutil.copy(f"{tiny_dir}/match_stats.parquet", tmp_path / "inbox")
+    assert main(
+        ["follow", "weekly", *(f"--{name}={tmp_path / name}" for name in ("inbox", "table", "checkpoint"))]
+    ) == 0
+    stored = weekly_totals_table(spark, f"{tmp_path}/table").read()
+    assert_same_rows(stored, run_sql("stream_weekly_league_totals", tiny_dir))
+
+
 def test_a_mistyped_store_is_refused(spark, tmp_path, capsys):
     assert main(["features", "--store", f"{tmp_path}/absent"]) == 2
     assert f"There is no table at {tmp_path}/absent/raw" in capsys.readouterr().err

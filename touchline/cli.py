@@ -1,4 +1,4 @@
-"""The command line: run the stages, apply corrections, or run one query."""
+"""The command line: run the stages, apply corrections, follow an inbox, or run one query."""
 
 from __future__ import annotations
 
@@ -20,11 +20,18 @@ from touchline.plans.store import Store
 from touchline.queries.catalogue import all_queries
 from touchline.session import build_session
 from touchline.sources.files import require_path, writer
-from touchline.sources.schemas import SchemaError
+from touchline.sources.schemas import MATCHES, SchemaError
 from touchline.sources.tables import Providers, read_providers, read_table
+from touchline.streaming import totals
+from touchline.streaming.inbox import catch_up, read_inbox
 
 Options = argparse.Namespace
 
+RUNNING_TOTALS = {
+    "season": (totals.season_totals_table, totals.keep_season_totals),
+    "weekly": (totals.weekly_totals_table, totals.keep_weekly_totals),
+}
+
 
 def raw(options: Options) -> DataFrame:
     """Stage 1: merge both providers' tables."""
@@ -62,6 +69,14 @@ def refresh(options: Options) -> None:
     refresh_changed_cohorts(_store(options), *_sources(options), _table(options, "match_updates"))
 
 
+def follow(options: Options) -> None:
+    """Work off an inbox of match files, keeping a table of running totals current."""
+    spark = build_session()
+    open_table, keep_current = RUNNING_TOTALS[options.totals]
+    matches = read_inbox(spark, require_path(spark, options.inbox), MATCHES, options.files_per_batch)
+    catch_up(keep_current(matches, open_table(spark, options.table)), options.checkpoint)
+
+
 def query(options: Options) -> None:
     """Run one query, and store its result or show the first rows."""
     result = all_queries()[options.name](*_data(options))
@@ -116,6 +131,12 @@ def _parser() -> argparse.ArgumentParser:
     all_stages.add_argument("--redo", action="store_true", help="repeat finished work, for instance after new data")
     add(one_shot, data, store, cohorts)
     add(refresh, data, store)
+    stream = add(follow)
+    stream.add_argument("totals", choices=RUNNING_TOTALS)
+    stream.add_argument("--inbox", required=True, help="folder in which Parquet files of matches arrive")
+    stream.add_argument("--table", required=True, help="folder of the totals")
+    stream.add_argument("--checkpoint", required=True, help="folder from which the next start resumes")
+    stream.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
     one_query = add(query)
     one_query.add_argument("name", choices=all_queries(), metavar="name")
     one_query.add_argument("--data", required=True, help="folder of Parquet input tables")
