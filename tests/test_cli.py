@@ -1,3 +1,4 @@
+import json
 import shutil
 from pathlib import Path
 
@@ -26,6 +27,20 @@ def test_a_query_can_be_listed_and_stored(spark, tiny_dir, tmp_path, capsys):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/leaders"), run_sql("finishing_leaders", tiny_dir))
 
 
+def test_downloaded_files_are_merged_with_the_built_in_name_map(spark, tmp_path):
+    # The files' contents are made up for the test.
+    game = {"game_id": 1, "kickoff": "2025-08-09T19:45:00Z", "home_team": "Wolverhampton Wanderers", "home_goals": 2}
+    for stat_type, text in (("standard", "team,Poss\n,\nWolves,48.5\n"), ("match", json.dumps(game))):
+        folder = tmp_path / "downloads/league=ENG-Premier League/season=2025" / f"stat_type={stat_type}"
+        folder.mkdir(parents=True)
+        (folder / "download.txt").write_text(text)
+
+    folders = [f"--data={tmp_path}", f"--downloads={tmp_path}/downloads", f"--store={tmp_path}/store"]
+    assert main(["raw-from-files", "--big-five", *folders]) == 0
+    merged = Store(spark, f"{tmp_path}/store").raw.read()
+    assert_same_rows(merged.select("team", "poss_", "goals"), [("Wolverhampton Wanderers", 48.5, 2)])
+
+
 def test_an_inbox_is_worked_off(spark, tiny_dir, tmp_path):
     (tmp_path / "inbox").mkdir()
     shutil.copy(f"{tiny_dir}/match_stats.parquet", tmp_path / "inbox")

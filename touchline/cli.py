@@ -19,14 +19,16 @@ from touchline.plans.stages import STAGES, run_feature_stage, run_profile_stage,
 from touchline.plans.store import Store
 from touchline.queries.catalogue import all_queries
 from touchline.session import build_session
+from touchline.sources import big_five
 from touchline.sources.files import require_path, writer
 from touchline.sources.schemas import MATCHES, SchemaError
-from touchline.sources.tables import Providers, read_providers, read_table
+from touchline.sources.tables import Providers, read_downloads, read_providers, read_table
 from touchline.streaming import totals
 from touchline.streaming.inbox import catch_up, read_inbox
 
 Options = argparse.Namespace
 
+BUILT_IN = {"leagues": big_five.leagues, "team_aliases": big_five.team_aliases}
 RUNNING_TOTALS = {
     "season": (totals.season_totals_table, totals.keep_season_totals),
     "weekly": (totals.weekly_totals_table, totals.keep_weekly_totals),
@@ -39,9 +41,11 @@ def raw(options: Options) -> DataFrame:
 
 
 def raw_from_files(options: Options) -> DataFrame:
-    """Stage 1 from the raw downloads in landed_files."""
-    tables = (_table(options, name) for name in ("landed_files", "team_aliases", "leagues"))
-    return run_raw_stage_on_files(_store(options), *tables, _selection(options))
+    """Stage 1 from raw downloads."""
+    store = _store(options)
+    landed = read_downloads(store.spark, options.downloads) if options.downloads else _table(options, "landed_files")
+    aliases, leagues = _table(options, "team_aliases"), _table(options, "leagues")
+    return run_raw_stage_on_files(store, landed, aliases, leagues, _selection(options))
 
 
 def features(options: Options) -> DataFrame:
@@ -109,6 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     data, store, source, cohorts = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     data.add_argument("--data", required=True, help="folder of input tables")
     data.add_argument("--format", default="parquet", choices=["parquet", "orc", "json"], help="their file format")
+    data.add_argument("--big-five", action="store_true", help="use the built-in league list and name map")
     store.add_argument("--store", required=True, help="folder for tables, reports and progress")
     source.add_argument("--source", help="store to read from, if it is another")
     cohorts.add_argument("--leagues", nargs="+", help="default: all")
@@ -123,7 +128,8 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     add(raw, data, store, cohorts).add_argument("--strict", action="store_true", help="refuse unsupported leagues")
-    add(raw_from_files, data, store, cohorts)
+    from_files = add(raw_from_files, data, store, cohorts)
+    from_files.add_argument("--downloads", help="folder of downloaded files to use in place of landed_files")
     add(features, store, source, cohorts)
     add(profile, store, source, cohorts)
     all_stages = add(run, data, store, cohorts)
@@ -163,11 +169,13 @@ def _data(options: Options) -> tuple[SparkSession, str]:
 
 
 def _table(options: Options, name: str) -> DataFrame:
+    if options.big_five and name in BUILT_IN:
+        return BUILT_IN[name](build_session())
     return read_table(*_data(options), name, options.format)
 
 
 def _providers(options: Options) -> Providers:
-    return read_providers(*_data(options), options.format)
+    return read_providers(*_data(options), options.format, _table(options, "team_aliases"))
 
 
 def _sources(options: Options) -> tuple[Providers, DataFrame]:

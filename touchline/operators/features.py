@@ -66,7 +66,8 @@ def standardize(rows: DataFrame, by: Sequence[str] = COHORT, columns: Sequence[s
     deviations = ", ".join(f"stddev_pop({quoted(name)})" for name in columns)
     moments = aggregate(rows, by, f"array({means}) AS means", f"array({deviations}) AS deviations")
     scores = {name: z_score(quoted(name), f"means[{at}]", f"deviations[{at}]") for at, name in enumerate(columns)}
-    return attach(rows, moments, by).selectExpr(
+    # Every row has moments. A left join only rules out that the rows are the side to broadcast.
+    return attach(rows, moments, by, "left").selectExpr(
         *(f"{scores.get(name, quoted(name))} AS {quoted(name)}" for name in rows.columns)
     )
 

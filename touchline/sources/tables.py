@@ -57,11 +57,14 @@ def read_stats(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return dict(zip(schemas.STATS, read_tables(spark, folder, *STATS_TABLES)))
 
 
-def read_providers(spark: SparkSession, folder: str, file_format: str = "parquet") -> Providers:
-    """Everything that the merged table is built from."""
-    names = ["match_stats", "team_aliases", *STATS_TABLES]
-    matches, aliases, *stats = read_tables(spark, folder, *names, file_format=file_format)
-    return Providers(dict(zip(schemas.STATS, stats)), matches, aliases)
+def read_providers(
+    spark: SparkSession, folder: str, file_format: str = "parquet", aliases: DataFrame | None = None
+) -> Providers:
+    """Everything that the merged table is built from. ``aliases`` replaces the folder's name map."""
+    names = ["match_stats", *STATS_TABLES, *(["team_aliases"] if aliases is None else [])]
+    tables = dict(zip(names, read_tables(spark, folder, *names, file_format=file_format)))
+    stats = {stat_type: tables[name] for stat_type, name in zip(schemas.STATS, STATS_TABLES)}
+    return Providers(stats, tables["match_stats"], tables.get("team_aliases", aliases))
 
 
 def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
