@@ -40,9 +40,8 @@ def replay(
     """
     spark, inbox = history.sparkSession, f"{folder}/inbox"
     shares = ", ".join(f"{portion / deliveries}D" for portion in range(1, deliveries + 1))
-    row_count, ends = history.selectExpr(
-        "count(*)", f"percentile_approx(unix_micros(fetched_at), array({shares}), 100)"
-    ).first()
+    portion_ends = f"percentile_approx(unix_micros(fetched_at), array({shares}), 100)"
+    row_count, ends = history.selectExpr("count(*)", portion_ends).first()
     portion_of = " + ".join(["0", *(f"int(unix_micros(fetched_at) > {end})" for end in (ends or [])[:-1])])
 
     configured = spark.conf.get(_PARTITIONS)
