@@ -83,28 +83,52 @@ def append_columns(
 
 
 def map_groups(
-    rows: DataFrame, by: Sequence[str], kernel: Callable[[pa.RecordBatch, list[slice]], Iterable[Columns]], returns: str
+    rows: DataFrame,
+    by: Sequence[str],
+    kernel: Callable[[pa.RecordBatch, list[slice]], Iterable[Columns]],
+    returns: str,
+    size: int = 0,
 ) -> DataFrame:
-    """Call ``kernel`` with batches of whole groups and the rows of each group.
+    """Call ``kernel`` with batches of whole groups, ``size`` bytes or more if possible, and each group's rows.
 
     ``by`` names integer columns without nulls. The caller bounds the size of a group. Unlike
     ``applyInArrow``, this costs next to nothing per group.
     """
 
+    def group_bounds(batch: pa.RecordBatch) -> list[int]:
+        return run_bounds(*(batch[name].to_numpy() for name in by)).tolist()
+
+    def call(parts: list[pa.RecordBatch]) -> Iterable[Columns]:
+        joined = pa.concat_batches(parts)
+        return kernel(joined, [slice(*group) for group in pairwise(group_bounds(joined))])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        unfinished = None
+        held = []
         for batch in batches:
-            joined = batch if unfinished is None else pa.concat_batches([unfinished, batch])
-            starts = run_bounds(*(joined[name].to_numpy() for name in by))[:-1].tolist()
-            if len(starts) > 1:
-                yield from kernel(joined.slice(0, starts[-1]), [slice(*group) for group in pairwise(starts)])
-            unfinished = joined.slice(starts[-1])
-        if unfinished is not None:
-            yield from kernel(unfinished, [slice(0, unfinished.num_rows)])
+            last_group = group_bounds(batch)[-2]
+            if last_group and sum(part.nbytes for part in (*held, batch)) >= size:
+                yield from call([*held, batch.slice(0, last_group)])
+                held, batch = [], batch.slice(last_group)
+            held.append(batch)
+        if held:
+            yield from call(held)
 
     return map_partitions(rows.repartition(*by).sortWithinPartitions(*by), run, returns)
 
 
+def map_large_groups(
+    rows: DataFrame, by: str, kernel: Callable[[pa.Table], Iterable[Columns]], returns: str
+) -> DataFrame:
+    """Call ``kernel`` with one group at a time. The caller bounds the size of a group."""
+    ship_with_tasks()
+    schema = to_arrow_schema(StructType.fromDDL(returns))
+
+    def run(group: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([record_batch(made, schema) for made in kernel(group)], schema)
+
+    return rows.groupBy(by).applyInArrow(run, returns)
+
+
 def once_per_worker(spark: SparkSession, build: Callable[[Source], Built], source: Source) -> Callable[[], Built]:
     """A function for tasks that returns ``build(source)``, built once in each Python worker.
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from touchline.llm.kernels.arrays import hash_grams, mix
-from touchline.llm.kernels.texts import Words, as_lower_lines
+from touchline.llm.kernels.texts import as_plain_words
 
 # A mask reads the tokens at its ones. Together these two find every window of 16 tokens with 3
 # substitutions, of 14 with 2, of 12 with 1 and of 8 with none, wherever the substitutions lie.
@@ -17,7 +17,6 @@ WINDOW, SUBSTITUTIONS, SHORTEST = 16, 3, 8
 CONTEXT = np.arange(SHORTEST - WINDOW, WINDOW)
 
 _NO_TOKEN = 0
-_IS_TOKEN_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 
 
 class Seeds(NamedTuple):
@@ -30,20 +29,9 @@ class Seeds(NamedTuple):
     text_tokens: np.ndarray
 
 
-def tokens_of(column: pa.Array) -> Words:
-    """The runs of letters and digits in lower case. Typographic quotes, dashes and spaces part them too."""
-    texts = as_lower_lines(column)
-    data = texts.data
-    inside = _IS_TOKEN_BYTE.take(data)
-    for lead, second, length in ((0xE2, 0x80, 3), (0xC2, 0xA0, 2)):
-        marks = np.flatnonzero((data[:-1] == lead) & (data[1:] == second))
-        inside[marks[:, None] + np.arange(length)] = False
-    return texts.words(inside)
-
-
 def seeds_of(column: pa.Array, wanted: Callable[[np.ndarray], np.ndarray] | None = None) -> Seeds:
     """The seeds of every mask at every token, or those whose indexes ``wanted`` picks by their hashes."""
-    tokens = tokens_of(column)
+    tokens = as_plain_words(column).words()
     found = []
     for mask in MASKS:
         hashes = hash_grams(tokens.hashes, tuple(place for place, bit in enumerate(mask) if bit == "1"))

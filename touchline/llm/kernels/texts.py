@@ -8,6 +8,10 @@ import pyarrow.compute as pc
 
 from touchline.llm.kernels.arrays import bounds_of, hash_spans
 
+_WITHOUT_PUNCTUATION = np.uint8([byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)])
+# The first two bytes and the length in UTF-8 of general punctuation, and of the no-break space.
+_TYPOGRAPHIC = ((0xE2, 0x80, 3), (0xC2, 0xA0, 2))
+
 
 class Words(NamedTuple):
     """The byte span and hash of every word, and the bounds of each text's words."""
@@ -53,9 +57,14 @@ def as_lines(texts: pa.Array) -> Texts:
     return Texts(np.insert(data, bounds[1:], ord("\n")), bounds + np.arange(len(bounds)))
 
 
-def as_lower_lines(texts: pa.Array) -> Texts:
-    """Like ``as_lines``, with the letters of every script in lower case."""
-    return as_lines(pc.utf8_lower(texts))
+def as_plain_words(texts: pa.Array) -> Texts:
+    """Like ``as_lines``, in lower case and with spaces for punctuation, be it ASCII or typographic."""
+    data, bounds = as_lines(pc.utf8_lower(texts))
+    plain = _WITHOUT_PUNCTUATION.take(data)
+    for lead, second, length in _TYPOGRAPHIC:
+        marks = np.flatnonzero((data[:-1] == lead) & (data[1:] == second))
+        plain[marks[:, None] + np.arange(length)] = ord(" ")
+    return Texts(plain, bounds)
 
 
 def is_space(data: np.ndarray) -> np.ndarray:
