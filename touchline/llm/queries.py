@@ -4,13 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.decontamination import flag_contaminated
+from touchline.llm.embedding_dedup import near_duplicate_vectors
 from touchline.llm.files import tokenizer_path
+from touchline.llm.jaccard_join import JaccardJoin
 from touchline.llm.labels import in_fold
 from touchline.llm.quality import score_quality, train_quality
 from touchline.llm.secret_scan import scan_secrets
 from touchline.llm.sentence_pieces import SentencePieces
 from touchline.llm.sharding import write_shards
+from touchline.llm.suffix_dedup import SuffixDedup
 from touchline.llm.token_store import TokenStore
+from touchline.llm.toxicity import score_toxicity, train_toxicity
 from touchline.session import scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -31,12 +35,22 @@ def training_labels(spark: SparkSession, sf_dir: str, label: str) -> DataFrame:
     return labels.where(~in_fold(*HELD_OUT[label])).select("doc_id", F.col(label).alias("label"))
 
 
+def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's number of near copies under the same label, and the component that they form."""
+    return near_duplicate_vectors(read_corpus_table(spark, sf_dir, "embeddings"))
+
+
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document is to be of good quality."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     return _decisions(score_quality(docs, train_quality(docs, training_labels(spark, sf_dir, "quality"))), "quality")
 
 
+def jaccard_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's number of five-word shingles, and its group of copies and near copies."""
+    return JaccardJoin().components(read_corpus_table(spark, sf_dir, "documents"))
+
+
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's credentials: counts and a digest of the strong spans, and the list of all."""
 
@@ -74,6 +88,12 @@ def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is to be toxic."""
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    return _decisions(score_toxicity(docs, train_toxicity(docs, training_labels(spark, sf_dir, "toxic"))), "toxic")
+
+
 def sentence_piece_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode each document, and give digests of its ids and of the decoded text."""
     pieces = SentencePieces(spark, tokenizer_path(PIECE_MODEL))
@@ -96,6 +116,17 @@ def stored_token_checksums(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.checksums()
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes of an earlier one, and a digest of what remains."""
+    return SuffixDedup().remove_repeats(read_corpus_table(spark, sf_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def _decisions(scores: DataFrame, label: str) -> DataFrame:
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scores.select("doc_id", in_fold(*HELD_OUT[label]).alias("held_out"), "score", predicted)
