@@ -79,9 +79,11 @@ def first_match(
     """The first of the ascending ``candidates`` whose lists weigh at least what is ``needed`` of it."""
     long_weight = sum(weight for _, weight in long)
     required = min(needed) - long_weight
-    heap, lagging, place = [], range(len(short)), 0
+    heap, lagging, place = [], list(range(len(short))), 0
     while place < len(candidates):
         target = candidates[place]
+        while heap and heap[0][0] < target:
+            lagging.append(heappop(heap)[1])
         for number in lagging:
             postings = short[number][0]
             if postings[-1] >= target:
