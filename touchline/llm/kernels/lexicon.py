@@ -10,7 +10,8 @@ import pyarrow as pa
 from touchline.llm.kernels.arrays import bounds_of, eight_bytes, hash_order, mix, owners_of, ranges, run_bounds
 from touchline.llm.kernels.texts import as_plain_words
 
-GRAM_BYTES = (3, 4, 5)
+# The n-grams of a word, with a space on either side: short ones from anywhere, longer ones from its two ends.
+GRAM_BYTES, AFFIX_BYTES = (3, 5), (4, 6, 7, 8)
 WINDOW_WORDS, STRIDE = 32, 24
 _TABLE_BITS = 20
 
@@ -45,14 +46,19 @@ class WindowedTexts:
         return self._data[start:end].tobytes().decode()
 
     def grams(self) -> tuple[np.ndarray, np.ndarray]:
-        """The keys of the n-grams of each distinct word, with a space on either side, and the word of each."""
+        """The keys of the n-grams of each distinct word, and the word of each."""
         starts = self.tokens.starts[self._examples]
         sizes = self.tokens.ends[self._examples] - starts + 2
-        limbs = eight_bytes(self._data[ranges(starts - 1, sizes)])
-        words = np.repeat(np.arange(len(sizes)), sizes)
-        remaining = ranges(sizes, sizes, -1)
-        keys = [mix(limbs[remaining >= size] & (2 ** (8 * size) - 1)) for size in GRAM_BYTES]
-        return np.concatenate(keys), np.concatenate([words[remaining >= size] for size in GRAM_BYTES])
+        limbs, bounds = eight_bytes(self._data[ranges(starts - 1, sizes)]), bounds_of(sizes)
+        found = []
+        for size in GRAM_BYTES:
+            counts = np.maximum(sizes - size + 1, 0)
+            found.append((limbs[ranges(bounds[:-1], counts)] << 64 - 8 * size, owners_of(bounds_of(counts))))
+        for size in AFFIX_BYTES:
+            words = np.flatnonzero(sizes > size)
+            found += [(limbs[places] << 64 - 8 * size, words) for places in (bounds[words], bounds[words + 1] - size)]
+        keys, words = map(np.concatenate, zip(*found))
+        return mix(keys), words
 
 
 class Spelling(NamedTuple):

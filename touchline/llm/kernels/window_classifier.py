@@ -1,16 +1,19 @@
-"""A text classifier that reads every window with a recurrent network and goes by the worst one."""
+"""A text classifier that reads every window with a recurrent network and adds up what the worst ones show."""
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from touchline.llm.kernels.arrays import owners_of, reduce_pieces
+from touchline.llm.kernels.arrays import bounds_of, owners_of, ranges, reduce_pieces
 from touchline.llm.kernels.boosting import sigmoid
 from touchline.llm.kernels.gru import Adam, ForwardPass, Weights, initial_weights
 from touchline.llm.kernels.lexicon import Spelling, Vocabulary, WindowedTexts
 
+DECIDING_WINDOWS = 4
 _WINDOWS_AT_ONCE = 1024
+# The log odds of a text whose windows show nothing.
+_BLAMELESS = -7.0
 # How much a word's own embedding and the sum of its n-grams' embeddings are scaled before they are squashed.
 _INPUT_SCALES = (0.5, 0.15)
 
@@ -24,9 +27,11 @@ class WindowClassifier:
     weights: Weights
 
     def scores(self, column: pa.Array) -> np.ndarray:
-        """The highest probability among each text's windows; 0 for a text without words."""
+        """The probability of label 1 for each text; 0 for a text without words."""
         texts = WindowedTexts(column)
-        return reduce_pieces(np.maximum, sigmoid(self.window_logits(texts)), texts.window_bounds)
+        logits = self.window_logits(texts)
+        worst, bounds = worst_windows(logits, texts.window_bounds)
+        return np.where(np.diff(bounds) > 0, _text_probabilities(logits[worst], bounds), 0)
 
     def window_logits(self, texts: WindowedTexts) -> np.ndarray:
         """The logit of every window."""
@@ -59,10 +64,10 @@ class Training:
     vocabulary_size: int = 20_000
     embedding_size: int = 8
     hidden_size: int = 12
-    steps: int = 150
+    steps: int = 120
     texts_per_step: int = 64
     learning_rate: float = 0.02
-    embedding_rate: float = 1.0
+    embedding_rate: float = 0.2
     seed: int = 42
 
     def untrained(self, keys: np.ndarray, evidence: np.ndarray) -> WindowClassifier:
@@ -78,33 +83,28 @@ class Training:
         return WindowClassifier(Vocabulary(keys), embeddings, weights)
 
     def improved(self, start: WindowClassifier, bags: pa.ListArray, labels: np.ndarray) -> WindowClassifier:
-        """Train on bags of windows, each from one text, of which the highest should match the text's label."""
+        """Train on bags of windows, each from one text, which together should give the text's label."""
         weights = {name: values.copy() for name, values in start.weights.items()}
         model = WindowClassifier(Vocabulary(start.vocabulary.keys), start.embeddings.copy(), weights)
         random, optimiser = np.random.default_rng(self.seed), Adam(weights)
         classes = [np.flatnonzero(labels == label) for label in np.unique(labels)]
-        # Each step draws the classes equally often and weighs them back to their true shares.
-        shares = np.bincount(labels)[labels] / len(labels) * len(classes) / self.texts_per_step
+        # Each step draws the classes equally often, so that the rare one is not given up.
         for step in range(self.steps):
             drawn = np.concatenate([random.choice(rows, self.texts_per_step // len(classes)) for rows in classes])
             remaining = 1 - step / self.steps
-            gradients = self._descend(model, bags.take(drawn), labels[drawn], shares[drawn], remaining)
+            gradients = self._descend(model, bags.take(drawn), labels[drawn], remaining)
             optimiser.step(gradients, self.learning_rate * remaining)
         return WindowClassifier(Vocabulary(start.vocabulary.keys), model.embeddings, weights)
 
-    def _descend(
-        self, model: WindowClassifier, bags: pa.ListArray, labels: np.ndarray, shares: np.ndarray, remaining: float
-    ) -> Weights:
+    def _descend(self, model: WindowClassifier, bags: pa.ListArray, labels: np.ndarray, remaining: float) -> Weights:
         """Move the embeddings down the logistic loss, and return the gradients of the other weights."""
         texts = WindowedTexts(bags.flatten())
         spellings, windows = model.vocabulary.spell(texts), texts.windows()
         vectors = model.word_vectors(texts, spellings)
         bounds = bags.offsets.to_numpy()
-        logits = ForwardPass(model.weights, _sequences(vectors, windows)).logits
-        windows = windows[:, np.lexsort((-logits, owners_of(bounds)))[bounds[:-1]]]
-
         forward = ForwardPass(model.weights, _sequences(vectors, windows), training=True)
-        gradients, of_inputs = forward.gradients((shares * (sigmoid(forward.logits) - labels)).astype(np.float32))
+        errors = (_text_probabilities(forward.logits, bounds) - labels) / len(labels)
+        gradients, of_inputs = forward.gradients(np.float32(errors[owners_of(bounds)] * sigmoid(forward.logits)))
         size = self.embedding_size
         for feature in range(2 * size):
             of_words = np.bincount(windows.ravel(), of_inputs[:, feature].ravel(), len(vectors))
@@ -116,5 +116,16 @@ class Training:
         return gradients
 
 
+def worst_windows(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's ``DECIDING_WINDOWS`` windows with the highest values, and the bounds of each text's."""
+    counts = np.minimum(np.diff(bounds), DECIDING_WINDOWS)
+    return np.lexsort((-values, owners_of(bounds)))[ranges(bounds[:-1], counts)], bounds_of(counts)
+
+
+def _text_probabilities(logits: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A window can only add to the odds, so one plain insult and several doubtful words both tell."""
+    return sigmoid(_BLAMELESS + reduce_pieces(np.add, np.logaddexp(0, logits), bounds))
+
+
 def _sequences(vectors: np.ndarray, windows: np.ndarray) -> np.ndarray:
     return vectors.take(windows, axis=0).transpose(0, 2, 1)

@@ -1,6 +1,7 @@
 """A toxicity classifier: a bidirectional recurrent network that reads every window of a text."""
 
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -8,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.batches import Columns, map_slices, valid_text
-from touchline.llm.kernels.arrays import mix
 from touchline.llm.kernels.lexicon import WindowedTexts, count_by_label
-from touchline.llm.kernels.window_classifier import Training, WindowClassifier
+from touchline.llm.kernels.window_classifier import Training, WindowClassifier, worst_windows
 from touchline.llm.labels import labelled_sample
 from touchline.session import materialize_step
 
@@ -20,7 +20,7 @@ _WINDOW_CHARACTERS = 2000
 # An entry's counts are drawn towards the overall rate as if by so many more occurrences.
 _PRIOR_COUNT = 10
 # The log-likelihood ratio at which half of an entry's evidence is believed; chance alone reaches about this much.
-_HALF_BELIEF = 10
+_HALF_BELIEF = 12
 
 
 def train_toxicity(
@@ -30,9 +30,9 @@ def train_toxicity(
 
     Training uses a sample of at most ``max_rows`` labelled documents; ``labelled_sample`` says how
     null, repeated and conflicting labels count. Spark counts their words and character n-grams to
-    choose the vocabulary. Then, twice, executors read the whole texts and pick three windows of
-    each, the two most suspect and one at random, and the network is trained on those in NumPy.
-    The second round thus learns from the first one's mistakes.
+    choose the vocabulary. Then, twice, executors read the whole texts and pick the four most
+    suspect windows of each, and the network is trained on those in NumPy. The second round thus
+    learns from the first one's mistakes.
 
     Returns ``None`` unless both labels occur on texts with words.
     """
@@ -52,10 +52,11 @@ def train_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: WindowClassifier | None) -> DataFrame:
-    """For each row, ``doc_id`` and a ``score`` from 0 to 1: that of the most toxic window of its text.
+    """For each row, ``doc_id`` and a ``score`` from 0 to 1: the chance that the text is toxic.
 
-    Windows of 32 words start every 24 words and cover the text however long it is. The score
-    depends on the text alone, so repeated rows score alike and a null id is no obstacle. A null
+    Windows of 32 words start every 24 words and cover the text however long it is. All are read,
+    and the four worst add up, so harmless text around an insult never dilutes it. The score
+    depends on the text alone: repeated rows score alike and a null id is no obstacle. A null
     text, an empty one and one without words score 0, as does every text without a model. An empty
     table gives no rows.
     """
@@ -87,23 +88,20 @@ def _telling_entries(sample: DataFrame, toxic_share: float, size: int) -> tuple[
         .withColumn("surprise", F.expr(surprise))
         .orderBy(F.desc("surprise"), "key")
         .limit(size)
-        .selectExpr("key", f"ln({odds_ratio}) * surprise / (surprise + {_HALF_BELIEF}) AS evidence")
+        .selectExpr("key", f"ln({odds_ratio}) * (1 - 1 / (1 + pow(surprise / {_HALF_BELIEF}, 3))) AS evidence")
         .toArrow()
     )
     return entries["key"].to_numpy().view(np.uint64), entries["evidence"].to_numpy()
 
 
 def _window_bags(sample: DataFrame, suspicion: Callable[[WindowedTexts], np.ndarray]) -> pa.Table:
-    """For each sampled document with words, its ``label`` and up to three ``windows``."""
+    """For each sampled document with words, its ``label`` and its most suspect ``windows``."""
 
     def pick(ids: pa.Array, labels: pa.Array, column: pa.Array) -> Columns:
         texts = WindowedTexts(column)
-        suspect, bounds, bags = suspicion(texts), texts.window_bounds.tolist(), []
-        for lot, first, end in zip(mix(ids.to_numpy()).tolist(), bounds, bounds[1:]):
-            ranked = first + np.argsort(-suspect[first:end], kind="stable")
-            chosen = [*ranked[:2], ranked[2 + lot % (len(ranked) - 2)]] if len(ranked) > 2 else ranked
-            bags.append([text for text in map(texts.window_text, chosen) if len(text) <= _WINDOW_CHARACTERS])
-        return ids, labels, bags
+        worst, bounds = worst_windows(suspicion(texts), texts.window_bounds)
+        bags = (map(texts.window_text, worst[first:end]) for first, end in pairwise(bounds))
+        return ids, labels, [[text for text in bag if len(text) <= _WINDOW_CHARACTERS] for bag in bags]
 
     bags = map_slices(sample, pick, "doc_id long, label int, windows array<string>", SLICE_BYTES)
     return bags.where("size(windows) > 0").toArrow().sort_by("doc_id")
