@@ -199,6 +199,7 @@ def test_match_lines_are_typed_strictly(spark, tmp_path):
     malformed += [f"{{{GAME}}}{rest}" for rest in (" x", "]", "}", ",{}", ',"a":1', "{}")]
     wrong = ['"home_goals":1.0', '"home_goals":1e2', '"home_goals":"1"', '"home_goals":9223372036854775808']
     wrong += ['"home_xg":"1.5"', '"home_xg":true', '"home_team":5', '"home_team":["A"]', '"away_ppda":{"a":1}']
+    wrong += ['"home_xg":{"a":1,"a":2}', '"away_team":[{"a":1,"a":2}],"home_goals":1']
     kickoffs = ['"2025-02-30T19:45:00Z"', '"2025-08-09 19:45:00"', '"2025-08-09T19:45:00+02:00"', "1754768700", "null"]
     invalid = [
         "{}",
@@ -222,3 +223,25 @@ def test_match_lines_are_typed_strictly(spark, tmp_path):
     assert_same_rows(
         spark.read.parquet(f"{tmp_path}/quarantine").select("text"), [(line,) for line in malformed + invalid]
     )
+
+
+def test_rejected_downloads_give_each_file_or_line_with_its_reason(spark, tmp_path):
+    reasons = {
+        f"{{{GAME}": "not_one_json_object",
+        f'{{{GAME},"home_xg":{{"a":1,"a":2}}}}': "wrong_home_xg",
+        f'{{{GAME},"away_goals":"1"}}': "wrong_away_goals",
+        '{"game_id":7,"kickoff":"tonight"}': "wrong_kickoff",
+        '{"game_id":null,"kickoff":"2025-08-09T19:45:00Z"}': "no_game_id",
+        '{"game_id":7}': "no_kickoff",
+    }
+    files = [
+        landed(1, "match", "\n".join([*reasons, f"{{{GAME}}}"])),
+        landed(2, "passing", "team,PrgP\n,\nA,1\nB,1,2"),
+        landed(3, "defense", None),
+    ]
+    table(spark, "landed_files", files).write.parquet(f"{tmp_path}/landed_files.parquet")
+
+    expected = [(1, line_no, *pair) for line_no, pair in enumerate(reasons.items(), 1)]
+    expected += [(2, 4, "B,1,2", "wrong_width"), (3, 0, None, "no_payload")]
+    rejected = quality.rejected_downloads(spark, str(tmp_path))
+    assert_same_rows(rejected.select("file_id", "line_no", "text", "reason"), expected)

@@ -38,10 +38,7 @@ def parse_lines(landed: DataFrame) -> DataFrame:
     typed = ", ".join(f"{_typed(f'json.{name}', kind)} AS {name}" for name, kind in FIELDS.items())
     faults = [
         "WHEN json IS NULL THEN 'not_one_json_object'",
-        *(
-            f"WHEN typed.{name} IS NULL AND schema_of_variant(json.{name}) != 'VOID' THEN 'wrong_{name}'"
-            for name in FIELDS
-        ),
+        *(f"WHEN typed.{name} IS NULL AND {_has_value(name)} THEN 'wrong_{name}'" for name in FIELDS),
         *(f"WHEN typed.{name} IS NULL THEN 'no_{name}'" for name in REQUIRED_FIELDS),
     ]
     return (
@@ -57,6 +54,11 @@ def parse_lines(landed: DataFrame) -> DataFrame:
     )
 
 
+def _has_value(name: str) -> str:
+    """Whether the key is there and not null. A value that is no valid variant is read as an absent one."""
+    return f"coalesce(schema_of_variant(json.{name}) != 'VOID', array_contains(json_object_keys(text), '{name}'))"
+
+
 def _typed(value: str, kind: DataType) -> str:
     """A variant as ``kind``, or null if its JSON type is another."""
     found = f"schema_of_variant({value})"
