@@ -37,12 +37,20 @@ def _gram_counts(names: np.ndarray, width: int) -> np.ndarray:
     return counts
 
 
-def best_guesses(names: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """For each name, the position of the candidate with the highest bound."""
-    return similarity_bounds(names, candidates).argmax(1).astype(np.int32)
-
-
-def contenders(names: np.ndarray, candidates: np.ndarray, reached: np.ndarray) -> list[np.ndarray]:
-    """For each name, the positions of the candidates that may equal or beat ``reached``."""
-    bounds = similarity_bounds(names, candidates)
-    return [np.flatnonzero(row >= floor - 1e-6).astype(np.int32) for row, floor in zip(bounds, reached)]
+def contenders(names: np.ndarray, candidates: np.ndarray) -> list[np.ndarray]:
+    """For each name, the positions of the candidates that may equal or beat the one with the highest bound."""
+    shortlists = []
+    for name, bounds in zip(names, similarity_bounds(names, candidates)):
+        guess = candidates[bounds.argmax()]
+        reached = 1 - _edit_distance(name, guess) / max(len(name), len(guess), 1)
+        shortlists.append(np.flatnonzero(bounds >= reached - 1e-6).astype(np.int32))
+    return shortlists
+
+
+def _edit_distance(name: str, other: str) -> int:
+    letters, steps = np.array([*map(ord, other)]), np.arange(len(other) + 1)
+    row = steps
+    for letter in map(ord, name):
+        without_insertions = np.append(row[0] + 1, np.minimum(row[1:] + 1, row[:-1] + (letters != letter)))
+        row = np.minimum.accumulate(without_insertions - steps) + steps
+    return row[-1]

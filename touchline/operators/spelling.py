@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from touchline.functions.text import folded
 from touchline.functions.udfs import call_kernel
-from touchline.kernels.spelling import best_guesses, contenders
+from touchline.kernels.spelling import contenders
 from touchline.keys import COHORT, TEAM
 from touchline.operators.groups import aggregate, broadcast_if_small, stack, task_count, top_per_group
 from touchline.operators.matches import appearances
@@ -49,14 +49,9 @@ def alias_suggestions(
 
 def _best_offers(pairs: DataFrame) -> DataFrame:
     """Each seeker's best candidate in each block, as an ``offer`` that sorts the best first."""
-    guess = call_kernel(best_guesses, "array<int>", "query_folded", "target_folded")
-    reached = f"zip_with(query_folded, guess, (name, at) -> {_SIMILARITY})"
-    shortlist = call_kernel(contenders, "array<array<int>>", "query_folded", "target_folded", reached)
+    shortlist = call_kernel(contenders, "array<array<int>>", "query_folded", "target_folded")
     offer = f"struct(-({_SIMILARITY}) AS unlikeness, -target_games[at] AS rarity, target_member[at] AS name)"
     best = f"zip_with(query_folded, shortlist, (name, places) -> array_min(transform(places, at -> {offer})))"
-    offers = (
-        pairs.withColumn("guess", guess)
-        .withColumn("shortlist", shortlist)
-        .selectExpr(*COHORT, "query_member AS member", f"{best} AS offer")
-    )
+    shortlisted = pairs.withColumn("shortlist", shortlist)
+    offers = shortlisted.selectExpr(*COHORT, "query_member AS member", f"{best} AS offer")
     return unpack(offers, "member", "offer", keep=COHORT)
