@@ -23,6 +23,9 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A stage needs more generated classes than the default 100, and would compile them over and over.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # On mounted folders, write no checksum file beside each file. Parquet has checksums of its
+    # own, and the extra files triple the time to write many cohorts.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     # The streams remember every game, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -73,6 +76,12 @@ def materialize_step(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_counting(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, tuple]:
+    """``materialize_step``, and the SQL ``aggregates`` over all rows."""
+    stored = materialize_step(rows)
+    return stored, tuple(stored.selectExpr(*aggregates).first())
+
+
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

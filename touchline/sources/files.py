@@ -5,18 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-_WRITE_OPTIONS = {
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-    # On mounted folders, write no checksum file beside each file. Parquet has checksums of its
-    # own, and the extra files triple the time to write many cohorts. Other schemes ignore this.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
 
 def writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that refuses an existing path and leaves ``_SUCCESS`` when it is complete."""
-    return rows.write.options(**_WRITE_OPTIONS)
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
 def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
