@@ -1,3 +1,5 @@
+from functools import reduce
+
 import numpy as np
 import pytest
 
@@ -5,7 +7,9 @@ from tests import brute_force
 from tests.builders import blobs, frame, in_team_order, score_rows, shuffled
 from tests.compare import assert_same_rows
 from touchline.functions.formulas import FEATURES
-from touchline.kernels.kmeans import best_fits
+from touchline.kernels.kmeans import DONE, MOVING, Block, Search, Summary
+from touchline.kernels.lloyd import best_fits
+from touchline.operators import lloyd, silhouette
 from touchline.operators.kmeans import kmeans
 from touchline.operators.points import group_points
 from touchline.operators.sweep import k_sweep, select_k
@@ -45,6 +49,52 @@ def test_order_rounding_noise_and_other_cohorts_change_no_cluster(spark, task_ro
     assert_same_rows(first, second)
 
 
+def test_the_size_of_a_task_changes_no_label_of_overlapping_clusters(spark):
+    rows = shuffled(spark, score_rows({"L": blobs(1500, centres=9, spread=2.5), **COHORTS}))
+    in_one_task, in_blocks = (kmeans(group_points(rows, task_rows=limit)).members for limit in (2000, 80))
+    assert_same_rows(in_blocks, in_one_task)
+
+
+def test_searches_too_many_to_fetch_give_the_same_clusters_as_a_table(spark, monkeypatch):
+    monkeypatch.setattr(lloyd, "fits_broadcast", lambda *_: False)
+    rows = shuffled(spark, score_rows(COHORTS | {"large": blobs(120, spread=0.7)}))
+    in_one_task, in_blocks = (kmeans(group_points(rows, task_rows=limit), starts=3).members for limit in (2000, 100))
+    assert_same_rows(in_blocks, in_one_task)
+
+
+def searched(search: Search, vectors: np.ndarray, blocks: int) -> Search:
+    parts = [Block(vectors[at::blocks]) for at in range(blocks)]
+    while search.phase != DONE:
+        search.advance(reduce(Summary.merged, map(search.survey, parts)))
+    return search
+
+
+def test_every_start_ends_alike_however_the_rows_are_cut_and_the_least_inertia_wins():
+    vectors = blobs(4000, centres=9, spread=2.5)[[*range(4000), *[0] * 2000]]
+    whole, cut = (searched(Search([4, 9], starts=5, seed=1), vectors, blocks) for blocks in (1, 7))
+    np.testing.assert_array_equal(cut.borders, whole.borders)
+    np.testing.assert_allclose(cut.inertias, whole.inertias, rtol=1e-12)
+    reached = [brute_force.inertia(vectors, labels) for labels in cut.labels(Block(vectors), cut.borders)]
+    np.testing.assert_allclose(reached, cut.inertias.reshape(2, 5).min(axis=1), rtol=1e-6)
+
+
+def test_an_empty_cluster_starts_again_at_the_worst_placed_row():
+    stranded = Search([2], 1, 0, phase=MOVING, borders=np.array([[[1.0], [99.0]]]))
+    stranded.moving, stranded.inertias = np.arange(1), np.zeros(1)
+    assert searched(stranded, np.array([[0.0], [1.0], [2.0], [9.0]]), blocks=2).means.ravel().tolist() == [1, 9]
+
+
+def test_a_sample_never_decides_a_near_tie_between_two_values_of_k(spark, monkeypatch):
+    monkeypatch.setattr(silhouette, "FIRST_SAMPLE", 300)
+    monkeypatch.setattr(silhouette, "MEAN_ERROR", 1)
+    rows = shuffled(spark, score_rows({"L": blobs(1500, centres=5)}))
+    exact = k_sweep(group_points(rows), k_max=5).orderBy("k").collect()
+    lead = exact[1].silhouette - exact[0].silhouette
+    for tolerance, expected in ((lead + 1e-6, 4), (lead - 1e-6, 5)):
+        sweep = k_sweep(group_points(rows, task_rows=800), k_max=5, tolerance=tolerance)
+        assert select_k(sweep, tolerance=tolerance).first().k == expected
+
+
 def test_a_far_larger_cohort_changes_no_coreset(spark):
     cohorts = {"L": blobs(6000), "far larger": blobs(9000, seed=1)}
     runs = [score_rows(cohorts), score_rows({"L": cohorts["L"]})]

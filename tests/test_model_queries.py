@@ -155,6 +155,16 @@ def test_cluster_summary_and_cluster_profiles_follow_from_the_members(result, sc
     assert_same_rows(result("cluster_profiles"), profiles)
 
 
+def test_similar_teams_across_leagues(result, scores):
+    expected = []
+    for season, teams in scores.groupby("season"):
+        vectors, names = teams[FEATURES].to_numpy(), list(zip(teams.league, teams.team))
+        for (league, team), row in zip(names, brute_force.distances(vectors, vectors)):
+            others = [at for at in np.argsort(row.round(12), kind="stable") if names[at][0] != league][:5]
+            expected += [(league, season, team, place, *names[at], row[at]) for place, at in enumerate(others, 1)]
+    assert_same_rows(result("similar_teams_across_leagues"), expected)
+
+
 def test_pooled_pca_and_pooled_loadings(result, scores):
     axes, shares = brute_force.components(scores[FEATURES].to_numpy(), 2)
     first, second = axes @ scores[FEATURES].to_numpy().T

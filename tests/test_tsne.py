@@ -3,9 +3,12 @@ import pytest
 
 from tests import brute_force
 from tests.builders import blobs, in_team_order, score_rows, shuffled
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
+from touchline.functions.formulas import FEATURES
+from touchline.keys import TEAM
+from touchline.operators import tsne_tiles
 from touchline.operators.points import group_points
-from touchline.operators.tsne import tsne_maps
+from touchline.operators.tsne import EXACT_ROWS, tsne_maps
 
 AXES = ["tsne1", "tsne2"]
 
@@ -50,6 +53,44 @@ def test_large_cohort_is_mapped_in_tiles(spark):
     )
 
 
+def test_quality_does_not_jump_where_real_teams_outgrow_one_task(spark, large_dir):
+    scores = run_sql("standardize_features", large_dir).to_pandas().sort_values(TEAM)
+    figures = []
+    for teams in (scores[:EXACT_ROWS], scores[: EXACT_ROWS + 1]):
+        drawn = in_team_order(tsne_maps(group_points(shuffled(spark, teams), by=[])))
+        vectors, layout = teams[FEATURES].to_numpy(), drawn[AXES].to_numpy()
+        divergence = brute_force.tsne_divergence(vectors, layout, 4)
+        np.testing.assert_allclose(drawn.kl_divergence, divergence, rtol=0.05)
+        figures.append(((brute_force.rank_of_nearest(vectors, layout) <= 3).mean(), divergence))
+    (exact_share, exact_divergence), (tiled_share, tiled_divergence) = figures
+    assert tiled_share >= exact_share - 0.025
+    assert tiled_divergence <= 1.06 * exact_divergence
+
+
+def test_a_hub_keeps_every_link_and_feels_their_whole_pull(spark):
+    points = group_points(shuffled(spark, score_rows({"L": blobs(3)[[0] * 400 + [1, 2]]})))
+    links = tsne_tiles._links(points, perplexity=4).selectExpr(
+        "* EXCEPT (member, neighbour)", *(f"bigint(substr({end}.team, 2)) AS {end}" for end in ("member", "neighbour"))
+    )
+    turned = links.select("neighbour", "member", "share").collect()
+    assert_same_rows(links.select("member", "neighbour", "share"), turned)
+    rows = links.selectExpr("grp", "member", "array(member / 8, 0D) AS position", "int(member % 9) AS cell").distinct()
+    (pulls,) = tsne_tiles._pulls(rows, links).where("member = 0").select("pulls").first()
+    count, share = links.where("member = 0").selectExpr("count(*)", "sum(share)").first()
+    assert count >= 399
+    assert (len(pulls), sum(entry.pull for entry in pulls)) == (9, share)
+
+
+def test_iterations_and_learning_rate_govern_every_row_of_a_large_map(spark):
+    vectors = blobs(400)
+    points = group_points(shuffled(spark, score_rows({"L": vectors})), task_rows=200)
+    full, brief, timid = (
+        brute_force.tsne_divergence(vectors, in_team_order(tsne_maps(points, 4, *descent))[AXES].to_numpy(), 4)
+        for descent in ((200, 100), (200, 2), (0.01, 100))
+    )
+    assert full < 0.8 * min(brief, timid)
+
+
 @pytest.mark.parametrize("size, task_rows", [(18, 100), (700, 200)], ids=["in one task", "in tiles"])
 def test_order_rounding_noise_and_other_cohorts_change_no_map(spark, size, task_rows):
     vectors = blobs(size)

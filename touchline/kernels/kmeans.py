@@ -1,25 +1,42 @@
-"""k-means on one block: greedy k-means++ seeding (Arthur and Vassilvitskii, 2007) and Lloyd steps."""
+"""k-means with many starts and values of k, as steps that each need one summary of all rows.
+
+Greedy k-means++ seeding (Arthur and Vassilvitskii, 2007) is followed by Lloyd steps. Random draws
+are races between hashes of the vectors, and sums are exact on the grid of ``snap``. The summaries
+of a group's blocks therefore merge to the same steps, and the same clusters, however it is cut.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-from touchline.kernels.geometry import codes, row_codes, snap
+from touchline.kernels.geometry import chunks, snap
+from touchline.kernels.hashing import hash_rows, mix, unit_interval
 
 MAX_STEPS = 300
 SEED_TRIALS = 4
-LANDMARK_STEPS = 6
+# A fit is done when its centres move by at most this share of a feature's mean variance, squared and summed.
+TOLERANCE = 1e-4
+
+SEEDING, MOVING, MEASURING, DONE = range(4)
 
 
 def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Each point's nearest centre, the earlier on ties. ``centres`` may be a stack of sets."""
+    """Each point's nearest centre, the earlier on ties."""
+    return _nearest(points, centres, 0)[0]
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray, handicaps: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """For a stack of centre sets: each point's nearest, and its squared distance less its squared length."""
     scores = (-2 * centres) @ points.T
-    scores += (centres * centres).sum(-1, keepdims=True)
+    scores += (np.einsum("...j,...j->...", centres, centres) + handicaps)[..., None]
+    least = scores.min(-2, keepdims=True)
     # Two reductions along the centres are several times faster than argmin over so short an axis.
     countdown = np.arange(centres.shape[-2], 0, -1, dtype=np.int16)[:, None]
-    return len(countdown) - ((scores == scores.min(-2, keepdims=True)) * countdown).max(-2).astype(np.int32)
+    return len(countdown) - ((scores == least) * countdown).max(-2).astype(np.int32), least[..., 0, :]
 
 
 def cluster_sums(
@@ -30,108 +47,137 @@ def cluster_sums(
     return shares @ points, shares.sum(-1)
 
 
-def _distinct(vectors: np.ndarray, weights: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct vectors, their summed weights, and which of them each vector is."""
-    copy_of = row_codes(vectors)
-    return vectors[np.unique(copy_of, return_index=True)[1]], np.bincount(copy_of, weights).astype(float), copy_of
+class Block:
+    """Some of a group's vectors, and the same on the grid with their squared lengths and hashes."""
 
+    def __init__(self, vectors: np.ndarray) -> None:
+        self.vectors, self.points = vectors, snap(vectors)
+        self.lengths, self.hashes = (self.points * self.points).sum(1), hash_rows(self.points)
+        self._lots = unit_interval(self.hashes)
 
-def thin(vectors: np.ndarray, weights: np.ndarray | None, size: float, block: int) -> tuple[np.ndarray, np.ndarray]:
-    """About ``size`` weighted vectors that cluster like all of them (Bachem et al., 2018).
+    def squared_distances(self, centres: np.ndarray) -> np.ndarray:
+        """From each of a stack of centres to each point."""
+        return np.maximum((centres * centres).sum(-1, keepdims=True) - 2 * centres @ self.points.T + self.lengths, 0)
 
-    Vectors far from the mean are likelier to stay, so that a small remote cluster is not lost.
-    """
-    points, mass, _ = _distinct(snap(vectors), weights)
-    if len(points) <= size:
-        return points, mass
-    scatter = mass * np.square(points - np.average(points, axis=0, weights=mass)).sum(1)
-    chance = np.minimum(1, size * (1 / len(points) + mass / mass.sum() + scatter / scatter.sum()) / 3)
-    kept = np.random.default_rng([block, len(points)]).random(len(points)) < chance
-    return points[kept], mass[kept] / chance[kept]
+    def leaders(self, merits: np.ndarray) -> np.ndarray:
+        """For each race along the last axis, the greatest merit, the lot that broke a tie, and the point."""
+        best = merits.max(-1, keepdims=True)
+        winners = ((merits == best) * self._lots).argmax(-1)
+        return np.concatenate([best, self._lots[winners, None], self.points[winners]], axis=-1)
 
 
-def landmarks(vectors: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    """Up to ``count`` points that divide the vectors into compact regions of similar weight."""
-    points, mass, _ = _distinct(vectors, weights)
-    first = np.random.default_rng(0).choice(len(points), min(count, len(points)), replace=False, p=mass / mass.sum())
-    return snap(lloyd(points, mass, points[None, first], LANDMARK_STEPS)[1][0])
+class Summary(NamedTuple):
+    """What a step needs to know of some rows: ``totals`` to add up, and the ``leaders`` of its races."""
 
+    totals: np.ndarray
+    leaders: np.ndarray
 
-def best_fits(
-    vectors: np.ndarray, ks: Sequence[int], weights: np.ndarray | None = None, *, starts: int, seed: int, spare: int = 0
-) -> tuple[list[int], np.ndarray, np.ndarray, np.ndarray] | None:
-    """Fit each k for which there are k + ``spare`` distinct vectors, keeping the best start.
+    def merged(self, other: Summary) -> Summary:
+        """The summary of the rows of both."""
+        lead = other.leaders[..., :2] - self.leaders[..., :2]
+        beaten = np.where(lead[..., :1] == 0, lead[..., 1:], lead[..., :1]) > 0
+        return Summary(self.totals + other.totals, np.where(beaten, other.leaders, self.leaders))
 
-    Returns those ks, their centres below one another, and each vector's labels and distances
-    with one column per k. Clusters are numbered by first appearance and none is empty.
-    """
-    points, mass, copy_of = _distinct(vectors, weights)
-    ks = [int(k) for k in ks if k + spare <= len(points)]
-    if not ks:
-        return None
-
-    steady = snap(points)
-    seeds = steady[_seed_rows(steady, mass, max(ks), starts, seed)]
-    fits = []
-    for k in ks:
-        labels, centres = lloyd(steady, mass, seeds[:, :k], ignored_moves=len(points) // 500)
-        # The scatter within the clusters is least where the scatter between them is greatest.
-        lengths = (centres * centres).sum(2)
-        best = (lengths[np.arange(starts)[:, None], labels] * mass).sum(1).argmax()
-        (labels,), (centres,) = lloyd(points, mass, centres[[best]])
-        numbered = codes(labels.tolist())
-        in_order = centres[labels[np.unique(numbered, return_index=True)[1]]]
-        fits.append((in_order, numbered, np.linalg.norm(points - centres[labels], axis=1)))
-    centres, labels, distances = zip(*fits)
-    return ks, np.vstack(centres), np.column_stack(labels)[copy_of], np.column_stack(distances)[copy_of]
-
-
-def _seed_rows(points: np.ndarray, weights: np.ndarray, k: int, starts: int, seed: int) -> np.ndarray:
-    """For each start, ``k`` rows to begin with. The first rows serve any smaller k."""
-    random = np.random.default_rng(seed)
-    each_start = np.arange(starts)
-    chosen = np.empty((starts, k), dtype=int)
-    gaps = np.full((starts, len(points)), np.inf)
-    odds = np.tile(weights, (starts, 1))
-    lengths = (points * points).sum(1)
-    for step in range(k):
-        ladder = odds.cumsum(1)
-        draws = random.random((starts, SEED_TRIALS if step else 1)) * ladder[:, -1:]
-        trials = (ladder[:, None, :-1] <= draws[:, :, None]).sum(2)
-        to_trials = np.maximum(lengths[trials, None] - 2 * points[trials] @ points.T + lengths, 0)
-        trial_gaps = np.minimum(gaps[:, None], to_trials)
-        best = (trial_gaps * weights).sum(2).argmin(1)
-        chosen[:, step], gaps = trials[each_start, best], trial_gaps[each_start, best]
-        odds = gaps * weights
-    return chosen
-
-
-def lloyd(
-    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, max_steps: int = MAX_STEPS, ignored_moves: int = 0
-) -> tuple[np.ndarray, np.ndarray]:
-    """Improve a stack of centre sets until at most ``ignored_moves`` labels would change.
 
-    Returns the labels and their means. A cluster that runs empty takes the worst placed point.
+@dataclass
+class Search:
+    """The best of ``starts`` fits for each k for which there are k + ``spare`` distinct vectors.
+
+    Alternate ``survey`` and ``advance`` until the ``phase`` is ``DONE``. Then ``ks`` holds the
+    values that could be fitted, ``borders`` the centres that draw each one's clusters, and ``means``
+    the means of those clusters. Both are padded to the greatest k.
     """
-    centres = centres.copy()
-    starts, k = centres.shape[:2]
-    labels = np.full((starts, len(points)), -1)
-    moving = np.arange(starts)
-    for _ in range(max_steps):
-        fresh = nearest_centre(points, centres[moving])
-        members = np.bincount((fresh + k * np.arange(len(moving))[:, None]).ravel(), minlength=k * len(moving))
-        for row, cluster in zip(*np.nonzero(members.reshape(-1, k) == 0)):
-            fresh[row, _worst_placed(points, centres[moving[row]], fresh[row])] = cluster
-        changed = (fresh != labels[moving]).sum(1) > ignored_moves
-        moving, fresh = moving[changed], fresh[changed]
-        if not len(moving):
-            break
-        sums, sizes = cluster_sums(points, fresh, k, weights)
-        labels[moving], centres[moving] = fresh, sums / sizes[..., None]
-    return labels, centres
-
-
-def _worst_placed(points: np.ndarray, centres: np.ndarray, labels: np.ndarray) -> int:
-    """The point farthest from its centre that can leave without emptying its cluster."""
-    gaps = np.linalg.norm(points - centres[labels], axis=1)
-    return int(np.where(np.bincount(labels)[labels] > 1, gaps, -1).argmax())
+
+    ks: Sequence[int]
+    starts: int
+    seed: int
+    spare: int = 0
+    phase: int = SEEDING
+    step: int = 0
+    borders: np.ndarray | None = None
+    trials: np.ndarray | None = None
+    moving: np.ndarray | None = None
+    inertias: np.ndarray | None = None
+    means: np.ndarray | None = None
+
+    def survey(self, block: Block) -> Summary:
+        """A block's share of the next step."""
+        return (self._draw_seeds, self._tally, self._measure)[self.phase](block)
+
+    def advance(self, summary: Summary) -> None:
+        """Take the step, given the merged surveys of all blocks."""
+        (self._choose_seeds, self._move, self._finish)[self.phase](summary)
+
+    def labels(self, block: Block, centres: np.ndarray) -> np.ndarray:
+        """For each k, the nearest of ``borders`` or ``means`` to each row."""
+        return _nearest(block.points, snap(centres), self._padding(np.asarray(self.ks)))[0]
+
+    def _padding(self, ks: np.ndarray) -> np.ndarray:
+        return np.where(np.arange(self.borders.shape[1]) < ks[:, None], 0, np.inf)
+
+    def _draw_seeds(self, block: Block) -> Summary:
+        """Rate each start's trials, and for each of them already draw the trials that would follow it."""
+        gaps = np.ones((self.starts, 1, len(block.points)))
+        if self.trials is not None:
+            to_seeds = block.squared_distances(self.borders).min(1, keepdims=True, initial=np.inf)
+            gaps = np.minimum(to_seeds, block.squared_distances(self.trials))
+        draws = np.arange(self.starts * (SEED_TRIALS if self.step else 1)).reshape(self.starts, 1, -1, 1)
+        salts = mix(mix(draws + (self.step << 32)) + self.seed % 2**64)
+        waits = -np.log(unit_interval(mix(block.hashes + salts)))
+        return Summary(gaps.sum(-1), block.leaders(gaps[:, :, None] / waits))
+
+    def _choose_seeds(self, summary: Summary) -> None:
+        chosen = np.arange(self.starts), summary.totals.argmin(1)
+        drawn = summary.leaders[chosen]
+        if self.trials is None:
+            self.borders = drawn[:, :0, 2:]
+        else:
+            self.borders = np.concatenate([self.borders, self.trials[chosen][:, None]], axis=1)
+        self.trials, self.step, seeds = drawn[..., 2:], self.step + 1, self.step
+        is_exhausted = not drawn[..., 0].all()
+        if is_exhausted or seeds == max(self.ks) + self.spare:
+            self.ks = [int(k) for k in self.ks if k + self.spare <= seeds]
+            # A start's first seeds serve any smaller k.
+            self.borders = np.tile(self.borders[:, : max(self.ks, default=0)], (len(self.ks), 1, 1))
+            self.moving, self.inertias = np.arange(len(self.borders)), np.zeros(len(self.borders))
+            self.phase, self.step = MOVING if self.ks else DONE, 0
+
+    def _tally(self, block: Block) -> Summary:
+        """For each moving fit: every cluster's summed points, squared lengths and rows, and its worst placed point."""
+        borders, padding = self.borders[self.moving], self._padding(np.repeat(self.ks, self.starts)[self.moving])
+        counted = np.column_stack([block.points, block.lengths, np.ones(len(block.points))])
+        parts = []
+        for fits in chunks(len(borders), borders.shape[1] * len(counted)):
+            labels, scores = _nearest(block.points, borders[fits], padding[fits])
+            parts.append((cluster_sums(counted, labels, borders.shape[1])[0], block.leaders(scores + block.lengths)))
+        return Summary(*map(np.concatenate, zip(*parts)))
+
+    def _move(self, summary: Summary) -> None:
+        sums, squares, sizes = summary.totals[..., :-2], summary.totals[0, :, -2].sum(), summary.totals[..., -1]
+        borders, rows = self.borders[self.moving], sizes[0].sum()
+        means = np.divide(sums, sizes[..., None], out=borders.copy(), where=sizes[..., None] > 0)
+        shifts = means - borders
+        variance = (squares - np.square(sums[0].sum(0)).sum() / rows) / rows / sums.shape[-1]
+        is_empty = (sizes == 0) & (self._padding(np.repeat(self.ks, self.starts)[self.moving]) == 0)
+        lacking = is_empty.any(1)
+        # Sorted, the clusters' terms add up alike for two starts that found the same clusters.
+        between = np.sort(np.einsum("fkj,fkj->fk", sums, means)).sum(1)
+        self.inertias[self.moving] = np.where(lacking, np.inf, squares - between)
+
+        # An empty cluster starts again at the worst placed point.
+        means[lacking, is_empty[lacking].argmax(1)] = summary.leaders[lacking, 2:]
+        means, self.step = snap(means), self.step + 1
+        is_far = np.einsum("fkj,fkj->f", shifts, shifts) > TOLERANCE * variance
+        goes_on = (is_far | lacking) & (means != borders).any((1, 2)) & (self.step < MAX_STEPS)
+        self.moving = self.moving[goes_on]
+        self.borders[self.moving] = means[goes_on]
+        if not len(self.moving):
+            winners = self.inertias.reshape(-1, self.starts).argmin(1) + self.starts * np.arange(len(self.ks))
+            self.borders, self.phase = self.borders[winners], MEASURING
+
+    def _measure(self, block: Block) -> Summary:
+        sums, sizes = cluster_sums(block.vectors, self.labels(block, self.borders), self.borders.shape[1])
+        return Summary(np.concatenate([sums, sizes[..., None]], axis=-1), np.zeros((0, 2)))
+
+    def _finish(self, summary: Summary) -> None:
+        self.means, self.phase = summary.totals[..., :-1] / np.maximum(summary.totals[..., -1:], 1), DONE

@@ -1,89 +1,103 @@
-"""The parts of a Lloyd step over many blocks, for several values of k at once.
+"""Running a k-means ``Search`` on one block, or on many blocks with its state in a binary column.
 
-The centres of all fits lie below one another, in the order of ``ks``.
+A fit is returned as its ks, their centres below one another, and each vector's labels and
+distances with one column per k. Clusters are numbered by their first member.
 """
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Sequence
+from functools import reduce
+
 import numpy as np
 
-from touchline.kernels.geometry import snap
-from touchline.kernels.kmeans import cluster_sums, nearest_centre
-
-
-def _per_k(stacked: np.ndarray, ks: np.ndarray) -> list[np.ndarray]:
-    return np.split(stacked, np.cumsum(ks)[:-1])
-
-
-def _labels(vectors: np.ndarray, ks: np.ndarray, centres: np.ndarray) -> list[np.ndarray]:
-    steady = snap(vectors)
-    return [nearest_centre(steady, own) for own in _per_k(snap(centres), ks)]
-
-
-def tally_block(vectors: np.ndarray, ks: np.ndarray, previous: np.ndarray | None, centres: np.ndarray) -> np.ndarray:
-    """A block's share of one Lloyd step: per centre its summed vectors, size and newcomers."""
-    earlier = [-1] * len(ks) if previous is None else _labels(vectors, ks, previous)
-    tallies = [
-        np.column_stack([*cluster_sums(vectors, labels, k), np.bincount(labels[labels != before], minlength=k)])
-        for k, labels, before in zip(ks, _labels(vectors, ks, centres), earlier)
-    ]
-    return np.vstack(tallies).ravel()
-
-
-def advance(
-    ks: np.ndarray,
-    previous: np.ndarray | None,
-    centres: np.ndarray,
-    tally: np.ndarray,
-    *,
-    moved_share: float,
-    max_shift: float,
-) -> tuple[np.ndarray, np.ndarray, bool]:
-    """Finish a Lloyd step from all blocks' tallies. Returns ``previous``, ``centres`` and settled.
-
-    ``centres`` are always the means of the clusters that ``previous`` draws. A fit stays as it
-    is once the step would hardly change it, or would empty a cluster.
-    """
-    first_step = previous is None
-    previous, centres = (centres if first_step else previous).copy(), centres.copy()
-    settled = True
-    fits = zip(*(_per_k(stacked, ks) for stacked in (previous, centres, tally.reshape(len(centres), -1))))
-    for before, current, counts in fits:
-        sums, sizes, newcomers = counts[:, :-2], counts[:, -2], counts[:, -1]
-        if not sizes.all():
-            continue
-        means = sums / sizes[:, None]
-        shift = np.linalg.norm(means - current, axis=1).max()
-        if newcomers.sum() > moved_share * sizes.sum() or shift > max_shift:
-            before[:] = current
-            current[:] = means
-            settled = False
-    return previous, centres, settled
-
-
-def first_rows(vectors: np.ndarray, ks: np.ndarray, borders: np.ndarray) -> np.ndarray:
-    """For each of ``borders``, the position of the first vector nearest to it, or -1."""
-    firsts = np.full(len(borders), -1, dtype=np.int32)
-    for own, labels in zip(_per_k(firsts, ks), _labels(vectors, ks, borders)):
-        present, at = np.unique(labels, return_index=True)
-        own[present] = at
-    return firsts
-
-
-def label_block(
-    vectors: np.ndarray, ks: np.ndarray, borders: np.ndarray, centres: np.ndarray, in_order: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Label by the nearest of ``borders`` and measure to ``centres``, shaped like ``best_fits``.
-
-    ``in_order`` lists the centres in the order in which they are to be numbered.
-    """
-    rank = np.full(len(centres), len(centres))
-    rank[in_order] = np.arange(len(in_order))
-    fits = []
-    for own, ranks, labels in zip(_per_k(centres, ks), _per_k(rank, ks), _labels(vectors, ks, borders)):
-        order = ranks.argsort()
-        fits.append(
-            (own[order], order.argsort()[labels].astype(np.int32), np.linalg.norm(vectors - own[labels], axis=1))
-        )
-    centres, labels, distances = zip(*fits)
-    return ks, np.vstack(centres), np.column_stack(labels), np.column_stack(distances)
+from touchline.kernels.geometry import row_codes, snap
+from touchline.kernels.kmeans import DONE, Block, Search, Summary, cluster_sums
+
+Fit = tuple[list[int], np.ndarray, np.ndarray, np.ndarray]
+
+
+def best_fits(vectors: np.ndarray, ks: Sequence[int], *, as_model: bool = False, **settings: int) -> Fit | None:
+    """The whole search for a group that is one block; ``None`` if it has too few distinct vectors."""
+    block, search = Block(_told_apart(vectors, max(ks) + 1)), Search(ks, **settings)
+    while search.phase != DONE:
+        search.advance(search.survey(block))
+    if not search.ks:
+        return None
+    labels = search.labels(block, search.borders)
+    sums, sizes = cluster_sums(vectors, labels, max(search.ks))
+    if as_model:
+        labels = search.labels(block, search.means)
+    firsts = _first_rows(labels, max(search.ks))
+    means = sums / np.maximum(sizes[..., None], 1)
+    return _numbered(vectors, search.ks, means, labels, np.where(firsts < 0, len(vectors), firsts))
+
+
+def begin(ks: np.ndarray, **settings: int) -> bytes:
+    """The state of a new search."""
+    return pickle.dumps(vars(Search(ks, **settings)))
+
+
+def survey(vectors: np.ndarray, state: bytes) -> bytes:
+    """A block's report for the next step. It carries the state along, which saves a second join."""
+    search = _search(state)
+    return pickle.dumps((state, None if search.phase == DONE else tuple(search.survey(Block(vectors)))))
+
+
+def merge(reports: Sequence[bytes]) -> bytes:
+    """One report for the rows of several."""
+    states, summaries = zip(*map(pickle.loads, reports))
+    merged = summaries[0] and tuple(reduce(Summary.merged, map(Summary._make, summaries)))
+    return pickle.dumps((states[0], merged))
+
+
+def advance(reports: Sequence[bytes]) -> tuple[bytes, bool]:
+    """The state after a step with the reports on all rows, and whether the search is done."""
+    state, summary = pickle.loads(merge(reports))
+    search = _search(state)
+    if summary:
+        search.advance(Summary(*summary))
+    return pickle.dumps(vars(search)), search.phase == DONE
+
+
+def first_rows(vectors: np.ndarray, state: bytes, *, as_model: bool) -> np.ndarray | None:
+    """For each cluster of a finished search, the position of its first vector in this block, or -1."""
+    search = _search(state)
+    return _first_rows(_labels(vectors, search, as_model), max(search.ks)).ravel() if search.ks else None
+
+
+def label_block(vectors: np.ndarray, state: bytes, in_order: np.ndarray, *, as_model: bool) -> Fit:
+    """A block's part of the fit. ``in_order`` lists the clusters of ``first_rows`` by their first member."""
+    search = _search(state)
+    ranks = np.full(search.means.shape[:2], len(in_order))
+    ranks.flat[in_order] = np.arange(len(in_order))
+    return _numbered(vectors, search.ks, search.means, _labels(vectors, search, as_model), ranks)
+
+
+def _search(state: bytes) -> Search:
+    return Search(**pickle.loads(state))
+
+
+def _labels(vectors: np.ndarray, search: Search, as_model: bool) -> np.ndarray:
+    return search.labels(Block(vectors), search.means if as_model else search.borders)
+
+
+def _first_rows(labels: np.ndarray, k: int) -> np.ndarray:
+    belongs = labels[:, None, :] == np.arange(k)[:, None]
+    return np.where(belongs.any(-1), belongs.argmax(-1), -1).astype(np.int32)
+
+
+def _numbered(vectors: np.ndarray, ks: list[int], means: np.ndarray, labels: np.ndarray, ranks: np.ndarray) -> Fit:
+    order, each_k = ranks.argsort(kind="stable"), np.arange(len(ks))[:, None]
+    centres = np.vstack([own[:k] for k, own in zip(ks, means[each_k, order])])
+    distances = np.linalg.norm(vectors - means[each_k, labels], axis=-1)
+    return ks, centres, order.argsort()[each_k, labels].T.astype(np.int32), distances.T
+
+
+def _told_apart(vectors: np.ndarray, needed: int) -> np.ndarray:
+    """The vectors, with a small extra coordinate if the grid would leave fewer than ``needed`` distinct."""
+    on_grid = row_codes(snap(vectors)).max() + 1
+    if on_grid >= min(needed, len(vectors)) or on_grid > (copy_of := row_codes(vectors)).max():
+        return vectors
+    return np.column_stack([vectors, copy_of % needed / 2**12])

@@ -40,10 +40,14 @@ def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str], how: str = "i
     return rows.join(keyed, F.expr(f"{key} = summary_key"), how).drop("summary_key")
 
 
+def fits_broadcast(row_count: int, row_bytes: int = 0) -> bool:
+    """Whether so many rows, each a key and ``row_bytes`` more, may be sent to every executor."""
+    return row_count * (KEY_BYTES + row_bytes) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame, row_count: int, row_bytes: int = 0) -> DataFrame:
     """Mark a table of at most ``row_count`` rows for broadcast if that size allows it."""
-    fits = row_count * (KEY_BYTES + row_bytes) <= BROADCAST_BYTES
-    return F.broadcast(table) if fits else table
+    return F.broadcast(table) if fits_broadcast(row_count, row_bytes) else table
 
 
 def with_place(rows: DataFrame, by: Sequence[str], order: str) -> DataFrame:

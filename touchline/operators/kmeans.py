@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from touchline.functions.expressions import listed, quoted
 from touchline.functions.udfs import call_kernel
-from touchline.kernels.kmeans import best_fits
+from touchline.kernels.lloyd import best_fits
 from touchline.operators.groups import aggregate
 from touchline.operators.lloyd import FIT, LloydPasses
 from touchline.operators.points import SEED, Points, unpack
 
 STYLES = 4
 STARTS = 20
-# Centres that serve as a model lie at least this near to the mean of the rows they attract.
-MAX_SHIFT = 0.04
 
 
 @dataclass(frozen=True)
@@ -48,8 +45,9 @@ def kmeans(
     """Cluster each group that has at least k distinct vectors, keeping the best of ``starts`` fits.
 
     ``k`` is a number, or a table with each group's ``k``. Clusters are numbered by their first
-    member, and centres are the means of their clusters. With ``as_model``, the few rows of a large
-    group that are nearer to another centre move there, as they would under the stored centres.
+    member, and centres are the means of their clusters. With ``as_model``, the few rows that are
+    nearer to another centre move there, as they would under the stored centres. Every start sees
+    all rows, and the clusters are the same whether a group is fitted in one task or in many.
     """
 
     def with_ks(rows: DataFrame) -> DataFrame:
@@ -57,13 +55,14 @@ def kmeans(
             return rows.selectExpr("*", f"array({k}) AS ks")
         return rows.join(k.selectExpr(f"struct({listed(points.by)}) AS grp", "array(k) AS ks"), "grp")
 
+    search = {"as_model": as_model, "starts": starts, "seed": seed}
+
     def on_whole(blocks: DataFrame) -> DataFrame:
-        return with_ks(blocks).withColumn("fit", call_kernel(best_fits, FIT, "vector", "ks", starts=starts, seed=seed))
+        return with_ks(blocks).withColumn("fit", call_kernel(best_fits, FIT, "vector", "ks", **search))
 
-    def on_split(_: DataFrame) -> DataFrame:
-        passes = LloydPasses(points, k if isinstance(k, int) else k.selectExpr("coalesce(max(k), 0)").first()[0])
-        models = passes.fit(with_ks(points.coreset()), MAX_SHIFT if as_model else math.inf, starts=starts, seed=seed)
-        return passes.label(models, as_model)
+    def on_split(blocks: DataFrame) -> DataFrame:
+        greatest = k if isinstance(k, int) else k.selectExpr("coalesce(max(k), 0)").first()[0]
+        return LloydPasses(points, starts * greatest).fit(with_ks(blocks.select("grp").distinct()), **search)
 
     fitted = points.combine(on_whole, on_split).where("fit IS NOT NULL")
     only_fit = ("flatten(fit.labels) AS cluster", "flatten(fit.distances) AS distance", "fit.centres")

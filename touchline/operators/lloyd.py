@@ -1,80 +1,82 @@
-"""k-means for groups that are too large for one task.
+"""k-means for groups that are too large for one task, with the same result as in one.
 
-The best start is picked on a coreset and then improved by Lloyd steps over all rows. Each step is
-one pass that serves all large groups and values of k together, where MLlib would need a series
-of jobs for each group, k and start. The centres stay in a table with one row per group.
+Each step of the search is one pass over all rows that serves all large groups, values of k and
+starts together, where MLlib would need a series of jobs for each. The searches are a table with
+one row per group. If it is small enough it is stepped outside Spark, which saves a stage per step.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
+from touchline.functions.expressions import one_of, text
 from touchline.functions.udfs import call_kernel
-from touchline.kernels import kmeans as kmeans_kernel
 from touchline.kernels import lloyd as kernel
-from touchline.operators.groups import aggregate
-from touchline.operators.points import MATRIX, Points
-from touchline.session import materialize, materialize_step
+from touchline.operators.groups import aggregate, fits_broadcast, stack
+from touchline.operators.points import FAN_IN, MATRIX, Points, gather
+from touchline.session import materialize, materialize_counting
 
-# A fit is done when a step would move at most this share of its rows.
-MOVED_SHARE = 0.006
+# So many steps form one plan. Storing the searches after each would take longer than the steps.
+STEPS_PER_PLAN = 6
 
 FIT = f"ks array<int>, centres {MATRIX}, labels array<array<int>>, distances {MATRIX}"
-_STEP = f"previous {MATRIX}, centres {MATRIX}, settled boolean"
+_NAME = "to_json(grp)"
 
 
 @dataclass(frozen=True)
 class LloydPasses:
-    """Fits the large groups of ``points``, each with at most ``centre_count`` centres over all k.
-
-    A model has ``centres``, which are the means of the clusters that ``previous`` draws.
-    """
+    """Fits the large groups of ``points``, each with at most ``centre_count`` centres over all fits."""
 
     points: Points
     centre_count: int
 
-    def fit(self, coresets: DataFrame, max_shift: float = math.inf, **search: int) -> DataFrame:
-        """The model for each coreset's ``ks``. It is not done while a centre moves by ``max_shift``."""
-        model = ("ks", "previous", "centres")
-        tally = call_kernel(kernel.tally_block, "array<double>", "vector", *model)
-        step = call_kernel(kernel.advance, _STEP, *model, "total", moved_share=MOVED_SHARE, max_shift=max_shift)
-
-        models = materialize_step(self._best_starts(coresets, search))
-        for _ in range(kmeans_kernel.MAX_STEPS):
-            moving = models.where("NOT settled")
-            if moving.isEmpty():
-                break
-            totals = self.points.summed(self._attach(self.points.split, moving), tally)
-            stepped = self._attach(totals, moving).withColumn("step", step).select("grp", "ks", "step.*")
-            models = materialize_step(models.where("settled").unionByName(stepped))
-        return models
-
-    def label(self, models: DataFrame, as_model: bool) -> DataFrame:
-        """The blocks with their ``fit``, clusters numbered by first member."""
-        borders = "centres" if as_model else "previous"
-        blocks = self._attach(self.points.split, models)
-        firsts = blocks.withColumn("firsts", call_kernel(kernel.first_rows, "array<int>", "vector", "ks", borders))
-        sightings = firsts.selectExpr("grp", "posexplode(transform(firsts, at -> get(member, at))) AS (centre, member)")
+    def fit(self, groups: DataFrame, as_model: bool, **settings: int) -> DataFrame:
+        """The blocks with their ``fit`` for the ``ks`` of each ``grp`` in ``groups``."""
+        begun = groups.select("grp", call_kernel(kernel.begin, "binary", "ks", **settings).alias("search"))
+        report_bytes = 16 * self.centre_count * len(self.points.features)
+        are_few = fits_broadcast(self.points.sizes.large_groups * FAN_IN, report_bytes)
+        blocks = self._attach(self.points.split, self._search_few(begun) if are_few else self._search_many(begun))
+        first_rows = call_kernel(kernel.first_rows, "array<int>", "vector", "search", as_model=as_model)
+        sightings = blocks.withColumn("firsts", first_rows).selectExpr(
+            "grp", "posexplode(transform(firsts, at -> get(member, at))) AS (centre, member)"
+        )
         founders = aggregate(sightings.where("member IS NOT NULL"), ["grp", "centre"], "min(member) AS founder")
         orders = aggregate(founders, ["grp"], "sort_array(collect_list(struct(founder, centre))).centre AS in_order")
-        fit = call_kernel(kernel.label_block, FIT, "vector", "ks", borders, "centres", "in_order")
+        fit = call_kernel(kernel.label_block, FIT, "vector", "search", "in_order", as_model=as_model)
         return self._attach(blocks, materialize(orders)).withColumn("fit", fit)
 
-    def _best_starts(self, coresets: DataFrame, search: dict[str, int]) -> DataFrame:
-        each_k = coresets.withColumn("k", F.explode("ks")).repartition(self.points.sizes.tasks)
-        best = call_kernel(kmeans_kernel.best_fits, FIT, "vector", "array(k)", "weight", **search)
-        started = each_k.select("grp", "k", best["centres"].alias("centres")).where("centres IS NOT NULL")
-        return aggregate(started, ["grp"], "sort_array(collect_list(struct(k, centres))) AS fits").selectExpr(
-            "grp",
-            "fits.k AS ks",
-            f"CAST(NULL AS {MATRIX}) AS previous",
-            "flatten(fits.centres) AS centres",
-            "false AS settled",
-        )
+    def _search_few(self, searches: DataFrame) -> DataFrame:
+        searches = materialize(searches)
+        moving, finished = {name: bytes(state) for name, state in searches.selectExpr(_NAME, "search").collect()}, {}
+        while moving:
+            survey = call_kernel(lambda vectors, name: kernel.survey(vectors, moving[name]), "binary", "vector", _NAME)
+            reports = self._reports(self.points.split.where(one_of(_NAME, map(text, moving))), survey)
+            in_order = sorted(reports.selectExpr(_NAME, "block", "parts").collect())
+            for name, rows in groupby(in_order, lambda row: row[0]):
+                moving[name], done = kernel.advance([row.parts for row in rows])
+                if done:
+                    finished[name] = moving.pop(name)
+        return searches.select("grp", call_kernel(finished.get, "binary", _NAME).alias("search"))
+
+    def _search_many(self, searches: DataFrame) -> DataFrame:
+        survey = call_kernel(kernel.survey, "binary", "vector", "search")
+        advance = call_kernel(kernel.advance, "search binary, done boolean", "parts")
+        finished, unfinished = [], True
+        while unfinished:
+            for _ in range(STEPS_PER_PLAN):
+                reports = gather(self._reports(self._attach(self.points.split, searches), survey), "parts")
+                searches = reports.withColumn("step", advance).select("grp", "step.*")
+            searches, (unfinished, done) = materialize_counting(searches, "count_if(NOT done)", "count_if(done)")
+            if done or not unfinished:
+                finished.append(searches.where("done"))
+            searches = searches.where("NOT done")
+        return stack(finished)
+
+    def _reports(self, blocks: DataFrame, survey: Column) -> DataFrame:
+        return self.points.condensed(blocks, survey, call_kernel(kernel.merge, "binary", "parts"))
 
     def _attach(self, rows: DataFrame, models: DataFrame) -> DataFrame:
-        return self.points.with_model(rows, models, 2 * self.centre_count * len(self.points.features))
+        return self.points.with_model(rows, models, self.centre_count * len(self.points.features))

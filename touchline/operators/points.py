@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from touchline.functions.expressions import listed, quoted, vector_of
 from touchline.functions.formulas import FEATURES
 from touchline.functions.udfs import call_kernel
-from touchline.kernels import kmeans, pca
+from touchline.kernels import landmarks, pca
 from touchline.keys import COHORT, TEAM
 from touchline.operators.groups import GroupSizes, aggregate, attach, broadcast_if_small, split_by_size, stack
 from touchline.session import materialize
@@ -78,6 +78,13 @@ class Points:
         """Add up an array over the blocks of each large group, in a fixed order, as ``total``."""
         return _add_up(blocks, partial, self._levels()).select("grp", "total")
 
+    def condensed(self, blocks: DataFrame, partial: Column, merged: Column) -> DataFrame:
+        """The blocks' results as ``parts``, in at most ``FAN_IN`` rows per group. ``merged`` makes one of an array."""
+        results = blocks.select("grp", "blocks", "block", partial.alias("parts"))
+        for _ in range(self._levels() - 1):
+            results = gather(results, "parts").withColumn("parts", merged)
+        return results
+
     def pooled_sum(self, partial: Column) -> np.ndarray:
         """``summed`` for pooled points, brought out of Spark. At most ``FAN_IN`` arrays are fetched."""
         if self.by:
@@ -96,13 +103,14 @@ class Points:
         )
 
     def coreset(self) -> DataFrame:
-        """A few thousand weighted vectors per large group, from which a model can start."""
+        """A few thousand weighted vectors per large group, from which landmarks are chosen."""
         # A group that needs fewer levels than the largest is left as it is once it is down to one block.
         share = f"if(blocks = 1, size(vector), {CORESET_ROWS} / least(blocks, {FAN_IN}))"
-        kept = call_kernel(kmeans.thin, f"vector {MATRIX}, weight array<double>", "vector", "weight", share, "block")
+        weighted = f"vector {MATRIX}, weight array<double>"
+        kept = call_kernel(landmarks.thin, weighted, "vector", "weight", share, "block")
         sample = self.split.selectExpr("grp", "blocks", "block", "vector", "CAST(NULL AS array<double>) AS weight")
         for _ in range(self._levels()):
-            sample = _gather(sample.withColumn("kept", kept), "kept").selectExpr(
+            sample = gather(sample.withColumn("kept", kept), "kept").selectExpr(
                 "grp", "blocks", "block", "flatten(kept.vector) AS vector", "flatten(kept.weight) AS weight"
             )
         return sample.select("grp", "vector", "weight")
@@ -205,11 +213,11 @@ def _add_up(blocks: DataFrame, partial: Column, levels: int) -> DataFrame:
     added = f"reduce(slice(total, 2, {FAN_IN}), total[0], (so_far, part) -> zip_with(so_far, part, (l, r) -> l + r))"
     sums = blocks.select("grp", "blocks", "block", partial.alias("total"))
     for _ in range(levels):
-        sums = _gather(sums, "total").withColumn("total", F.expr(added))
+        sums = gather(sums, "total").withColumn("total", F.expr(added))
     return sums
 
 
-def _gather(blocks: DataFrame, column: str) -> DataFrame:
+def gather(blocks: DataFrame, column: str) -> DataFrame:
     """Collect ``column`` from every ``FAN_IN`` blocks into an array, in block order."""
     parents = blocks.selectExpr(
         "grp",

@@ -3,12 +3,16 @@
 Two clusters that are each other's nearest will be merged whatever else happens first (Sumengen
 et al., 2021). A large group merges all such pairs in each pass until its clusters fit one task,
 which finishes the hierarchy. The result is the same as merging one pair at a time.
+
+A merge never brings a cluster closer to a third, so a cluster keeps its nearest from pass to pass
+unless one of the two has merged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,7 +61,8 @@ def _merge_until_small(points: Points, last_merges: int) -> tuple[DataFrame, Dat
     # Copies of one vector would pair off one per pass, so they are merged in a pass of their own.
     firsts = aggregate(clusters, ["grp", "vector"], "min(member) AS neighbour")
     copies = attach(clusters, firsts, ["grp", "vector"]).where("member != neighbour")
-    merges = _early_pairs(copies.withColumn("compared", F.lit(0.0)), last_merges)
+    merges = _early_pairs(materialize_step(copies.selectExpr(*_CLUSTER, "neighbour", "0D AS compared")), last_merges)
+    links = None
     while True:
         merges = materialize_step(merges)
         owners = materialize_step(_rename(owners, merges))
@@ -67,16 +72,28 @@ def _merge_until_small(points: Points, last_merges: int) -> tuple[DataFrame, Dat
         packed = pack_points(clusters, points.by, points.features, points.task_rows)
         if packed.split is None:
             return packed.whole, owners
-        links = nearest_neighbours(replace(packed, whole=None), 1, decimals=TIE_DECIMALS)
+        links = _nearest_clusters(replace(packed, whole=None), links, merges)
         merges = _early_pairs(links, last_merges).groupBy(*_CLUSTER, "joins").count().where("count = 2").drop("count")
 
 
+def _nearest_clusters(clusters: Points, earlier: DataFrame | None, merges: DataFrame) -> DataFrame:
+    """Each cluster's nearest, searched only where the ``merges`` have touched its ``earlier`` link."""
+    search = partial(nearest_neighbours, clusters, 1, decimals=TIE_DECIMALS)
+    if earlier is None:
+        return materialize_step(search())
+    merged = merges.selectExpr("grp", "explode(array(member, joins)) AS member")
+    valid = attach(earlier, clusters.split.select("grp").distinct(), ["grp"], "left_semi")
+    for end in ("member", "neighbour"):
+        valid = attach(valid, merged.toDF("grp", end), ["grp", end], "left_anti")
+    return materialize_step(search(known=valid).unionByName(valid))
+
+
 def _early_pairs(links: DataFrame, last_merges: int) -> DataFrame:
     """The links as ``member`` ``joins`` a smaller name, except the longest few.
 
     The longest may belong to the last merges, which decide the levels and must stay in order.
     """
-    pairs = materialize_step(links.select("grp", "member", "neighbour", "compared"))
+    pairs = links.select("grp", "member", "neighbour", "compared")
     order = "compared DESC, least(member, neighbour) DESC, greatest(member, neighbour) DESC, member"
     longest = top_per_group(pairs, ["grp"], order, 2 * last_merges)
     return pairs.join(longest, _CLUSTER, "left_anti").selectExpr(
