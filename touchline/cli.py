@@ -6,6 +6,8 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import fields
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,7 @@ from touchline.operators.quality import UnsupportedLeagueError
 from touchline.operators.selection import Selection
 from touchline.plans.downloads import run_raw_stage_on_files
 from touchline.plans.one_shot import run_one_shot
+from touchline.plans.profiling import ProfileSettings, SettingsError
 from touchline.plans.progress import FAILED
 from touchline.plans.revisions import refresh_changed_cohorts
 from touchline.plans.stages import STAGES, run_feature_stage, run_profile_stage, run_raw_stage, run_stages
@@ -55,12 +58,14 @@ def features(options: Options) -> DataFrame:
 
 def profile(options: Options) -> DataFrame:
     """Stage 3: cluster and map the teams from the stored scaled features."""
-    return run_profile_stage(_store(options), _selection(options), source=_source(options))
+    settings = _settings(options)
+    return run_profile_stage(_store(options), _selection(options), source=_source(options), settings=settings)
 
 
 def run(options: Options) -> DataFrame:
     """Run the stages in order, skipping what an earlier start has finished."""
-    return run_stages(_store(options), *_sources(options), _selection(options), options.stages, resume=not options.redo)
+    manner = {"resume": not options.redo, "settings": _settings(options)}
+    return run_stages(_store(options), *_sources(options), _selection(options), options.stages, **manner)
 
 
 def one_shot(options: Options) -> DataFrame:
@@ -103,14 +108,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         outcomes = options.command(options)
-    except (FileNotFoundError, SchemaError, UnsupportedLeagueError) as refusal:
+    except (FileNotFoundError, SchemaError, SettingsError, UnsupportedLeagueError) as refusal:
         print(f"touchline: {refusal}", file=sys.stderr)
         return 2
     return int(outcomes is not None and not outcomes.where(f"status IN {FAILED}").isEmpty())
 
 
 def _parser() -> argparse.ArgumentParser:
-    data, store, source, cohorts = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    data, store, source, cohorts, models = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     data.add_argument("--data", required=True, help="folder of input tables")
     data.add_argument("--format", default="parquet", choices=["parquet", "orc", "json"], help="their file format")
     data.add_argument("--big-five", action="store_true", help="use the built-in league list and name map")
@@ -118,6 +123,13 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--source", help="store to read from, if it is another")
     cohorts.add_argument("--leagues", nargs="+", help="default: all")
     cohorts.add_argument("--seasons", nargs="+", type=int, help="default: all")
+    for setting in fields(ProfileSettings):
+        models.add_argument(
+            f"--{setting.name.replace('_', '-')}",
+            type=get_type_hints(ProfileSettings)[setting.name],
+            default=setting.default,
+            help=f"{setting.metadata['help']}; default: %(default)s",
+        )
 
     parser = argparse.ArgumentParser(prog="touchline", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -131,10 +143,10 @@ def _parser() -> argparse.ArgumentParser:
     from_files = add(raw_from_files, data, store, cohorts)
     from_files.add_argument("--downloads", help="folder of downloaded files to use in place of landed_files")
     add(features, store, source, cohorts)
-    add(profile, store, source, cohorts)
-    all_stages = add(run, data, store, cohorts)
+    add(profile, store, source, cohorts, models)
+    all_stages = add(run, data, store, cohorts, models)
     all_stages.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
-    all_stages.add_argument("--redo", action="store_true", help="repeat finished work, for instance after new data")
+    all_stages.add_argument("--redo", action="store_true", help="repeat finished work, as after new data or settings")
     add(one_shot, data, store, cohorts)
     add(refresh, data, store)
     stream = add(follow)
@@ -163,6 +175,10 @@ def _selection(options: Options) -> Selection:
     return Selection(options.leagues, options.seasons)
 
 
+def _settings(options: Options) -> ProfileSettings:
+    return ProfileSettings(**{setting.name: getattr(options, setting.name) for setting in fields(ProfileSettings)})
+
+
 def _data(options: Options) -> tuple[SparkSession, str]:
     spark = build_session()
     return spark, require_path(spark, options.data)

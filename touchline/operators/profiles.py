@@ -40,9 +40,14 @@ def group_profiles(scores: DataFrame, label: str) -> DataFrame:
 
     Groups weigh the same whatever their size, and the deviation is that of a sample.
     """
+    return profiles_of_means(group_means(scores, label), label)
+
+
+def profiles_of_means(means: DataFrame, label: str) -> DataFrame:
+    """``group_profiles`` from the result of ``group_means``."""
     among_groups = "OVER (PARTITION BY league, season, feature)"
     deviation = f"stddev_samp(value) {among_groups}"
-    return by_feature(group_means(scores, label), [*COHORT, label, "teams"]).selectExpr(
+    return by_feature(means, [*COHORT, label, "teams"]).selectExpr(
         "* EXCEPT (value)",
         "value AS mean_score",
         f"if({deviation} > {NOISE}, (value - avg(value) {among_groups}) / {deviation}, NULL) AS profile",
@@ -51,8 +56,13 @@ def group_profiles(scores: DataFrame, label: str) -> DataFrame:
 
 def group_summary(scores: DataFrame, label: str) -> DataFrame:
     """Each group's strong and weak features, its mean profile, and its ``place`` by that mean."""
+    return summary_of_profiles(group_profiles(scores, label), label)
+
+
+def summary_of_profiles(profiles: DataFrame, label: str) -> DataFrame:
+    """``group_summary`` from the result of ``group_profiles``."""
     summary = aggregate(
-        group_profiles(scores, label),
+        profiles,
         [*COHORT, label, "teams"],
         f"int(count_if(profile > {NOISE})) AS strong_features",
         f"int(count_if(profile < -{NOISE})) AS weak_features",

@@ -92,10 +92,11 @@ def merge_stat_tables(stats: Mapping[str, DataFrame], key_rows: int = KEY_ROWS)
 
     The joins share one shuffle per table, which keeps each team in one task. If a team has more
     than ``key_rows`` rows, they run one at a time instead, so that its partition can be split.
+    Only hashes of the keys are shuffled to find out.
     """
     merged, *others = tables = list(_flat_tables(stats).values())
-    sizes = aggregate(stack(table.select(*TEAM) for table in tables), TEAM, "count(*) AS size")
-    skewed = not sizes.where(f"size > {key_rows}").isEmpty()
+    keys = stack(table.selectExpr(f"hash({listed(TEAM)}) AS key") for table in tables)
+    skewed = not aggregate(keys, ["key"], "count(*) AS size").where(f"size > {key_rows}").isEmpty()
     for table in others:
         merged = _splittable_left_join(merged, table) if skewed else merged.join(table, TEAM, "left")
     return merged

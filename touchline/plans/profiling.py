@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -12,9 +13,9 @@ from touchline.operators import profiles
 from touchline.operators.groups import attach
 from touchline.operators.kmeans import kmeans
 from touchline.operators.pca import PrincipalComponents, top_loadings
-from touchline.operators.points import group_points
-from touchline.operators.sweep import k_sweep, select_k
-from touchline.operators.tsne import tsne_maps
+from touchline.operators.points import SEED, group_points
+from touchline.operators.sweep import K_MAX, K_MIN, SILHOUETTE_TOLERANCE, k_sweep, select_k
+from touchline.operators.tsne import ITERATIONS, LEARNING_RATE, PERPLEXITY, tsne_maps
 from touchline.session import in_parallel, materialize
 from touchline.sources import schemas
 
@@ -26,42 +27,82 @@ PROFILE = schemas.columns(
 )
 
 
+class SettingsError(ValueError):
+    """Settings with which no model can be fitted."""
+
+
+@dataclass(frozen=True)
+class ProfileSettings:
+    """What an analyst may tune in the profile stage."""
+
+    k_min: int = field(default=K_MIN, metadata={"help": "fewest clusters to try"})
+    k_max: int = field(default=K_MAX, metadata={"help": "most clusters to try"})
+    tolerance: float = field(default=SILHOUETTE_TOLERANCE, metadata={"help": "silhouette to give up for a smaller k"})
+    seed: int = field(default=SEED, metadata={"help": "seed of k-means and t-SNE"})
+    perplexity: float = field(default=PERPLEXITY, metadata={"help": "effective neighbours of a team in t-SNE"})
+    learning_rate: float = field(default=LEARNING_RATE, metadata={"help": "step size of t-SNE"})
+    iterations: int = field(default=ITERATIONS, metadata={"help": "most steps of t-SNE"})
+
+    def __post_init__(self) -> None:
+        if not 2 <= self.k_min <= self.k_max:
+            raise SettingsError(f"Choose 2 <= k_min <= k_max, not {self.k_min} and {self.k_max}")
+        if min(self.tolerance, self.seed) < 0 or min(self.perplexity, self.iterations) < 1 or self.learning_rate <= 0:
+            raise SettingsError(f"A setting is too small in {self}")
+
+
 class Profiling:
-    """The models of every cohort with at least five distinct teams.
+    """The models of every cohort with more distinct teams than ``k_min`` and than the perplexity.
 
     Each model is fitted once, when it is first needed, and sees nothing but the scores.
     """
 
-    def __init__(self, scores: DataFrame) -> None:
+    def __init__(self, scores: DataFrame, settings: ProfileSettings = ProfileSettings()) -> None:
         self.scores = scores
+        self.settings = settings
         self.points = group_points(scores)
-        self.components = PrincipalComponents(self.points)
 
     @cached_property
     def sweep(self) -> DataFrame:
         """Inertia and silhouette for every k tried."""
-        return materialize(k_sweep(self.points).drop("centres"))
+        tuned = self.settings
+        fits = k_sweep(self.points, tuned.k_min, tuned.k_max, seed=tuned.seed, tolerance=tuned.tolerance)
+        return materialize(fits.drop("centres"))
 
     @cached_property
     def clusters(self) -> DataFrame:
         """Each team's ``cluster`` from a fresh fit with its cohort's chosen ``k``."""
-        chosen = materialize(select_k(self.sweep).select(*COHORT, "k"))
-        return materialize(attach(kmeans(self.points, chosen).members, chosen, COHORT))
+        chosen = materialize(select_k(self.sweep, tolerance=self.settings.tolerance).select(*COHORT, "k"))
+        return materialize(attach(kmeans(self.points, chosen, seed=self.settings.seed).members, chosen, COHORT))
+
+    @cached_property
+    def cluster_means(self) -> DataFrame:
+        """Each cluster's number of teams and its mean scores."""
+        return materialize(profiles.group_means(self.scores.join(self.clusters, TEAM), "cluster"))
+
+    @cached_property
+    def components(self) -> PrincipalComponents:
+        """The general, offensive and defensive principal components."""
+        return PrincipalComponents(self.points).fitted()
 
     @cached_property
     def maps(self) -> DataFrame:
         """Each team's place on its cohort's t-SNE map."""
-        return materialize(tsne_maps(self.points))
+        tuned = self.settings
+        return materialize(tsne_maps(self.points, tuned.perplexity, tuned.learning_rate, tuned.iterations, tuned.seed))
 
     def teams(self) -> DataFrame:
         """The profile table."""
-        models = [lambda: self.clusters, lambda: self.maps]
-        clusters, maps = in_parallel(self.scores.sparkSession, lambda fit: fit(), models)
-        return clusters.join(self.components.scores(), TEAM).join(maps, TEAM).select(PROFILE.names)
+        models = [lambda: self.clusters, lambda: self.components.scores(), lambda: self.maps]
+        clusters, axes, maps = in_parallel(self.scores.sparkSession, lambda fit: fit(), models)
+        return clusters.join(axes, TEAM).join(maps, TEAM).select(PROFILE.names)
+
+    def cluster_profiles(self) -> DataFrame:
+        """How each cluster's mean on every feature compares with those of its cohort's other clusters."""
+        return profiles.profiles_of_means(self.cluster_means, "cluster")
 
     def cluster_summary(self) -> DataFrame:
         """The clusters with their sizes, ranked by their strong and weak features."""
-        return profiles.group_summary(self.clustered_scores(), "cluster")
+        return profiles.summary_of_profiles(self.cluster_profiles(), "cluster")
 
     def reports(self) -> dict[str, DataFrame]:
         """What an analyst needs to assess the models, by report name."""
@@ -69,13 +110,9 @@ class Profiling:
             "k_sweep": self.sweep,
             "cluster_sizes": profiles.group_sizes(self.clusters, "cluster"),
             "cluster_members": self.clusters.select(*COHORT, "cluster", "team", "distance"),
-            "cluster_centres": profiles.group_means(self.clustered_scores(), "cluster"),
+            "cluster_centres": self.cluster_means,
             "cluster_summary": self.cluster_summary(),
             "pca_variance": self.components.variance(),
             "top_loadings": top_loadings(self.components.loadings()),
             "map_divergence": self.maps.select(*COHORT, "kl_divergence").distinct(),
         }
-
-    def clustered_scores(self) -> DataFrame:
-        """The scores with each team's ``cluster``."""
-        return self.scores.join(self.clusters, TEAM)

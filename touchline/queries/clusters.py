@@ -54,7 +54,7 @@ def select_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features make each cluster of the profile stage strong or weak, and by how much."""
-    return profiles.group_profiles(Profiling(inputs.scores(spark, data_dir)).clustered_scores(), "cluster")
+    return Profiling(inputs.scores(spark, data_dir)).cluster_profiles()
 
 
 def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.functions.expressions import listed, quoted
@@ -15,6 +18,7 @@ from touchline.sources import schemas
 from touchline.sources.files import exists, matching_names, next_number, writer
 
 MAX_CHANGE_SETS = 32
+KEY_RANGES = 16
 
 
 @dataclass(frozen=True)
@@ -24,6 +28,8 @@ class KeyedTable:
     An upsert writes only the changed rows. A folder counts once its ``_SUCCESS`` file is there,
     so a stopped write is ignored and readers always see a whole version. There must be one writer
     at a time. Folders before the newest snapshot are not read any more and may be expired.
+
+    Snapshots are sorted by key, so an upsert reads only the row groups that may hold its keys.
     """
 
     spark: SparkSession
@@ -50,9 +56,13 @@ class KeyedTable:
         if len(live) >= MAX_CHANGE_SETS:
             self.compact()
 
+    def load(self, rows: DataFrame) -> None:
+        """Replace the whole table by ``rows``, which hold each key once."""
+        self._write(rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key), "snapshot")
+
     def compact(self) -> None:
         """Fold the changes into a new snapshot."""
-        self._write(self.read(), "snapshot")
+        self.load(self.read())
 
     def winners(self, rows: DataFrame, version: Sequence[str]) -> DataFrame:
         """Each key's newest of ``rows``, unless the stored row has a greater ``version``.
@@ -60,12 +70,20 @@ class KeyedTable:
         The stored row comes along as the struct ``replaces``, which is null for a new key.
         """
         offered = materialize(newest(rows, self.key, version))
-        stored = self.read().join(offered, self.key, "left_semi").selectExpr(*self.key, "struct(*) AS replaces")
+        nearby = self.read().where(self._within_ranges_of(offered))
+        stored = nearby.join(offered, self.key, "left_semi").selectExpr(*self.key, "struct(*) AS replaces")
         stored_version = ", ".join(f"replaces.{quoted(name)}" for name in version)
         return offered.join(stored, self.key, "left").where(
             f"replaces IS NULL OR struct({listed(version)}) >= struct({stored_version})"
         )
 
+    def _within_ranges_of(self, rows: DataFrame) -> Column:
+        """A filter for the scan: at most ``KEY_RANGES`` ranges that cover the first key column of ``rows``."""
+        lead = F.col(self.key[0])
+        parts = rows.select(lead).repartitionByRange(KEY_RANGES, lead).withColumn("part", F.spark_partition_id())
+        ranges = parts.groupBy("part").agg(F.min(lead), F.max(lead)).collect()
+        return reduce(or_, (lead.between(low, high) for _, low, high in ranges), F.lit(False))
+
     def _write(self, rows: DataFrame, kind: str) -> None:
         number = next_number(self.spark, self.path)
         checked = schemas.require_columns(rows, self.schema, self.path).select(self.schema.names)

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from touchline.operators.selection import Selection
+from touchline.operators.selection import EVERYTHING
 from touchline.plans.revisions import upsert_matches, winning_revisions
 from touchline.plans.stages import run_feature_stage_on_providers
 from touchline.plans.store import Store
@@ -47,7 +47,8 @@ def refresh_features(
     if changes.isEmpty():
         return
     places = "inline(array(struct(league, season), struct(replaces.league, replaces.season)))"
-    touched = Selection.of(materialize(changes.selectExpr(places).where("league IS NOT NULL").distinct()))
-    current = matches.read().join(changes, "game_id", "left_anti").unionByName(changes.drop("replaces"))
+    touched = EVERYTHING.narrowed_to(materialize(changes.selectExpr(places).where("league IS NOT NULL").distinct()))
+    unchanged = touched.apply(matches.read()).join(changes, "game_id", "left_anti")
+    current = materialize(unchanged.unionByName(changes.drop("replaces")))
     run_feature_stage_on_providers(store, replace(providers, matches=current), leagues, touched)
     matches.put(changes)
