@@ -1,5 +1,6 @@
 """The stored match table, and the streams that keep stored tables current."""
 
+import re
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
@@ -7,17 +8,18 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import KICKOFF, cohort_rows, combined, landed, match, providers, table
+from tests.builders import KICKOFF, cohort_rows, combined, frame, landed, match, providers, table
 from tests.compare import assert_same_rows
 from touchline.operators.features import assess_providers, feature_table, standardize
 from touchline.operators.matches import season_totals
-from touchline.plans.revisions import load_matches, match_table, screen_matches, upsert_matches
+from touchline.operators.names import unknown_names
+from touchline.plans.revisions import load_matches, match_table, screen_matches, upsert_matches, winning_revisions
 from touchline.plans.stages import run_feature_stage_on_providers
 from touchline.plans.store import Store
 from touchline.sources import keyed_table, schemas
 from touchline.sources.keyed_table import KeyedTable
 from touchline.streaming.downloads import LandedStats
-from touchline.streaming.inbox import catch_up, read_inbox
+from touchline.streaming.inbox import catch_up, read_inbox, replay
 from touchline.streaming.revisions import keep_features
 from touchline.streaming.totals import keep_season_totals, season_totals_table
 
@@ -65,8 +67,48 @@ def test_a_merge_that_was_cut_short_is_invisible_and_can_be_repeated(spark, tmp_
     unfinished.parquet(f"{tmp_path}/0000000002-changes")
 
     assert_same_rows(stored.read().drop("outcome"), [version(1, 1)])
-    upsert_matches(stored, updates)
-    assert_same_rows(stored.read().select("game_id", "outcome"), [(1, "updated"), (2, "inserted")])
+    for _ in range(2):
+        upsert_matches(stored, updates)
+        assert_same_rows(stored.read().select("game_id", "outcome"), [(1, "updated"), (2, "inserted")])
+
+
+def test_an_upsert_reads_only_the_parts_of_the_snapshot_near_its_keys(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    stored = match_table(spark, str(tmp_path))
+    load_matches(stored, table(spark, "match_stats", [version(game * 7 % 800, 1) for game in range(800)]))
+    files = sorted(tmp_path.glob("*-snapshot/*.parquet"))
+    for path in files[1:-1]:
+        # The damage is made up for the test. It spares the footer, whose statistics rule the file out.
+        path.write_bytes(b"PAR1" + b"\xff" * 200 + path.read_bytes()[204:])
+        path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+
+    updates = table(spark, "match_updates", [version(game, 2) for game in (3, 798, 900)])
+    assert len(files) == 8
+    outcomes = winning_revisions(stored, updates).select("game_id", "outcome")
+    assert_same_rows(outcomes, [(3, "updated"), (798, "updated"), (900, "inserted")])
+
+
+def test_unknown_names_of_one_league_are_spread_over_all_tasks(spark, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    games = table(spark, "match_stats", [match(game, league="L" if game else "Unlisted") for game in range(200)])
+    known = frame(spark, "league string, season int, team string", [("L", 2024, "A")])
+    strangers = unknown_names(games, known, table(spark, "leagues", [("L",)]))
+    strangers.explain()
+    assert not re.search(r"hashpartitioning\(league#\d+, \d+\)", capsys.readouterr().out)
+    assert_same_rows(strangers.select("league", "team", "games"), [("L", "B", 199)])
+
+
+def test_a_replay_has_the_settings_of_the_session_but_changes_none(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    before, seen = spark.conf.getAll, []
+
+    def job(matches):
+        inherited = matches.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        seen.append((spark.conf.getAll == before, inherited))
+        return matches.writeStream.format("noop")
+
+    replay(table(spark, "match_stats", [match(1)]), str(tmp_path), job, deliveries=1)
+    assert seen == [(True, "-1")]
 
 
 def test_totals_count_a_game_once_across_batches_stops_and_redeliveries(spark, tmp_path, monkeypatch):

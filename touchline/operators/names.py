@@ -15,6 +15,8 @@ from touchline.session import materialize_step
 
 _NAME = ["league", "team"]
 
+LEAGUE_SALTS = 64
+
 
 def to_match_spelling(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Replace ``team`` by the match provider's spelling. Unknown names pass through."""
@@ -78,11 +80,17 @@ def team_name_listing(standard: DataFrame, matches: DataFrame, aliases: DataFram
 
 
 def unknown_names(matches: DataFrame, known: DataFrame, leagues: DataFrame) -> DataFrame:
-    """Match teams of supported leagues that are not among ``known``. Works on streams too."""
+    """Match teams of supported leagues that are not among ``known``. Works on streams too.
+
+    A stateful stream never splits a skewed join, so each league is dealt out over many keys.
+    """
+    salted = leagues.selectExpr("league", f"explode(sequence(0, {LEAGUE_SALTS - 1})) AS salt")
     strangers = (
         appearances(matches)
         .join(known, TEAM, "left_anti")
-        .join(leagues, "league", "left_semi")
+        .selectExpr("*", f"pmod(hash(game_id), {LEAGUE_SALTS}) AS salt")
+        .join(salted, ["league", "salt"], "left_semi")
+        .drop("salt")
         .dropDuplicates(["game_id", "team"])
     )
     return aggregate(

@@ -14,8 +14,6 @@ from touchline.sources.files import writer
 DELIVERIES = 3
 ROWS_PER_STATE_PARTITION = 2_000_000
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The rows of the files that arrive in ``inbox``, with the declared columns."""
@@ -44,11 +42,16 @@ def replay(
     row_count, ends = history.selectExpr("count(*)", portion_ends).first()
     portion_of = " + ".join(["0", *(f"int(unix_micros(fetched_at) > {end})" for end in (ends or [])[:-1])])
 
-    configured = spark.conf.get(_PARTITIONS)
-    spark.conf.set(_PARTITIONS, task_count(history, row_count, ROWS_PER_STATE_PARTITION))
-    try:
-        for portion in range(deliveries):
-            writer(history.where(f"{portion_of} = {portion}")).mode("append").parquet(inbox)
-            catch_up(job(read_inbox(spark, inbox, history.schema)), f"{folder}/checkpoint")
-    finally:
-        spark.conf.set(_PARTITIONS, configured)
+    session = _session_with_partitions(spark, task_count(history, row_count, ROWS_PER_STATE_PARTITION))
+    for portion in range(deliveries):
+        writer(history.where(f"{portion_of} = {portion}")).mode("append").parquet(inbox)
+        catch_up(job(read_inbox(session, inbox, history.schema)), f"{folder}/checkpoint")
+
+
+def _session_with_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session with the same settings but for its shuffle partitions, so that other jobs keep theirs."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return session

@@ -41,7 +41,7 @@ def season_totals_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def keep_season_totals(matches: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Keep every team's season totals current."""
-    return _upsert_changes(season_totals(_first_deliveries(matches)), table)
+    return _upsert_changes(season_totals(_first_deliveries(matches.drop("kickoff", "fetched_at"))), table)
 
 
 def weekly_totals_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -51,7 +51,8 @@ def weekly_totals_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def keep_weekly_totals(matches: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Keep each league's weekly games, goals, xG and late deliveries current."""
-    return _upsert_changes(weekly_league_totals(_first_deliveries(matches)), table)
+    used = matches.select("game_id", "league", "kickoff", "fetched_at", matches.colRegex("`(home|away)_(goals|xg)`"))
+    return _upsert_changes(weekly_league_totals(_first_deliveries(used)), table)
 
 
 def unknown_names_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -64,7 +65,8 @@ def keep_unknown_names(
 ) -> DataStreamWriter:
     """List the arriving teams that the merge would lose. Only their games are remembered."""
     known = canonical_names(standard, aliases).selectExpr(*COHORT, "canonical_name AS team")
-    return _upsert_changes(unknown_names(_thin_copies(matches), known, leagues), table)
+    used = matches.select("game_id", *COHORT, "home_team", "away_team", "fetched_at")
+    return _upsert_changes(unknown_names(_thin_copies(used), known, leagues), table)
 
 
 def _first_deliveries(matches: DataFrame) -> DataFrame:
