@@ -7,8 +7,8 @@ from hypothesis import strategies as st
 
 from tests.llm import brute_force
 from tests.llm.corpus import Docs, documents, edited, odd_docs, prose, tuples, words
+from touchline.kernels.hashing import mix
 from touchline.llm.jaccard_join import JaccardJoin
-from touchline.llm.kernels.arrays import mix
 from touchline.llm.kernels.divide_skip import divide, first_match
 from touchline.llm.kernels.parcels import Cells, unpack
 from touchline.llm.occurrences import Chunking

@@ -67,21 +67,6 @@ def map_slices(
     return map_partitions(rows, lambda batches: (kernel(*part.columns) for part in slices(batches, size)), returns)
 
 
-def append_columns(
-    rows: DataFrame, source: Column, kernel: Callable[[pa.Array], Columns], returns: str, size: int = SLICE_BYTES
-) -> DataFrame:
-    """Add the columns that ``kernel`` derives from ``source``, in place of any with their names."""
-    added = StructType.fromDDL(returns)
-    replaced = {name.lower() for name in added.names}
-    kept = {f"column_{place}": name for place, name in enumerate(rows.columns) if name.lower() not in replaced}
-    numbered = rows.select("*", source).toDF(*(f"column_{place}" for place in range(len(rows.columns))), "source")
-    schema = StructType([*(numbered.schema[name] for name in kept), *added])
-    result = map_slices(
-        numbered.select("source", *kept), lambda values, *others: [*others, *kernel(values)], schema, size
-    )
-    return result.toDF(*kept.values(), *added.names)
-
-
 def map_groups(
     rows: DataFrame,
     by: Sequence[str],

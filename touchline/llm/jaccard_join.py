@@ -9,9 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.kernels.hashing import mix
 from touchline.llm.batches import Columns, map_groups
 from touchline.llm.components import with_component
-from touchline.llm.kernels.arrays import bounds_of, hash_grams, hash_order, mix, ranges, run_bounds
+from touchline.llm.kernels.arrays import bounds_of, hash_grams, hash_order, ranges, run_bounds
 from touchline.llm.kernels.divide_skip import ShingleSets, link_sets
 from touchline.llm.kernels.texts import as_lines, flat_lists, list_array
 from touchline.llm.occurrences import Chunking, Keys, SharedKeys, with_shared_keys

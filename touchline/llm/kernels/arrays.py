@@ -2,19 +2,9 @@
 
 import numpy as np
 
-GOLDEN = 0x9E3779B97F4A7C15
-_LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
-
+from touchline.kernels.hashing import GOLDEN, mix
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble integers one to one into 64 bits (the SplitMix64 finaliser)."""
-    mixed = values.astype(np.uint64)
-    mixed += GOLDEN
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        mixed ^= mixed >> shift
-        mixed *= factor
-    mixed ^= mixed >> 31
-    return mixed
+_LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from touchline.llm.kernels.arrays import mix
+from touchline.kernels.hashing import mix
 
 _ROTATION_ROUNDS = 3
 _MIN_WIDTH = 64

@@ -7,7 +7,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from touchline.llm.kernels.arrays import bounds_of, eight_bytes, hash_order, mix, owners_of, ranges, run_bounds
+from touchline.kernels.hashing import mix
+from touchline.llm.kernels.arrays import bounds_of, eight_bytes, hash_order, owners_of, ranges, run_bounds
 from touchline.llm.kernels.texts import as_plain_words
 
 # The n-grams of a word, with a space on either side: short ones from anywhere, longer ones from its two ends.

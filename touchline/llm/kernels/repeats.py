@@ -4,7 +4,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from touchline.llm.kernels.arrays import eight_bytes, mix, ranges, run_bounds
+from touchline.kernels.hashing import mix
+from touchline.llm.kernels.arrays import eight_bytes, ranges, run_bounds
 from touchline.llm.kernels.induced_sorting import sort_suffixes
 from touchline.llm.kernels.spill import Workspace
 from touchline.llm.kernels.texts import Texts

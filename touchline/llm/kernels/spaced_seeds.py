@@ -6,7 +6,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from touchline.llm.kernels.arrays import hash_grams, mix
+from touchline.kernels.hashing import mix
+from touchline.llm.kernels.arrays import hash_grams
 from touchline.llm.kernels.texts import as_plain_words
 
 # A mask reads the tokens at its ones. Together these two find every window of 16 tokens with 3

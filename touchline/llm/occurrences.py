@@ -17,8 +17,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.kernels.hashing import mix
 from touchline.llm.batches import Columns, id_and_text, map_large_groups, map_partitions, slices
-from touchline.llm.kernels.arrays import bounds_of, hash_order, mix, owners_of, run_bounds
+from touchline.llm.kernels.arrays import bounds_of, hash_order, owners_of, run_bounds
 from touchline.llm.kernels.parcels import Cells, pack, unpack
 from touchline.llm.rows import with_row_key
 

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from touchline.llm.batches import Columns, append_columns, map_slices
+from touchline.llm.batches import Columns, map_slices
 from touchline.llm.kernels.boosting import Boosting, Forest, undecided_forest
 from touchline.llm.kernels.text_statistics import statistics_matrix
 from touchline.llm.kernels.texts import flat_lists, list_array
@@ -45,10 +45,13 @@ def score_quality(docs: DataFrame, forest: Forest) -> DataFrame:
 def keep_good(docs: DataFrame, forest: Forest, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs``, unchanged, whose text scores ``threshold`` or more."""
     rows = packed(docs)
-    scored = append_columns(
-        rows, rows.text, lambda texts: [forest.probabilities(statistics_matrix(texts))], "score double"
-    )
-    return unpacked(scored.where(scored.score >= threshold), docs)
+    text_place = rows.columns.index("text")
+
+    def keep(*columns: pa.Array) -> Columns:
+        is_good = forest.probabilities(statistics_matrix(columns[text_place])) >= threshold
+        return [column.filter(is_good) for column in columns]
+
+    return unpacked(map_slices(rows, keep, rows.schema), docs)
 
 
 def _describe(ids: pa.Array, labels: pa.Array, texts: pa.Array) -> Columns:
