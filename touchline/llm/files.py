@@ -25,8 +25,14 @@ def read_tokenizer(spark: SparkSession, path: str) -> bytes:
     return bytes(found.content)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with the scheme and authority that Spark assumes for it, as tasks need it for ``locate``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).makeQualified(path).toString()
+
+
 def locate(location: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path of a location as Spark names it."""
+    """The Arrow file system and path of a ``qualified`` location."""
     if mounted := re.fullmatch(r"(?:file:(?://)?)?(/.*)", location):
         return fs.LocalFileSystem(), mounted.group(1)
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))

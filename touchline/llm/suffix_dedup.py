@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.batches import Columns, id_and_text, map_groups, map_slices
+from touchline.llm.files import qualified
 from touchline.llm.kernels.arrays import bounds_of, owners_of, ranges, run_bounds
 from touchline.llm.kernels.induced_sorting import MAX_PREFIX
 from touchline.llm.kernels.repeats import merged_spans, minimizer_runs, repeated_spans
@@ -62,6 +63,7 @@ class SuffixDedup:
 
         ``kept`` is binary because a span may end inside a character.
         """
+        spark = docs.sparkSession
         extract, conclude = partial(_minimizer_keys, window=self.window), partial(_cuts, window=self.window)
         found = with_shared_keys(docs.where("doc_id IS NOT NULL"), extract, conclude, _CUTS, self.chunking)
         cuts = materialize_step(found.distinct())
@@ -71,7 +73,7 @@ class SuffixDedup:
             _joined(texts, cuts, "inner"), _cut_out, "doc_id long, row_key long, start long, shard long, passage binary"
         )
 
-        space = Workspace(scratch_folder(docs.sparkSession, "suffixes"), self.memory_bytes)
+        space = Workspace(qualified(spark, scratch_folder(spark, "suffixes")), self.memory_bytes)
         sizes = cuts.selectExpr("inline(arrays_zip(shards, sizes)) AS (shard, size)").groupBy("shard")
         crowded = materialize_step(sizes.agg(F.sum("size").alias("size")).where(F.col("size") > self.shard_bytes))
         spans = self._repeats(passages, space, None if crowded.isEmpty() else crowded.select("shard"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.batches import Columns, id_and_text, map_partitions, once_per_worker, slices, valid_text
-from touchline.llm.files import locate, read_tokenizer
+from touchline.llm.files import locate, qualified, read_tokenizer
 from touchline.llm.kernels import addressable_codes
 from touchline.llm.kernels.addressable_codes import Codes
 from touchline.llm.kernels.arrays import bounds_of, run_bounds
@@ -53,7 +53,7 @@ class TokenStore:
         if exists(self.spark, self.path):
             raise FileExistsError(f"{self.path} already exists")
         encoder = once_per_worker(self.spark, TextEncoder, read_tokenizer(self.spark, tokenizer_path))
-        folder = f"{self.path}/codes"
+        folder = self._codes_folder()
 
         def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             return _write_file(slices(batches, block_bytes), folder, encoder, end_id)
@@ -87,7 +87,7 @@ class TokenStore:
 
     def tokens_at(self, positions: DataFrame) -> DataFrame:
         """The ``token_id`` at each distinct ``position`` that lies in the stream, without decoding any block."""
-        folder = f"{self.path}/codes"
+        folder = self._codes_folder()
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for batch in batches:
@@ -105,11 +105,14 @@ class TokenStore:
         )
         return map_partitions(located.sortWithinPartitions("position"), look_up, "position long, token_id long")
 
+    def _codes_folder(self) -> str:
+        return qualified(self.spark, f"{self.path}/codes")
+
     def _contents(self) -> DataFrame:
         return self.spark.read.schema(_CONTENTS).parquet(f"{self.path}/contents")
 
     def _read_documents(self, describe: Callable, described: str) -> DataFrame:
-        folder = f"{self.path}/codes"
+        folder = self._codes_folder()
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for block in chain.from_iterable(batch.to_pylist() for batch in slices(batches)):
