@@ -86,8 +86,9 @@ def _numbered_copies(rows: DataFrame) -> DataFrame:
     counts = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     blocks = counts.selectExpr("*", f"explode(sequence(0L, copies - 1, {_COPIES_PER_BLOCK}L)) AS first")
     spread = blocks.repartition(rows.sparkSession.sparkContext.defaultParallelism, "row_key", "first")
-    numbers = f"explode(sequence(first, least(first + {_COPIES_PER_BLOCK}, copies) - 1)) AS copy"
-    return spread.selectExpr(*rows.columns, numbers)
+    numbers = f"explode(sequence(first, least(first + {_COPIES_PER_BLOCK}, copies) - 1)) AS number"
+    variants = spread.withColumn("variant", F.xxhash64(F.to_json(F.struct(*rows.columns))))
+    return variants.selectExpr("*", numbers).select(*rows.columns, F.xxhash64("variant", "number").alias("copy"))
 
 
 def _deal_bucket(rows: pa.Table, offset: pa.Table, seed: int, shards: int, total_rows: int) -> pa.Table:
