@@ -15,6 +15,8 @@ from touchline.llm.kernels.arrays import ranges, run_bounds
 from touchline.llm.kernels.spill import DiskQueue, Workspace
 
 MAX_PREFIX = 255
+# With so few suffixes per name, induction advances in tiny blocks. The recursion ends there if memory allows.
+_FEW_PER_NAME = 8
 
 # Blocks of suffix positions, each with its common prefix with the suffix before it in the stream.
 Suffixes = Iterable[tuple[np.ndarray, np.ndarray]]
@@ -75,16 +77,19 @@ class _Level:
     def sorted_valleys(self) -> Suffixes:
         """The valleys in falling order."""
         names, distinct = self._name_stretches()
-        if distinct < len(names):
-            # A name stands for two symbols or more.
-            reduced = sort_suffixes(names, distinct, (self.cap + 1) // 2, self.space)
-        else:
+        # A name stands for two symbols or more.
+        cap = (self.cap + 1) // 2
+        if distinct == len(names):
             reduced = _sort_permutation(names, self.space)
+        elif len(names) <= min(_FEW_PER_NAME * distinct, self.space.memory_bytes // 64, 2**21 - 1):
+            reduced = _sort_in_memory(names, cap)
+        else:
+            reduced = sort_suffixes(names, distinct, cap, self.space)
         last = self.valley_count
         for numbers, equal_names in reduced:
             before, last = np.append(last, numbers[:-1]), numbers[-1]
             starts, rest = self.valleys[numbers], self.valleys[numbers + equal_names]
-            beyond = self._common(rest, self.valleys[before + equal_names], self.cap - (rest - starts))
+            beyond = _common(self.text, rest, self.valleys[before + equal_names], self.cap - (rest - starts))
             yield starts, np.minimum(rest - starts + beyond, self.cap)
 
     def _name_stretches(self) -> tuple[np.ndarray, int]:
@@ -99,21 +104,11 @@ class _Level:
                 numbers = self.valley_numbers[starts >> 1]
                 lengths = self.valleys[numbers + 1] - starts + 1
                 limits = np.where(lengths == np.append(last_length, lengths[:-1]), lengths, 0)
-                is_new = self._common(starts, np.append(last_start, starts[:-1]), limits) < lengths
+                is_new = _common(self.text, starts, np.append(last_start, starts[:-1]), limits) < lengths
                 names[numbers] = distinct + np.cumsum(is_new)
                 distinct, last_start, last_length = distinct + int(is_new.sum()), starts[-1], lengths[-1]
         return np.subtract(distinct, names, out=names), distinct
 
-    def _common(self, left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        """How many symbols, up to ``limits``, are equal from each pair of positions on."""
-        limits = np.minimum(limits, len(self.text) - np.maximum(left, right))
-        found, equal, depth = np.zeros(len(left), np.int64), np.flatnonzero(limits > 0), 0
-        while len(equal):
-            equal = equal[self.text[left[equal] + depth] == self.text[right[equal] + depth]]
-            found[equal] = depth = depth + 1
-            equal = equal[limits[equal] > depth]
-        return found
-
 
 class _Pass:
     """One scan in sorted order, in which each suffix pushes the one that starts a symbol earlier.
@@ -256,3 +251,27 @@ def _sort_permutation(text: np.ndarray, space: Workspace) -> Suffixes:
     for block in space.blocks(len(text)):
         order[len(text) - 1 - text[block]] = np.arange(block.start, block.stop)
     return ((order[block], np.zeros(block.stop - block.start, np.uint8)) for block in space.blocks(len(text)))
+
+
+def _sort_in_memory(text: np.ndarray, cap: int) -> Suffixes:
+    """The base of the recursion: prefix doubling, with two ranks and a position packed in 21 bits each."""
+    ranks, order, width = text.astype(np.int64) + 1, None, 1
+    while order is None or ranks[order[-1]] < len(text):
+        keys = ranks << 42 | np.arange(len(text))
+        keys[:-width] |= ranks[width:] << 21
+        keys.sort()
+        order, width = keys & 2**21 - 1, 2 * width
+        ranks[order] = np.cumsum(np.diff(keys >> 21, prepend=0) > 0)
+    falling = order[::-1]
+    yield falling, _common(text, falling, np.append(len(text), falling[:-1]), cap)
+
+
+def _common(text: np.ndarray, left: np.ndarray, right: np.ndarray, limits: np.ndarray | int) -> np.ndarray:
+    """How many symbols, up to ``limits``, are equal from each pair of positions on."""
+    limits = np.minimum(limits, len(text) - np.maximum(left, right))
+    found, equal, depth = np.zeros(len(left), np.int64), np.flatnonzero(limits > 0), 0
+    while len(equal):
+        equal = equal[text[left[equal] + depth] == text[right[equal] + depth]]
+        found[equal] = depth = depth + 1
+        equal = equal[limits[equal] > depth]
+    return found
