@@ -41,7 +41,7 @@ def season_totals_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def keep_season_totals(matches: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Keep every team's season totals current."""
-    return _upsert_changes(season_totals(_first_deliveries(matches.drop("kickoff", "fetched_at"))), table)
+    return _upsert_changes(season_totals(_first_deliveries(matches.drop("fetched_at"))), table)
 
 
 def weekly_totals_table(spark: SparkSession, path: str) -> KeyedTable:
