@@ -9,6 +9,7 @@ from touchline.keys import TEAM
 from touchline.operators import tsne_tiles
 from touchline.operators.points import group_points
 from touchline.operators.tsne import EXACT_ROWS, tsne_maps
+from touchline.session import in_parallel
 
 AXES = ["tsne1", "tsne2"]
 
@@ -98,7 +99,9 @@ def test_order_rounding_noise_and_other_cohorts_change_no_map(spark, size, task_
         spark, score_rows({"L": vectors, **{f"M{at}": blobs(size, seed=at + 1) for at in range(2)}})
     )
     alone = shuffled(spark, score_rows({"L": vectors * (1 + 2e-16)}), seed=1)
-    first, second = (
-        tsne_maps(group_points(rows, task_rows=task_rows)).where("league = 'L'") for rows in (among_others, alone)
-    )
+
+    def draw(rows):
+        return tsne_maps(group_points(rows, task_rows=task_rows)).where("league = 'L'")
+
+    first, second = in_parallel(spark, draw, (among_others, alone))
     assert_same_rows(first, second)
