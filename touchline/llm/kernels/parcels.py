@@ -46,13 +46,13 @@ class Cells(NamedTuple):
         return cls(math.ceil(count ** (1 / hops)), hops)
 
     def cell_of(self, address: int) -> int:
-        """The cell that a 64-bit hash belongs to."""
-        return (address >> 16) % self.fan_out**self.hops
+        """The cell that a hash belongs to, by its upper 40 bits."""
+        return (address >> 24) % self.fan_out**self.hops
 
     def send(self, records: np.ndarray, address: str, cell: int, hop: int) -> tuple[list[int], list[bytes]]:
         """Pack the records in ``cell`` for the next cells on their way to the cell of their ``address`` field."""
         unit = self.fan_out**hop
-        digits = ((records[address] >> 16) // unit % self.fan_out).astype(np.uint16)
+        digits = ((records[address] >> 24) // unit % self.fan_out).astype(np.uint16)
         order = np.argsort(digits, kind="stable")
         bounds = run_bounds(digits[order]).tolist()
         others = cell - cell // unit % self.fan_out * unit

@@ -47,7 +47,7 @@ def minimizer_runs(texts: Texts, window: int) -> tuple[Spans, np.ndarray]:
 
 
 def _minimizers(data: np.ndarray, window: int) -> np.ndarray:
-    length = -(-window * 9 // 16)
+    length = window // 2 + 1
     limbs = eight_bytes(data) & (2 ** (8 * min(length, 8)) - 1)
     limbs ^= limbs >> 29
     offsets = sorted({*range(0, length - 7, 8), max(length - 8, 0)})

@@ -85,12 +85,18 @@ def with_shared_keys(
     conclude: Callable[[SharedKeys], Columns],
     returns: str,
     chunking: Chunking = Chunking(),
+    as_filter: bool = False,
 ) -> DataFrame:
-    """What ``conclude`` makes of each chunk, given the corpus-wide facts on the keys from ``extract``."""
+    """What ``conclude`` makes of each chunk, given the corpus-wide facts on the keys from ``extract``.
+
+    ``as_filter`` saves a quarter of the shuffle for a caller that checks the texts afterwards:
+    ``holders`` and ``signatures`` are 0, and keys are shortened so that a few unequal ones collide.
+    """
     rows = with_row_key(id_and_text(docs))
     (text_bytes,) = rows.agg(F.sum(F.octet_length("text") + _ROW.itemsize)).first()
     wanted = max(math.ceil((text_bytes or 0) / chunking.text_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     cells = Cells.at_least(wanted, chunking.fan_out)
+    key_bits = min(max((text_bytes or 0).bit_length() + 8, 40), 64) if as_filter else None
 
     def relayed(parcels: DataFrame, dtype: np.dtype, address: str) -> DataFrame:
         for hop in range(1, cells.hops):
@@ -99,18 +105,25 @@ def with_shared_keys(
 
     # Sorted rows fall into the same chunks when a task is run again.
     ordered = rows.sortWithinPartitions("doc_id", "row_key")
-    questions = map_partitions(ordered, partial(_ask, cells, extract, chunking.text_bytes), _PARCELS)
-    answers = map_large_groups(relayed(questions, _QUESTION, "key"), "cell", partial(_answer, cells), _PARCELS)
+    questions = map_partitions(ordered, partial(_ask, cells, extract, chunking.text_bytes, key_bits), _PARCELS)
+    answer = partial(_answer, cells, as_filter)
+    answers = map_large_groups(relayed(questions, _QUESTION, "key"), "cell", answer, _PARCELS)
     return map_large_groups(relayed(answers, _ANSWER, "home"), "cell", partial(_deliver, conclude), returns)
 
 
 def _ask(
-    cells: Cells, extract: Callable[[pa.Array], Keys], text_bytes: int, batches: Iterable[pa.RecordBatch]
+    cells: Cells,
+    extract: Callable[[pa.Array], Keys],
+    text_bytes: int,
+    key_bits: int | None,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[Columns]:
     short = (batch.slice(first, _CHUNK_ROWS) for batch in batches for first in range(0, len(batch), _CHUNK_ROWS))
     for number, chunk in enumerate(slices(short, text_bytes)):
         home = mix(np.array([TaskContext.get().partitionId() << 32 | number])).item()
         found = extract(chunk["text"])
+        if key_bits:
+            found = found._replace(keys=found.keys & 2**64 - 2 ** (64 - key_bits))
         rows = _records(
             _ROW,
             doc_id=chunk["doc_id"].fill_null(0).to_numpy(),
@@ -120,6 +133,8 @@ def _ask(
             home=home,
         )
         questions, repeats = _questions(found, rows["doc_id"], home)
+        if key_bits:
+            questions["row"] = questions["signature"] = 0
         yield _parcel_rows(*cells.send(questions, "key", cells.cell_of(home), 0))
         yield [cells.cell_of(home)], [None], [[pack(rows), pack(repeats), pack(found.notes)]]
 
@@ -149,7 +164,7 @@ def _relay(cells: Cells, dtype: np.dtype, address: str, hop: int, parcels: pa.Ta
     yield from _ledger_rows(parcels)
 
 
-def _answer(cells: Cells, parcels: pa.Table) -> Iterator[Columns]:
+def _answer(cells: Cells, as_filter: bool, parcels: pa.Table) -> Iterator[Columns]:
     asked = _contents(parcels, _QUESTION)
     keys = asked["key"].copy()
     order = hash_order(keys)
@@ -161,14 +176,11 @@ def _answer(cells: Cells, parcels: pa.Table) -> Iterator[Columns]:
     def per_key(reducer: np.ufunc, values: np.ndarray) -> np.ndarray:
         return np.repeat(reducer.reduceat(values, runs[:-1]), np.diff(runs))
 
-    answers = _records(
-        _ANSWER,
-        home=asked["home"],
-        place=asked["place"],
-        first_id=per_key(np.minimum, asked["first_id"]),
-        holders=per_key(np.add, asked["holders"].astype(np.int64) + 1),
-        signature=per_key(np.add, asked["signature"] + _tags(asked["home"], asked["row"])),
-    )
+    first_ids = per_key(np.minimum, asked["first_id"])
+    answers = _records(_ANSWER, home=asked["home"], place=asked["place"], first_id=first_ids)
+    if not as_filter:
+        answers["holders"] = per_key(np.add, asked["holders"].astype(np.int64) + 1)
+        answers["signature"] = per_key(np.add, asked["signature"] + _tags(asked["home"], asked["row"]))
     # Neighbouring keys of a text mostly have the same holders, so in this order they compress well.
     answers = answers.take(np.argsort(answers["home"] << 32 | answers["place"]))
     yield _parcel_rows(*cells.send(answers, "home", parcels["cell"][0].as_py(), 0))

@@ -65,7 +65,8 @@ class SuffixDedup:
         """
         spark = docs.sparkSession
         extract, conclude = partial(_minimizer_keys, window=self.window), partial(_cuts, window=self.window)
-        found = with_shared_keys(docs.where("doc_id IS NOT NULL"), extract, conclude, _CUTS, self.chunking)
+        identified = docs.where("doc_id IS NOT NULL")
+        found = with_shared_keys(identified, extract, conclude, _CUTS, self.chunking, as_filter=True)
         cuts = materialize_step(found.distinct())
         # Both joins with the texts are in one plan and have the same keys, so they share one shuffle.
         texts = with_row_key(id_and_text(docs))
@@ -83,8 +84,8 @@ class SuffixDedup:
 
     def _repeats(self, passages: DataFrame, space: Workspace, crowded: DataFrame | None) -> DataFrame:
         """The columns of ``passages`` for each repeated span in one, with ``start`` moved to it, and its ``end``."""
-        named = passages.withColumn("digest", F.xxhash64("shard", "passage"))
-        distinct = named.groupBy("shard", "digest", "passage").agg(F.min("doc_id").alias("doc_id"))
+        digest = F.xxhash64("shard", "passage").alias("digest")
+        distinct = passages.groupBy("shard", "passage").agg(F.min("doc_id").alias("doc_id"), digest)
         sortable = distinct if crowded is None else attach(distinct, crowded, ["shard"], "left_anti")
         sort = partial(_sort_shards, window=self.window, space=space)
         returns = "shard long, digest long, first_id long, offsets array<long>, limits array<long>"
@@ -92,7 +93,7 @@ class SuffixDedup:
         if crowded is not None:
             verdicts = verdicts.unionByName(self._by_string(attach(distinct, crowded, ["shard"], "left_semi"), space))
 
-        places = named.withColumn("size", F.octet_length("passage").cast("long")).drop("passage")
+        places = passages.select("*", digest, F.octet_length("passage").cast("long").alias("size")).drop("passage")
         spans = "if(doc_id > first_id, array(struct(0L AS offsets, size AS limits)), arrays_zip(offsets, limits))"
         others = [name for name in passages.columns if name not in ("start", "shard", "passage")]
         judged = attach(places, verdicts, ["shard", "digest"])
@@ -123,8 +124,7 @@ def _minimizer_keys(texts: pa.Array, window: int) -> Keys:
     """A key per run of strings. Its note is twice their number, plus 1 if a passage must start there."""
     runs, hashes = minimizer_runs(as_bytes(texts), window)
     notes = 2 * (runs.ends - runs.starts) + (hashes.astype(np.uint16) % _CUT_EVERY == 0)
-    # Keys that collide only add passages to be sorted, so 48 bits are enough.
-    return Keys(hashes >> 16 << 16, np.searchsorted(runs.rows, np.arange(len(texts) + 1)), notes.astype(np.uint32))
+    return Keys(hashes, np.searchsorted(runs.rows, np.arange(len(texts) + 1)), notes.astype(np.uint32))
 
 
 def _cuts(chunk: SharedKeys, window: int) -> Columns:
