@@ -22,7 +22,7 @@ _COMPARABLE = """
     AND exists(embedding, part -> part != 0)
 """
 _VECTOR = ["first_id", "vector_key"]
-_BUCKET = ["scope", "table", "bucket"]
+_TILE = ["bucket", "scope", "table", "low_block", "high_block"]
 
 
 def near_duplicate_vectors(
@@ -46,18 +46,20 @@ def near_duplicate_vectors(
     rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "label", "embedding").withColumn(
         "comparable", F.expr(f"coalesce(vec_id IS NOT NULL AND {_COMPARABLE}, false)")
     )
+    # Two unrelated hashes stand for a vector in joins, so that it crosses fewer shuffles.
+    fingerprint = {"vector_key": F.xxhash64("label", "embedding"), "vector_check": F.hash("label", "embedding")}
     comparable = rows.where("comparable")
     copies = aggregate(comparable, ["label", "embedding"], "min(vec_id) AS first_id", "count(*) AS copies")
-    distinct = materialize_step(copies.withColumn("vector_key", F.xxhash64("label", "embedding")))
+    distinct = materialize_step(_hashed(copies.withColumns(fingerprint), hashing))
 
     compare = partial(_compare_tiles, threshold=threshold, probes=hashing.probes)
-    tiles = _tiles(materialize_step(_hashed(distinct, hashing)), hashing.probes, block_rows)
+    tiles = _tiles(distinct, hashing.probes, block_rows)
     returns = "first_id long, vector_key long, linked long, root long"
-    found = materialize_step(map_groups(tiles, [*_BUCKET, "low_block", "high_block"], compare, returns))
+    found = materialize_step(map_groups(tiles, _TILE, compare, returns))
 
     counted = distinct.join(found.groupBy(*_VECTOR).agg(F.sum("linked").alias("linked")), _VECTOR, "left")
     members = materialize_step(
-        attach(comparable, counted, ["label", "embedding"])
+        attach(comparable.withColumns(fingerprint), counted.drop("embedding"), list(fingerprint))
         .selectExpr("vec_id", "first_id", "coalesce(linked, 0) + copies - 1 AS n_links")
         .unionByName(rows.where("NOT comparable").selectExpr("vec_id", "vec_id AS first_id", "0L AS n_links"))
     )
@@ -68,38 +70,36 @@ def near_duplicate_vectors(
 
 
 def _hashed(distinct: DataFrame, hashing: CrossPolytope) -> DataFrame:
-    """Add each vector's ``buckets``, table by table, and its ``scope``: a hash of label and length."""
+    """Add each vector's ``buckets``, table by table. They include its ``scope``: a hash of label and length."""
 
-    def add_buckets(embeddings: pa.Array, *others: pa.Array) -> Columns:
+    def add_buckets(embeddings: pa.Array, scopes: pa.Array, *others: pa.Array) -> Columns:
         values, bounds = flat_lists(embeddings)
         lengths = np.diff(bounds)
-        buckets = np.zeros((len(lengths), hashing.tables, hashing.probes), np.int64)
+        buckets = np.zeros((len(lengths), hashing.tables, hashing.probes), np.int64) + scopes.to_numpy()[:, None, None]
         for length in np.unique(lengths):
             chosen = np.flatnonzero(lengths == length)
-            buckets[chosen] = hashing.buckets(unit_vectors(values[bounds[chosen, None] + np.arange(length)]))
-        return embeddings, *others, list_array(buckets.ravel(), np.arange(len(bounds)) * buckets[0].size)
+            buckets[chosen] += hashing.buckets(unit_vectors(values[bounds[chosen, None] + np.arange(length)]))
+        return embeddings, scopes, *others, list_array(buckets.ravel(), np.arange(len(bounds)) * buckets[0].size)
 
-    scoped = distinct.selectExpr("embedding", *_VECTOR, "copies", "xxhash64(label, size(embedding)) AS scope")
+    scoped = distinct.selectExpr("embedding", "xxhash64(label, size(embedding)) scope", "* EXCEPT (label, embedding)")
     return map_slices(scoped, add_buckets, scoped.withColumn("buckets", F.lit(None).cast("array<long>")).schema)
 
 
 def _tiles(hashed: DataFrame, probes: int, block_rows: int) -> DataFrame:
     """Each vector once for every pair of blocks, in every bucket, in which it must be compared."""
-    visits = hashed.selectExpr(*_VECTOR, "scope", "posexplode(buckets) AS (place, bucket)").selectExpr(
-        *_VECTOR, "scope", f"place DIV {probes} AS table", "bucket", f"place % {probes} = 0 AS at_home"
-    )
+    visits = hashed.selectExpr(*_VECTOR, "posexplode(buckets) AS (place, bucket)")
     meetings = (
-        visits.groupBy(*_BUCKET)
-        .agg(F.count("*").alias("visitors"), F.bool_or("at_home").alias("inhabited"))
+        aggregate(visits, ["bucket"], "count(*) AS visitors", f"bool_or(place % {probes} = 0) AS inhabited")
         .where("inhabited AND visitors > 1")
-        .selectExpr(*_BUCKET, f"ceil(visitors / {block_rows}) AS blocks")
+        .selectExpr("bucket", f"ceil(visitors / {block_rows}) AS blocks")
     )
     return (
-        attach(visits, meetings, _BUCKET)
-        .join(hashed.drop("scope"), _VECTOR)
+        attach(visits, meetings, ["bucket"])
+        .join(hashed, _VECTOR)
+        .selectExpr("*", f"place DIV {probes} AS table", f"place % {probes} = 0 AS at_home")
         .selectExpr("*", "pmod(vector_key, blocks) AS block", "explode(sequence(0, blocks - 1)) AS partner")
         .selectExpr(
-            *_BUCKET,
+            *_TILE[:3],
             "least(block, partner) AS low_block",
             "greatest(block, partner) AS high_block",
             "block <= partner AS in_low",
