@@ -1,10 +1,12 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from tests.llm import brute_force
 from tests.llm.corpus import Docs, documents, odd_docs, prose, tuples
 from touchline.llm import secret_scan
-from touchline.llm.secret_scan import redact_secrets, scan_secrets
+from touchline.llm.secret_scan import RULES, redact_secrets, scan_secrets
 
 # Every credential in this file is made up for the test.
 ACCESS = "AKIA" + "EXAMPLE0" * 2
@@ -60,6 +62,18 @@ def test_redaction_masks_exactly_the_reported_spans(spark):
     assert tuples(redact_secrets(documents(spark, rows + odd), "#")) == tuples(documents(spark, expected))
 
 
+def test_a_hint_occurs_in_every_text_that_its_rule_matches(spark):
+    names = ["PASSWORD", "passwd", "Secret", "token", "api_key", "ApiKey", "pwd", "pass", "passphrase", "PIN", "auth"]
+    signs = [f"{quote}{' ' * blanks}{sign}" for quote in ("", "'", '"') for blanks in (0, 1, 2, 300) for sign in ":="]
+    texts = [f"{name}{sign}madeup" for name in names for sign in signs]
+    leads = [(filler * 45)[:size] for filler in ("a ", "😀", "é\n", "x" * 19 + "-") for size in range(45)]
+    texts += [f"{lead}{run}{end}" for lead in leads for run in (ACCESS, HEX[:24], KEY[:20]) for end in ("", " and")]
+    texts += [f"{'a b ' * 500_000}{ACCESS}", *(text for _, text in jumbled_docs())]
+    text, hinted = F.col("text"), [rule for rule in RULES if rule.hint]
+    verdicts = (F.bool_and(F.when(text.rlike(rule.pattern), text.rlike(rule.hint))) for rule in hinted)
+    assert list(documents(spark, list(enumerate(texts))).agg(*verdicts).first()) == [True] * len(hinted)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert scan_secrets(documents(spark, [])).count() == redact_secrets(documents(spark, [])).count() == 0
 

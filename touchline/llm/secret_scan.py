@@ -1,5 +1,8 @@
 """Finding and redacting credentials, also those made of several parts, with Spark SQL alone."""
 
+from collections import defaultdict
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +20,8 @@ class Rule(NamedTuple):
     """A pattern for one part of a credential.
 
     A match counts if its ``group`` has at least ``least`` characters. A strong match is always
-    reported, a weak one only near a complementary part.
+    reported, a weak one only near a complementary part. ``hint`` is a pattern that is faster to
+    search for and that occurs in every text with a match.
     """
 
     kind: str
@@ -26,13 +30,20 @@ class Rule(NamedTuple):
     pattern: str
     group: int = 0
     least: int = 0
+    hint: str | None = None
 
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
+_STRONG_NAMES = "password|passwd|secret|token|api_?key"
+_WEAK_NAMES = "pwd|passphrase|pass|pin|auth|key"
+# Signs are far rarer than letters, so this looks back from a sign for a name, or for blanks that may follow one.
+_NAMED_SIGN = rf"""[:=](?<=(?:(?i:{_STRONG_NAMES}|{_WEAK_NAMES})["']?\x20?|\x20\x20)[:=])"""
+# Hops to the last separator among the next 20 characters until there is none, instead of starting at each one.
+_LONG_RUN = r"\A(?s:.{0,19}[^\w+/])*+[\w+/]{20}"
 RULES = (
-    Rule("assign", SECRET, True, rf"(?i)(password|passwd|secret|token|api_?key){_ASSIGNED}([A-Za-z0-9+/_.=-]+)", 2, 6),
-    Rule("access", IDENTIFIER, True, r"AKIA[A-Z0-9]{16,}"),
-    Rule("hex", SECRET, True, r"[0-9a-f]{24,}"),
+    Rule("assign", SECRET, True, rf"(?i)({_STRONG_NAMES}){_ASSIGNED}([A-Za-z0-9+/_.=-]+)", 2, 6, _NAMED_SIGN),
+    Rule("access", IDENTIFIER, True, r"AKIA[A-Z0-9]{16,}", hint=_LONG_RUN),
+    Rule("hex", SECRET, True, r"[0-9a-f]{24,}", hint=_LONG_RUN),
     Rule(
         "linked_id",
         IDENTIFIER,
@@ -43,7 +54,8 @@ RULES = (
         "linked_secret",
         SECRET,
         False,
-        rf"""(?i)(?<![a-z])(?:pwd|pass(?:phrase)?|pin|auth|key){_ASSIGNED}[^\s"',;]{{4,}}""",
+        rf"""(?i)(?<![a-z])(?:{_WEAK_NAMES}){_ASSIGNED}[^\s"',;]{{4,}}""",
+        hint=_NAMED_SIGN,
     ),
     # A long run of base64 characters with a digit and both cases.
     Rule(
@@ -51,6 +63,7 @@ RULES = (
         SECRET,
         False,
         r"(?<![\w+/])(?=[\w+/]{20})(?=[\w+/]*\d)(?=[\w+/]*[A-Z])(?=[\w+/]*[a-z])[\w+/]+={0,2}",
+        hint=_LONG_RUN,
     ),
     Rule(
         "linked_endpoint",
@@ -101,11 +114,18 @@ def _spans_by_row(rows: DataFrame, reach: int) -> DataFrame:
     return reported.groupBy(*_ROW).agg(spans.cast(_SPANS).alias("spans"))
 
 
+def _is_suspect(text: Column) -> Column:
+    """Whether the text has a strong match or some secret, without which it has nothing to report."""
+    by_hint = defaultdict(list)
+    for rule in RULES:
+        if rule.strong or rule.role == SECRET:
+            by_hint[rule.hint or ""].append(f"(?:{rule.pattern})")
+    return reduce(or_, (text.rlike(hint) & text.rlike("|".join(patterns)) for hint, patterns in by_hint.items()))
+
+
 def _parts(rows: DataFrame) -> DataFrame:
     """One row per match of any rule, with its span and scope."""
-    # Only a text with a strong match or some secret can have anything to report.
-    needed = "|".join(f"(?:{rule.pattern})" for rule in RULES if rule.strong or rule.role == SECRET)
-    suspects = rows.where(F.col("text").rlike(needed)).select(*_ROW, "text").distinct()
+    suspects = rows.where(_is_suspect(F.col("text"))).select(*_ROW, "text").distinct()
     by_rule = F.array(*(_matches(number, rule) for number, rule in enumerate((*RULES, _SCOPE_BREAK))))
     matches = suspects.select(*_ROW, F.inline(by_rule)).selectExpr(
         *_ROW, "rule", "kind", "role", "strong", "posexplode(matches) AS (place, found)"
@@ -115,7 +135,7 @@ def _parts(rows: DataFrame) -> DataFrame:
         matches.repartition(*_ROW)
         .withColumn("end", F.sum(F.col("found.gap") + F.col("found.size")).over(so_far))
         .withColumn("start", F.col("end") - F.col("found.size"))
-        .where("found.counts")
+        .where("found.size IS NOT NULL AND found.short IS NOT TRUE")
     )
     breaks = F.count_if(F.col("role").isNull()).over(Window.partitionBy(*_ROW).orderBy("start"))
     return located.withColumn("scope", breaks).where("role IS NOT NULL").drop("place", "found")
@@ -128,13 +148,14 @@ def _matches(number: int, rule: Rule) -> Column:
         return F.transform(F.regexp_extract_all("text", F.lit(rule.pattern), group), lambda match: F.length(match))
 
     gaps = F.transform(F.split("text", rule.pattern, -1), lambda gap: F.length(gap))
-    counts = F.transform(sizes(rule.group), lambda size: size >= rule.least)
+    measured = sizes(rule.group) if rule.least else F.array().cast("array<int>")
+    short = F.transform(measured, lambda size: size < rule.least)
     return F.struct(
         F.lit(number).alias("rule"),
         F.lit(rule.kind).alias("kind"),
         F.lit(rule.role).cast("string").alias("role"),
         F.lit(rule.strong).alias("strong"),
-        F.arrays_zip(gaps.alias("gap"), sizes(0).alias("size"), counts.alias("counts")).alias("matches"),
+        F.arrays_zip(gaps.alias("gap"), sizes(0).alias("size"), short.alias("short")).alias("matches"),
     )
 
 
