@@ -65,6 +65,33 @@ def test_pairs_at_the_threshold_meet_and_unrelated_ones_do_not():
     assert meetings(far).mean() < 1e-3
 
 
+@pytest.mark.parametrize(
+    "threshold, count, length", [(0.98, 10, 64), (0.98, 10**10, 64), (0.98, 10**6, 300), (0.9, 10**4, 64), (1, 1, 2)]
+)
+def test_tuned_hashing_keeps_buckets_sparse_and_the_chance_of_a_miss_low(threshold, count, length):
+    hashing, random = CrossPolytope.tuned(threshold, count, length), np.random.default_rng(2)
+    units = unit_vectors(random.normal(size=(1000, length)))
+    own, near = hashing.buckets(units), hashing.buckets(turned(units, threshold, random))
+    met = ((own[:, :, :1] == near) | (near[:, :, :1] == own)).any(axis=2)
+    assert met.any(axis=1).all()
+    assert np.prod(1 - met.mean(axis=0)) < 2e-5
+    assert (2 * max(length, 64)) ** hashing.hashes > 10 * count
+
+
+def test_a_lower_threshold_loses_no_links(spark):
+    random = np.random.default_rng(3)
+    units = unit_vectors(random.normal(size=(300, 64)))
+    rows = [(vec_id, vector.tolist(), 1) for vec_id, vector in enumerate([*units, *turned(units, 0.851, random)])]
+    expected = [(vec_id, 1, vec_id % 300, vec_id < 300) for vec_id in range(600)]
+    assert tuples(near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), 0.85)) == tuples(expected)
+
+
+@pytest.mark.parametrize("threshold", [0.2, 0, 1.5])
+def test_a_threshold_out_of_reach_is_refused(spark, threshold):
+    with pytest.raises(ValueError, match="cosine"):
+        near_duplicate_vectors(spark.createDataFrame([], SCHEMA), threshold)
+
+
 def test_the_fast_transform_equals_the_hadamard_matrix():
     matrix = np.array([[(-1) ** (row & column).bit_count() for column in range(16)] for row in range(16)])
     values = np.random.default_rng(0).normal(size=(16, 5))

@@ -26,13 +26,14 @@ _TILE = ["bucket", "scope", "table", "low_block", "high_block"]
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.98, hashing: CrossPolytope = CrossPolytope(), block_rows: int = BLOCK_ROWS
+    vectors: DataFrame, threshold: float = 0.98, hashing: CrossPolytope | None = None, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Link the vectors (``vec_id``, ``embedding``, ``label``) of one label whose cosine reaches ``threshold``.
 
     Returns for each row ``vec_id``, ``n_links`` (the other rows linked directly), ``component_id``
     (the smallest id that links lead to) and ``kept`` (whether that is its own id). Every link is
-    verified in double precision; ``hashing`` sets the small chance of missing one.
+    verified in double precision, and a pair exactly at the threshold links. Unless ``hashing`` is
+    given, it is tuned to the table so that about one such pair in 100,000 is missed at most.
 
     Equal vectors are searched once. A vector is sent only to buckets in which it meets another,
     and a bucket of more than ``block_rows`` is compared block against block in separate tasks.
@@ -43,12 +44,15 @@ def near_duplicate_vectors(
     null and the row is kept. Repeated rows are copies of each other, and rows that share an id
     share a component. Other columns are ignored, and an empty table gives no rows.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError(f"The threshold must be a cosine above 0, not {threshold}")
     rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "label", "embedding").withColumn(
         "comparable", F.expr(f"coalesce(vec_id IS NOT NULL AND {_COMPARABLE}, false)")
     )
     # Two unrelated hashes stand for a vector in joins, so that it crosses fewer shuffles.
     fingerprint = {"vector_key": F.xxhash64("label", "embedding"), "vector_check": F.hash("label", "embedding")}
     comparable = rows.where("comparable")
+    hashing = hashing or _tuned_hashing(comparable, threshold)
     copies = aggregate(comparable, ["label", "embedding"], "min(vec_id) AS first_id", "count(*) AS copies")
     distinct = materialize_step(_hashed(copies.withColumns(fingerprint), hashing))
 
@@ -69,6 +73,13 @@ def near_duplicate_vectors(
     )
 
 
+def _tuned_hashing(comparable: DataFrame, threshold: float) -> CrossPolytope:
+    """The hash tables for the largest label and the longest vectors."""
+    labels = aggregate(comparable, ["label"], "count(*) AS vectors", "max(size(embedding)) AS length")
+    count, length = labels.selectExpr("coalesce(max(vectors), 0)", "coalesce(max(length), 1)").first()
+    return CrossPolytope.tuned(threshold, count, length)
+
+
 def _hashed(distinct: DataFrame, hashing: CrossPolytope) -> DataFrame:
     """Add each vector's ``buckets``, table by table. They include its ``scope``: a hash of label and length."""
 

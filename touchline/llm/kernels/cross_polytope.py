@@ -1,6 +1,7 @@
 """Cross-polytope hashing with multiprobe (Andoni et al., 2015), and exact checks of the pairs that collide."""
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -9,6 +10,12 @@ from touchline.kernels.hashing import mix
 _ROTATION_ROUNDS = 3
 _MIN_WIDTH = 64
 _BLOCK_CELLS = 2**18
+# With so many buckets per vector in each table, most visits meet no stranger and the vector need not be sent.
+_BUCKETS_PER_VECTOR = 32
+_TRIAL_PAIRS = 1000
+_LOWEST_MEETING_RATE = 0.02
+
+MISS_CHANCE = 1e-5
 
 
 @dataclass(frozen=True)
@@ -17,7 +24,7 @@ class CrossPolytope:
 
     One hash rotates a vector at random and names the signed axis closest to it. A bucket combines
     ``hashes`` of them. In each table a vector lives in one bucket and probes the next likeliest
-    ones, ``probes`` in all. The defaults miss fewer than one in 100,000 pairs at cosine 0.98.
+    ones, ``probes`` in all. ``tuned`` finds the settings that suit a table of vectors.
     """
 
     tables: int = 8
@@ -25,9 +32,33 @@ class CrossPolytope:
     probes: int = 4
     seed: int = 42
 
+    @classmethod
+    def tuned(cls, threshold: float, count: int, length: int, miss_chance: float = MISS_CHANCE) -> "CrossPolytope":
+        """The family for ``count`` vectors of ``length`` parts that may all be compared with each other.
+
+        Hashes are added as the count grows, so that buckets stay nearly empty and the work does not
+        grow with its square. Tables are added until a pair at the ``threshold`` is missed no more
+        often than ``miss_chance``, which therefore holds alike for every count and length.
+        """
+        needed = math.ceil(math.log(max(count, 1) * _BUCKETS_PER_VECTOR, 2 * _width(length)))
+        family = cls(hashes=max(cls.hashes, needed))
+        rate = family.meeting_rate(threshold, length)
+        if rate < _LOWEST_MEETING_RATE:
+            raise ValueError(f"A cosine of {threshold} is too low to find its pairs among {count} vectors by hashing")
+        return replace(family, tables=math.ceil(math.log(miss_chance, max(1 - rate, 1 / _TRIAL_PAIRS))))
+
+    def meeting_rate(self, cosine: float, length: int) -> float:
+        """The chance that two vectors at this cosine meet in one table, measured on random pairs."""
+        random = np.random.default_rng(self.seed)
+        units = unit_vectors(random.normal(size=(_TRIAL_PAIRS, _width(length))))
+        noise = random.normal(size=units.shape)
+        across = unit_vectors(noise - (noise * units).sum(axis=1, keepdims=True) * units)
+        ours, theirs = self.buckets(units), self.buckets(cosine * units + math.sqrt(1 - cosine**2) * across)
+        return float(((ours[..., :1] == theirs) | (theirs[..., :1] == ours)).any(axis=2).mean())
+
     def buckets(self, units: np.ndarray) -> np.ndarray:
         """For each unit vector and table, its own bucket and then those that it probes."""
-        width = max(_MIN_WIDTH, 1 << (units.shape[1] - 1).bit_length())
+        width = _width(units.shape[1])
         rotations = self.tables * self.hashes
         signs = np.random.default_rng(self.seed).choice(np.float32([-1, 1]), (_ROTATION_ROUNDS, width, 1, rotations))
         rows = max(_BLOCK_CELLS // (width * rotations), 1)
@@ -57,6 +88,11 @@ class CrossPolytope:
         return np.concatenate((home, home + np.take_along_axis(swaps, likeliest, axis=-1)), axis=-1)
 
 
+def _width(length: int) -> int:
+    """The power of two to which vectors of this length are padded."""
+    return max(_MIN_WIDTH, 1 << (length - 1).bit_length())
+
+
 def hadamard(values: np.ndarray) -> np.ndarray:
     """The fast Walsh-Hadamard transform along the first axis, unscaled and in place."""
     for level in range(len(values).bit_length() - 1):
