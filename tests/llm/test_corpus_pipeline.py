@@ -45,5 +45,11 @@ def test_a_stage_takes_odd_rows_and_returns_its_columns(spark, odd_folder, name,
     assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in rows)
 
 
+def test_the_last_stage_encodes_every_odd_row(spark, odd_folder, piece_library):
+    encoded = corpus_pipeline.encode_pieces(spark, documents(spark, odd_docs()), odd_folder)
+    expected = [(doc_id, piece_library.encode(text or "")) for doc_id, text in odd_docs()]
+    assert tuples(encoded.select("doc_id", "ids")) == tuples(expected)
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [], [])).count() == 0

@@ -58,6 +58,11 @@ def test_odd_rows_are_each_judged_by_their_own_text(spark, benchmark):
     assert tuples(drop_contaminated(docs, benchmark)) == tuples(documents(spark, odd_docs()))
 
 
+def test_an_item_without_an_id_contaminates_but_is_not_counted(spark):
+    nameless = documents(spark, [(None, ITEMS[9])]).withColumnRenamed("doc_id", "item_id")
+    assert tuples(flag_contaminated(documents(spark, [(1, ITEMS[9])]), nameless)) == [(1, True, 0, 1, 40)]
+
+
 def test_an_empty_side_finds_nothing(spark, benchmark):
     assert flag_contaminated(documents(spark, []), benchmark).count() == 0
     assert drop_contaminated(documents(spark, [(1, ITEMS[9])]), benchmark.limit(0)).count() == 1

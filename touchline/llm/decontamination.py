@@ -52,7 +52,9 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """For each row: ``doc_id``, ``contaminated``, ``n_items``, ``n_overlaps`` and ``longest_overlap``.
 
     See ``find_overlaps``. Rows with a null or repeated id are each judged by their own text. A null
-    or empty text is clean, as is every text if the benchmark is empty. No documents give no rows.
+    or empty text is clean, as is every text if the benchmark is empty. An item with a null id
+    contaminates like any other but adds nothing to ``n_items``. Other columns are ignored, whatever
+    their names. No documents give no rows.
     """
     figures = {
         "n_items": F.count_distinct("item_id"),

@@ -42,7 +42,8 @@ class JaccardJoin:
 
     A null, empty or blank text has no shingles and links with nothing, nor does a row with a null
     id. Texts of any length count whole. A pair exactly at the threshold links. Rows that share an
-    id share a component. An empty table gives no rows.
+    id share a component. Other columns play no part, whatever their names, and an empty table
+    gives no rows.
     """
 
     words: int = 5

@@ -33,7 +33,8 @@ def score_quality(docs: DataFrame, forest: Forest) -> DataFrame:
     """For each row, ``doc_id`` and a ``score`` from 0 to 1: the chance that the text is good.
 
     The score depends on the whole text and nothing else, so repeated rows score alike and a null
-    id is no obstacle. A null text scores as an empty one. An empty table gives no rows.
+    id is no obstacle. A null text scores as an empty one. Other columns are ignored, whatever
+    their names, and an empty table gives no rows.
     """
 
     def score(ids: pa.Array, texts: pa.Array) -> Columns:

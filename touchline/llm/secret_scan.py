@@ -87,7 +87,8 @@ def scan_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     count code points, exclude their end, and are ordered by start and then as ``RULES`` is.
 
     A null or empty text has no spans, and a text of any length is scanned whole. Rows with a null
-    or repeated id each get the spans of their own text. An empty table gives no rows.
+    or repeated id each get the spans of their own text. Other columns are ignored, whatever their
+    names, and an empty table gives no rows.
     """
     rows = with_row_key(docs.select("doc_id", "text"))
     found = attach(rows.select(*_ROW), _spans_by_row(rows, reach), _ROW, "left")

@@ -20,7 +20,8 @@ class SentencePieces:
 
     Every input row gives one output row, whether its id is null or repeated. A null or empty text
     has no ids, null or empty ids decode to the empty text, and a text of any length is encoded
-    whole. Of merges with equal scores the leftmost comes first.
+    whole. Of merges with equal scores the leftmost comes first. Other columns are ignored,
+    whatever their names, and an empty table gives no rows.
     """
 
     def __init__(self, spark: SparkSession, model_path: str) -> None:

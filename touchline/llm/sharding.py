@@ -31,7 +31,8 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 42, bucket_byt
     differ by at most one. The order depends on ids, texts and settings, not on the partitioning.
 
     Every row gets a place of its own: those with a null id or text, very long ones, and each copy
-    of a repeated row. With fewer rows than shards, some shards are empty.
+    of a repeated row. With fewer rows than shards, some shards are empty, and an empty table gives
+    no rows. Columns named ``shard`` or ``slot`` are replaced, and all others are carried unchanged.
     """
     if shards < 1:
         raise ValueError(f"There must be at least one shard, not {shards}")

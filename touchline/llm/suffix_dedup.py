@@ -46,7 +46,7 @@ class SuffixDedup:
     The result is exact. Strings are judged on the input, may overlap, and never cross documents;
     a repeat within one document stays. A null text is empty, and texts of any length count whole.
     Rows with the same id are not earlier than each other, and a row with a null id neither loses
-    bytes nor takes any. An empty table gives no rows.
+    bytes nor takes any. Other columns are ignored, whatever their names. An empty table gives no rows.
     """
 
     window: int = 50

@@ -48,7 +48,7 @@ class TokenStore:
         ``tokenizer_path`` is a file of the tokenizers library, and ``path`` must be new. A block
         holds up to ``block_bytes`` of text, or one longer text. A null or empty text is the end id
         alone. Null ids come first. Rows with the same id are all stored, ordered by a hash of
-        their text. An empty table gives an empty store.
+        their text. Other columns are ignored, whatever their names. An empty table gives an empty store.
         """
         if exists(self.spark, self.path):
             raise FileExistsError(f"{self.path} already exists")

@@ -57,8 +57,8 @@ def score_toxicity(docs: DataFrame, model: WindowClassifier | None) -> DataFrame
     Windows of 32 words start every 24 words and cover the text however long it is. All are read,
     and the four worst add up, so harmless text around an insult never dilutes it. The score
     depends on the text alone: repeated rows score alike and a null id is no obstacle. A null
-    text, an empty one and one without words score 0, as does every text without a model. An empty
-    table gives no rows.
+    text, an empty one and one without words score 0, as does every text without a model. Other
+    columns are ignored, whatever their names, and an empty table gives no rows.
     """
 
     def score(ids: pa.Array, texts: pa.Array) -> Columns:
