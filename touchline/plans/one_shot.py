@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from touchline.operators.groups import stack
 from touchline.operators.merge import settle_in_stats_spelling
 from touchline.operators.quality import distinct_match_counts
 from touchline.operators.selection import EVERYTHING, Selection
-from touchline.plans.stages import store_features
+from touchline.plans.stages import feature_result
 from touchline.plans.store import StageResult, Store
 from touchline.session import materialize
 from touchline.sources.files import export_csv
@@ -44,10 +45,11 @@ def run_one_shot(store: Store, providers: Providers, selection: Selection = EVER
 
     def work(cohorts: DataFrame, run: int) -> StageResult:
         assessed = materialize(assess_teams(settle_in_stats_spelling(providers)))
-        result = store_features(store, assessed, cohorts)
+        result = feature_result(store, assessed, cohorts)
         full = full_table(assessed)
-        export_csv(full, store.report_path("features", "full_csv", run))
-        return replace(result, reports={**result.reports, "match_counts": distinct_match_counts(full)})
+        export = partial(export_csv, full, store.report_path("features", "full_csv", run))
+        reports = {**result.reports, "match_counts": distinct_match_counts(full)}
+        return replace(result, reports=reports, writes=[*result.writes, export])
 
     delivered = stack(table.select(*COHORT) for table in (providers.stats["standard"], providers.matches))
     return store.run_stage("features", delivered.distinct(), work)
