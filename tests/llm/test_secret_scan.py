@@ -45,6 +45,10 @@ def test_weak_parts_are_reported_only_beside_a_complement_in_their_scope(spark):
         "see https://api.example.test with token=abcdef": ["https://api.example.test", "token=abcdef"],
         f"https://example.test/{KEY}": [],
         "user=alice\n\nuser=bob pin: 1234\n\npin: 9999": ["user=bob", "pin: 1234"],
+        "use postgres://app:made!up@db.example.test:5432/shop.": ["app", "made!up", "db.example.test:5432/shop"],
+        'server="redis://:madeup@cache.example.test"': ["madeup", "cache.example.test"],
+        "ssh://git@example.test:22/app or https://example.test:8080?to=bob@example.test": [],
+        "mailto:bob@example.test at 10:30@home": [],
     }
     texts = list(expected)
     rows = scan_secrets(documents(spark, list(enumerate(texts)))).collect()
@@ -68,6 +72,7 @@ def test_a_hint_occurs_in_every_text_that_its_rule_matches(spark):
     texts = [f"{name}{sign}madeup" for name in names for sign in signs]
     leads = [(filler * 45)[:size] for filler in ("a ", "😀", "é\n", "x" * 19 + "-") for size in range(45)]
     texts += [f"{lead}{run}{end}" for lead in leads for run in (ACCESS, HEX[:24], KEY[:20]) for end in ("", " and")]
+    texts += [f"amqp://{user}:madeup@example.test" for user in ("", "app", "a" * 64)]
     texts += [f"{'a b ' * 500_000}{ACCESS}", *(text for _, text in jumbled_docs())]
     text, hinted = F.col("text"), [rule for rule in RULES if rule.hint]
     verdicts = (F.bool_and(F.when(text.rlike(rule.pattern), text.rlike(rule.hint))) for rule in hinted)

@@ -36,12 +36,19 @@ class Rule(NamedTuple):
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 _STRONG_NAMES = "password|passwd|secret|token|api_?key"
 _WEAK_NAMES = "pwd|passphrase|pass|pin|auth|key"
-# Signs are far rarer than letters, so this looks back from a sign for a name, or for blanks that may follow one.
-_NAMED_SIGN = rf"""[:=](?<=(?:(?i:{_STRONG_NAMES}|{_WEAK_NAMES})["']?\x20?|\x20\x20)[:=])"""
+# A URL may hold all three parts, as in scheme://user:password@host.
+_SCHEME = r"[a-z][a-z0-9+]{1,15}://"
+_URL_USER = r"[\w.%+-]{0,64}"
+_URL_PASSWORD = r"""[^\s@/?#"]{1,256}"""
+_URL_LOGIN = f"{_URL_USER}:{_URL_PASSWORD}@"
+_BEFORE_PLAIN_HOST = rf"(?:{_SCHEME}|(?:host(?:name)?|server|endpoint){_ASSIGNED})(?!(?:{_SCHEME})?{_URL_LOGIN})"
+# Signs are far rarer than letters, so this looks back from a sign for a name, or for blanks that may follow one,
+# and ahead for the login of a URL.
+_SECRET_SIGN = rf"""[:=](?:(?<=(?:(?i:{_STRONG_NAMES}|{_WEAK_NAMES})["']?\x20?|\x20\x20)[:=])|//{_URL_LOGIN})"""
 # Hops to the last separator among the next 20 characters until there is none, instead of starting at each one.
 _LONG_RUN = r"\A(?s:.{0,19}[^\w+/])*+[\w+/]{20}"
 RULES = (
-    Rule("assign", SECRET, True, rf"(?i)({_STRONG_NAMES}){_ASSIGNED}([A-Za-z0-9+/_.=-]+)", 2, 6, _NAMED_SIGN),
+    Rule("assign", SECRET, True, rf"(?i)({_STRONG_NAMES}){_ASSIGNED}([A-Za-z0-9+/_.=-]+)", 2, 6, _SECRET_SIGN),
     Rule("access", IDENTIFIER, True, r"AKIA[A-Z0-9]{16,}", hint=_LONG_RUN),
     Rule("hex", SECRET, True, r"[0-9a-f]{24,}", hint=_LONG_RUN),
     Rule(
@@ -55,8 +62,10 @@ RULES = (
         SECRET,
         False,
         rf"""(?i)(?<![a-z])(?:{_WEAK_NAMES}){_ASSIGNED}[^\s"',;]{{4,}}""",
-        hint=_NAMED_SIGN,
+        hint=_SECRET_SIGN,
     ),
+    Rule("linked_user", IDENTIFIER, False, rf"(?<=://)(?={_URL_LOGIN})[^:]+"),
+    Rule("linked_password", SECRET, False, rf"(?<=:)(?<=://{_URL_USER}:){_URL_PASSWORD}(?=@)", hint=_SECRET_SIGN),
     # A long run of base64 characters with a digit and both cases.
     Rule(
         "linked_key",
@@ -69,7 +78,7 @@ RULES = (
         "linked_endpoint",
         ENDPOINT,
         False,
-        rf"(?i)(?<![a-z0-9])(?:[a-z][a-z0-9+]{{1,15}}://|(?:host(?:name)?|server|endpoint){_ASSIGNED})[\w.:@/%-]*\w",
+        rf"(?i)(?<![a-z0-9])(?:{_BEFORE_PLAIN_HOST}|(?<=@)(?<=://{_URL_LOGIN}))[\w.:@/%-]*\w",
     ),
 )
 # A blank line or a section header such as [staging] starts a new scope.
