@@ -4,6 +4,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpus import documents, odd_docs, prose, tuples
 from touchline.llm.kernels.backtracking import BacktrackingEncoder
@@ -17,6 +18,46 @@ texts = st.text(max_size=30) | st.lists(st.sampled_from(FRAGMENTS), max_size=30)
 # Mostly byte pieces, and among the rest control pieces, spaces and the two bytes of one letter.
 id_lists = st.lists(st.integers(0, 300) | st.sampled_from([1, 2, 35, 172, 198, 28705]), max_size=6)
 
+FIXED_PIECES = ["<turn>", "<turn>\n", "▁[TOOL]", "e=", "\n\n"]
+marked_up_texts = st.lists(st.sampled_from([*FRAGMENTS, *FIXED_PIECES, "[TOOL]", "<turn"]), max_size=12).map("".join)
+
+
+def message(number: int, content: bytes) -> bytes:
+    """A short field of a protocol buffer. Appended to a model, it adds a piece or overrides settings."""
+    return bytes([number << 3 | 2, len(content)]) + content
+
+
+def with_user_defined_pieces(model: bytes) -> bytes:
+    return model + b"".join(message(1, message(1, text.encode()) + bytes([3 << 3, 4])) for text in FIXED_PIECES)
+
+
+def without_extra_spaces(model: bytes) -> bytes:
+    return model + message(3, bytes([4 << 3, 1]))
+
+
+def without_dummy_prefix(model: bytes) -> bytes:
+    return model + message(3, bytes([3 << 3, 0]))
+
+
+def without_byte_fallback(model: bytes) -> bytes:
+    """Turn the byte pieces (type 6) into control pieces (type 3), and switch off field 35 of the trainer."""
+    before_type = b">\x15\0\0\0\0\x18"
+    return model.replace(before_type + b"\x06", before_type + b"\x03") + message(2, b"\x98\x02\0")
+
+
+def with_all_changes(model: bytes) -> bytes:
+    return with_user_defined_pieces(without_extra_spaces(without_dummy_prefix(without_byte_fallback(model))))
+
+
+CHANGES = [with_user_defined_pieces, without_extra_spaces, without_dummy_prefix, without_byte_fallback]
+
+
+@pytest.fixture(scope="module", params=[*CHANGES, with_all_changes])
+def variant(request, piece_path):
+    """The encoder and the library for a model with other settings."""
+    content = request.param(Path(piece_path).read_bytes())
+    return BacktrackingEncoder(PieceModel(content)), SentencePieceProcessor(model_proto=content)
+
 
 @pytest.fixture(scope="module")
 def encoder(piece_path):
@@ -55,6 +96,16 @@ def test_any_ids_decode_as_the_library_does(encoder, piece_library, batch):
     assert decoded.to_pylist() == [*(piece_library.decode(ids) if ids else "" for ids in batch), ""]
 
 
+@settings(max_examples=200, deadline=None)
+@given(batch=st.lists(texts | marked_up_texts, min_size=1, max_size=4), odd_ids=st.lists(id_lists, max_size=4))
+def test_models_with_other_settings_encode_and_decode_as_the_library_does(variant, batch, odd_ids):
+    encoder, library = variant
+    encoded = [library.encode(text) for text in batch]
+    assert encoder.encode(pa.array([*batch, None])).to_pylist() == [*encoded, []]
+    decoded = encoder.model.decode(pa.array(encoded + odd_ids, pa.list_(pa.int32())))
+    assert decoded.to_pylist() == [library.decode(ids) if ids else "" for ids in encoded + odd_ids]
+
+
 @pytest.mark.parametrize("wrong", [-1, 32_000, None])
 def test_ids_that_the_model_lacks_are_refused(encoder, wrong):
     with pytest.raises(ValueError, match="Token ids"):
@@ -62,7 +113,7 @@ def test_ids_that_the_model_lacks_are_refused(encoder, wrong):
 
 
 def test_a_model_of_another_type_is_refused(piece_path):
-    unigram_settings = bytes([2 << 3 | 2, 2, 3 << 3, 1])
+    unigram_settings = message(2, bytes([3 << 3, 1]))
     with pytest.raises(ValueError, match="merges pairs"):
         PieceModel(Path(piece_path).read_bytes() + unigram_settings)
 

@@ -6,6 +6,7 @@ compatible with the one before, and steps back when no piece is.
 """
 
 import math
+import re
 from itertools import pairwise
 
 import ahocorasick
@@ -13,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 
 from touchline.llm.kernels.arrays import bounds_of
-from touchline.llm.kernels.piece_model import PieceModel, with_plain_spaces
-from touchline.llm.kernels.texts import Texts, as_bytes
+from touchline.llm.kernels.piece_model import PieceModel
+from touchline.llm.kernels.texts import Texts, as_bytes, flat_lists, list_array
 from touchline.llm.kernels.word_memo import WordMemo
 
 REMEMBERED_PAIRS = 500_000
@@ -40,30 +41,41 @@ class BacktrackingEncoder:
         self._lengths = [len(text) for text in self._texts]
         self._verdicts: dict[int, bool] = {}
         self._separable = _separable_byte_pairs(model)
+        self._fixed = re.compile("|".join(map(re.escape, sorted(model.fixed_ids, key=len, reverse=True))))
         self._memo = WordMemo(self._encode_words)
 
     def encode(self, column: pa.Array) -> pa.Array:
         """The ids of each text; a null or empty text has none."""
-        data, bounds = as_bytes(with_plain_spaces(column))
+        data, bounds = as_bytes(self.model.normalize(column))
         if self.model.dummy_prefix:
             filled = np.diff(bounds) > 0
             data, bounds = np.insert(data, bounds[:-1][filled], ord(" ")), bounds + bounds_of(filled)
         pairs = np.roll(data, 1).astype(np.uint16) << 8 | data
-        return self._memo.encode_texts(Texts(data, bounds), self._separable.take(pairs))
+        ids = self._memo.encode_texts(Texts(data, bounds), self._separable.take(pairs))
+        return ids if self.model.byte_ids else _without_repeats(ids, self.model.unknown_id)
 
     def encode_word(self, word: str) -> list[int]:
-        """The ids of a word. A character that is no piece becomes its bytes and parts its neighbours."""
-        longest = self._longest_matches(word)
+        """The ids of a word without user-defined pieces. A character that is no piece parts its neighbours."""
+        longest, byte_ids = self._longest_matches(word), self.model.byte_ids
         ids, start = [], 0
         for _ in range(longest.count(_NONE)):
             unknown = longest.index(_NONE, start)
             ids += self._search(longest[start:unknown])
-            ids += [self.model.byte_ids[byte] for byte in word[unknown].encode()]
+            ids += [byte_ids[byte] for byte in word[unknown].encode()] if byte_ids else [self.model.unknown_id]
             start = unknown + 1
         return ids + self._search(longest[start:])
 
+    def _encode_around_fixed(self, word: str) -> list[int]:
+        """Take out the user-defined pieces, leftmost and longest first, and encode what lies between them."""
+        ids, start = [], 0
+        for fixed in self._fixed.finditer(word):
+            ids += [*self.encode_word(word[start : fixed.start()]), self.model.fixed_ids[fixed[0]]]
+            start = fixed.end()
+        return ids + self.encode_word(word[start:])
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        return pa.array(map(self.encode_word, words.cast(pa.string()).to_pylist()), pa.list_(pa.int32()))
+        encode = self._encode_around_fixed if self.model.fixed_ids else self.encode_word
+        return pa.array(map(encode, words.cast(pa.string()).to_pylist()), pa.list_(pa.int32()))
 
     def _longest_matches(self, word: str) -> list[int]:
         """The longest piece that begins at each character."""
@@ -122,10 +134,17 @@ def merge(text: str, scores: dict[str, float]) -> list[str]:
     return parts
 
 
+def _without_repeats(id_lists: pa.Array, piece: int) -> pa.Array:
+    """The lists with each run of ``piece`` cut down to one."""
+    ids, bounds = flat_lists(id_lists)
+    repeats = np.setdiff1d(np.flatnonzero((ids[1:] == piece) & (ids[:-1] == piece)) + 1, bounds)
+    return list_array(np.delete(ids, repeats), bounds - np.searchsorted(repeats, bounds))
+
+
 def _separable_byte_pairs(model: PieceModel) -> np.ndarray:
     """For any two bytes, whether a character begins at the second and no piece holds them side by side."""
     separable = np.ones((256, 256), bool)
     separable[:, 0x80:0xC0] = False
-    for first, second in {pair for text in model.ids for pair in pairwise(text.encode())}:
+    for first, second in {pair for text in model.ids | model.fixed_ids for pair in pairwise(text.encode())}:
         separable[first, second] = False
     return separable.ravel()

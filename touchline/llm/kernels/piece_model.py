@@ -13,9 +13,9 @@ from touchline.llm.kernels.texts import as_bytes, binary_array, flat_lists
 # Field numbers and enumerations of the public sentencepiece_model.proto.
 _PIECES, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
 _TEXT, _SCORE, _TYPE = 1, 2, 3
-_MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK, _UNKNOWN_SURFACE = 3, 24, 35, 44
+_MODEL_TYPE, _SPACE_AS_SUFFIX, _UNKNOWN_SURFACE = 3, 24, 44
 _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
-_NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
+_NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _UNUSED, _BYTE = 1, 2, 3, 4, 5, 6
 _BPE = 2
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -23,47 +23,69 @@ _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
 class PieceModel:
-    """A merge-type model with byte fallback that leaves its input as it is.
+    """A merge-type model that rewrites no characters but spaces.
 
     Other models are refused rather than encoded differently from the sentencepiece library.
     ``ids`` and ``scores`` describe the ordinary pieces, with real spaces for the space mark.
+    ``fixed_ids`` has the user-defined pieces, which are never split or merged, and ``byte_ids`` is
+    empty unless the model falls back on bytes.
     """
 
     def __init__(self, content: bytes) -> None:
         fields = list(_fields(content))
         pieces = [dict(_fields(value)) for number, value in fields if number == _PIECES]
         trainer, normalizer, denormalizer = (
-            dict(_fields(dict(fields).get(part, b""))) for part in (_TRAINER, _NORMALIZER, _DENORMALIZER)
+            dict(_fields(b"".join(value for number, value in fields if number == part)))
+            for part in (_TRAINER, _NORMALIZER, _DENORMALIZER)
         )
         self.dummy_prefix = bool(normalizer.get(_DUMMY_PREFIX, 1))
-        self.ids, self.scores, self.byte_ids = {}, {}, {}
+        self._squeezes_spaces = bool(normalizer.get(_SQUEEZE_SPACES, 1))
+        self._read_pieces(pieces, trainer.get(_UNKNOWN_SURFACE, " \N{DOUBLE QUESTION MARK} ".encode()))
+
+        required = {
+            "merges pairs": trainer.get(_MODEL_TYPE) == _BPE,
+            "rewrites no characters": not (normalizer.get(_CHARACTER_MAP) or denormalizer.get(_CHARACTER_MAP)),
+            "marks spaces before words": normalizer.get(_ESCAPE_SPACES, 1) and not trainer.get(_SPACE_AS_SUFFIX),
+            "has no unmarked space in a piece": not any(b" " in piece[_TEXT] for piece in pieces),
+            "has no unused pieces": _UNUSED not in self._types,
+            "has each character of its pieces as a piece": set("".join(self.ids)) <= self.ids.keys() | self.fixed_ids,
+        }
+        if unmet := [need for need, is_met in required.items() if not is_met]:
+            raise ValueError(f"Only a SentencePiece model is supported that {' and '.join(unmet)}")
+
+    def _read_pieces(self, pieces: list[dict], unknown_surface: bytes) -> None:
+        self.ids, self.scores, self.fixed_ids, self.byte_ids = {}, {}, {}, {}
         self._types = np.array([piece.get(_TYPE, _NORMAL) for piece in pieces], np.uint8)
-        unknown = trainer.get(_UNKNOWN_SURFACE, " \N{DOUBLE QUESTION MARK} ".encode())
+        self.unknown_id = int(np.argmax(self._types == _UNKNOWN))
         surfaces = []
         for number, (piece, kind) in enumerate(zip(pieces, self._types.tolist())):
             text = piece[_TEXT].decode().replace(SPACE_MARK, " ")
+            surface = text.encode()
             if kind == _NORMAL:
                 self.ids[text] = number
                 (self.scores[text],) = struct.unpack("<f", piece.get(_SCORE, bytes(4)))
-                surfaces.append(text.encode())
+            elif kind == _USER_DEFINED:
+                self.fixed_ids[text] = number
             elif kind == _BYTE:
-                self.byte_ids[int(text[1:-1], 16)] = number
-                surfaces.append(bytes.fromhex(text[3:-1]))
+                surface = bytes.fromhex(text[3:-1])
+                self.byte_ids[surface[0]] = number
             else:
-                surfaces.append(unknown if kind == _UNKNOWN else b"")
+                surface = unknown_surface if kind == _UNKNOWN else b""
+            surfaces.append(surface)
         self._surfaces = pa.array(surfaces, pa.large_binary())
 
-        required = {
-            "merges pairs": trainer.get(_MODEL_TYPE) == _BPE,
-            "falls back on bytes": trainer.get(_BYTE_FALLBACK),
-            "rewrites no characters": not (normalizer.get(_CHARACTER_MAP) or denormalizer.get(_CHARACTER_MAP)),
-            "keeps repeated spaces": not normalizer.get(_SQUEEZE_SPACES, 1),
-            "marks spaces before words": normalizer.get(_ESCAPE_SPACES, 1) and not trainer.get(_SPACE_AS_SUFFIX),
-            "has no user-defined or unused pieces": set(self._types) <= {_NORMAL, _UNKNOWN, _CONTROL, _BYTE},
-            "has each character of its pieces as a piece": set("".join(self.ids)) <= self.ids.keys(),
-        }
-        if unmet := [need for need, is_met in required.items() if not is_met]:
-            raise ValueError(f"Only a SentencePiece model is supported that {' and '.join(unmet)}")
+        # The piece that opens a text loses the space that encoding put in front. Silent pieces open none.
+        strips = np.isin(self._types, (_NORMAL, _USER_DEFINED)) & (self.dummy_prefix or self._squeezes_spaces)
+        self._loses_space = strips & [surface.startswith(b" ") for surface in surfaces]
+        is_extra_space = strips & self._squeezes_spaces & [surface == b" " for surface in surfaces]
+        self._is_silent = (self._types == _CONTROL) | is_extra_space
+
+    def normalize(self, texts: pa.Array) -> pa.Array:
+        """The texts with a space for each space mark, and without extra spaces if the model drops those."""
+        if not self._squeezes_spaces:
+            return pc.replace_substring(texts, SPACE_MARK, " ")
+        squeezed = pc.ascii_ltrim(pc.replace_substring_regex(texts, "  +", " "), " ")
+        return pc.ascii_rtrim(pc.replace_substring(squeezed, SPACE_MARK, " "), " ")
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of ids; a null list is empty."""
@@ -72,11 +94,10 @@ class PieceModel:
             raise ValueError(f"Token ids must be integers from 0 to {len(self._types) - 1}")
         types = self._types[ids]
         data, places = as_bytes(self._surfaces.take(ids))
-        starts, ends = places[bounds[:-1]], places[bounds[1:]]
-        if self.dummy_prefix and len(data):
-            # The space that encoding put in front is that of the first piece that is no control piece.
-            openers = np.minimum(np.searchsorted(places, starts, side="right") - 1, len(ids) - 1)
-            starts += (starts < ends) & (types[openers] == _NORMAL) & (data.take(starts, mode="clip") == ord(" "))
+        spoken = np.append(np.flatnonzero(~self._is_silent[ids]), len(ids))
+        openers = np.minimum(spoken[np.searchsorted(spoken, bounds[:-1])], bounds[1:])
+        starts, ends, opened = places[openers], places[bounds[1:]], openers < bounds[1:]
+        starts[opened] += self._loses_space[ids[openers[opened]]]
         # Byte pieces on either side of a control piece never form one character.
         cuts = np.unique(np.concatenate(([0], starts, ends, places[:-1][types == _CONTROL])))
         parts = [_text_of(part) for part in binary_array(data, cuts).to_pylist()]
@@ -84,11 +105,6 @@ class PieceModel:
         return pa.array(["".join(parts[first:last]) for first, last in spans], pa.string())
 
 
-def with_plain_spaces(texts: pa.Array) -> pa.Array:
-    """The texts with a space for each space mark, since a model cannot tell the two apart."""
-    return pc.replace_substring(texts, SPACE_MARK, " ")
-
-
 def _text_of(data: bytes) -> str:
     """UTF-8 text in which each stray byte is one replacement character."""
     try:
