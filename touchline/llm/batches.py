@@ -1,6 +1,7 @@
 """Running kernels on Arrow batches of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 from typing import TypeVar
 
@@ -50,6 +51,23 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+@contextmanager
+def borrowed_memory() -> Iterator[None]:
+    """Give the memory that the enclosed work freed back to the operating system.
+
+    A Python worker outlives its task. Arrow's own pool would keep what the task needed at its peak,
+    where neither NumPy nor the executor's JVM can use it.
+    """
+    usual, system = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(system)
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+        usual.release_unused()
+        system.release_unused()
+
+
 def map_partitions(
     rows: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], returns: str | StructType
 ) -> DataFrame:
@@ -57,7 +75,12 @@ def map_partitions(
     ship_with_tasks()
     schema = StructType.fromDDL(returns) if isinstance(returns, str) else returns
     arrow_schema = to_arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: (record_batch(made, arrow_schema) for made in kernel(batches)), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with borrowed_memory():
+            yield from (record_batch(made, arrow_schema) for made in kernel(batches))
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_slices(
@@ -109,7 +132,8 @@ def map_large_groups(
     schema = to_arrow_schema(StructType.fromDDL(returns))
 
     def run(group: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([record_batch(made, schema) for made in kernel(group)], schema)
+        with borrowed_memory():
+            return pa.Table.from_batches([record_batch(made, schema) for made in kernel(group)], schema)
 
     return rows.groupBy(by).applyInArrow(run, returns)
 
