@@ -82,6 +82,13 @@ def test_a_hub_keeps_every_link_and_feels_their_whole_pull(spark):
     assert (len(pulls), sum(entry.pull for entry in pulls)) == (9, share)
 
 
+def test_every_sweep_frees_the_shuffle_files_of_the_earlier_ones(spark, monkeypatch):
+    released = []
+    monkeypatch.setattr(tsne_tiles, "release_shuffles", released.append)
+    tsne_maps(group_points(shuffled(spark, score_rows({"L": blobs(60)})), task_rows=50), iterations=101)
+    assert len(released) == 2
+
+
 def test_iterations_and_learning_rate_govern_every_row_of_a_large_map(spark):
     vectors = blobs(400)
     points = group_points(shuffled(spark, score_rows({"L": vectors})), task_rows=200)
