@@ -5,6 +5,8 @@ import pytest
 from tests import brute_force
 from tests.builders import cohort_rows, match, table
 from tests.compare import assert_same_rows
+from tests.plans import record_plans
+from touchline.operators import ratings
 from touchline.operators.ratings import opponent_adjusted_ratings
 
 
@@ -21,3 +23,11 @@ def test_ratings_solve_the_ridge_regression(spark, task_games):
     assert_same_rows(
         opponent_adjusted_ratings(matches, task_games), [row for games in cohorts for row in brute_force.ratings(games)]
     )
+
+
+def test_a_step_broadcasts_nothing_but_the_sums_of_each_cohort(spark, monkeypatch):
+    monkeypatch.setattr(ratings, "OPPONENTS_PER_ROW", 2)
+    plans = record_plans(monkeypatch, ratings, "materialize_step")
+    games = cohort_rows("L", 2024, list("ABCDE"), 100)["match_stats"]
+    assert_same_rows(opponent_adjusted_ratings(table(spark, "match_stats", games), 4), brute_force.ratings(games))
+    assert plans[-1].count("BroadcastExchange") == 1

@@ -20,13 +20,16 @@ from touchline.kernels.ratings import solve
 from touchline.keys import COHORT, TEAM
 from touchline.operators.groups import GroupSizes, aggregate, attach, broadcast_if_small, split_by_size, stack
 from touchline.operators.points import pack, unpack
-from touchline.session import materialize_step
+from touchline.session import materialize_step, release_shuffles
 
 TASK_GAMES = 250_000
 # The residual, as a share of the largest summed margin, at which a cohort is solved. No rating
 # is then further from the exact one than the largest residual.
 PRECISION = 1e-12
 MAX_STEPS = 10_000
+# A team with more opponents has them spread over several rows.
+OPPONENTS_PER_ROW = 4096
+STEPS_PER_RELEASE = 8
 
 
 def opponent_adjusted_ratings(matches: DataFrame, task_games: int = TASK_GAMES) -> DataFrame:
@@ -56,16 +59,34 @@ def _pairings(games: DataFrame) -> DataFrame:
     return aggregate(sides, [*TEAM, "opponent"], "count(*) AS games", "sum(margin) AS margin")
 
 
+def _opponents(pairings: DataFrame, teams: DataFrame) -> DataFrame:
+    """Whom each team's ``id`` has ``met`` how often. Lists of numbers cross a shuffle far more cheaply than names."""
+    own = teams.selectExpr(*TEAM, "id", f"ceil(games / {OPPONENTS_PER_ROW}) AS parts")
+    other = teams.selectExpr(*COHORT, "team AS opponent", "id AS other")
+    numbered = attach(attach(pairings, other.hint("merge"), [*COHORT, "opponent"]), own.hint("merge"), TEAM)
+    parts = numbered.withColumn("part", F.pmod(F.xxhash64("other"), "parts"))
+    return aggregate(parts, ["id", "part"], "collect_list(struct(other AS id, games)) AS met").drop("part")
+
+
 def _solve_in_steps(games: DataFrame, sizes: GroupSizes) -> DataFrame:
-    """The variant of Chronopoulos and Gear (1989), which needs one reduction per step."""
+    """The variant of Chronopoulos and Gear (1989), which needs one reduction per step.
+
+    The hints keep Spark from broadcasting a table of all teams in every step.
+    """
     pairings = materialize_step(_pairings(games))
-    state = aggregate(pairings, TEAM, "sum(games) AS games", "sum(margin) AS margin").selectExpr(
+    totals = aggregate(pairings, TEAM, "sum(games) AS games", "sum(margin) AS margin")
+    numbered = materialize_step(totals.withColumn("id", F.monotonically_increasing_id()))
+    opponents = materialize_step(_opponents(pairings, numbered))
+    state = numbered.selectExpr(
         "*", "margin AS residual", *(f"0D AS {name}" for name in ("rating", "direction", "effect", "energy", "stride"))
     )
-    for _ in range(MAX_STEPS):
-        nudges = state.selectExpr(*COHORT, "team AS opponent", "residual / (games + 1) AS nudge")
-        drag = aggregate(attach(pairings, nudges, [*COHORT, "opponent"]), TEAM, "sum(games * nudge) AS drag")
-        teams = state.join(drag, TEAM).selectExpr("*", "residual / (games + 1) AS nudge", "residual - drag AS response")
+    for step in range(1, MAX_STEPS + 1):
+        if step % STEPS_PER_RELEASE == 0:
+            release_shuffles(games.sparkSession)
+        nudges = state.selectExpr("id", "residual / (games + 1) AS nudge")
+        pushes = opponents.join(nudges.hint("merge"), "id").selectExpr("nudge", "inline(met)")
+        dragged = state.join(aggregate(pushes, ["id"], "sum(games * nudge) AS drag").hint("merge"), "id")
+        teams = dragged.selectExpr("*", "residual / (games + 1) AS nudge", "residual - drag AS response")
         cohorts = aggregate(
             teams,
             COHORT,
@@ -80,6 +101,7 @@ def _solve_in_steps(games: DataFrame, sizes: GroupSizes) -> DataFrame:
             .selectExpr("*", "if(is_solved, 0, new_energy / (curvature - overlap)) AS new_stride")
             .selectExpr(
                 *TEAM,
+                "id",
                 "games",
                 "margin",
                 "residual - new_stride * (response + carry * effect) AS residual",
