@@ -62,6 +62,21 @@ def test_searches_too_many_to_fetch_give_the_same_clusters_as_a_table(spark, mon
     assert_same_rows(in_blocks, in_one_task)
 
 
+def test_a_sweep_fetches_one_report_per_step_however_many_blocks_there_are(spark, monkeypatch):
+    points = group_points(shuffled(spark, score_rows({"L": blobs(5)[[*range(5)] * 60]})), by=[], task_rows=60)
+    fetched, collect = [], type(points.split).collect
+
+    def counting(rows):
+        found = collect(rows)
+        if "parts" in rows.columns:
+            fetched.append(len(found))
+        return found
+
+    monkeypatch.setattr(type(points.split), "collect", counting)
+    assert [fit.k for fit in k_sweep(points).collect()] == [4]
+    assert set(fetched) == {1}
+
+
 def searched(search: Search, vectors: np.ndarray, blocks: int) -> Search:
     parts = [Block(vectors[at::blocks]) for at in range(blocks)]
     while search.phase != DONE:
