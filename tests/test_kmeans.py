@@ -6,6 +6,7 @@ import pytest
 from tests import brute_force
 from tests.builders import blobs, frame, in_team_order, score_rows, shuffled
 from tests.compare import assert_same_rows
+from tests.plans import record_plans
 from touchline.functions.formulas import FEATURES
 from touchline.kernels.kmeans import DONE, MOVING, Block, Search, Summary
 from touchline.kernels.lloyd import best_fits
@@ -77,6 +78,14 @@ def test_a_sweep_fetches_one_report_per_step_however_many_blocks_there_are(spark
     assert set(fetched) == {1}
 
 
+def test_the_steps_of_many_searches_broadcast_nothing(spark, monkeypatch):
+    plans = record_plans(monkeypatch, lloyd, "materialize_counting")
+    rows = shuffled(spark, score_rows({league: blobs(40, centres=2, spread=0.01) for league in "AB"}))
+    kmeans(group_points(rows, task_rows=30), k=2, starts=800)
+    assert plans
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def searched(search: Search, vectors: np.ndarray, blocks: int) -> Search:
     parts = [Block(vectors[at::blocks]) for at in range(blocks)]
     while search.phase != DONE:
