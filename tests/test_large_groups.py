@@ -11,6 +11,7 @@ from touchline.operators.matches import season_to_date
 from touchline.operators.ordered import running_totals
 from touchline.operators.points import group_points
 from touchline.operators.stats import merge_stat_tables
+from touchline.operators.styles import with_style_tags
 from touchline.queries import inputs, leagues, matches, teams
 from touchline.sources.tables import read_stats
 
@@ -98,3 +99,8 @@ def test_season_totals_scan_once_and_read_only_what_is_used(spark, tiny_dir, set
     assert plan.count("FileScan") == plan.count("Exchange") == 1
     assert "EqualTo(season,2024)" in plan
     assert "kickoff" not in plan
+
+
+def test_tags_are_not_broadcast_however_small_their_files_are(spark):
+    scores = spark.range(9).selectExpr("'L' AS league", "2024 AS season", "string(id) AS team")
+    assert "Broadcast" not in plan_of(with_style_tags(scores, scores.selectExpr("*", "'direct' AS style_tag")))
