@@ -13,6 +13,7 @@ from tests.compare import assert_same_rows
 from touchline.operators.features import assess_providers, feature_table, standardize
 from touchline.operators.matches import season_totals
 from touchline.operators.names import unknown_names
+from touchline.operators.quality import validate_matches
 from touchline.plans.revisions import load_matches, match_table, screen_matches, upsert_matches, winning_revisions
 from touchline.plans.stages import run_feature_stage_on_providers
 from touchline.plans.store import Store
@@ -41,6 +42,12 @@ def test_screening_keeps_sound_games_once_and_explains_the_rest(spark, tmp_path)
     assert_same_rows(quarantine, [(2, ["same_team", "odd_points", "points_contradict_goals"])])
 
 
+def test_more_games_are_checked_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("touchline.operators.matches.GAMES_PER_TASK", 20)
+    clean = validate_matches(table(spark, "match_stats", [match(game % 390) for game in range(400)])).clean
+    assert (clean.rdd.getNumPartitions(), clean.count()) == (20, 390)
+
+
 def test_portions_order_repeats_and_compaction_change_no_match(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_CHANGE_SETS", 3)
     newest = [version(1, 9, season=2023), version(2, 5, home=None), version(3, 5), version(4, 2)]
