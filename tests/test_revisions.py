@@ -48,6 +48,13 @@ def test_more_games_are_checked_in_more_tasks(spark, monkeypatch):
     assert (clean.rdd.getNumPartitions(), clean.count()) == (20, 390)
 
 
+def test_more_games_are_loaded_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "ROWS_PER_SORT", 20)
+    stored = match_table(spark, str(tmp_path))
+    load_matches(stored, table(spark, "match_stats", [match(game % 390) for game in range(400)]))
+    assert (len(list(tmp_path.glob("*-snapshot/*.parquet"))), stored.read().count()) == (20, 390)
+
+
 def test_portions_order_repeats_and_compaction_change_no_match(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_CHANGE_SETS", 3)
     newest = [version(1, 9, season=2023), version(2, 5, home=None), version(3, 5), version(4, 2)]

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.functions.expressions import listed, quoted
-from touchline.operators.groups import newest
+from touchline.operators.groups import newest, task_count
 from touchline.session import materialize
 from touchline.sources import schemas
 from touchline.sources.files import exists, matching_names, next_number, writer
 
 MAX_CHANGE_SETS = 32
 KEY_RANGES = 16
+ROWS_PER_SORT = 500_000
 
 
 @dataclass(frozen=True)
@@ -56,9 +57,10 @@ class KeyedTable:
         if len(live) >= MAX_CHANGE_SETS:
             self.compact()
 
-    def load(self, rows: DataFrame) -> None:
-        """Replace the whole table by ``rows``, which hold each key once."""
-        self._write(rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key), "snapshot")
+    def load(self, rows: DataFrame, most_rows: int = 0) -> None:
+        """Replace the whole table by ``rows``, which hold each key once. ``most_rows`` sizes the tasks, if known."""
+        tasks = [task_count(rows, most_rows, ROWS_PER_SORT)] if most_rows > ROWS_PER_SORT else []
+        self._write(rows.repartitionByRange(*tasks, *self.key).sortWithinPartitions(*self.key), "snapshot")
 
     def compact(self) -> None:
         """Fold the changes into a new snapshot."""
