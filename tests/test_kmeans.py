@@ -185,3 +185,17 @@ def test_vectors_that_differ_only_in_the_last_digit_still_fill_every_cluster():
     vectors = np.ones((5, 3)) + np.arange(5)[:, None] * 1e-15
     _, _, labels, _ = best_fits(vectors, [4], starts=3, seed=1)
     assert set(labels[:, 0]) == {0, 1, 2, 3}
+
+
+@pytest.mark.parametrize("league", COHORTS)
+@pytest.mark.parametrize("spare", [0, 1])
+def test_a_whole_group_gets_the_same_seeds_without_a_survey_for_each(league, spare, monkeypatch):
+    block, ks, tuned = Block(COHORTS[league]), range(2, 16), {"starts": 10, "seed": 42, "spare": spare}
+    stepped, at_once = Search(ks, **tuned), Search(ks, **tuned)
+    while stepped.phase < MOVING:
+        stepped.advance(stepped.survey(block))
+
+    monkeypatch.setattr(Search, "_draw_seeds", None)
+    assert best_fits(COHORTS[league], ks, **tuned)[0] == stepped.ks
+    at_once.seed_from(block)
+    np.testing.assert_array_equal(at_once.borders, stepped.borders)
