@@ -8,6 +8,7 @@ from tests.builders import blobs, frame, in_team_order, score_rows, shuffled
 from tests.compare import assert_same_rows
 from tests.plans import record_plans
 from touchline.functions.formulas import FEATURES
+from touchline.kernels import kmeans as kernel
 from touchline.kernels.kmeans import DONE, MOVING, Block, Search, Summary
 from touchline.kernels.lloyd import best_fits
 from touchline.operators import lloyd, silhouette
@@ -199,3 +200,21 @@ def test_a_whole_group_gets_the_same_seeds_without_a_survey_for_each(league, spa
     assert best_fits(COHORTS[league], ks, **tuned)[0] == stepped.ks
     at_once.seed_from(block)
     np.testing.assert_array_equal(at_once.borders, stepped.borders)
+
+
+def test_a_step_on_a_long_block_spends_little_on_centres_that_only_pad(monkeypatch):
+    block, search = Block(blobs(4000, centres=7, spread=1.5)), Search(range(4, 16), starts=10, seed=42)
+    while search.phase != MOVING:
+        search.advance(search.survey(block))
+    compared, nearest = [], kernel._nearest
+
+    def counting(points, centres, handicaps):
+        compared.append(centres[..., 0].size)
+        return nearest(points, centres, handicaps)
+
+    monkeypatch.setattr(kernel, "_nearest", counting)
+    totals, ks = search.survey(block).totals, np.repeat(search.ks, 10)
+    assert sum(compared) <= 1.1 * ks.sum()
+    for at in (0, 19, 119):
+        labels = np.square(block.points[:, None] - search.borders[at, : ks[at]]).sum(-1).argmin(1)
+        np.testing.assert_array_equal(totals[at, :, :-2], [block.points[labels == own].sum(0) for own in range(15)])
