@@ -2,39 +2,84 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from touchline.kernels.neighbours import SLACK, ward_factor
 
+# Up to so many vectors, keeping the gaps between all of them is quicker than searching.
+TABLE_ROWS = 128
+# Absorbed clusters are cleared away when the others are down to this share.
+LIVE_SHARE = 0.8
+
 
 def ward_levels(vectors: np.ndarray, weights: np.ndarray, *, levels: list[int], decimals: int) -> np.ndarray | None:
     """Each vector's cluster when each of ``levels`` clusters remain; ``None`` with too few vectors.
 
     The vectors come in name order and a merged cluster takes the earlier position, so the first
-    of several equal gaps is the pair with the smallest names. Merging never brings clusters
-    closer, so an outdated gap is a lower bound and is measured again only when it is the least.
+    of several equal gaps is the pair with the smallest names.
     """
     count = len(vectors)
     if count < max(levels):
         return None
-    centres, weights = vectors.copy(), weights.astype(float)
-    lengths = np.einsum("ij,ij->i", centres, centres)
-    owner, partner = np.arange(count), np.full(count, -1)
-    gap, outdated = np.zeros(count), np.ones(count, dtype=bool)
+    find_merges = _merges_by_table if count <= TABLE_ROWS else _merges_by_search
+    merges = find_merges(vectors.copy(), weights.astype(float), decimals)
+    owner = np.arange(count)
     cuts = {count: owner.copy()}
-    for remaining in range(count - 1, min(levels) - 1, -1):
+    for remaining, (first, second) in zip(range(count - 1, min(levels) - 1, -1), merges):
+        owner[owner == second] = first
+        if remaining in levels:
+            cuts[remaining] = np.cumsum(owner == cuts[count])[owner] - 1
+    return np.column_stack([cuts[level] for level in levels]).astype(np.int32)
+
+
+def _merges_by_table(centres: np.ndarray, weights: np.ndarray, decimals: int) -> Iterator[tuple[int, int]]:
+    """The positions that merge, in order, from a table of all gaps."""
+    gaps = _gaps(centres[:, None] - centres, weights[:, None], weights, decimals)
+    np.fill_diagonal(gaps, np.inf)
+    for _ in range(len(centres) - 1):
+        first, second = divmod(int(gaps.argmin()), len(centres))
+        yield first, second
+        _absorb(first, second, centres, weights)
+        gaps[second] = gaps[:, second] = np.inf
+        fresh = _gaps(centres - centres[first], weights[first], weights, decimals)
+        gaps[first] = gaps[:, first] = np.where(np.isinf(gaps[first]), np.inf, fresh)
+
+
+def _merges_by_search(centres: np.ndarray, weights: np.ndarray, decimals: int) -> Iterator[tuple[int, int]]:
+    """The positions that merge, in order, from each cluster's gap to its nearest.
+
+    Merging never brings clusters closer, so an outdated gap is a lower bound and is measured again
+    only when it is the least.
+    """
+    count, lengths = len(centres), np.einsum("ij,ij->i", centres, centres)
+    origin, partner = np.arange(count), np.full(count, -1)
+    gap, outdated = np.zeros(count), np.ones(count, dtype=bool)
+    # A search runs along the columns, which is quicker than along so many short rows.
+    centres = np.asfortranarray(centres)
+    for remaining in range(count, 1, -1):
+        if remaining <= LIVE_SHARE * len(centres):
+            live = np.isfinite(lengths)
+            centres, partner = np.asfortranarray(centres[live]), np.cumsum(live)[partner[live]] - 1
+            origin, weights, lengths, gap, outdated = (each[live] for each in (origin, weights, lengths, gap, outdated))
         while outdated[first := gap.argmin()]:
             partner[first], gap[first] = _nearest_later(first, centres, lengths, weights, decimals)
             outdated[first] = False
         second = partner[first]
-        weights[first] += weights[second]
-        centres[first] += (centres[second] - centres[first]) * (weights[second] / weights[first])
+        yield origin[first], origin[second]
+        _absorb(first, second, centres, weights)
         lengths[first], lengths[second], gap[second] = centres[first] @ centres[first], np.inf, np.inf
         outdated |= (partner == first) | (partner == second)
-        owner[owner == second] = first
-        if remaining in levels:
-            cuts[remaining] = np.unique(owner, return_inverse=True)[1]
-    return np.column_stack([cuts[level] for level in levels]).astype(np.int32)
+
+
+def _absorb(first: int, second: int, centres: np.ndarray, weights: np.ndarray) -> None:
+    weights[first] += weights[second]
+    centres[first] += (centres[second] - centres[first]) * (weights[second] / weights[first])
+
+
+def _gaps(spans: np.ndarray, weight: np.ndarray, others: np.ndarray, decimals: int) -> np.ndarray:
+    return np.sqrt(np.einsum("...j,...j->...", spans, spans) * ward_factor(weight, others)).round(decimals)
 
 
 def _nearest_later(
@@ -49,6 +94,5 @@ def _nearest_later(
     close = at + 1 + np.flatnonzero(rough < reach * reach)
     if not len(close):
         return -1, np.inf
-    spans = centres[close] - centres[at]
-    gaps = np.sqrt(np.einsum("ij,ij->i", spans, spans) * ward_factor(weights[at], weights[close])).round(decimals)
+    gaps = _gaps(centres[close] - centres[at], weights[at], weights[close], decimals)
     return close[gaps.argmin()], gaps.min()
