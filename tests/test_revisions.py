@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import KICKOFF, cohort_rows, combined, frame, landed, match, providers, table
 from tests.compare import assert_same_rows
+from tests.plans import final_plan
 from touchline.operators.features import assess_providers, feature_table, standardize
 from touchline.operators.matches import season_totals
 from touchline.operators.names import unknown_names
@@ -179,3 +180,18 @@ def test_a_newer_line_replaces_an_older_one_whole_and_rejects_count_once(spark,
     expected = [("A", "PrgP_", 2.0, 1), ("B", "PrgP_", 4.0, 2), ("B", "Age_", None, 2)]
     assert_same_rows(stats.figures().select("team", "header", "amount", "file_id"), expected)
     assert_same_rows(stats.quarantine.read().select("file_id", "line_no", "reason"), [(1, 5, "wrong_width")])
+
+
+@pytest.mark.parametrize("room", [100, 2**20], ids=["many keys", "few keys"])
+def test_changes_are_found_in_the_snapshot_without_sorting_it(spark, tmp_path, settings, monkeypatch, room):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(keyed_table, "BROADCAST_BYTES", room, raising=False)
+    matches = match_table(spark, f"{tmp_path}/matches")
+    load_matches(matches, table(spark, "match_stats", [version(game, 1) for game in range(20)]))
+    upsert_matches(matches, table(spark, "match_updates", [version(game, 3) for game in range(15, 25)]))
+    winners = winning_revisions(matches, table(spark, "match_updates", [version(game, 2) for game in (14, 15, 25)]))
+
+    for rows in (matches.read(), winners):
+        assert not re.search("SortMergeJoin.*Left(Anti|Semi)", final_plan(rows))
+    assert_same_rows(winners.select("game_id", "outcome"), [(14, "updated"), (25, "inserted")])
+    assert_same_rows(matches.read().groupBy("outcome").count(), [("kept", 15), ("updated", 5), ("inserted", 5)])

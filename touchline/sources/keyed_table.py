@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.functions.expressions import listed, quoted
-from touchline.operators.groups import newest, task_count
+from touchline.operators.groups import BROADCAST_BYTES, newest, task_count
 from touchline.session import materialize
 from touchline.sources import schemas
 from touchline.sources.files import exists, matching_names, next_number, writer
@@ -20,6 +20,8 @@ from touchline.sources.files import exists, matching_names, next_number, writer
 MAX_CHANGE_SETS = 32
 KEY_RANGES = 16
 ROWS_PER_SORT = 500_000
+# What a hash table spends on a key beyond its text.
+ENTRY_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,7 @@ class KeyedTable:
             return snapshot
         changes = self.spark.read.schema(self.schema).parquet(*live[1:])
         latest = newest(changes.selectExpr("*", "_metadata.file_path AS written"), self.key, ["written"])
-        return latest.drop("written").unionByName(snapshot.join(changes, self.key, "left_anti"))
+        return latest.drop("written").unionByName(snapshot.join(self._keys_of(changes), self.key, "left_anti"))
 
     def put(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which hold each key once. Doing it twice does no harm."""
@@ -73,12 +75,24 @@ class KeyedTable:
         """
         offered = materialize(newest(rows, self.key, version))
         nearby = self.read().where(self._within_ranges_of(offered))
-        stored = nearby.join(offered, self.key, "left_semi").selectExpr(*self.key, "struct(*) AS replaces")
+        found = nearby.join(self._keys_of(offered), self.key, "left_semi")
+        stored = found.selectExpr(*self.key, "struct(*) AS replaces")
         stored_version = ", ".join(f"replaces.{quoted(name)}" for name in version)
         return offered.join(stored, self.key, "left").where(
             f"replaces IS NULL OR struct({listed(version)}) >= struct({stored_version})"
         )
 
+    def _keys_of(self, rows: DataFrame) -> DataFrame:
+        """The keys of ``rows``, for a join that streams the snapshot past hash tables of bounded size.
+
+        Otherwise Spark sorts the whole snapshot in a fixed number of tasks once the keys outgrow a broadcast.
+        """
+        keys = rows.select(*self.key)
+        size = keys.selectExpr(f"sum(octet_length(concat_ws('', {listed(self.key)})) + {ENTRY_BYTES})").first()[0] or 0
+        if size <= BROADCAST_BYTES:
+            return F.broadcast(keys)
+        return keys.repartition(task_count(keys, size, BROADCAST_BYTES), *self.key).hint("shuffle_hash")
+
     def _within_ranges_of(self, rows: DataFrame) -> Column:
         """A filter for the scan: at most ``KEY_RANGES`` ranges that cover the first key column of ``rows``."""
         lead = F.col(self.key[0])
