@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -22,6 +22,8 @@ KEY_RANGES = 16
 ROWS_PER_SORT = 500_000
 # What a hash table spends on a key beyond its text.
 ENTRY_BYTES = 64
+# The 64-bit words of a Bloom filter, few enough to broadcast as rows.
+SIEVE_WORDS = 2**19
 
 
 @dataclass(frozen=True)
@@ -40,17 +42,18 @@ class KeyedTable:
     schema: StructType
     key: list[str]
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
+    def read(self, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current row of every key. ``keep`` filters them row by row, before the snapshot meets the changes."""
         live = self._live_folders()
         if not live:
             return schemas.empty_table(self.spark, self.schema)
-        snapshot = self.spark.read.schema(self.schema).parquet(live[0])
+        snapshot = keep(self.spark.read.schema(self.schema).parquet(live[0]))
         if len(live) == 1:
             return snapshot
         changes = self.spark.read.schema(self.schema).parquet(*live[1:])
         latest = newest(changes.selectExpr("*", "_metadata.file_path AS written"), self.key, ["written"])
-        return latest.drop("written").unionByName(snapshot.join(self._keys_of(changes), self.key, "left_anti"))
+        changed, _ = self._keys_of(changes)
+        return keep(latest.drop("written")).unionByName(snapshot.join(changed, self.key, "left_anti"))
 
     def put(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which hold each key once. Doing it twice does no harm."""
@@ -59,10 +62,15 @@ class KeyedTable:
         if len(live) >= MAX_CHANGE_SETS:
             self.compact()
 
-    def load(self, rows: DataFrame, most_rows: int = 0) -> None:
-        """Replace the whole table by ``rows``, which hold each key once. ``most_rows`` sizes the tasks, if known."""
+    def load(
+        self, rows: DataFrame, most_rows: int = 0, settle: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Replace the whole table by ``rows``. ``most_rows`` sizes the tasks, if known.
+
+        If keys repeat, ``settle`` must leave each once. It gets the rows in ranges of keys, and needs no shuffle.
+        """
         tasks = [task_count(rows, most_rows, ROWS_PER_SORT)] if most_rows > ROWS_PER_SORT else []
-        self._write(rows.repartitionByRange(*tasks, *self.key).sortWithinPartitions(*self.key), "snapshot")
+        self._write(settle(rows.repartitionByRange(*tasks, *self.key)).sortWithinPartitions(*self.key), "snapshot")
 
     def compact(self) -> None:
         """Fold the changes into a new snapshot."""
@@ -74,24 +82,43 @@ class KeyedTable:
         The stored row comes along as the struct ``replaces``, which is null for a new key.
         """
         offered = materialize(newest(rows, self.key, version))
-        nearby = self.read().where(self._within_ranges_of(offered))
-        found = nearby.join(self._keys_of(offered), self.key, "left_semi")
-        stored = found.selectExpr(*self.key, "struct(*) AS replaces")
+        stored = self._look_up(offered).selectExpr(*self.key, "struct(*) AS replaces")
         stored_version = ", ".join(f"replaces.{quoted(name)}" for name in version)
         return offered.join(stored, self.key, "left").where(
             f"replaces IS NULL OR struct({listed(version)}) >= struct({stored_version})"
         )
 
-    def _keys_of(self, rows: DataFrame) -> DataFrame:
-        """The keys of ``rows``, for a join that streams the snapshot past hash tables of bounded size.
+    def _look_up(self, rows: DataFrame) -> DataFrame:
+        """The current rows with the keys of ``rows``. Hardly any others are shuffled to find them."""
+        (keys, are_few), is_near = self._keys_of(rows), self._within_ranges_of(rows)
+
+        def with_keys(stored: DataFrame) -> DataFrame:
+            nearby = stored.where(is_near)
+            return (nearby if are_few else self._sieved(nearby, rows)).join(keys, self.key, "left_semi")
+
+        return self.read(with_keys)
+
+    def _sieved(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """All of ``stored`` that have a key of ``rows``, and the few others that a Bloom filter lets through."""
+        code = F.xxhash64(*(F.col(name).try_cast(self.schema[name].dataType) for name in self.key))
+        word = F.shiftrightunsigned(code, 32) % SIEVE_WORDS
+        places = (F.shiftright(code, start).bitwiseAND(63).cast("int") for start in (0, 6, 12))
+        first, second, third = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
+        bits = first.bitwiseOR(second).bitwiseOR(third)
+        sieve = rows.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
+        passes = (word == F.col("sieve_word")) & (bits.bitwiseAND(F.col("sieve_bits")) == bits)
+        return stored.join(F.broadcast(sieve), passes, "left_semi")
+
+    def _keys_of(self, rows: DataFrame) -> tuple[DataFrame, bool]:
+        """The keys of ``rows`` for a join against hash tables of bounded size, and whether they are broadcast.
 
         Otherwise Spark sorts the whole snapshot in a fixed number of tasks once the keys outgrow a broadcast.
         """
         keys = rows.select(*self.key)
         size = keys.selectExpr(f"sum(octet_length(concat_ws('', {listed(self.key)})) + {ENTRY_BYTES})").first()[0] or 0
         if size <= BROADCAST_BYTES:
-            return F.broadcast(keys)
-        return keys.repartition(task_count(keys, size, BROADCAST_BYTES), *self.key).hint("shuffle_hash")
+            return F.broadcast(keys), True
+        return keys.repartition(task_count(keys, size, BROADCAST_BYTES), *self.key).hint("shuffle_hash"), False
 
     def _within_ranges_of(self, rows: DataFrame) -> Column:
         """A filter for the scan: at most ``KEY_RANGES`` ranges that cover the first key column of ``rows``."""

@@ -11,7 +11,7 @@ from touchline.operators.selection import EVERYTHING
 from touchline.plans.revisions import upsert_matches, winning_revisions
 from touchline.plans.stages import run_feature_stage_on_providers
 from touchline.plans.store import Store
-from touchline.session import materialize
+from touchline.session import materialize, materialize_step
 from touchline.sources import schemas
 from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.tables import Providers
@@ -47,8 +47,9 @@ def refresh_features(
     if changes.isEmpty():
         return
     places = "inline(array(struct(league, season), struct(replaces.league, replaces.season)))"
-    touched = EVERYTHING.narrowed_to(materialize(changes.selectExpr(places).where("league IS NOT NULL").distinct()))
-    unchanged = touched.apply(matches.read()).join(changes, "game_id", "left_anti")
+    cohorts = changes.selectExpr(places).where("league IS NOT NULL").distinct()
+    touched = EVERYTHING.narrowed_to(materialize_step(cohorts))
+    unchanged = matches.read(touched.apply).join(changes, "game_id", "left_anti")
     current = materialize(unchanged.unionByName(changes.drop("replaces")))
     run_feature_stage_on_providers(store, replace(providers, matches=current), leagues, touched)
     matches.put(changes)
